@@ -11,6 +11,7 @@ from tickmart.plans import (
     classification,
     collection,
     insights,
+    learning,
     loading,
     quality,
     serving,
@@ -19,7 +20,17 @@ from tickmart.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (collection, loading, quality, bookkeeping, classification, serving, insights, streams)
+MODULES = (
+    collection,
+    loading,
+    quality,
+    bookkeeping,
+    classification,
+    learning,
+    serving,
+    insights,
+    streams,
+)
 
 _SQL = files(__package__) / "sql"
 _USES = "-- uses:"
