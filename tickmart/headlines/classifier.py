@@ -63,11 +63,13 @@ def with_company_terms(matched: DataFrame, rules: TitleRules) -> DataFrame:
 
     A token that equals an alias is among the title's own hits, so the graph is not consulted.
     """
+    widths = sorted({len(rule.term) for rule in rules.of_kind("company_suffix")})
 
     def is_company(token):
+        endings = F.array(*[F.substring(token, -width, width) for width in widths])
         return (
-            (F.length(token) >= 3)
-            & F.exists(rules.terms("company_suffix"), lambda suffix: token.endswith(suffix))
+            F.arrays_overlap(endings.cast("array<string>"), rules.terms("company_suffix"))
+            & (F.length(token) >= 3)
             & ~F.array_contains(rules.terms("company_exclude"), token)
             & ~F.array_contains("hits.alias", token)
         )
@@ -115,7 +117,8 @@ def with_direction(titles: DataFrame, rules: TitleRules) -> DataFrame:
     def signals(side):
         labels = [
             F.when(title.rlike(f"(?iu){rule.regex}"), rule.term)
-            for rule in rules.patterns(f"{side}_pattern")
+            for rule in rules.of_kind(f"{side}_pattern")
+            if rule.regex is not None
         ]
         words = F.array_intersect(rules.terms(f"{side}_word"), "_tokens")
         return F.array_union(F.array_compact(F.array(*labels).cast("array<string>")), words)

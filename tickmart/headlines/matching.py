@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickmart.functions.binding import constant, let
 from tickmart.operators.rows import join_on, with_computed
 
-INLINE_ALIAS_LIMIT = 2_000
+INLINE_ALIAS_LIMIT = 10_000
 
+_SLOTS = 1021
 _HIT = "struct<kind:string,alias:string,target:string>"
 
 
@@ -31,22 +32,28 @@ class AliasMatcher:
 
     def with_hits(self, titles: DataFrame) -> DataFrame:
         """Match the rows' ``standardized_title``."""
-        if self._inline_needles is None:
+        if self._index is None:
             return self._match_by_join(titles)
-
-        def hits_in(text):
-            found = F.filter(self._inline_needles, lambda entry: text.contains(entry["needle"]))
-            return found["hit"]
-
-        return with_computed(titles, "hits", let(F.lower("standardized_title"), hits_in))
+        return with_computed(titles, "hits", let(F.lower("standardized_title"), self._hits_in))
 
     @cached_property
-    def _inline_needles(self) -> Column | None:
+    def _index(self) -> Column | None:
+        """The aliases in slots by their first character; None if they are too many."""
         rows = self._needles.orderBy("rank").limit(self._inline_limit + 1).collect()
         if len(rows) > self._inline_limit:
             return None
-        entries = [{"needle": row.needle, "hit": row.hit.asDict()} for row in rows]
-        return constant(entries, f"array<struct<needle:string,hit:{_HIT}>>")
+        slots = [[] for _ in range(_SLOTS)]
+        for rank, row in enumerate(rows):
+            entry = {"rank": rank, "needle": row.needle, "hit": row.hit.asDict()}
+            slots[ord(row.needle[0]) % _SLOTS].append(entry)
+        return constant(slots, f"array<array<struct<rank:int,needle:string,hit:{_HIT}>>>")
+
+    def _hits_in(self, text: Column) -> Column:
+        """Search the text only for the aliases that start with one of its characters."""
+        slots = F.transform(F.split(text, ""), lambda character: F.ascii(character) % _SLOTS)
+        candidates = F.flatten(F.transform(F.array_distinct(slots), lambda slot: self._index[slot]))
+        found = F.filter(candidates, lambda entry: text.contains(entry["needle"]))
+        return F.sort_array(found)["hit"]
 
     def _match_by_join(self, titles: DataFrame) -> DataFrame:
         keyed = titles.withColumn("_title_key", F.unhex(F.sha2("standardized_title", 256)))

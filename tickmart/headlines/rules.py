@@ -32,13 +32,12 @@ class TitleRules:
         spark = table.sparkSession
         return cls(tuple(Rule(row.kind, row.term, _if_valid(spark, row.regex)) for row in rows))
 
+    def of_kind(self, kind: str) -> list[Rule]:
+        return [rule for rule in self.rules if rule.kind == kind]
+
     def terms(self, kind: str) -> Column:
         """The distinct terms of a kind as an array in code point order."""
-        terms = {rule.term for rule in self.rules if rule.kind == kind}
-        return constant(sorted(terms), "array<string>")
-
-    def patterns(self, kind: str) -> list[Rule]:
-        return [rule for rule in self.rules if rule.kind == kind and rule.regex is not None]
+        return constant(sorted({rule.term for rule in self.of_kind(kind)}), "array<string>")
 
 
 def _if_valid(spark: SparkSession, regex: str | None) -> str | None:

@@ -21,7 +21,7 @@ def record_results(lake: Lake, *results: DataFrame) -> None:
     """File check results. A retry replaces the earlier result if it found something else."""
     rows = reduce(DataFrame.unionByName, results)
     dated = rows.withColumn("checked_date", F.col("checked_at").cast("date"))
-    lake.ops.check_results.upsert_changed(dated, ignoring=["checked_at", "checked_date"])
+    lake.ops.check_results.upsert(dated, ignoring=["checked_at", "checked_date"])
 
 
 def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:

@@ -82,8 +82,9 @@ def archive_masked(
         "'disclosure' AS kind", *disclosures.PAGE_KEY, "changed_count", "to_json(request) AS redacted_json"
     )
     records = stage(calls.unionByName(requests))
-    masked = records.where("redacted_json IS NOT NULL")
-    unreadable = records.where("redacted_json IS NULL").selectExpr(
+    is_unreadable = F.expr("kind = 'broker' AND redacted_json IS NULL")
+    masked = records.where(~is_unreadable)
+    unreadable = records.where(is_unreadable).selectExpr(
         "collection_id", "'unreadable' AS reason", "string(NULL) AS content"
     )
     with lake.collecting():

@@ -104,8 +104,7 @@ class Loader(ABC):
         own = marks.where(F.col("source") == self.source)
         first_marks = first_per_key(own, ["silver_path"], ["loaded_at", "dag_id", "run_id"])
         with self.lake.loading(), staged(first_marks) as marked:
-            rows = join_on(self._rows(marked), marked.drop("source"), ["silver_path"], "inner")
-            self._insert(rows, star.FILE_ORDER)
+            self._insert(self._rows(marked), star.FILE_ORDER)
             self.lake.ops.ledger.insert_absent(marked)
 
     @property
@@ -127,29 +126,31 @@ class Loader(ABC):
 
     @contextmanager
     def _unmarked(self, manifests: DataFrame) -> Iterator[DataFrame]:
-        with self.lake.loading(), staged(ledger.listed_files(manifests)) as listed:
-            yield self.lake.ops.ledger.absent(listed)
+        """Take the lock and find the listed files that the ledger lacks."""
+        listed = ledger.listed_files(manifests)
+        with self.lake.loading(), self.lake.ops.ledger.admitted(listed) as pending:
+            yield pending
 
     def _rows(self, silver_files: DataFrame) -> DataFrame:
-        """Silver rows that include those of the files. The lake's paths name their day."""
-        if self._silver is not None:
-            return self._silver
-        table = self._silver_table
-        day = F.regexp_extract("silver_path", f"/{table.prune_by}=([^/]+)", 1).try_cast("date")
-        return table.near(silver_files.select(day.alias(table.prune_by)))
-
-    def _load(self, pending: DataFrame, order: Sequence[str]) -> None:
-        with staged(pending) as taken:
-            if taken.isEmpty():
-                return
-            found = join_on(self._rows(taken), taken.drop("source"), ["silver_path"], "inner")
-            usable = found.dropna(subset=list(self.fact_key)).dropDuplicates(["silver_path"])
-            with staged(usable) as rows:
-                self._insert(rows, order)
-                self._before_marking()
-                with staged(self._verify(taken, rows)) as report:
-                    self.lake.ops.load_reports.insert_absent(report)
-                    self.lake.ops.ledger.append(report.where("outcome IN ('inserted', 'superseded')"))
+        """The usable silver row of each file that has one, beside the file's own columns."""
+        silver = self._silver
+        if silver is None:
+            # The lake's own paths name their partition, so only those days are opened.
+            day = self._silver_table.partition_by[0]
+            days = F.regexp_extract("silver_path", f"/{day}=([^/]+)", 1).try_cast("date")
+            silver = self._silver_table.near(silver_files.select(days.alias(day)))
+        usable = silver.dropna(subset=list(self.fact_key))
+        return join_on(usable, silver_files.drop("source"), ["silver_path"], "inner")
+
+    def _load(self, taken: DataFrame, order: Sequence[str]) -> None:
+        if taken.isEmpty():
+            return
+        with staged(self._rows(taken).dropDuplicates(["silver_path"])) as rows:
+            self._insert(rows, order)
+            self._before_marking()
+            with staged(self._verify(taken, rows)) as report:
+                self.lake.ops.load_reports.insert_absent(report)
+                self.lake.ops.ledger.append(report.where("outcome IN ('inserted', 'superseded')"))
         self.mart.publish(self.view)
 
     def _verify(self, taken: DataFrame, rows: DataFrame) -> DataFrame:

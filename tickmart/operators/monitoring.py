@@ -154,7 +154,7 @@ def backlog(
 
     Files count once per listing. A source without manifests is reported with zeros.
     """
-    recent = seen_by_checks(ledger.scheduled_sources(manifests), "created_at", minutes, at)
+    entries = ledger.manifest_entries(ledger.scheduled_sources(manifests))
     first_marks = (
         ledger.scheduled_sources(marks)
         .groupBy(*ledger.FILE_KEY)
@@ -170,7 +170,7 @@ def backlog(
     )
     age = F.floor(seconds_between(F.col("figures.oldest"), F.col("check_at")) / 60)
     return (
-        join_on(ledger.manifest_entries(recent), first_marks, ledger.FILE_KEY)
+        seen_by_checks(join_on(entries, first_marks, ledger.FILE_KEY), "created_at", minutes, at)
         .groupBy("check_at", "source")
         .agg(figures)
         .groupBy("check_at")

@@ -53,8 +53,14 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "l
     not. Null-safe keys are hashed differently, so each side gets that shuffle.
     """
     renamed = {name: f"_other_{name}" for name in key}
-    matches = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = [f"`{name}` <=> `{alias}`" for name, alias in renamed.items()]
+    # Paths and ids share long prefixes, which makes them slow to sort. A hash in front does not.
+    texts = [name for name, data_type in rows.dtypes if name in key and data_type == "string"]
+    if texts:
+        sides = ", ".join(texts), ", ".join(renamed[name] for name in texts)
+        matches.insert(0, "xxhash64({}) = xxhash64({})".format(*sides))
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*renamed.values())
 
 
 def with_membership(rows: DataFrame, other: DataFrame, key: Sequence[str], name: str) -> DataFrame:

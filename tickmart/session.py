@@ -22,12 +22,13 @@ def submitted_session() -> SparkSession:
     return SparkSession.builder.appName("tickmart").config(map=_COMMON_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "8g", settings: dict | None = None) -> SparkSession:
     """A session on this machine with as many shuffle partitions as cores."""
     sizing = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
+    chosen = _COMMON_SETTINGS | _LOCAL_SETTINGS | sizing | (settings or {})
     builder = SparkSession.builder.appName("tickmart").master(f"local[{cores}]")
-    return builder.config(map=_COMMON_SETTINGS | _LOCAL_SETTINGS | sizing).getOrCreate()
+    return builder.config(map=chosen).getOrCreate()

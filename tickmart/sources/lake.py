@@ -80,7 +80,6 @@ class Bronze:
                 "collection_id STRING, polled_code STRING, collected_date DATE, payload STRING",
                 key=["collection_id"],
                 partition_by=["collected_date", *by_stock],
-                prune_by="collected_date",
                 file_format="json",
             )
 
@@ -92,7 +91,6 @@ class Bronze:
             f"{SCHEMAS['feed_payloads']}, collected_date DATE",
             key=["collection_id"],
             partition_by=["collected_date", "source_feed"],
-            prune_by="collected_date",
             file_format="json",
         )
         self.disclosures = AppendTable(
@@ -101,7 +99,6 @@ class Bronze:
             f"{SCHEMAS['disclosure_pages']}, requested_range STRING",
             key=disclosures.PAGE_KEY,
             partition_by=["requested_range"],
-            prune_by="requested_range",
             file_format="json",
         )
         self.masked_copies = AppendTable(
@@ -110,7 +107,6 @@ class Bronze:
             "kind STRING, collection_id STRING, page_no INT, redacted_json STRING",
             key=["kind", *disclosures.PAGE_KEY],
             partition_by=["kind"],
-            prune_by="kind",
             file_format="json",
         )
         self.page_manifests = AppendTable(
@@ -136,7 +132,6 @@ class Silver:
             {_typed("BOOLEAN", broker.QUOTE_FLAGS)}, polled_code STRING""",
             key=["silver_path"],
             partition_by=["price_date", *by_stock],
-            prune_by="price_date",
         )
         self.compacted_quotes = VersionedTable(
             spark,
@@ -144,7 +139,6 @@ class Silver:
             SCHEMAS["silver_quotes"],
             key=[*star.QUOTE_KEY, "silver_path"],
             partition_by=["price_date"],
-            prune_by="price_date",
         )
         self.bars = AppendTable(
             spark,
@@ -153,7 +147,6 @@ class Silver:
             price_date DATE, {_typed("DOUBLE", broker.BAR_NUMBERS)}, collected_date DATE""",
             key=["collection_id", "position"],
             partition_by=["collected_date"],
-            prune_by="collected_date",
         )
         self.articles = VersionedTable(
             spark,
@@ -164,7 +157,6 @@ class Silver:
             {_CLASSIFICATION}""",
             key=["source_feed", "published_date", "article_id"],
             partition_by=["published_date"],
-            prune_by="published_date",
         )
         filing = f"""event_date DATE, disclosure_id STRING, event_at TIMESTAMP_NTZ,
             {_typed("STRING", disclosures.FILING_TEXTS)}, source STRING, collected_at STRING"""
@@ -174,7 +166,6 @@ class Silver:
             f"{filing}, page_no INT, position INT, event_month DATE",
             key=[*disclosures.PAGE_KEY, "position"],
             partition_by=["event_month"],
-            prune_by="event_month",
         )
         self.filings = VersionedTable(
             spark,
@@ -182,7 +173,6 @@ class Silver:
             f"{filing}, version_count BIGINT",
             key=["event_date", "disclosure_id"],
             partition_by=["event_date"],
-            prune_by="event_date",
         )
         self.manifests = AppendTable(
             spark,
@@ -190,7 +180,6 @@ class Silver:
             SCHEMAS["silver_manifests"],
             key=["source", "collection_id", "silver_paths"],
             partition_by=["source", "created_date"],
-            prune_by="source",
             file_format="json",
         )
 
@@ -220,7 +209,6 @@ class MartTables:
             trade_day DATE""",
             key=["stock_id", "price_at"],
             partition_by=["trade_day"],
-            prune_by="trade_day",
         )
         self.bars = AppendTable(
             spark,
@@ -229,7 +217,6 @@ class MartTables:
             {_SILVER_FILE}, {_LOAD}, trade_month DATE""",
             key=["stock_id", "price_date"],
             partition_by=["trade_month"],
-            prune_by="trade_month",
         )
         self.events = AppendTable(
             spark,
@@ -240,7 +227,6 @@ class MartTables:
             source_feed STRING, {_LOAD}, event_month DATE""",
             key=["event_id", "stock_id"],
             partition_by=["event_source_id", "event_month"],
-            prune_by="event_source_id",
         )
         self.classifications = AppendTable(
             spark,
@@ -267,7 +253,6 @@ class Ops:
             SCHEMAS["load_ledger"],
             key=ledger.FILE_KEY,
             partition_by=["source"],
-            prune_by="source",
         )
         self.load_reports = AppendTable(
             spark,
@@ -276,7 +261,6 @@ class Ops:
             listed_by STRING, list_position INT, {_LOAD}, run_date DATE""",
             key=[*ledger.FILE_KEY, "run_id", "outcome"],
             partition_by=["run_date", "outcome"],
-            prune_by="run_date",
         )
         self.quarantine = AppendTable(
             spark,
@@ -285,7 +269,6 @@ class Ops:
             content STRING, quarantined_at TIMESTAMP_NTZ""",
             key=["kind", "collection_id", "page_no", "position"],
             partition_by=["kind"],
-            prune_by="kind",
         )
         self.check_results = AppendTable(
             spark,
@@ -293,7 +276,6 @@ class Ops:
             f"{_RESULT}, details STRING, checked_date DATE",
             key=["result_path"],
             partition_by=["check_name", "checked_date"],
-            prune_by="check_name",
         )
         self.current_results = VersionedTable(
             spark,
@@ -309,7 +291,6 @@ class Ops:
             checked_date DATE""",
             key=["hour_start", "result_path", "written_at"],
             partition_by=["checked_date"],
-            prune_by="checked_date",
         )
         self.quality_alerts = VersionedTable(
             spark,
@@ -330,7 +311,6 @@ class Ops:
             _MOMENTS,
             key=[*ledger.FILE_KEY, "first_listed_at", "loaded_at"],
             partition_by=["source"],
-            prune_by="source",
         )
         self.overdue_files = VersionedTable(
             spark, f"{root}/overdue_files", f"{_MOMENTS}, state STRING", key=ledger.FILE_KEY

@@ -7,10 +7,11 @@ job may write a table at a time.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,15 @@ from tickmart.sources.scratch import staged
 
 # Spark's JSON writer would cut times to milliseconds.
 _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, "parquet": {}}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class KeyedTable(ABC):
     """What both kinds of table share. A table that was never written reads as empty.
 
-    ``prune_by`` names a partition column with few values, such as a day, that is the same for
-    rows with the same key. A write then looks only at the partitions that its rows fall in.
+    The first partition column must have few values, as days do, and be the same for rows with
+    the same key. A write then lists and reads only the partitions that its rows fall in.
     """
 
     spark: SparkSession
@@ -37,7 +39,6 @@ class KeyedTable(ABC):
     columns: str
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    prune_by: str | None = None
     file_format: str = "parquet"
 
     @property
@@ -53,21 +54,33 @@ class KeyedTable(ABC):
         """Whether anything has been written."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The current rows, one per key: all, or those with the given first partition values."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame) -> None:
-        """Store the rows in place of those with the same key and keep all others."""
+    def _merge(self, batch: DataFrame) -> None:
+        """``upsert`` staged rows into a table that exists."""
+
+    def upsert(self, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
+        """Store the rows in place of those with the same key, and keep all others.
+
+        With ``ignoring``, a row that differs only in those columns is left as it is stored.
+        """
+        if not self.exists():
+            self._write(rows, self._folder_for_first_write())
+            return
+        with staged(self._conform(rows)) as batch:
+            if ignoring:
+                compared = [name for name in self.schema.names if name not in ignoring]
+                self.upsert(_without(batch, self.matching(batch), compared))
+            elif not batch.isEmpty():
+                self._merge(batch)
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in."""
-        if self.prune_by is None or not self.exists():
+        if not (self.partition_by and self.exists()):
             return self.read()
-        touched = [row[0] for row in rows.select(self.prune_by).distinct().collect()]
-        partition = F.col(self.prune_by)
-        wanted = partition.isin([str(value) for value in touched if value is not None])
-        return self.read().where(wanted | partition.isNull())
+        return self.read([row[0] for row in rows.select(self.partition_by[0]).distinct().collect()])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with a key of ``rows``. A small batch finds them without a shuffle."""
@@ -75,7 +88,7 @@ class KeyedTable(ABC):
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        return join_on(rows, self.matching(rows).selectExpr(*self.key), self.key, "left_anti")
+        return _without(rows, self.matching(rows), self.key)
 
     @contextmanager
     def admitted(self, rows: DataFrame, order: Sequence[str] = ()) -> Iterator[DataFrame]:
@@ -87,16 +100,6 @@ class KeyedTable(ABC):
             with staged(self._preceding(batch, order) if order else self.absent(batch)) as kept:
                 yield kept
 
-    def upsert_changed(self, rows: DataFrame, ignoring: Sequence[str]) -> None:
-        """``upsert``, but a row that differs only in the ignored columns is left as stored."""
-        if not self.exists():
-            self.upsert(rows)
-            return
-        compared = [name for name in self.schema.names if name not in ignoring]
-        with staged(self._conform(rows)) as batch:
-            stored = self.matching(batch).selectExpr(*compared)
-            self.upsert(join_on(batch, stored, compared, "left_anti"))
-
     def _preceding(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         stored = self.matching(rows).select(*self.key, F.struct(*order).alias("_stored"))
         wins = F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored"))
@@ -105,11 +108,16 @@ class KeyedTable(ABC):
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema)
 
-    def _empty(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.columns}>>)) LIMIT 0")
-
-    def _scan(self, base: str, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.load(list(folders), self.file_format, self.schema, basePath=base)
+    def _scan(self, base: str, folders: list[str], partitions: Collection | None) -> DataFrame:
+        """Read the folders that lie in the wanted partitions, with their ``version`` if any."""
+        if partitions is not None:
+            values = [_NULL_PARTITION if value in (None, "") else value for value in partitions]
+            wanted = {f"{self.partition_by[0]}={value}" for value in values}
+            folders = [path for path in folders if wanted & set(map(unquote, path.split("/")))]
+        if not folders:
+            empty = f"CAST(NULL AS ARRAY<STRUCT<{self.columns}, version INT>>)"
+            return self.spark.sql(f"SELECT inline({empty}) LIMIT 0")
+        return self.spark.read.load(folders, self.file_format, self.schema, basePath=base)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         """Write well-sized files sorted by key; rebalancing splits a hot partition up."""
@@ -121,6 +129,9 @@ class KeyedTable(ABC):
             .save(folder, self.file_format, "append", list(self.partition_by))
         )
 
+    def _folder_for_first_write(self) -> str:
+        return self.path
+
     def _next_version(self, folder: str) -> str:
         used = [_version_of(path) for path in files.glob(self.spark, f"{folder}/version=*")]
         return f"{folder}/version={max(used, default=0) + 1}"
@@ -133,23 +144,22 @@ class AppendTable(KeyedTable):
     reading, so a correction costs its own size and not that of a day of facts.
     """
 
-    @property
-    def _corrections(self) -> str:
-        return f"{self.path}_corrections"
-
     def exists(self) -> bool:
         return files.has_data(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self._empty()
-        rows = self._scan(self.path, [self.path]).to(self.schema)
-        if not files.has_data(self.spark, f"{self._corrections}/version=*"):
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = files.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+        rows = self._scan(self.path, folders, partitions).to(self.schema)
+        pattern = "/".join(f"{name}=*" for name in ["version", *self.partition_by[:1]])
+        corrections = files.glob(self.spark, f"{self._corrections}/{pattern}")
+        if not corrections:
             return rows
-        history = self._scan(self._corrections, [self._corrections])
-        identity = list(dict.fromkeys([*self.key, *filter(None, [self.prune_by])]))
-        corrected = last_per_key(history, identity, ["version"]).to(self.schema)
-        return _overlay(rows, corrected, identity)
+        history = self._scan(self._corrections, corrections, partitions)
+        corrected = last_per_key(history, self.key, ["version"]).to(self.schema)
+        return _without(rows, corrected, self.key).unionByName(corrected)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
@@ -163,15 +173,18 @@ class AppendTable(KeyedTable):
         with staged(self._conform(rows)) as batch:
             self.append(self.absent(batch))
 
-    def upsert(self, rows: DataFrame) -> None:
-        if not self.exists():
-            self.append(rows)
-            return
-        with staged(self._conform(rows)) as batch, staged(self.absent(batch)) as new:
-            corrections = join_on(batch, new.selectExpr(*self.key), self.key, "left_anti")
-            if not corrections.isEmpty():
-                self._write(corrections, self._next_version(self._corrections))
-            self.append(new)
+    @property
+    def _corrections(self) -> str:
+        return f"{self.path}_corrections"
+
+    def _merge(self, batch: DataFrame) -> None:
+        with staged(self.matching(batch).selectExpr(*self.key)) as stored:
+            if stored.isEmpty():
+                self.append(batch)
+                return
+            corrections = join_on(batch, stored, self.key, "left_semi")
+            self._write(corrections, self._next_version(self._corrections))
+            self.append(_without(batch, stored, self.key))
 
 
 class VersionedTable(KeyedTable):
@@ -184,43 +197,41 @@ class VersionedTable(KeyedTable):
     def exists(self) -> bool:
         return bool(self._finished_versions())
 
-    def read(self) -> DataFrame:
-        current = [folders[-1] for folders in self._history().values()]
-        return self._scan(self.path, current).to(self.schema) if current else self._empty()
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        current = [folders[-1] for folders in self._history()]
+        return self._scan(self.path, current, partitions).to(self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, all at once, and leave the others."""
         self._write(rows, self._next_version(self.path))
 
-    def upsert(self, rows: DataFrame) -> None:
-        if not self.exists():
-            self.replace(rows)
-            return
-        with staged(self._conform(rows)) as batch:
-            if not batch.isEmpty():
-                self.replace(_overlay(self.near(batch), batch, self.key))
-
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for a retention policy to remove."""
-        return [folder for folders in self._history().values() for folder in folders[:-1]]
+        return [folder for folders in self._history() for folder in folders[:-1]]
+
+    def _merge(self, batch: DataFrame) -> None:
+        self.replace(_without(self.near(batch), batch, self.key).unionByName(batch))
+
+    def _folder_for_first_write(self) -> str:
+        return self._next_version(self.path)
 
-    def _finished_versions(self) -> list[str]:
-        markers = files.glob(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_version_of)
+    def _finished_versions(self) -> set[int]:
+        return set(map(_version_of, files.glob(self.spark, f"{self.path}/version=*/_SUCCESS")))
 
-    def _history(self) -> dict[str, list[str]]:
+    def _history(self) -> list[list[str]]:
         """For each partition the folders that hold it, oldest first."""
-        history: dict[str, list[str]] = {}
-        partitions = "".join(f"/{name}=*" for name in self.partition_by)
-        for version in self._finished_versions():
-            for folder in files.glob(self.spark, version + partitions) if partitions else [version]:
-                history.setdefault(folder.removeprefix(version), []).append(folder)
-        return history
+        finished, history = self._finished_versions(), {}
+        pattern = "/".join(f"{name}=*" for name in ["version", *self.partition_by[:1]])
+        for folder in sorted(files.glob(self.spark, f"{self.path}/{pattern}"), key=_version_of):
+            if _version_of(folder) in finished:
+                partition = folder.rpartition("/")[2] if self.partition_by else None
+                history.setdefault(partition, []).append(folder)
+        return list(history.values())
 
 
-def _overlay(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    return join_on(stored, newer.selectExpr(*key), key, "left_anti").unionByName(newer)
+def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    return join_on(rows, others.selectExpr(*key), key, "left_anti")
 
 
-def _version_of(folder: str) -> int:
-    return int(re.search(r"version=(\d+)$", folder).group(1))
+def _version_of(path: str) -> int:
+    return int(re.findall(r"/version=(\d+)", path)[-1])
