@@ -68,7 +68,9 @@ def sightings(data_dir: str) -> list[Sighting]:
 
 def _sighting(poll: dict, position: int, item) -> Sighting:
     def texts(tag):
-        return ["".join(part.data for part in node.childNodes).strip() for node in children(item, tag)]
+        return [
+            "".join(part.data for part in node.childNodes).strip() for node in children(item, tag)
+        ]
 
     def text(tag):
         return next(iter(texts(tag)), "") or None

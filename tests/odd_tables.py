@@ -24,7 +24,9 @@ ALSO_FILLED = {
     "silver_bars": {"collected_at", "stock_code"},
     "silver_articles": {"collected_at"},
 }
-WITHOUT_COPIES = {"silver_articles", "silver_manifests", "graph_nodes", "graph_edges", "title_rules"}
+WITHOUT_COPIES = {
+    "silver_articles", "silver_manifests", "graph_nodes", "graph_edges", "title_rules"
+}
 EXTREME_NUMBERS = [float("nan"), float("inf"), -float("inf"), 1e17, 0.0, -2.675, 2.675, 0.005]
 EMPTIED_TEXTS = {"stock_name", "industry_name", "title", "description"}
 

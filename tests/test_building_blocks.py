@@ -68,7 +68,8 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark):
     rows = session.range(60_000, numPartitions=8).selectExpr(
         "string(if(id % 3 = 0, 0, id)) AS key", "sha2(string(id), 256) AS ballast"
     )
-    total = join_on(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.max("ballast"))
+    joined = join_on(rows, rows.groupBy("key").count(), ["key"])
+    total = joined.agg(F.sum("count"), F.max("ballast"))
     assert total.collect()[0][0] == 20_000**2 + 40_000
     assert "skew=true" in total._jdf.queryExecution().executedPlan().toString()
 
@@ -95,7 +96,9 @@ def test_association_is_the_log_likelihood_ratio(spark):
     counts = Counter({("oil", "energy"): 8, ("oil", "banks"): 1, ("rate", "energy"): 3})
     counts["rate", "banks"] = 12
     pairs = frame(spark, "word STRING, label STRING", list(counts.elements()))
-    scores = {(row.word, row.label): row.score for row in associations(pairs, "word", "label").collect()}
+    scores = {
+        (row.word, row.label): row.score for row in associations(pairs, "word", "label").collect()
+    }
     cells = [(8, 9 * 11), (1, 9 * 13), (3, 15 * 11), (12, 15 * 13)]
     ratio = 2 * sum(seen * math.log(seen * 24 / margins) for seen, margins in cells)
     assert scores["oil", "energy"] == pytest.approx(ratio)

@@ -63,7 +63,9 @@ def test_quotes_pass_gate_and_checks_and_a_rerun_adds_nothing(spark, lake):
         ("no_time", "unreadable_time"),
     ]
     results = lake.ops.check_results.read().groupBy("stage").pivot("status").count()
-    assert values(results, "stage", "pass", "fail") == [("bronze", 2, 1), ("raw", 3, 3), ("silver", 1, 1)]
+    assert values(results, "stage", "pass", "fail") == [
+        ("bronze", 2, 1), ("raw", 3, 3), ("silver", 1, 1)
+    ]
     assert values(lake.silver.manifests.read(), "collection_id") == ["good", "junk_price"]
     kept = stored_text(lake.bronze.quotes.path) + str(contents(lake.ops.quarantine))
     assert MASK in kept and "made-up-key" not in kept
@@ -76,7 +78,9 @@ def test_quotes_pass_gate_and_checks_and_a_rerun_adds_nothing(spark, lake):
 
 def test_bronze_check_reads_what_is_really_stored(spark, lake):
     payloads = frame(spark, "broker_payloads", [payload(quote_document("a"))])
-    damaged = payloads.selectExpr("* EXCEPT (payload)", "stock_code AS polled_code", "'{' AS payload")
+    damaged = payloads.selectExpr(
+        "* EXCEPT (payload)", "stock_code AS polled_code", "'{' AS payload"
+    )
     lake.bronze.quotes.append(damaged)
     collect_quotes(lake, payloads)
     assert values(lake.ops.quarantine.read(), "reason") == ["bad_json"]
@@ -93,7 +97,9 @@ def test_a_backfill_never_changes_a_loaded_day(spark, lake):
     for batch in (first, second):
         collect_bars(lake, frame(spark, "broker_payloads", [payload(each) for each in batch]))
 
-    assert values(Mart(lake).read(DAILY_PRICES), "price_date", "close_price", "volume_accumulated") == [
+    assert values(
+        Mart(lake).read(DAILY_PRICES), "price_date", "close_price", "volume_accumulated"
+    ) == [
         (date(2025, 3, 27), Decimal(10), 2),
         (MONDAY, Decimal(11), 2),
     ]
@@ -118,7 +124,9 @@ def test_silver_keeps_the_last_title_and_the_mart_the_first(spark, lake):
     collect_news(lake, second, TitleClassifier(), at("09:15"))
     NewsLoader(lake).run_scheduled(at("09:20"))
 
-    assert values(lake.silver.articles.read(), "article_id", "title") == [("1", "고친 제목"), ("3", "제목")]
+    assert values(lake.silver.articles.read(), "article_id", "title") == [
+        ("1", "고친 제목"), ("3", "제목")
+    ]
     assert values(Mart(lake).read(EVENT_TIMELINE), "event_title") == ["제목", "첫 제목"]
     assert values(lake.ops.quarantine.read(), "collection_id", "position", "reason") == [
         ("broken", None, "bad_xml"),
@@ -142,7 +150,7 @@ def test_feed_bodies_must_be_strictly_well_formed(spark):
         "twice": whole + whole,
         "entity": whole.replace("제목", "&nbsp;"),
         "upper": whole.replace("channel", "Channel"),
-        "cdata": f"<feed><channel><![CDATA[{item('1')}]]></channel><channel><item/></channel></feed>",
+        "cdata": f"<a><channel><![CDATA[{item('1')}]]></channel><channel><item/></channel></a>",
         "declared": '<?xml version="1.0" encoding="EUC-KR"?>' + whole,
     }
     polls = [poll(name, "09:00:00", body=body) for name, body in bodies.items()]
@@ -159,7 +167,9 @@ def test_feed_bodies_must_be_strictly_well_formed(spark):
 
 def test_an_item_without_a_number_is_named_after_its_link_or_poll(spark):
     linked = item(" ").replace("<title>", "<link> http://a/b// </link><title>")
-    polls = frame(spark, "feed_payloads", [poll("p", "09:00:00", linked, item("", "<![CDATA[&lt;]]>"))])
+    polls = frame(
+        spark, "feed_payloads", [poll("p", "09:00:00", linked, item("", "<![CDATA[&lt;]]>"))]
+    )
     assert values(feeds.sightings(feeds.parse_polls(polls)), "position", "article_id", "title") == [
         (1, "b", "제목"),
         (2, "collection_p", "&lt;"),
@@ -167,7 +177,9 @@ def test_an_item_without_a_number_is_named_after_its_link_or_poll(spark):
 
 
 def test_filings_load_once_even_without_a_stock(spark, lake):
-    entries = [filing(" 1 ", code="000100"), filing("2"), filing("3", "2025-03-31"), filing(""), None]
+    entries = [
+        filing(" 1 ", code="000100"), filing("2"), filing("3", "2025-03-31"), filing(""), None
+    ]
     pages = frame(spark, "disclosure_pages", [page("a", *entries), page("b", status="020")])
     collect_filings(lake, pages)
     collect_filings(lake, pages)
@@ -175,7 +187,9 @@ def test_filings_load_once_even_without_a_stock(spark, lake):
         ("filings:1", "000100", "stock"),
         ("filings:2", None, "unmatched"),
     ]
-    assert values(lake.ops.quarantine.read(), "reason") == ["bad_date", "bad_status", "no_id", "no_id"]
+    assert values(lake.ops.quarantine.read(), "reason") == [
+        "bad_date", "bad_status", "no_id", "no_id"
+    ]
     assert values(lake.bronze.page_manifests.read(), "status") == ["000", "020"]
     assert lake.mart.event_sources.read().count() == lake.bronze.disclosures.read().count() == 1
     assert "made-up-key" not in stored_text(lake.root) + str(contents(lake.ops.quarantine))
@@ -243,7 +257,9 @@ def test_routing_fills_one_folder_per_kind_and_quarantines_the_original(spark, l
     )
     bronze = lake.bronze
     tables = (bronze.quotes, bronze.daily, bronze.feeds, bronze.disclosures)
-    assert [values(table.read(), "collection_id") for table in tables] == [["q"], ["d"], ["f"], ["p"]]
+    assert [values(table.read(), "collection_id") for table in tables] == [
+        ["q"], ["d"], ["f"], ["p"]
+    ]
     refused = dict(values(lake.ops.quarantine.read(), "kind", "content"))
     assert refused["unknown"] == "[]"
     assert json.loads(refused["feed"])["response"]["body"] == "<html/>"

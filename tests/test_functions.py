@@ -36,7 +36,9 @@ def test_flags_are_case_sensitive(check):
 
 
 def test_time_text_needs_the_seoul_offset(check):
-    unreadable = ["2025-03-31T09:00:00Z", "2025-03-31T09:00:00", "2025-02-30T09:00:00+09:00", "soon"]
+    unreadable = [
+        "2025-03-31T09:00:00Z", "2025-03-31T09:00:00", "2025-02-30T09:00:00+09:00", "soon"
+    ]
     readable = {
         "2025-03-31T09:00:00+09:00": at("09:00"),
         "2025-03-31T09:00:00.25+09:00": at("09:00:00.250"),

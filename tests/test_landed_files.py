@@ -18,8 +18,7 @@ from tickmart.sources import landed
 
 def land(path: Path, content: dict | str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    text = content if isinstance(content, str) else json.dumps(content, indent=2, ensure_ascii=False)
-    path.write_text(text, encoding="utf-8")
+    path.write_text(content if isinstance(content, str) else json.dumps(content, indent=2))
 
 
 def land_quote(root: Path, collection_id: str, content: dict | str) -> None:
@@ -67,8 +66,11 @@ def test_quality_files_at_any_depth(spark, tmp_path):
 
 
 def test_silver_rows_know_their_file(spark, tmp_path):
-    frame(spark, "silver_quotes", [quote("", "09:00")]).drop("silver_path").write.parquet(f"{tmp_path}/x")
-    (path,) = values(landed.read_silver_files(spark, "silver_quotes", [str(tmp_path)]), "silver_path")
+    rows = frame(spark, "silver_quotes", [quote("", "09:00")])
+    rows.drop("silver_path").write.parquet(f"{tmp_path}/x")
+    (path,) = values(
+        landed.read_silver_files(spark, "silver_quotes", [str(tmp_path)]), "silver_path"
+    )
     assert f"{tmp_path}/x/part-" in path
 
 

@@ -83,7 +83,9 @@ def test_news_is_loaded_only_every_tenth_minute(lake):
 
 
 def test_a_load_survives_a_stop_after_each_of_its_writes(spark, lake, monkeypatch):
-    silver = frame(spark, "silver_articles", [article("a", "1"), article("b", "1"), article("c", "2")])
+    silver = frame(
+        spark, "silver_articles", [article("a", "1"), article("b", "1"), article("c", "2")]
+    )
     listed = frame(spark, "silver_manifests", [manifest("m", "10:00", ["a", "b", "c"], "news_rss")])
     write, stopped = KeyedTable._write, []
 
@@ -114,7 +116,9 @@ def test_restore_heeds_only_marks_of_its_own_source(spark, lake, loader):
 
 def test_stock_ids_are_gapless_and_survive_filling(spark, lake):
     mart, codes = Mart(lake), [f"{number:06}" for number in range(500, 999_999, 3_331)]
-    bars = frame(spark, "silver_bars", [bar("2025-03-31", code=code, stock_name="") for code in codes])
+    bars = frame(
+        spark, "silver_bars", [bar("2025-03-31", code=code, stock_name="") for code in codes]
+    )
     mart.add_stocks(star.stocks_in_bars(bars))
     mart.add_stocks(star.stocks_in_bars(bars))
     quotes = [

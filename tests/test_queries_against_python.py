@@ -48,7 +48,9 @@ def stored(odd_dir):
 def verdicts(spark, odd_dir, seen, stored):
     """The classification of every title. The classifier itself is checked against SQL."""
     titles = frame(spark, "title STRING", list({(row.title,) for row in seen + stored}))
-    return {row.title: row for row in Dataset(spark, odd_dir).classifier().classify(titles).collect()}
+    return {
+        row.title: row for row in Dataset(spark, odd_dir).classifier().classify(titles).collect()
+    }
 
 
 def test_parse_feed_articles(spark, odd_dir, seen):
@@ -97,7 +99,9 @@ def test_stream_news_events(spark, odd_dir, seen, verdicts):
     expected = []
     for number, row in firsts(seen).items():
         verdict = verdicts[row.title]
-        event = (f"news_rss:{number}", row.published_at, verdict.standardized_title, row.article_url)
+        event = (
+            f"news_rss:{number}", row.published_at, verdict.standardized_title, row.article_url
+        )
         labels = (verdict.impact_scope, verdict.driver_category, verdict.impact_direction)
         expected.append((*event, row.source_feed, row.collection_id, row.collected_at, *labels))
     assert_same_rows(streams.stream_news_events(spark, odd_dir), expected)
@@ -113,7 +117,9 @@ def test_news_raw_to_serving(spark, odd_dir, seen, stored, verdicts):
         for rank, row in enumerate(rows[:20], 1):
             verdict = verdicts[row.title]
             shown = (verdict.standardized_title, verdict.driver_category, verdict.impact_direction)
-            expected.append((scope, rank, f"news_rss:{row.article_id}", row.published_at, *shown, *totals))
+            expected.append(
+                (scope, rank, f"news_rss:{row.article_id}", row.published_at, *shown, *totals)
+            )
     assert_same_rows(loading.news_raw_to_serving(spark, odd_dir), expected)
 
 
@@ -167,7 +173,9 @@ def test_redaction_changes_the_secrets_and_nothing_else(spark, odd_dir):
     assert sorted(row[:3] for row in rows) == sorted(originals)
     for row in rows:
         before = leaves(originals[row[:3]])
-        wanted = {at: masks.get(at[-1], leaf) for at, leaf in before.items() if at[-1] != "access_token"}
+        wanted = {
+            at: masks.get(at[-1], leaf) for at, leaf in before.items() if at[-1] != "access_token"
+        }
         assert leaves(json.loads(row.redacted_json or "null")) == wanted
         assert row.changed_count == sum(wanted.get(at) != leaf for at, leaf in before.items())
     assert any(row.changed_count for row in rows)
@@ -190,7 +198,9 @@ def test_assign_collection_ids(spark, odd_dir):
 
 
 def test_mention_graph_rank(spark, odd_dir):
-    numbers = {row["silver_path"]: row["article_id"] for row in records("classified_articles", odd_dir)}
+    numbers = {
+        row["silver_path"]: row["article_id"] for row in records("classified_articles", odd_dir)
+    }
     edges = [
         (("article", numbers[hit["silver_path"]]), ("entity", hit["alias"]))
         for hit in records("match_title_aliases", odd_dir)

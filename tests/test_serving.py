@@ -29,8 +29,12 @@ def test_price_page_falls_back_from_bars_to_quotes_to_nothing(spark, lake, tmp_p
     quotes = [quote("a", "09:00:00.500", 5.0), quote("b", "09:01", None)]
     mart.add_quotes(with_run(frame(spark, "silver_quotes", quotes), "test", at("10:00")))
     ticks = serve.answer_prices(mart)
-    assert values(ticks.items, "trade_date") == ["2025-03-31T09:00:00.500000", "2025-03-31T09:01:00"]
-    assert values(ticks.stocks, "last_trade_date", "last_close_price") == [("2025-03-31T09:01:00", 5.0)]
+    assert values(ticks.items, "trade_date") == [
+        "2025-03-31T09:00:00.500000", "2025-03-31T09:01:00"
+    ]
+    assert values(ticks.stocks, "last_trade_date", "last_close_price") == [
+        ("2025-03-31T09:01:00", 5.0)
+    ]
     assert [row.close_price for row in serve.answer_latest_prices(mart).collect()] == [None, 5.0]
 
     bars = [bar("2025-03-31", stock_name="나"), bar("2025-03-28", stock_name="나")]
@@ -47,7 +51,8 @@ def test_price_page_falls_back_from_bars_to_quotes_to_nothing(spark, lake, tmp_p
 
 def test_short_ranges_count_bars_and_long_ones_calendar_months(spark):
     days = ["2024-09-29", "2024-09-30", "2025-01-02", "2025-02-27", "2025-02-28", "2025-03-31"]
-    starts = ranges_of(spark, dict.fromkeys(days, 1.0)).groupBy("range_name").agg({"trade_date": "min"})
+    ranges = ranges_of(spark, dict.fromkeys(days, 1.0))
+    starts = ranges.groupBy("range_name").agg({"trade_date": "min"})
     assert {name: str(start) for name, start in starts.collect()} == {
         "1d": "2025-03-31",
         "5d": "2024-09-30",
@@ -75,12 +80,16 @@ def test_all_pages_at_once_equal_one_request_per_stock(spark):
         disclosures.filings(frame(spark, "disclosure_pages", [page("p", *entries)])),
     )
     stocks = frame(spark, "stock_code STRING", [("000100",), ("000200",)])
-    pages = values(events.top_events_per_stock(timeline, stocks, 3), "requested_stock", "position", "event_id")
+    pages = values(
+        events.top_events_per_stock(timeline, stocks, 3), "requested_stock", "position", "event_id"
+    )
     assert [event for *_, event in pages[:3]] == ["filings:2", "filings:1", "news_rss:2"]
     assert pages == [
         (code, *row)
         for code in ("000100", "000200")
-        for row in values(events.top_events(events.visible_to(timeline, code), count=3), "position", "event_id")
+        for row in values(
+            events.top_events(events.visible_to(timeline, code), count=3), "position", "event_id"
+        )
     ]
     assert events.top_events(timeline, scope="기업").count() == 0
 
@@ -88,7 +97,9 @@ def test_all_pages_at_once_equal_one_request_per_stock(spark):
 def test_a_quote_at_the_very_moment_counts_as_before(spark):
     quotes = [quote("a", "09:00", 1.0), quote("b", "09:00:30", None), quote("c", "14:00", 3.0)]
     asked = [("000100", at(clock)) for clock in ("08:00", "09:00", "09:00", "15:00")]
-    moments = frame(spark, "stock_code STRING, time TIMESTAMP_NTZ", [*asked, ("000200", at("16:00"))])
+    moments = frame(
+        spark, "stock_code STRING, time TIMESTAMP_NTZ", [*asked, ("000200", at("16:00"))]
+    )
     facts = star.quote_facts(frame(spark, "silver_quotes", quotes))
     around = reactions.with_surrounding_quotes(moments, "time", facts).orderBy("time")
     assert [(row.before_price, row.after_price) for row in around.collect()] == [

@@ -76,7 +76,9 @@ def test_the_first_written_quote_wins_even_if_it_arrives_last(lake, deliver):
 def test_loading_file_by_file_gives_the_batch_result(spark, lake, odd_dir):
     quotes.load(lake, stream_input(spark, odd_dir, "silver_quotes", 1)).awaitTermination()
     measures = ["current_price", "change_rate", "volume_accumulated", "collection_id"]
-    loaded = Mart(lake).read(PRICE_TIMELINE).select("stock_code", "price_at", "price_date", *measures)
+    loaded = Mart(lake).read(PRICE_TIMELINE).select(
+        "stock_code", "price_at", "price_date", *measures
+    )
     assert_matches_sql(loaded, sql_for("stream_load_quotes"), odd_dir)
 
 

@@ -71,7 +71,9 @@ def test_only_late_files_go_to_the_side_table(lake, books):
 
 
 def test_repair_finds_nothing_the_second_time(spark, lake, books):
-    quotes = frame(spark, "silver_quotes", [quote(path, "09:00") for path in ("slow", "lost", "lost")])
+    quotes = frame(
+        spark, "silver_quotes", [quote(path, "09:00") for path in ("slow", "lost", "lost")]
+    )
     written = ledger.written_files(quotes, frame(spark, "silver_articles", [article("slow", "1")]))
     repaired = upkeep.repair_manifests(lake, written, *books)
     assert values(repaired, "source", "silver_paths") == [
@@ -86,7 +88,9 @@ def test_compacting_one_day_leaves_the_others_untouched(spark, lake):
     rows = [quote("a", "09:00", price_date=friday), quote("b", "09:00"), quote("b", "09:00")]
     upkeep.compact_quotes(lake, frame(spark, "silver_quotes", rows))
     before = table.read([friday]).inputFiles()
-    upkeep.compact_quotes(lake, frame(spark, "silver_quotes", [*rows, quote("c", "09:00")]), [MONDAY])
+    upkeep.compact_quotes(
+        lake, frame(spark, "silver_quotes", [*rows, quote("c", "09:00")]), [MONDAY]
+    )
     assert values(table.read(), "silver_path") == ["a", "b", "c"]
     assert table.read([friday]).inputFiles() == before
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"price_date={MONDAY}"]

@@ -73,7 +73,8 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _collect(spark: SparkSession, arguments: Arguments) -> None:
     """Take landed responses into the lake."""
-    lake, data = Lake(spark, arguments.lake, arguments.stock_folders), Dataset(spark, arguments.data)
+    lake = Lake(spark, arguments.lake, arguments.stock_folders)
+    data = Dataset(spark, arguments.data)
     table, read_files = _RESPONSES[arguments.kind]
     responses = read_files(spark, arguments.landed) if arguments.landed else data[table]
     match arguments.kind:
@@ -137,7 +138,8 @@ def _prices(spark: SparkSession, arguments: Arguments) -> None:
 
 def _events(spark: SparkSession, arguments: Arguments) -> None:
     """Write the event page's answer as JSON."""
-    answer = serve.answer_events(Mart(Lake(spark, arguments.lake)), arguments.stock, arguments.scope)
+    mart = Mart(Lake(spark, arguments.lake))
+    answer = serve.answer_events(mart, arguments.stock, arguments.scope)
     answer.write.json(arguments.out, ignoreNullFields=False)
 
 

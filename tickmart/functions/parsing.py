@@ -8,6 +8,7 @@ from tickmart.functions.binding import let
 _NUMBER = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 _SEOUL_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)\+09:00\z"
 _DAY = r"^(?!0000)(\d{4})(\d\d)(\d\d)\z"
+_NAMED_DAY = r"\d{4}-\d\d-\d\d|\d{8}(?=T)"
 _MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 _RFC_822 = (
     r"^(?:(?:mon|tue|wed|thu|fri|sat|sun)\s*,?\s*)?"
@@ -43,6 +44,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY), F.regexp_replace(text, _DAY, "$1-$2-$3").try_cast("date"))
 
 
+def day_named_in(text: Column) -> Column:
+    """The first day that a path or id carries, as ``YYYY-MM-DD`` or as ``YYYYMMDDT``."""
+    return parse_day(F.replace(F.regexp_extract(text, _NAMED_DAY, 0), F.lit("-")))
+
+
 def parse_rfc822(text: Column) -> Column:
     """A feed date such as ``Tue, 01 Apr 2025 09:30:00 +0900``, as written, zone dropped."""
 

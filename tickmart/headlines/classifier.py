@@ -13,7 +13,7 @@ from tickmart.headlines.matching import AliasMatcher
 from tickmart.headlines.rules import TitleRules
 from tickmart.headlines.titles import Publisher, with_standardized_title
 
-# The labels that the pages show: three scopes, and the factor of a headline that names only sectors.
+# The labels on the pages: three scopes, and the factor of a headline that names only sectors.
 WHOLE_MARKET, SECTOR, COMPANY = "시장전체", "섹터", "기업"
 SECTOR_FACTOR = "산업수요/공급망"
 # What editors write for a headline without a driving factor.

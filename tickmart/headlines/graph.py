@@ -27,26 +27,28 @@ class KnowledgeGraph:
         ``alias_rank`` puts longer aliases first and ties in order of ``first_line``, so mapping
         an alias again changes its target but not its rank.
         """
-        labels = self._current_nodes()
-        mappings = (
-            self.edges.where("relation IN ('maps_to_factor', 'maps_to_sector')")
-            .join(labels.selectExpr("node_id AS src_id", "label AS src_label"), "src_id", "left")
-            .join(labels.selectExpr("node_id AS dst_id", "label AS dst_label"), "dst_id", "left")
-            .selectExpr(
-                "line_no",
-                "substring_index(relation, '_', -1) AS kind",
-                "coalesce(src_label, replace(src_id, 'ENTITY::')) AS alias",
-                "coalesce(dst_label, replace(dst_id, upper(kind) || '::')) AS target",
-            )
-            .where("alias <> ''")
-        )
         ranking = Window.partitionBy("kind").orderBy(F.length("alias").desc(), "first_line")
         return (
-            mappings.groupBy("kind", "alias")
+            self._mappings()
+            .groupBy("kind", "alias")
             .agg(F.expr("max_by(target, line_no) AS target"), F.expr("min(line_no) AS first_line"))
             .withColumn("alias_rank", F.row_number().over(ranking))
         )
 
+    def mapping_issues(self) -> DataFrame:
+        """The mapping lines that their keeper should look at, with the first ``issue`` of each."""
+        same_alias = Window.partitionBy("kind", "alias")
+        context = {
+            "final_target": F.max_by("target", "line_no").over(same_alias),
+            "last_line": F.max("line_no").over(same_alias),
+        }
+        issue = """CASE WHEN target <> final_target THEN 'overridden'
+                        WHEN line_no < last_line THEN 'repeated'
+                        WHEN lacks_node THEN 'missing_node' END AS issue"""
+        lines = self._mappings().withColumns(context)
+        judged = lines.selectExpr("line_no", "kind", "alias", "target", "final_target", issue)
+        return judged.where("issue IS NOT NULL")
+
     def labelled_articles(self) -> DataFrame:
         """The graph's own articles: ``node_id``, ``title`` and a hand label for each task."""
         last_labels = [
@@ -58,6 +60,22 @@ class KnowledgeGraph:
         articles = self._current_nodes().where("node_type = 'article'")
         return articles.selectExpr("node_id", "label AS title").join(labels, "node_id", "left")
 
+    def _mappings(self) -> DataFrame:
+        labels = self._current_nodes()
+        return (
+            self.edges.where("relation IN ('maps_to_factor', 'maps_to_sector')")
+            .join(labels.selectExpr("node_id AS src_id", "label AS src_label"), "src_id", "left")
+            .join(labels.selectExpr("node_id AS dst_id", "label AS dst_label"), "dst_id", "left")
+            .selectExpr(
+                "line_no",
+                "substring_index(relation, '_', -1) AS kind",
+                "coalesce(src_label, replace(src_id, 'ENTITY::')) AS alias",
+                "coalesce(dst_label, replace(dst_id, upper(kind) || '::')) AS target",
+                "src_label IS NULL OR dst_label IS NULL AS lacks_node",
+            )
+            .where("alias <> ''")
+        )
+
     def _current_nodes(self) -> DataFrame:
         return self.nodes.groupBy("node_id").agg(
             F.expr("max_by(label, line_no) AS label"),

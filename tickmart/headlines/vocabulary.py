@@ -53,7 +53,9 @@ def suggest_aliases(
         .distinct()
         .withColumn("words", tokens(F.col("standardized_title")))
         .select("hits", F.explode(candidates).alias("alias"))
-        .selectExpr("alias", "inline(array_distinct(transform(hits, h -> struct(h.kind, h.target))))")
+        .selectExpr(
+            "alias", "inline(array_distinct(transform(hits, h -> struct(h.kind, h.target))))"
+        )
     )
     convincing = associations(pairs, "alias", "target", within=["kind"]).where(
         (F.col("together") >= 2) & (F.col("score") >= min_score) & (F.col("share") >= min_share)

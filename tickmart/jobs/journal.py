@@ -1,4 +1,4 @@
-"""What jobs note down beside their output: runs, check results and quarantined input."""
+"""What jobs note down beside their output: runs, manifests, check results and rejects."""
 
 from datetime import datetime
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import iso_text, wall_clock
+from tickmart.operators.rows import among, without
 from tickmart.sources.lake import Lake
 
 
@@ -17,11 +18,21 @@ def with_run(rows: DataFrame, job: str, at: Column | datetime) -> DataFrame:
     return rows.withColumns({"loaded_at": time, "dag_id": F.lit(job), "run_id": run_id})
 
 
+def announce(lake: Lake, manifests: DataFrame, collected: DataFrame, now: datetime) -> None:
+    """Store the manifests that no earlier attempt has stored.
+
+    ``collected`` is the column of their collection times. No attempt can precede those, so the
+    manifests of older days are not read.
+    """
+    table = lake.silver.manifests
+    first_day = collected.agg(F.least(F.min(collected[0]).cast("date"), F.lit(now.date())))
+    attempts = table.read().where(F.col("created_date") >= first_day.scalar())
+    table.append(without(manifests, among(attempts, manifests, table.key), table.key))
+
+
 def record_results(lake: Lake, *results: DataFrame) -> None:
     """File check results. A retry replaces the earlier result if it found something else."""
-    rows = reduce(DataFrame.unionByName, results)
-    dated = rows.withColumn("checked_date", F.col("checked_at").cast("date"))
-    lake.ops.check_results.upsert(dated, ignoring=["checked_at", "checked_date"])
+    lake.ops.check_results.upsert(reduce(DataFrame.unionByName, results), ignoring=["checked_at"])
 
 
 def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:
@@ -29,7 +40,9 @@ def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:
 
     ``page_no`` and ``position`` say which part of a collection is meant, if not the whole.
     """
-    parts = [name if name in rows.columns else f"int(NULL) AS {name}" for name in ("page_no", "position")]
+    parts = [
+        name if name in rows.columns else f"int(NULL) AS {name}" for name in ("page_no", "position")
+    ]
     shaped = rows.where("reason IS NOT NULL").withColumn("kind", F.lit(kind))
     return shaped.selectExpr("kind", "collection_id", *parts, "reason", "content")
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import seoul_time
-from tickmart.functions.parsing import parse_seoul_time
 from tickmart.jobs.journal import quarantine, rejects
 from tickmart.operators import broker, disclosures, routing
 from tickmart.operators.redaction import mask_broker_payloads, mask_disclosure_pages
@@ -17,16 +16,9 @@ from tickmart.sources.scratch import stage
 from tickmart.sources.tables import AppendTable
 
 
-def feed_records(polls: DataFrame) -> DataFrame:
-    """Polls as bronze keeps them."""
-    return polls.withColumn("collected_date", parse_seoul_time(F.col("collected_at")).cast("date"))
-
-
 def disclosure_records(pages: DataFrame) -> DataFrame:
-    """Pages as bronze keeps them: distinct, masked and filed under the days asked for."""
-    days = F.concat("request.params.bgn_de", F.lit("-"), "request.params.end_de")
-    records = mask_disclosure_pages(pages).withColumn("requested_range", days)
-    return records.dropDuplicates(list(disclosures.PAGE_KEY))
+    """Pages as bronze keeps them: distinct and masked."""
+    return mask_disclosure_pages(pages).dropDuplicates(list(disclosures.PAGE_KEY))
 
 
 def broker_records(parsed: DataFrame) -> DataFrame:
@@ -52,7 +44,7 @@ def route_responses(
     came, for replay, so it needs the same access limits as the landing zone.
     """
     calls = stage(broker_records(routing.route_broker_payloads(broker.parse_payloads(payloads))))
-    feeds = stage(feed_records(routing.route_feed_polls(polls.dropDuplicates(["collection_id"]))))
+    feeds = stage(routing.route_feed_polls(polls.dropDuplicates(["collection_id"])))
     lists = stage(disclosure_records(routing.route_disclosure_pages(pages)))
     decisions = reduce(
         DataFrame.unionByName,
@@ -76,10 +68,17 @@ def archive_masked(
     Unreadable payloads cannot be masked, so they are only listed by id. Returns the copies.
     """
     calls = broker_records(broker.parse_payloads(payloads)).selectExpr(
-        "'broker' AS kind", "collection_id", "1 AS page_no", "changed_count", "payload AS redacted_json"
+        "'broker' AS kind",
+        "collection_id",
+        "1 AS page_no",
+        "changed_count",
+        "payload AS redacted_json",
     )
     requests = disclosure_records(pages).selectExpr(
-        "'disclosure' AS kind", *disclosures.PAGE_KEY, "changed_count", "to_json(request) AS redacted_json"
+        "'disclosure' AS kind",
+        *disclosures.PAGE_KEY,
+        "changed_count",
+        "to_json(request) AS redacted_json",
     )
     records = stage(calls.unionByName(requests))
     is_unreadable = F.expr("kind = 'broker' AND redacted_json IS NULL")

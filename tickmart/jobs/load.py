@@ -19,7 +19,7 @@ from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.journal import with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.operators import ledger, star
-from tickmart.operators.rows import first_per_key, join_on
+from tickmart.operators.rows import among, first_per_key, join_on
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staged
 from tickmart.sources.tables import KeyedTable
@@ -64,8 +64,8 @@ class Loader(ABC):
         run_at, schedule = seoul_time(run_at), ledger.SCHEDULES[self.source]
         if run_at.minute % schedule.every_minutes:
             return False
-        lookback = schedule.lookback_minutes
-        recent = self._listed().where(within_lookback(F.col("created_at"), wall_clock(run_at), lookback))
+        lookback, created = schedule.lookback_minutes, F.col("created_at")
+        recent = self._listed().where(within_lookback(created, wall_clock(run_at), lookback))
         if self._manifests is None:
             first_day = (run_at - timedelta(minutes=lookback)).date()
             recent = recent.where(F.col("created_date").between(first_day, run_at.date()))
@@ -118,11 +118,12 @@ class Loader(ABC):
 
     @abstractmethod
     def _origins(self, rows: DataFrame) -> DataFrame:
-        """The key and ``silver_path`` of at least the stored facts that share a key with the rows."""
+        """Key and ``silver_path`` of at least the stored facts that share a key with the rows."""
 
     def _listed(self) -> DataFrame:
-        manifests = self.lake.silver.manifests.read() if self._manifests is None else self._manifests
-        return manifests.where(F.col("source") == self.source)
+        if self._manifests is None:
+            return self.lake.silver.manifests.read([self.source])
+        return self._manifests.where(F.col("source") == self.source)
 
     @contextmanager
     def _unmarked(self, manifests: DataFrame) -> Iterator[DataFrame]:
@@ -156,15 +157,14 @@ class Loader(ABC):
     def _verify(self, taken: DataFrame, rows: DataFrame) -> DataFrame:
         keys = rows.select("silver_path", *self.fact_key)
         origins = self._origins(keys).selectExpr(*self.fact_key, "silver_path AS origin")
-        relevant = origins.join(keys.select(*self.fact_key).distinct(), list(self.fact_key), "left_semi")
+        relevant = among(origins, keys.select(*self.fact_key).distinct(), self.fact_key)
         outcomes = join_on(keys, relevant, self.fact_key).selectExpr(
             "silver_path",
             """CASE WHEN origin IS NULL THEN 'missing'
                     WHEN origin = silver_path THEN 'inserted'
                     ELSE 'superseded' END AS outcome""",
         )
-        report = taken.join(outcomes, "silver_path", "left").fillna("rejected", ["outcome"])
-        return report.withColumn("run_date", F.col("loaded_at").cast("date"))
+        return taken.join(outcomes, "silver_path", "left").fillna("rejected", ["outcome"])
 
 
 class QuoteLoader(Loader):
@@ -180,8 +180,7 @@ class QuoteLoader(Loader):
         self.mart.add_quotes(rows, order)
 
     def _origins(self, rows: DataFrame) -> DataFrame:
-        facts = self.lake.mart.quotes.near(rows.selectExpr("CAST(price_at AS DATE) AS trade_day"))
-        return facts.join(self.lake.mart.stocks.read(), "stock_id")
+        return self.lake.mart.quotes.near(rows).join(self.lake.mart.stocks.read(), "stock_id")
 
 
 class NewsLoader(Loader):

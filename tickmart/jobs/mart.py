@@ -2,7 +2,6 @@
 
 import hashlib
 from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +57,6 @@ class Mart:
         """
         self.add_stocks(star.stocks_in_quotes(quotes, order))
         facts = self._with_stock_id(star.quote_facts(quotes, order))
-        facts = facts.withColumn("trade_day", F.col("price_at").cast("date"))
         if displace_by:
             with self.tables.quotes.admitted(facts, displace_by) as winners:
                 self.tables.quotes.upsert(winners)
@@ -68,8 +66,7 @@ class Mart:
     def add_bars(self, bars: DataFrame, order: Sequence[str] = star.BAR_ORDER) -> None:
         """Store the first bar with a close of each stock and day that the mart lacks."""
         self.add_stocks(star.stocks_in_bars(bars, order))
-        facts = self._with_stock_id(star.bar_facts(bars, order))
-        self.tables.bars.insert_absent(facts.withColumn("trade_month", F.trunc("price_date", "MM")))
+        self.tables.bars.insert_absent(self._with_stock_id(star.bar_facts(bars, order)))
 
     def add_news(self, articles: DataFrame, displace_by: Sequence[str] = ()) -> None:
         """Store the distinct classified articles that the mart lacks; see ``add_quotes``.
@@ -79,7 +76,7 @@ class Mart:
         """
         events = star.news_events(articles).withColumn("stock_id", F.lit(None).cast("bigint"))
         table = self.tables.events
-        with table.admitted(self._as_facts(events, star.NEWS_SOURCE), displace_by) as winners:
+        with table.admitted(self._with_source_id(events, star.NEWS_SOURCE), displace_by) as winners:
             self.tables.classifications.upsert(winners.withColumns(_created_now()))
             if displace_by:
                 table.upsert(winners)
@@ -92,7 +89,7 @@ class Mart:
         events = self._with_stock_id(star.filing_events(filings)).selectExpr(
             "*", "string(NULL) AS silver_path", "loaded_at AS processed_at"
         )
-        self.tables.events.insert_absent(self._as_facts(events, star.FILINGS_SOURCE))
+        self.tables.events.insert_absent(self._with_source_id(events, star.FILINGS_SOURCE))
 
     def build(
         self, quotes: DataFrame, bars: DataFrame, articles: DataFrame, filings: DataFrame
@@ -163,7 +160,9 @@ class Mart:
     def require_known_ids(self) -> None:
         """Fail if a fact refers to a stock or source that its dimension lacks."""
         tables = self.tables
-        used = [_ids(facts.read(), "stock_id") for facts in (tables.quotes, tables.bars, tables.events)]
+        used = [
+            _ids(facts.read(), "stock_id") for facts in (tables.quotes, tables.bars, tables.events)
+        ]
         used.append(_ids(tables.events.read(), "event_source_id"))
         known = _ids(tables.stocks.read(), "stock_id").union(
             _ids(tables.event_sources.read(), "event_source_id")
@@ -198,7 +197,9 @@ class Mart:
 
     def _facts(self, view: str) -> AppendTable:
         tables = self.tables
-        facts = {PRICE_TIMELINE: tables.quotes, DAILY_PRICES: tables.bars, EVENT_TIMELINE: tables.events}
+        facts = {
+            PRICE_TIMELINE: tables.quotes, DAILY_PRICES: tables.bars, EVENT_TIMELINE: tables.events
+        }
         return facts[view]
 
     def _is_published(self, view: str) -> bool:
@@ -208,10 +209,8 @@ class Mart:
         ids = self.tables.stocks.read().select("stock_code", "stock_id")
         return rows.join(ids, "stock_code", "left")
 
-    def _as_facts(self, events: DataFrame, source: star.EventSource) -> DataFrame:
-        source_id = F.lit(self._source_id(source)).cast("bigint")
-        month = F.trunc("event_date", "MM")
-        return events.withColumns({"event_source_id": source_id, "event_month": month})
+    def _with_source_id(self, events: DataFrame, source: star.EventSource) -> DataFrame:
+        return events.withColumn("event_source_id", F.lit(self._source_id(source)))
 
     def _source_id(self, source: star.EventSource) -> int:
         """Find or add the source. The dimension has one row for each source defined in code."""

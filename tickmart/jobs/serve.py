@@ -62,7 +62,9 @@ def answer_prices(
     else:
         chart = prices.intraday_chart(mart.read(PRICE_TIMELINE))
     wanted = chart if stock_code is None else chart.where(F.col("stock_code") == stock_code)
-    items = prices.price_ranges(wanted, [selected_range]) if is_daily else prices.recent_ticks(wanted)
+    items = (
+        prices.price_ranges(wanted, [selected_range]) if is_daily else prices.recent_ticks(wanted)
+    )
     return PriceAnswer(
         in_api_types(prices.last_prices(chart)),
         in_api_types(items.select(*ITEM_COLUMNS, "processed_at")),

@@ -57,5 +57,5 @@ def require_healthy(
     if verdict is not None and verdict.verdict != "ok":
         raise Unhealthy(
             f"{verdict.verdict} at {check_at.isoformat()}: {verdict.failure_count} failed checks, "
-            f"{verdict.pending_count} pending files, stale sources: {verdict.stale_sources or 'none'}"
+            f"{verdict.pending_count} pending files, stale: {verdict.stale_sources or 'none'}"
         )

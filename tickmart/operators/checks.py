@@ -96,10 +96,11 @@ def raw_quotes(parsed: DataFrame) -> DataFrame:
     """A quote payload must be a JSON object, report success and have its required fields."""
     is_object = F.col("doc").isNotNull()
     has_output = F.col("doc.response.body.output").isNotNull()
+    stock_text = F.coalesce(F.get_json_object("payload", "$.stock"), F.lit(""))
     missing = {
         "collection_id": is_missing(F.col("doc.collection_id")),
         "collected_at": is_missing(F.col("doc.collected_at")),
-        "stock": ~broker.has_stock(),
+        "stock": ~broker.has_stock() & stock_text.isin("", "null", "{}", "[]"),
         "response.body.output": ~has_output,
     } | {
         f"response.body.output.{field}": has_output & broker.lacks_price(field)
@@ -190,7 +191,9 @@ def bronze_feed_records(parsed: DataFrame) -> DataFrame:
 
 def silver_news_polls(articles: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every poll must list at least one article file, and every listed file must be there."""
-    require_columns(articles, ["silver_path", *REQUIRED_ARTICLE_COLUMNS], "the silver article table")
+    require_columns(
+        articles, ["silver_path", *REQUIRED_ARTICLE_COLUMNS], "the silver article table"
+    )
     entries = ledger.manifest_entries(manifests.where(F.col("source") == ledger.NEWS))
     per_poll = (
         with_membership(entries, articles, ["silver_path"], "is_written")

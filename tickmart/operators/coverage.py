@@ -1,4 +1,4 @@
-"""Whether the collected prices are whole: missed minutes, missed days and disagreeing days."""
+"""Whether the collected prices are whole: missed minutes and days, and later corrections."""
 
 from datetime import date
 
@@ -12,6 +12,8 @@ from tickmart.functions.clock import (
     is_weekday,
     minute_of_day,
 )
+from tickmart.functions.money import to_price
+from tickmart.operators.star import FILE_ORDER
 
 
 def polling_gaps(quotes: DataFrame) -> DataFrame:
@@ -90,3 +92,42 @@ def reconcile_days(quote_facts: DataFrame, bar_facts: DataFrame) -> DataFrame:
                 WHEN quote_last <> bar_close THEN 'close_differs'
                 ELSE 'match' END AS status""",
     )
+
+
+def adjusted_closes(bars: DataFrame) -> DataFrame:
+    """The days whose last collected close differs from the first, which is the one the mart keeps.
+
+    The broker restates past prices after a split or a dividend; ``ratio`` is the adjustment.
+    """
+    version, place = F.struct("close_price", "collection_id"), F.struct(*FILE_ORDER)
+    return (
+        bars.withColumn("close_price", to_price(F.col("close_price")))
+        .where("close_price IS NOT NULL")
+        .groupBy("stock_code", "price_date")
+        .agg(F.min_by(version, place).alias("held"), F.max_by(version, place).alias("latest"))
+        .where("held.close_price <> latest.close_price")
+        .selectExpr(
+            "stock_code",
+            "price_date",
+            "held.close_price AS mart_close",
+            "latest.close_price AS latest_close",
+            "latest.collection_id",
+            "try_divide(double(latest_close), double(mart_close)) AS ratio",
+        )
+    )
+
+
+def renamed_stocks(quotes: DataFrame) -> DataFrame:
+    """The stocks whose latest quoted name differs from the first, which the dimension keeps."""
+    place = F.struct(*FILE_ORDER)
+    if_named = F.when(F.col("stock_name") != "", place)
+    return (
+        quotes.where("stock_code IS NOT NULL")
+        .groupBy("stock_code")
+        .agg(
+            F.min_by("stock_name", place).alias("mart_name"),
+            F.max_by("stock_name", if_named).alias("latest_name"),
+            F.max_by("price_at", if_named).alias("quoted_at"),
+        )
+        .where("latest_name IS NOT NULL AND NOT mart_name <=> latest_name")
+    )

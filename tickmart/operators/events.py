@@ -60,7 +60,9 @@ def top_events_per_stock(
 
 def event_cards(timeline: DataFrame) -> DataFrame:
     """Each event as it is displayed, with fallbacks for whatever it lacks."""
-    chips = [_first_text(name) for name in ("impact_direction", "driver_category", "matched_entities")]
+    chips = [
+        _first_text(name) for name in ("impact_direction", "driver_category", "matched_entities")
+    ]
     return _with_scope(timeline).select(
         "event_id",
         "stock_code",

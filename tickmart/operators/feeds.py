@@ -32,7 +32,9 @@ ITEM_COLUMNS = (
 )
 
 _ITEM_TAGS = ("no", "link", "title", "description", "author", "pubDate")
-_ITEM = pa.struct([(tag, pa.string()) for tag in _ITEM_TAGS] + [("category", pa.list_(pa.string()))])
+_ITEM = pa.struct(
+    [(tag, pa.string()) for tag in _ITEM_TAGS] + [("category", pa.list_(pa.string()))]
+)
 _FEED = pa.struct([("has_channel", pa.bool_()), ("items", pa.list_(_ITEM))])
 
 

@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregations. A hub's neighbours are never gathered in one place."""
+"""Graph algorithms as joins and aggregations. A hub's neighbours never meet in one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -73,7 +73,9 @@ def unmarked(silver_files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def paths_in_list_order(condition: Column) -> Column:
     """An aggregate over one manifest's entries: the paths for which the condition holds."""
-    entry = F.when(F.col("silver_path").isNotNull() & condition, F.struct("position", "silver_path"))
+    entry = F.when(
+        F.col("silver_path").isNotNull() & condition, F.struct("position", "silver_path")
+    )
     return F.sort_array(F.collect_list(entry))["silver_path"]
 
 
@@ -89,7 +91,11 @@ def pending_files(manifests: DataFrame, ledger: DataFrame, run_at: datetime) ->
         scheduled_sources(manifests), F.count("*").alias("listing_count"), timing.alias("timing")
     )
     return unmarked(listed, ledger).selectExpr(
-        *FILE_KEY, "listed_by AS collection_id", "listed_at AS created_at", "listing_count", "timing"
+        *FILE_KEY,
+        "listed_by AS collection_id",
+        "listed_at AS created_at",
+        "listing_count",
+        "timing",
     )
 
 
@@ -167,6 +173,23 @@ def file_lineage(silver_files: DataFrame, manifests: DataFrame, ledger: DataFram
     )
 
 
+def run_summaries(ledger: DataFrame) -> DataFrame:
+    """For each load run the files that it marked, and how many of them it was first to mark."""
+    run = ["dag_id", "run_id"]
+    marks = ledger.groupBy(*FILE_KEY, *run).agg(F.min("loaded_at").alias("loaded_at"))
+    firsts = first_per_key(marks, FILE_KEY, ["loaded_at", *run]).drop("loaded_at")
+    return (
+        marks.unionByName(firsts, allowMissingColumns=True)
+        .groupBy("source", *run)
+        .agg(
+            F.count("loaded_at").alias("file_count"),
+            F.expr("count_if(loaded_at IS NULL) AS first_marked_count"),
+            F.min("loaded_at").alias("first_mark_at"),
+            F.max("loaded_at").alias("last_mark_at"),
+        )
+    )
+
+
 def load_audit(manifests: DataFrame, facts: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each listed file, how many stored facts came from it and how often it is marked."""
     return (

@@ -24,7 +24,9 @@ BACKLOG_WINDOW_MINUTES = 120
 STALE_AFTER_MINUTES = 60
 FAILURES_PER_REPORT = 5
 
-RESULT_FIELDS = ("dag_id", "run_id", "task_id", "source", "stage", "check_name", "status", "message")
+RESULT_FIELDS = (
+    "dag_id", "run_id", "task_id", "source", "stage", "check_name", "status", "message"
+)
 _RESULT_JSON = ", ".join(f"{name} STRING" for name in (*RESULT_FIELDS, "checked_at"))
 _IS_FAILURE = "NOT status <=> 'pass'"
 
@@ -86,6 +88,13 @@ def quality_counts(
     )
 
 
+def quality_failures(
+    results: DataFrame, at: datetime | None = None, minutes: int = QUALITY_WINDOW_MINUTES
+) -> DataFrame:
+    """All the failed results that each check sees."""
+    return seen_by_checks(checks.failed(results), "checked_at", minutes, at)
+
+
 def quality_reports(
     results: DataFrame, at: datetime | None = None, minutes: int = QUALITY_WINDOW_MINUTES
 ) -> DataFrame:
@@ -100,7 +109,7 @@ def quality_reports(
         )
         .selectExpr("*", "0 AS failure_no", "source || '/' || stage || ': ' || counts AS line")
     )
-    failures = seen_by_checks(checks.failed(named), "checked_at", minutes, at)
+    failures = quality_failures(named, at, minutes)
     failure_lines = top_per_key(
         failures, ["check_at"], ["result_path"], FAILURES_PER_REPORT, "failure_no"
     ).selectExpr(
@@ -194,7 +203,9 @@ def backlog(
 def health(counts: DataFrame, backlogs: DataFrame) -> DataFrame:
     """One verdict per check from ``quality_counts`` and ``backlog``; failures come first."""
     failures = counts.selectExpr("check_at", f"if({_IS_FAILURE}, result_count, 0) AS failures")
-    waiting = backlogs.selectExpr("check_at", "pending_count", "if(is_stale, source, NULL) AS stale")
+    waiting = backlogs.selectExpr(
+        "check_at", "pending_count", "if(is_stale, source, NULL) AS stale"
+    )
     verdict = F.expr(
         """CASE WHEN failure_count > 0 THEN 'quality_failure'
                 WHEN stale_sources IS NOT NULL THEN 'stale_backlog'

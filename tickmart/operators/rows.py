@@ -17,13 +17,23 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits for the work on each row.
+
+    Repetitive text compresses so well that a single split may take minutes to parse. A table
+    with enough splits, as any large one has, is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Order, limit: int, rank: str
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every map task before the shuffle (``WindowGroupLimit``), so a hot
-    key sends ``limit`` rows per task and not all of its rows.
+    Spark applies a limit of up to 1,000 in every map task before the shuffle
+    (``WindowGroupLimit``), so a hot key sends ``limit`` rows per task and not all of its rows.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return numbered.where(f"{rank} <= {limit:d}")
@@ -63,6 +73,16 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
+def among(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key ``other``, which should have each key once, has too."""
+    return join_on(rows, other.selectExpr(*key), key, "left_semi")
+
+
+def without(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key ``other``, which should have each key once, lacks."""
+    return join_on(rows, other.selectExpr(*key), key, "left_anti")
+
+
 def with_membership(rows: DataFrame, other: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add a column that tells whether ``other`` has the row's key."""
     members = other.selectExpr(*key).distinct().withColumn(name, F.lit(True))

@@ -72,7 +72,9 @@ def stocks_in_filings(filings: DataFrame) -> DataFrame:
     return _first_seen(named, ENTRY_ORDER, "disclosures", ["stock_name"])
 
 
-def _first_seen(rows: DataFrame, order: Sequence[str], load: str, known: Sequence[str]) -> DataFrame:
+def _first_seen(
+    rows: DataFrame, order: Sequence[str], load: str, known: Sequence[str]
+) -> DataFrame:
     attributes = [name if name in known else f"string(NULL) AS {name}" for name in STOCK_ATTRIBUTES]
     first = first_per_key(rows.where("stock_code IS NOT NULL"), ["stock_code"], order)
     return first.selectExpr("stock_code", *attributes, f"'{load}' AS first_load")
@@ -184,7 +186,9 @@ def _with_stock_name(facts: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def with_mark(silver: DataFrame, marks: DataFrame, source: str) -> DataFrame:
     """Add ``is_marked``: whether the ledger has the row's file as loaded for the source."""
-    return with_membership(silver, marks.where(F.col("source") == source), ["silver_path"], "is_marked")
+    return with_membership(
+        silver, marks.where(F.col("source") == source), ["silver_path"], "is_marked"
+    )
 
 
 def unverified_quote_files(quote_files: DataFrame, held: DataFrame) -> DataFrame:

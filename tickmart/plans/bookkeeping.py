@@ -30,6 +30,11 @@ def silver_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.file_lineage(_written_files(data), *_books(data))
 
 
+def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run in the ledger marked, and how much of it another run had done before."""
+    return ledger.run_summaries(Dataset(spark, data_dir)["load_ledger"])
+
+
 def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail of the delay from manifest to mart, per source and day."""
     return monitoring.load_delays(*_books(Dataset(spark, data_dir)))
@@ -88,6 +93,16 @@ def reconcile_quotes_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.reconcile_days(quotes, bars)
 
 
+def adjusted_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes that the broker restated after the first-wins mart had stored them."""
+    return coverage.adjusted_closes(Dataset(spark, data_dir)["silver_bars"])
+
+
+def renamed_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks that are now quoted under another name than the first-wins dimension shows."""
+    return coverage.renamed_stocks(Dataset(spark, data_dir)["silver_quotes"])
+
+
 def feed_poll_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new articles of each poll, and whether others may have scrolled past unseen."""
     return feeds.poll_novelty(_sightings(Dataset(spark, data_dir)))

@@ -21,17 +21,22 @@ def graph_alias_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).graph().aliases().drop("first_line")
 
 
+def graph_mapping_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alias lines of the graph that are overridden, repeated or point to a missing node."""
+    return Dataset(spark, data_dir).graph().mapping_issues()
+
+
 def match_title_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alias that each headline contains."""
     data = Dataset(spark, data_dir)
-    return numbered_hits(data.matched(data["silver_articles"]), "silver_path")
+    return numbered_hits(data.matched(data.headlines()), "silver_path")
 
 
 def extract_company_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company names in each headline, known by their suffixes."""
     data = Dataset(spark, data_dir)
     return (
-        classifier.with_company_terms(data.matched(data["silver_articles"]), data.rules())
+        classifier.with_company_terms(data.matched(data.headlines()), data.rules())
         .selectExpr("silver_path", "posexplode_outer(company_terms) AS (index, company_term)")
         .where("index IS NOT NULL")
         .selectExpr("silver_path", "company_term", "index + 1 AS term_no")
@@ -42,7 +47,7 @@ def classify_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each headline concerns a company, a sector or the whole market, and why."""
     data = Dataset(spark, data_dir)
     rules = data.rules()
-    titles = classifier.with_company_terms(data.matched(data["silver_articles"]), rules)
+    titles = classifier.with_company_terms(data.matched(data.headlines()), rules)
     scoped = classifier.with_scope(titles, rules)
     return scoped.select("silver_path", "impact_scope", "scope_evidence")
 
@@ -50,14 +55,14 @@ def classify_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market factor that drives each headline, and why."""
     data = Dataset(spark, data_dir)
-    judged = classifier.with_factor(data.matched(data["silver_articles"]))
+    judged = classifier.with_factor(data.matched(data.headlines()))
     return judged.select("silver_path", "driver_category", "driver_evidence")
 
 
 def classify_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each headline is positive, negative, mixed or neutral, and why."""
     data = Dataset(spark, data_dir)
-    titles = with_standardized_title(data["silver_articles"])
+    titles = with_standardized_title(data.headlines())
     judged = classifier.with_direction(titles, data.rules())
     return judged.select("silver_path", "impact_direction", "direction_evidence")
 
@@ -65,14 +70,14 @@ def classify_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole classification of each headline."""
     data = Dataset(spark, data_dir)
-    classified = data.classifier().classify(data["silver_articles"])
+    classified = data.classifier().classify(data.headlines())
     return classified.select("silver_path", "article_id", *classifier.CLASSIFICATION_COLUMNS)
 
 
 def evaluate_title_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the rules against the editors' labels and the graph's hand labels."""
     data = Dataset(spark, data_dir)
-    silver = data["silver_articles"].withColumn("origin", F.lit("silver"))
+    silver = data.headlines().withColumn("origin", F.lit("silver"))
     graph = data.graph().labelled_articles().withColumn("origin", F.lit("graph"))
     labelled = silver.unionByName(graph, allowMissingColumns=True).dropna(
         how="all", subset=["label_scope", "label_driver", "label_direction"]

@@ -80,7 +80,9 @@ def route_source_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact_payload_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker payloads and disclosure requests with their tokens and keys masked."""
     data = Dataset(spark, data_dir)
-    return landing.archive_masked(data.new_lake(), data["broker_payloads"], data["disclosure_pages"])
+    return landing.archive_masked(
+        data.new_lake(), data["broker_payloads"], data["disclosure_pages"]
+    )
 
 
 def assign_collection_ids(spark: SparkSession, data_dir: str) -> DataFrame:

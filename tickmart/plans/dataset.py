@@ -11,6 +11,7 @@ from tickmart.headlines.matching import AliasMatcher
 from tickmart.headlines.rules import TitleRules
 from tickmart.headlines.titles import with_standardized_title
 from tickmart.operators import disclosures, star
+from tickmart.operators.rows import spread
 from tickmart.sources.inputs import read_input, stream_input
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import new_folder
@@ -20,6 +21,8 @@ RUN_AT = datetime(2025, 3, 31, 15, 30)
 RECOVERY_START = date(2025, 3, 25)
 HISTORY_START = date(2024, 1, 1)
 
+_JSON_TEXT_TABLES = ("broker_payloads", "quality_files")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -27,7 +30,8 @@ class Dataset:
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_input(self.spark, self.folder, table)
+        rows = read_input(self.spark, self.folder, table)
+        return spread(rows) if table in _JSON_TEXT_TABLES else rows
 
     def stream(self, table: str) -> DataFrame:
         return stream_input(self.spark, self.folder, table)
@@ -51,6 +55,10 @@ class Dataset:
         """Rows with their standardized title and its alias hits."""
         return self.matcher().with_hits(with_standardized_title(titled))
 
+    def headlines(self) -> DataFrame:
+        """All silver articles, ready for work on every title."""
+        return spread(self["silver_articles"])
+
     def articles(self) -> DataFrame:
         """Each silver article once, across feeds and dates."""
         return star.first_articles(self["silver_articles"])

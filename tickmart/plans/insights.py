@@ -47,5 +47,5 @@ def mention_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_news_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of companies that headlines name together, directly or through others."""
     data = Dataset(spark, data_dir)
-    titles = classifier.with_company_terms(data.matched(data["silver_articles"]), data.rules())
+    titles = classifier.with_company_terms(data.matched(data.headlines()), data.rules())
     return networks.company_groups(titles)

@@ -26,19 +26,21 @@ def learn_title_driver(spark: SparkSession, data_dir: str, model_dir: str = "")
 def approx_unmapped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words found in one percent or more of the headlines that no alias hits."""
     data = Dataset(spark, data_dir)
-    return vocabulary.frequent_unmapped_terms(data.matched(data["silver_articles"]))
+    return vocabulary.frequent_unmapped_terms(data.matched(data.headlines()))
 
 
 def suggest_graph_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten new aliases for each factor and sector, from the company that words keep."""
     data = Dataset(spark, data_dir)
-    return vocabulary.suggest_aliases(data.matched(data["silver_articles"]))
+    return vocabulary.suggest_aliases(data.matched(data.headlines()))
 
 
 def _learn(data: Dataset, label: str, model_dir: str) -> DataFrame:
     """Train on the silver articles alone, which leaves the graph's hand labels as a fair test."""
     answer = f"{label} AS expected"
-    silver = data.articles().selectExpr("'silver' AS origin", "article_id AS record_id", answer, "title")
+    silver = data.articles().selectExpr(
+        "'silver' AS origin", "article_id AS record_id", answer, "title"
+    )
     graph = data.graph().labelled_articles().selectExpr("'graph'", "node_id", answer, "title")
     titles = stage(data.matched(silver.union(graph)).drop("title"))
     model = TitleModel.train(titles.where("origin = 'silver'"), "expected")

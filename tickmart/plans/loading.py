@@ -87,7 +87,9 @@ def rebuild_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each table of the star holds after it is built from all silver data and filings."""
     data = Dataset(spark, data_dir)
     mart = Mart(data.new_lake())
-    mart.build(data["silver_quotes"], data["silver_bars"], data.classified_articles(), data.filings())
+    mart.build(
+        data["silver_quotes"], data["silver_bars"], data.classified_articles(), data.filings()
+    )
     return mart.summary()
 
 

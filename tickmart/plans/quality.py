@@ -65,7 +65,12 @@ def verify_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     quote_files = stage(star.with_mark(quotes.distinct(), data["load_ledger"], ledger.QUOTES))
     held = star.first_quotes(quote_files.where("is_marked"))
     return star.unverified_quote_files(quote_files, held).select(
-        "silver_path", *star.QUOTE_KEY, "collection_id", "problem", "mart_collection_id", "is_marked"
+        "silver_path",
+        *star.QUOTE_KEY,
+        "collection_id",
+        "problem",
+        "mart_collection_id",
+        "is_marked",
     )
 
 
@@ -91,6 +96,13 @@ def hourly_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.quality_counts(results)
 
 
+def hourly_quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failure behind each hourly summary, of which the alert text shows only five."""
+    results = monitoring.current_results(Dataset(spark, data_dir)["quality_files"])
+    failures = monitoring.quality_failures(results)
+    return failures.select("check_at", "result_path", *monitoring.RESULT_FIELDS, "checked_at")
+
+
 def hourly_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert text of each hourly summary."""
     results = monitoring.current_results(Dataset(spark, data_dir)["quality_files"])

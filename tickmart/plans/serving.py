@@ -36,20 +36,20 @@ def serve_stock_prices(
 ) -> DataFrame:
     """The price page's answer, each row with its stock's last price. Unknown ranges mean 1m."""
     data = Dataset(spark, data_dir)
-    mart = Mart(data.new_lake())
     if data["silver_bars"].isEmpty():
-        view, rows = PRICE_TIMELINE, star.price_timeline(data["silver_quotes"])
-    else:
-        view, rows = DAILY_PRICES, star.daily_prices(data["silver_bars"])
-    stage(rows).createTempView(mart.view_name(view))
-    answer = serve.answer_prices(mart, stock_code, range_name)
-    answer.write_json(f"{mart.lake.root}/answer")
-    return answer.items.join(answer.stocks.drop("stock_name"), "stock_code").select(
-        *serve.ITEM_COLUMNS,
-        "last_trade_date",
-        "last_close_price",
-        F.lit(answer.selected_range).alias("selected_range"),
-    )
+        return serve_intraday_prices(spark, data_dir, stock_code)
+    daily = star.daily_prices(data["silver_bars"])
+    return _price_page(data, DAILY_PRICES, daily, stock_code, range_name)
+
+
+def serve_intraday_prices(
+    spark: SparkSession, data_dir: str, stock_code: str | None = None
+) -> DataFrame:
+    """The price page's answer from a mart without daily bars: the newest 240 quotes."""
+    data = Dataset(spark, data_dir)
+    timeline = star.price_timeline(data["silver_quotes"])
+    shown = timeline.selectExpr(*star.PRICE_TIMELINE_COLUMNS, "processed_at")
+    return _price_page(data, PRICE_TIMELINE, shown, stock_code, prices.DEFAULT_RANGE)
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +81,16 @@ def last_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     daily = stock_list("daily", prices.daily_chart(daily_prices(spark, data_dir)))
-    return daily.union(stock_list("intraday", prices.intraday_chart(price_timeline(spark, data_dir))))
+    intraday = stock_list("intraday", prices.intraday_chart(price_timeline(spark, data_dir)))
+    return daily.union(intraday)
 
 
 def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's bars for the chart ranges 1d, 5d, 1m and 6m."""
     ranges = prices.price_ranges(prices.daily_chart(daily_prices(spark, data_dir)))
-    return ranges.select("range_name", "stock_code", "trade_date", "price_rank", "stock_name", *_BAR)
+    return ranges.select(
+        "range_name", "stock_code", "trade_date", "price_rank", "stock_name", *_BAR
+    )
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +108,9 @@ def price_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_checkpoints(prices.price_ranges(_unnamed_bars(Dataset(spark, data_dir))))
 
 
-def serve_stock_events(spark: SparkSession, data_dir: str, stock_code: str | None = None) -> DataFrame:
+def serve_stock_events(
+    spark: SparkSession, data_dir: str, stock_code: str | None = None
+) -> DataFrame:
     """The event page of every charted stock, or of one: its newest events in each scope."""
     data = Dataset(spark, data_dir)
     stocks = data["silver_bars"].where("close_price IS NOT NULL")
@@ -154,5 +159,20 @@ def events_or_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.events_or_checkpoints(filings, prices.price_checkpoints(month))
 
 
+def _price_page(
+    data: Dataset, view: str, rows: DataFrame, stock_code: str | None, range_name: str
+) -> DataFrame:
+    mart = Mart(data.new_lake())
+    stage(rows).createTempView(mart.view_name(view))
+    answer = serve.answer_prices(mart, stock_code, range_name)
+    answer.write_json(f"{mart.lake.root}/answer")
+    return answer.items.join(answer.stocks.drop("stock_name"), "stock_code").select(
+        *serve.ITEM_COLUMNS,
+        "last_trade_date",
+        "last_close_price",
+        F.lit(answer.selected_range).alias("selected_range"),
+    )
+
+
 def _unnamed_bars(data: Dataset) -> DataFrame:
     return prices.daily_chart(star.bar_facts(data["silver_bars"]))

@@ -1,5 +1,5 @@
 -- uses: daily_prices
--- The answer from daily bars; the fallback to quotes is not stated here.
+-- The answer from daily bars; serve_intraday_prices states the fallback to quotes.
 SELECT stock_code, price_date::TEXT AS trade_date, stock_name, COLUMNS('(open|high|low|close)_price')::DOUBLE,
     volume_accumulated AS volume, change_rate::DOUBLE AS price_change_rate, source,
     replace(strftime(collected_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS collected_at,

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 _COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One load runs more different small plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,12 +1,17 @@
 """The layout of a lake: every stored table with its folder, columns, key and partitions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tickmart.functions.parsing import day_named_in
 from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS
-from tickmart.operators import broker, disclosures, ledger, star
+from tickmart.operators import broker, disclosures, star
+from tickmart.operators.ledger import FILE_KEY
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources import files
 from tickmart.sources.inputs import SCHEMAS
@@ -20,6 +25,8 @@ def _typed(data_type: str, names: Iterable[str]) -> str:
 _CLASSIFICATION = _typed("STRING", CLASSIFICATION_COLUMNS)
 _SILVER_FILE = """silver_path STRING, source STRING, collection_id STRING,
     collected_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ"""
+_FILING = f"""event_date DATE, disclosure_id STRING, event_at TIMESTAMP_NTZ,
+    {_typed("STRING", disclosures.FILING_TEXTS)}, source STRING, collected_at STRING"""
 _PRICE_MEASURES = """open_price DECIMAL(18,2), high_price DECIMAL(18,2), low_price DECIMAL(18,2),
     change_rate DECIMAL(9,4), volume_accumulated BIGINT, trade_amount_accumulated DECIMAL(18,2)"""
 _LOAD = "loaded_at TIMESTAMP_NTZ, dag_id STRING, run_id STRING"
@@ -30,7 +37,7 @@ _MOMENTS = """source STRING, silver_path STRING, first_listed_at TIMESTAMP_NTZ,
 
 
 class Lake:
-    """All tables under one root, in four zones. Nothing is touched until a table is used.
+    """All tables under one root, in four zones. A table is created by its first write.
 
     Broker data is partitioned by day. With ``stock_folders`` each day is split further by the
     polled stock, which suits large batches; without it a run of one minute writes a few files
@@ -69,88 +76,131 @@ class Lake:
         return files.lock(self.spark, f"{self.root}/locks/{name}.lock", self._lock_wait_seconds)
 
 
-class Bronze:
+@dataclass(frozen=True)
+class Zone:
+    spark: SparkSession
+    root: str
+    by_stock: Sequence[str] = ()
+
+    def _appended(self, name: str, columns: str, **layout) -> AppendTable:
+        return AppendTable(self.spark, f"{self.root}/{name}", columns, **layout)
+
+    def _versioned(self, name: str, columns: str, **layout) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}", columns, **layout)
+
+
+class Bronze(Zone):
     """Responses as they came, as JSON lines, with credentials masked."""
 
-    def __init__(self, spark: SparkSession, root: str, by_stock: list[str]):
-        def broker_table(name):
-            return AppendTable(
-                spark,
-                f"{root}/{name}",
-                "collection_id STRING, polled_code STRING, collected_date DATE, payload STRING",
-                key=["collection_id"],
-                partition_by=["collected_date", *by_stock],
-                file_format="json",
-            )
-
-        self.quotes = broker_table("quotes")
-        self.daily = broker_table("daily")
-        self.feeds = AppendTable(
-            spark,
-            f"{root}/feeds",
-            f"{SCHEMAS['feed_payloads']}, collected_date DATE",
+    @cached_property
+    def quotes(self) -> AppendTable:
+        return self._broker_payloads("quotes")
+
+    @cached_property
+    def daily(self) -> AppendTable:
+        return self._broker_payloads("daily")
+
+    @cached_property
+    def feeds(self) -> AppendTable:
+        return self._appended(
+            "feeds",
+            f"{SCHEMAS['feed_payloads']}, collected_date DATE, polled_feed STRING",
             key=["collection_id"],
-            partition_by=["collected_date", "source_feed"],
+            partition_by=["collected_date", "polled_feed"],
+            derived={
+                "collected_date": day_named_in(F.col("collected_at")),
+                "polled_feed": F.col("source_feed"),
+            },
             file_format="json",
         )
-        self.disclosures = AppendTable(
-            spark,
-            f"{root}/disclosures",
+
+    @cached_property
+    def disclosures(self) -> AppendTable:
+        """List pages, under the days that were asked for."""
+        days = F.concat("request.params.bgn_de", F.lit("-"), "request.params.end_de")
+        return self._appended(
+            "disclosures",
             f"{SCHEMAS['disclosure_pages']}, requested_range STRING",
             key=disclosures.PAGE_KEY,
             partition_by=["requested_range"],
+            derived={"requested_range": days},
             file_format="json",
         )
-        self.masked_copies = AppendTable(
-            spark,
-            f"{root}/masked_copies",
+
+    @cached_property
+    def page_manifests(self) -> AppendTable:
+        """What the first page of each list collection announced."""
+        return self._appended(
+            "page_manifests",
+            f"""collection_id STRING, status STRING, message STRING, total_count INT,
+            total_page INT, bgn_de STRING, end_de STRING,
+            {_typed("STRING", disclosures.DEFAULT_PARAMETERS)}""",
+            key=["collection_id"],
+            file_format="json",
+        )
+
+    @cached_property
+    def masked_copies(self) -> AppendTable:
+        """Every call that carried a credential, refused ones too."""
+        return self._appended(
+            "masked_copies",
             "kind STRING, collection_id STRING, page_no INT, redacted_json STRING",
             key=["kind", *disclosures.PAGE_KEY],
             partition_by=["kind"],
             file_format="json",
         )
-        self.page_manifests = AppendTable(
-            spark,
-            f"{root}/page_manifests",
-            f"""collection_id STRING, status STRING, message STRING, total_count INT,
-            total_page INT, bgn_de STRING, end_de STRING,
-            {_typed("STRING", disclosures.DEFAULT_PARAMETERS)}""",
+
+    def _broker_payloads(self, name: str) -> AppendTable:
+        return self._appended(
+            name,
+            "collection_id STRING, polled_code STRING, collected_date DATE, payload STRING",
             key=["collection_id"],
+            partition_by=["collected_date", *self.by_stock],
             file_format="json",
         )
 
 
-class Silver:
+class Silver(Zone):
     """Typed rows. A ``silver_path`` names the unit of loading; many share one physical file."""
 
-    def __init__(self, spark: SparkSession, root: str, by_stock: list[str]):
-        self.quotes = AppendTable(
-            spark,
-            f"{root}/quotes",
+    @cached_property
+    def quotes(self) -> AppendTable:
+        return self._appended(
+            "quotes",
             f"""{_SILVER_FILE}, {_typed("STRING", ["stock_code", *star.STOCK_ATTRIBUTES])},
             price_at TIMESTAMP_NTZ, price_date DATE, {_typed("DOUBLE", broker.QUOTE_NUMBERS)},
             {_typed("BOOLEAN", broker.QUOTE_FLAGS)}, polled_code STRING""",
             key=["silver_path"],
-            partition_by=["price_date", *by_stock],
+            partition_by=["price_date", *self.by_stock],
         )
-        self.compacted_quotes = VersionedTable(
-            spark,
-            f"{root}/compacted_quotes",
+
+    @cached_property
+    def compacted_quotes(self) -> VersionedTable:
+        """One-row quote files, rewritten as a few large files per day."""
+        return self._versioned(
+            "compacted_quotes",
             SCHEMAS["silver_quotes"],
             key=[*star.QUOTE_KEY, "silver_path"],
             partition_by=["price_date"],
         )
-        self.bars = AppendTable(
-            spark,
-            f"{root}/bars",
+
+    @cached_property
+    def bars(self) -> AppendTable:
+        """Every collected bar, placeholders and repeated days included."""
+        return self._appended(
+            "bars",
             f"""{_SILVER_FILE}, position INT, {_typed("STRING", broker.STOCK_FIELDS)},
             price_date DATE, {_typed("DOUBLE", broker.BAR_NUMBERS)}, collected_date DATE""",
             key=["collection_id", "position"],
             partition_by=["collected_date"],
+            derived={"collected_date": F.col("collected_at").cast("date")},
         )
-        self.articles = VersionedTable(
-            spark,
-            f"{root}/articles",
+
+    @cached_property
+    def articles(self) -> VersionedTable:
+        """The last sighting of each article in each feed, classified."""
+        return self._versioned(
+            "articles",
             f"""{_SILVER_FILE}, source_feed STRING, source_feed_name STRING, article_id STRING,
             article_url STRING, title STRING, description STRING, author STRING,
             category_names ARRAY<STRING>, published_at TIMESTAMP_NTZ, published_date DATE,
@@ -158,25 +208,33 @@ class Silver:
             key=["source_feed", "published_date", "article_id"],
             partition_by=["published_date"],
         )
-        filing = f"""event_date DATE, disclosure_id STRING, event_at TIMESTAMP_NTZ,
-            {_typed("STRING", disclosures.FILING_TEXTS)}, source STRING, collected_at STRING"""
-        self.filing_entries = AppendTable(
-            spark,
-            f"{root}/filing_entries",
-            f"{filing}, page_no INT, position INT, event_month DATE",
+
+    @cached_property
+    def filing_entries(self) -> AppendTable:
+        """Every time that a list page showed a filing."""
+        return self._appended(
+            "filing_entries",
+            f"{_FILING}, page_no INT, position INT, event_month DATE",
             key=[*disclosures.PAGE_KEY, "position"],
             partition_by=["event_month"],
+            derived={"event_month": F.trunc("event_date", "month")},
         )
-        self.filings = VersionedTable(
-            spark,
-            f"{root}/filings",
-            f"{filing}, version_count BIGINT",
+
+    @cached_property
+    def filings(self) -> VersionedTable:
+        """The last collected version of each filing."""
+        return self._versioned(
+            "filings",
+            f"{_FILING}, version_count BIGINT",
             key=["event_date", "disclosure_id"],
             partition_by=["event_date"],
         )
-        self.manifests = AppendTable(
-            spark,
-            f"{root}/manifests",
+
+    @cached_property
+    def manifests(self) -> AppendTable:
+        """The files that each collection wrote. The loaders find their work here."""
+        return self._appended(
+            "manifests",
             SCHEMAS["silver_manifests"],
             key=["source", "collection_id", "silver_paths"],
             partition_by=["source", "created_date"],
@@ -184,134 +242,184 @@ class Silver:
         )
 
 
-class MartTables:
+class MartTables(Zone):
     """The star schema. Each fact remembers the silver file and the run that it came from."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.stocks = VersionedTable(
-            spark,
-            f"{root}/dim_stock",
+    @cached_property
+    def stocks(self) -> VersionedTable:
+        return self._versioned(
+            "dim_stock",
             f"""stock_code STRING, stock_id BIGINT, {_typed("STRING", star.STOCK_ATTRIBUTES)},
             first_load STRING, {_AUDIT}""",
             key=["stock_code"],
         )
-        self.event_sources = VersionedTable(
-            spark,
-            f"{root}/dim_event_source",
+
+    @cached_property
+    def event_sources(self) -> VersionedTable:
+        return self._versioned(
+            "dim_event_source",
             f"event_source_id BIGINT, {_typed('STRING', star.EventSource._fields)}, {_AUDIT}",
             key=["event_source_code"],
         )
-        self.quotes = AppendTable(
-            spark,
-            f"{root}/fact_stock_price",
+
+    @cached_property
+    def quotes(self) -> AppendTable:
+        return self._appended(
+            "fact_stock_price",
             f"""stock_id BIGINT, price_at TIMESTAMP_NTZ, price_date DATE,
             current_price DECIMAL(18,2), {_PRICE_MEASURES}, {_SILVER_FILE}, {_LOAD},
             trade_day DATE""",
             key=["stock_id", "price_at"],
             partition_by=["trade_day"],
+            derived={"trade_day": F.col("price_at").cast("date")},
         )
-        self.bars = AppendTable(
-            spark,
-            f"{root}/fact_stock_price_daily",
+
+    @cached_property
+    def bars(self) -> AppendTable:
+        return self._appended(
+            "fact_stock_price_daily",
             f"""stock_id BIGINT, price_date DATE, close_price DECIMAL(18,2), {_PRICE_MEASURES},
             {_SILVER_FILE}, {_LOAD}, trade_month DATE""",
             key=["stock_id", "price_date"],
             partition_by=["trade_month"],
+            derived={"trade_month": F.trunc("price_date", "month")},
         )
-        self.events = AppendTable(
-            spark,
-            f"{root}/fact_market_event",
+
+    @cached_property
+    def events(self) -> AppendTable:
+        """News and filings. An event's id starts with the code of its source."""
+        return self._appended(
+            "fact_market_event",
             f"""event_id STRING, event_source_id BIGINT, stock_id BIGINT, event_scope STRING,
             event_at TIMESTAMP_NTZ, event_date DATE, event_title STRING, event_summary STRING,
             event_url STRING, source_record_id STRING, is_main_event BOOLEAN, {_SILVER_FILE},
             source_feed STRING, {_LOAD}, event_month DATE""",
             key=["event_id", "stock_id"],
             partition_by=["event_source_id", "event_month"],
+            derived={"event_month": F.trunc("event_date", "month")},
         )
-        self.classifications = AppendTable(
-            spark,
-            f"{root}/fact_market_event_classification",
+
+    @cached_property
+    def classifications(self) -> AppendTable:
+        return self._appended(
+            "fact_market_event_classification",
             f"event_id STRING, {_CLASSIFICATION}, {_AUDIT}",
             key=["event_id"],
         )
-        self.last_quotes = VersionedTable(
-            spark,
-            f"{root}/last_quotes",
+
+    @cached_property
+    def last_quotes(self) -> VersionedTable:
+        """One row per stock, kept current by a stream."""
+        return self._versioned(
+            "last_quotes",
             """stock_code STRING, last_price_at TIMESTAMP_NTZ, priced_at TIMESTAMP_NTZ,
             last_price DOUBLE, change_rate DOUBLE, volume_accumulated BIGINT""",
             key=["stock_code"],
         )
 
 
-class Ops:
-    """What the jobs record about their own work."""
+class Ops(Zone):
+    """What the jobs record about their own work.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.ledger = AppendTable(
-            spark,
-            f"{root}/ledger",
-            SCHEMAS["load_ledger"],
-            key=ledger.FILE_KEY,
-            partition_by=["source"],
+    Tables that grow with every file are partitioned by the day that the file's name carries, so
+    a run looks at its own days and not at the whole history.
+    """
+
+    @cached_property
+    def ledger(self) -> AppendTable:
+        """One mark per loaded silver file."""
+        return self._appended(
+            "ledger",
+            f"{SCHEMAS['load_ledger']}, file_day DATE",
+            key=FILE_KEY,
+            partition_by=["file_day"],
+            derived={"file_day": day_named_in(F.col("silver_path"))},
         )
-        self.load_reports = AppendTable(
-            spark,
-            f"{root}/load_reports",
+
+    @cached_property
+    def load_reports(self) -> AppendTable:
+        """What became of each file in each run; ``outcome=rejected`` lists the unloadable ones."""
+        return self._appended(
+            "load_reports",
             f"""source STRING, silver_path STRING, outcome STRING, listed_on DATE,
             listed_by STRING, list_position INT, {_LOAD}, run_date DATE""",
-            key=[*ledger.FILE_KEY, "run_id", "outcome"],
+            key=[*FILE_KEY, "run_id", "outcome"],
             partition_by=["run_date", "outcome"],
+            derived={"run_date": F.col("loaded_at").cast("date")},
         )
-        self.quarantine = AppendTable(
-            spark,
-            f"{root}/quarantine",
+
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        """Responses, and single entries of them, that could not be used."""
+        return self._appended(
+            "quarantine",
             """kind STRING, collection_id STRING, page_no INT, position INT, reason STRING,
             content STRING, quarantined_at TIMESTAMP_NTZ""",
             key=["kind", "collection_id", "page_no", "position"],
             partition_by=["kind"],
         )
-        self.check_results = AppendTable(
-            spark,
-            f"{root}/check_results",
-            f"{_RESULT}, details STRING, checked_date DATE",
-            key=["result_path"],
-            partition_by=["check_name", "checked_date"],
-        )
-        self.current_results = VersionedTable(
-            spark,
-            f"{root}/current_results",
-            f"{_RESULT}, is_failure BOOLEAN, write_count BIGINT",
+
+    @cached_property
+    def check_results(self) -> AppendTable:
+        """The latest result of every check that this lake's jobs ran."""
+        return self._appended(
+            "check_results",
+            f"{_RESULT}, details STRING, file_day DATE",
             key=["result_path"],
+            partition_by=["file_day"],
+            derived={"file_day": day_named_in(F.col("result_path"))},
         )
-        self.check_attempts = AppendTable(
-            spark,
-            f"{root}/check_attempts",
+
+    @cached_property
+    def current_results(self) -> VersionedTable:
+        """The latest results among result files that were written elsewhere."""
+        columns = f"{_RESULT}, is_failure BOOLEAN, write_count BIGINT"
+        return self._versioned("current_results", columns, key=["result_path"])
+
+    @cached_property
+    def check_attempts(self) -> AppendTable:
+        """Every readable write of a result file that the alert stream has seen."""
+        return self._appended(
+            "check_attempts",
             """hour_start TIMESTAMP_NTZ, result_path STRING, written_at TIMESTAMP_NTZ,
             source STRING, stage STRING, status STRING, checked_at TIMESTAMP_NTZ,
             checked_date DATE""",
             key=["hour_start", "result_path", "written_at"],
             partition_by=["checked_date"],
+            derived={"checked_date": F.col("hour_start").cast("date")},
         )
-        self.quality_alerts = VersionedTable(
-            spark,
-            f"{root}/quality_alerts",
+
+    @cached_property
+    def quality_alerts(self) -> VersionedTable:
+        """The hours, sources and stages with failed attempts."""
+        return self._versioned(
+            "quality_alerts",
             """hour_start TIMESTAMP_NTZ, source STRING, stage STRING, attempt_count BIGINT,
             failure_count BIGINT, first_failure_at TIMESTAMP_NTZ""",
             key=["hour_start", "source", "stage"],
         )
-        self.late_files = VersionedTable(
-            spark,
-            f"{root}/late_files",
+
+    @cached_property
+    def late_files(self) -> VersionedTable:
+        """The pending files that have left the scheduled runs' lookback."""
+        return self._versioned(
+            "late_files",
             "source STRING, silver_path STRING, collection_id STRING, created_at TIMESTAMP_NTZ",
-            key=ledger.FILE_KEY,
-        )
-        self.file_moments = AppendTable(
-            spark,
-            f"{root}/file_moments",
-            _MOMENTS,
-            key=[*ledger.FILE_KEY, "first_listed_at", "loaded_at"],
-            partition_by=["source"],
+            key=FILE_KEY,
         )
-        self.overdue_files = VersionedTable(
-            spark, f"{root}/overdue_files", f"{_MOMENTS}, state STRING", key=ledger.FILE_KEY
+
+    @cached_property
+    def file_moments(self) -> AppendTable:
+        """The listing and load times that the overdue stream has seen."""
+        return self._appended(
+            "file_moments",
+            f"{_MOMENTS}, file_day DATE",
+            key=[*FILE_KEY, "first_listed_at", "loaded_at"],
+            partition_by=["file_day"],
+            derived={"file_day": day_named_in(F.col("silver_path"))},
         )
+
+    @cached_property
+    def overdue_files(self) -> VersionedTable:
+        """The files that were loaded late or never."""
+        return self._versioned("overdue_files", f"{_MOMENTS}, state STRING", key=FILE_KEY)

@@ -7,17 +7,17 @@ job may write a table at a time.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmart.operators.rows import join_on, last_per_key
+from tickmart.operators.rows import among, join_on, last_per_key, without
 from tickmart.sources import files
 from tickmart.sources.scratch import staged
 
@@ -26,12 +26,13 @@ _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable(ABC):
     """What both kinds of table share. A table that was never written reads as empty.
 
     The first partition column must have few values, as days do, and be the same for rows with
     the same key. A write then lists and reads only the partitions that its rows fall in.
+    ``derived`` gives the partition columns that the table works out from the other columns.
     """
 
     spark: SparkSession
@@ -39,6 +40,7 @@ class KeyedTable(ABC):
     columns: str
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    derived: Mapping[str, Column] = field(default_factory=dict)
     file_format: str = "parquet"
 
     @property
@@ -72,7 +74,7 @@ class KeyedTable(ABC):
         with staged(self._conform(rows)) as batch:
             if ignoring:
                 compared = [name for name in self.schema.names if name not in ignoring]
-                self.upsert(_without(batch, self.matching(batch), compared))
+                self.upsert(without(batch, self.matching(batch), compared))
             elif not batch.isEmpty():
                 self._merge(batch)
 
@@ -80,15 +82,16 @@ class KeyedTable(ABC):
         """The stored rows of the partitions that ``rows`` fall in."""
         if not (self.partition_by and self.exists()):
             return self.read()
-        return self.read([row[0] for row in rows.select(self.partition_by[0]).distinct().collect()])
+        partition = self.derived.get(self.partition_by[0], self.partition_by[0])
+        return self.read([value for (value,) in rows.select(partition).distinct().collect()])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with a key of ``rows``. A small batch finds them without a shuffle."""
-        return join_on(self.near(rows), rows.selectExpr(*self.key), self.key, "left_semi")
+        return among(self.near(rows), rows, self.key)
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
-        return _without(rows, self.matching(rows), self.key)
+        """Those of ``rows`` whose key is not stored. They are read up to three times."""
+        return without(rows, self.matching(rows), self.key) if self.exists() else rows
 
     @contextmanager
     def admitted(self, rows: DataFrame, order: Sequence[str] = ()) -> Iterator[DataFrame]:
@@ -106,7 +109,7 @@ class KeyedTable(ABC):
         return join_on(rows, stored, self.key).where(wins).drop("_stored")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).to(self.schema)
+        return rows.withColumns(dict(self.derived)).selectExpr(*self.schema.names).to(self.schema)
 
     def _scan(self, base: str, folders: list[str], partitions: Collection | None) -> DataFrame:
         """Read the folders that lie in the wanted partitions, with their ``version`` if any."""
@@ -159,7 +162,7 @@ class AppendTable(KeyedTable):
             return rows
         history = self._scan(self._corrections, corrections, partitions)
         corrected = last_per_key(history, self.key, ["version"]).to(self.schema)
-        return _without(rows, corrected, self.key).unionByName(corrected)
+        return without(rows, corrected, self.key).unionByName(corrected)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
@@ -182,9 +185,8 @@ class AppendTable(KeyedTable):
             if stored.isEmpty():
                 self.append(batch)
                 return
-            corrections = join_on(batch, stored, self.key, "left_semi")
-            self._write(corrections, self._next_version(self._corrections))
-            self.append(_without(batch, stored, self.key))
+            self._write(among(batch, stored, self.key), self._next_version(self._corrections))
+            self.append(without(batch, stored, self.key))
 
 
 class VersionedTable(KeyedTable):
@@ -210,7 +212,7 @@ class VersionedTable(KeyedTable):
         return [folder for folders in self._history() for folder in folders[:-1]]
 
     def _merge(self, batch: DataFrame) -> None:
-        self.replace(_without(self.near(batch), batch, self.key).unionByName(batch))
+        self.replace(without(self.near(batch), batch, self.key).unionByName(batch))
 
     def _folder_for_first_write(self) -> str:
         return self._next_version(self.path)
@@ -229,9 +231,5 @@ class VersionedTable(KeyedTable):
         return list(history.values())
 
 
-def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    return join_on(rows, others.selectExpr(*key), key, "left_anti")
-
-
 def _version_of(path: str) -> int:
     return int(re.findall(r"/version=(\d+)", path)[-1])

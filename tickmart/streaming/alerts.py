@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.functions.clock import floor_time
 from tickmart.operators import ledger, monitoring
-from tickmart.operators.rows import join_on
+from tickmart.operators.rows import among, without
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staged
 from tickmart.streaming.batches import for_each_batch
 
 
-def watch_quality(lake: Lake, quality_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def watch_quality(
+    lake: Lake, quality_files: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``lake.ops.quality_alerts`` current: failed attempts per hour, source and stage.
 
     Each attempt is logged once, and the hours that a batch touches are counted again from the log.
@@ -21,13 +23,11 @@ def watch_quality(lake: Lake, quality_files: DataFrame, interval: str | None = N
 
     def handle(batch: DataFrame) -> None:
         readable = monitoring.result_writes(batch).where(time.isNotNull())
-        timed = readable.withColumns(
-            {"hour_start": floor_time(time, 60), "checked_date": time.cast("date")}
-        )
-        with staged(timed.select(*log.schema.names).distinct()) as attempts:
+        timed = readable.withColumn("hour_start", floor_time(time, 60))
+        with staged(timed.dropDuplicates(list(log.key))) as attempts:
             log.insert_absent(attempts)
             hours = attempts.select("hour_start").distinct()
-            touched = log.near(attempts).join(hours, "hour_start", "left_semi")
+            touched = among(log.near(attempts), hours, ["hour_start"])
             lake.ops.quality_alerts.upsert(monitoring.failed_attempts(touched))
 
     return for_each_batch(quality_files, handle, lake.stream_progress("quality_alerts"), interval)
@@ -46,9 +46,8 @@ def watch_overdue(
     def handle(batch: DataFrame) -> None:
         with staged(ledger.earliest_moments(batch)) as moments:
             log.insert_absent(moments)
-            touched = moments.select(*key)
-            earliest = ledger.earliest_moments(join_on(log.read(), touched, key, "left_semi"))
-            untouched = join_on(overdue.read(), touched, key, "left_anti")
+            earliest = ledger.earliest_moments(among(log.near(moments), moments, key))
+            untouched = without(overdue.read(), moments, key)
             overdue.replace(untouched.unionByName(ledger.overdue_files(earliest)))
 
     both = ledger.scheduled_sources(ledger.file_moments(manifests, marks))
