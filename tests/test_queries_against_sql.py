@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns the same columns and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -8,9 +10,26 @@ from tickmart.plans import catalog
 QUERIES = catalog.named_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons, run side by side: on small tables each mostly waits."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), catalog.sql_for(name), odd_dir)
+
+    names = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if catalog.has_sql(name)])
-def test_query_matches_its_sql(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), catalog.sql_for(name), odd_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_query_says_what_it_returns():

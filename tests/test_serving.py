@@ -49,6 +49,14 @@ def test_price_page_falls_back_from_bars_to_quotes_to_nothing(spark, lake, tmp_p
     ]
 
 
+def test_the_newest_hours_hold_the_newest_quotes_however_many_rivals_there_are(spark):
+    rivals = [quote(f"rival{n}", "12:00") for n in range(9)] + [quote("none", "13:00", code=None)]
+    earlier = [quote("a", "10:59"), quote("b", "10:00"), quote("c", "09:00", code="000200")]
+    quotes = frame(spark, "silver_quotes", rivals + earlier)
+    for count, key, kept in [(1, [], 9), (3, [], 11), (4, [], 12), (1, ["stock_code"], 10)]:
+        assert star.newest_hours(quotes, count, key).count() == kept
+
+
 def test_short_ranges_count_bars_and_long_ones_calendar_months(spark):
     days = ["2024-09-29", "2024-09-30", "2025-01-02", "2025-02-27", "2025-02-28", "2025-03-31"]
     ranges = ranges_of(spark, dict.fromkeys(days, 1.0))

@@ -65,9 +65,17 @@ def test_unfinished_version_is_invisible(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["version=1"]
 
 
+def test_finished_tasks_of_a_killed_write_are_never_published(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), COLUMNS, ["id"])
+    rows = frame(spark, COLUMNS, [("a", FIRST, 1)])
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_1_0001_m_000000")
+    table.insert_absent(rows)
+    assert values(table.read(), "id") == ["a"]
+
+
 def test_json_table_keeps_microseconds_and_odd_partition_values(spark, tmp_path):
     columns = "code STRING, time TIMESTAMP_NTZ"
-    table = AppendTable(spark, str(tmp_path), columns, ["code"], ["code"], "json")
+    table = AppendTable(spark, str(tmp_path), columns, ["code"], ["code"], file_format="json")
     codes = ["000100", "a/b [c]*", "50% {x,y}", "a b=c"]
     table.insert_absent(frame(spark, columns, [(code, at("09:00:00.000001")) for code in codes]))
     table.insert_absent(frame(spark, columns, [(code, at("10:00")) for code in codes]))

@@ -124,10 +124,9 @@ def _reclassify(spark: SparkSession, arguments: Arguments) -> None:
 def _health(spark: SparkSession, arguments: Arguments) -> None:
     """Print the last hour's quality summary, and fail unless the lake is healthy."""
     lake, check_at = Lake(spark, arguments.lake), seoul_time(arguments.at)
-    results = lake.ops.check_results.read()
-    summary = monitoring.quality_reports(results, check_at).first()
+    summary = monitoring.quality_reports(lake.ops.check_results.read(), check_at).first()
     print(summary.report if summary else "no checks ran in the last hour")
-    upkeep.require_healthy(results, lake.silver.manifests.read(), lake.ops.ledger.read(), check_at)
+    upkeep.require_healthy_lake(lake, check_at)
 
 
 def _prices(spark: SparkSession, arguments: Arguments) -> None:

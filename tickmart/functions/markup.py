@@ -1,60 +1,63 @@
 """HTML5 character escapes, decoded without leaving the JVM."""
 
+import json
+from collections.abc import Iterable
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickmart.functions.binding import constant, let
-
-_NAMED = r"^&([A-Za-z0-9]+;)"
+# Names are searched in order, and the common ones are short.
+_NAMES = sorted(html5, key=len)
 # Some old names also count without their semicolon; the longest one that fits is taken.
-_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
-_BARE = f"^&({'|'.join(_BARE_NAMES)})"
-_NUMERIC = r"^&(#(?:[0-9]+|[xX][0-9a-fA-F]+);?)"
-
+_BARE_NAMES = [name for name in reversed(_NAMES) if not name.endswith(";")]
 # HTML5 reads the codes 128 to 159 as Windows-1252 where that code page defines them.
-_WINDOWS_1252 = "".join(
-    bytes([code]).decode("cp1252", errors="ignore") or chr(code) for code in range(128, 160)
-)
+_WINDOWS_1252 = [bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)]
 _CONTROL_OR_NONCHARACTER = r"[\x01-\x08\x0B\x0E-\x1F\x7F\p{IsNoncharacter_Code_Point}]"
 
 
 def unescape_html(text: Column) -> Column:
     """Decode named, decimal and hexadecimal escapes once; unknown names stay as written."""
-    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_escape), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    by_name = _named_character()
+    attempts = [
+        _decoded_piece("[A-Za-z0-9]+;", by_name),
+        _decoded_piece("#(?:[0-9]+|[xX][0-9a-fA-F]+);?", _numbered_character()),
+        _decoded_piece("|".join(_BARE_NAMES), by_name),
+    ]
+    decode = F.expr(f"piece -> coalesce({', '.join(attempts)}, piece)")
+    pieces = F.call_function("transform", F.split(text, "(?=&)"), decode)
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
-def _decode_leading_escape(piece: Column) -> Column:
-    def attempt(pattern, decode):
-        def splice(escape):
-            rest = F.substr(piece, F.length(escape) + 2)
-            return F.when(escape != "", F.concat(decode(escape), rest))
+def _decoded_piece(pattern: str, character: str) -> str:
+    """SQL for ``piece`` with its leading ``escape`` replaced; null if it starts with none."""
+    spliced = f"if(escape = '', NULL, {character} || substr(piece, length(escape) + 2))"
+    return _let("escape", f"regexp_extract(piece, '^&({pattern})', 1)", spliced)
 
-        return let(F.regexp_extract(piece, pattern, 1), splice)
 
-    return F.coalesce(
-        attempt(_NAMED, _named), attempt(_NUMERIC, _numeric), attempt(_BARE, _named), piece
-    )
+def _named_character() -> str:
+    characters = _array(html5[name] for name in _NAMES)
+    return f"get({characters}, int(array_position({_array(_NAMES)}, escape)) - 1)"
 
 
-def _named(name: Column) -> Column:
-    place = F.array_position(constant(list(html5), "array<string>"), name)
-    return F.get(constant(list(html5.values()), "array<string>"), (place - 1).cast("int"))
+def _numbered_character() -> str:
+    digits = "'0' || regexp_replace(escape, '^#[xX]?0*|;', '')"
+    base = "if(escape ILIKE '#x%', 16, 10)"
+    character = f"""CASE
+        WHEN code BETWEEN 128 AND 159 THEN get({_array(_WINDOWS_1252)}, code - 128)
+        WHEN code BETWEEN 1 AND {0x10FFFF} AND code NOT BETWEEN {0xD800} AND {0xDFFF}
+            THEN regexp_replace(
+                decode(unhex(format_string('0000FEFF%08X', code)), 'UTF-32'),
+                r'{_CONTROL_OR_NONCHARACTER}', '')
+        ELSE '\N{REPLACEMENT CHARACTER}' END"""
+    return _let("code", f"if(length({digits}) > 8, 0, int(conv({digits}, {base}, 10)))", character)
 
 
-def _numeric(escape: Column) -> Column:
-    digits = F.concat(F.lit("0"), F.regexp_replace(escape, "^#[xX]?0*|;", ""))
-    decimal = F.when(escape.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
-    return let(F.when(F.length(digits) <= 8, decimal.cast("int")), _character)
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _character(code: Column) -> Column:
-    is_unicode = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
-    return (
-        F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_1252), code - 127, F.lit(1)))
-        .when(is_unicode, F.regexp_replace(character, _CONTROL_OR_NONCHARACTER, ""))
-        .otherwise("\N{REPLACEMENT CHARACTER}")
-    )
+def _array(texts: Iterable[str]) -> str:
+    """SQL for one constant array, which parses far faster than thousands of literals."""
+    quoted = json.dumps(list(texts)).replace("\\", "\\\\").replace("'", "\\'")
+    return f"from_json('{quoted}', 'array<string>')"

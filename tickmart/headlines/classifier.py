@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.functions.text import comma_list, tokens
+from tickmart.functions.text import tokens
 from tickmart.headlines.matching import AliasMatcher
 from tickmart.headlines.rules import TitleRules
 from tickmart.headlines.titles import Publisher, with_standardized_title
@@ -30,6 +30,9 @@ VERDICT_COLUMNS = (
 )
 CLASSIFICATION_COLUMNS = ("standardized_title", *VERDICT_COLUMNS)
 
+_FACTOR_HITS = "filter(hits, hit -> hit.kind = 'factor')"
+_SECTOR_HITS = "filter(hits, hit -> hit.kind = 'sector')"
+
 
 @dataclass(frozen=True)
 class TitleClassifier:
@@ -48,14 +51,16 @@ class TitleClassifier:
         return self.explain_standardized(with_standardized_title(rows, self.publisher))
 
     def explain_standardized(self, titles: DataFrame) -> DataFrame:
-        """``explain`` for rows that have their ``standardized_title`` already."""
+        """``explain`` for rows that have their ``standardized_title``; earlier verdicts give way."""
+        titles = titles.drop(*VERDICT_COLUMNS)
         if self.matcher is None:
             return titles.withColumns(dict.fromkeys(VERDICT_COLUMNS, F.lit(None).cast("string")))
         matched = with_company_terms(self.matcher.with_hits(titles), self.rules)
         judged = with_direction(with_factor(with_scope(matched, self.rules)), self.rules)
-        evidence = F.expr("concat(_scope.evidence, _factor.evidence, _direction.evidence)")
-        explained = judged.withColumn("matched_entities", comma_list(F.array_distinct(evidence)))
-        return explained.drop("_scope", "_factor", "_direction")
+        evidence = "array_distinct(_scope.evidence || _factor.evidence || _direction.evidence)"
+        return judged.selectExpr(
+            "* EXCEPT (_scope, _factor, _direction)", f"{_listed(evidence)} AS matched_entities"
+        )
 
 
 def with_company_terms(matched: DataFrame, rules: TitleRules) -> DataFrame:
@@ -64,55 +69,52 @@ def with_company_terms(matched: DataFrame, rules: TitleRules) -> DataFrame:
     A token that equals an alias is among the title's own hits, so the graph is not consulted.
     """
     widths = sorted({len(rule.term) for rule in rules.of_kind("company_suffix")})
-
-    def is_company(token):
-        endings = F.array(*[F.substring(token, -width, width) for width in widths])
-        return (
-            F.arrays_overlap(endings.cast("array<string>"), rules.terms("company_suffix"))
-            & (F.length(token) >= 3)
-            & ~F.array_contains(rules.terms("company_exclude"), token)
-            & ~F.array_contains("hits.alias", token)
-        )
-
-    terms = F.array_distinct(F.filter(tokens(F.col("standardized_title")), is_company))
-    return matched.withColumn("company_terms", terms)
+    endings = ", ".join(f"right(token, {width})" for width in widths)
+    terms = f"""array_distinct(filter(_tokens, token ->
+        arrays_overlap(array({endings}), _suffixes) AND length(token) >= 3
+        AND NOT array_contains(_excluded, token) AND NOT array_contains(hits.alias, token)))"""
+    inputs = {
+        "_tokens": tokens(F.col("standardized_title")),
+        "_suffixes": rules.terms("company_suffix"),
+        "_excluded": rules.terms("company_exclude"),
+    }
+    return _derive(matched, inputs, terms, "company_terms")
 
 
 def with_scope(rows: DataFrame, rules: TitleRules) -> DataFrame:
     """Add ``impact_scope`` and ``scope_evidence`` to rows with hits and company terms."""
-    factors, sectors = _aliases("factor"), _aliases("sector")
     scope = _first_supported(
-        (COMPANY, F.col("company_terms")),
-        (WHOLE_MARKET, F.array_intersect(factors, rules.terms("macro_hint"))),
-        (SECTOR, sectors),
-        (WHOLE_MARKET, F.slice(factors, 1, 3)),
-        otherwise=WHOLE_MARKET,
+        (f"'{COMPANY}'", "company_terms"),
+        (f"'{WHOLE_MARKET}'", "filter(_factors, alias -> array_contains(_hints, alias))"),
+        (f"'{SECTOR}'", "_sectors"),
+        (f"'{WHOLE_MARKET}'", "slice(_factors, 1, 3)"),
+        otherwise=f"'{WHOLE_MARKET}'",
     )
-    return _with_verdict(rows, "_scope", scope, "impact_scope", "scope_evidence")
+    inputs = {
+        "_factors": F.expr(f"{_FACTOR_HITS}.alias"),
+        "_sectors": F.expr(f"{_SECTOR_HITS}.alias"),
+        "_hints": rules.terms("macro_hint"),
+    }
+    judged = _derive(rows, inputs, scope, "_scope")
+    return _unpack(judged, "_scope", "impact_scope", "scope_evidence")
 
 
 def with_factor(matched: DataFrame) -> DataFrame:
     """Add ``driver_category``, the factor with the most hits, and ``driver_evidence``."""
-    strongest = F.expr(
-        """array_min(transform(
-            array_distinct(filter(hits, hit -> hit.kind = 'factor').target),
-            factor -> struct(
-                -size(filter(hits, hit -> hit.kind = 'factor' AND hit.target = factor)),
-                factor AS target))).target"""
-    )
-    its_aliases = F.expr("filter(hits, hit -> hit.kind = 'factor' AND hit.target = _top).alias")
+    strongest = f"""array_min(transform(array_distinct({_FACTOR_HITS}.target), name -> struct(
+        -size(filter({_FACTOR_HITS}, own -> own.target = name)) AS weakness, name AS name))).name"""
     factor = _first_supported(
-        (F.col("_top"), F.slice(its_aliases, 1, 5)),
-        (SECTOR_FACTOR, F.slice(_aliases("sector"), 1, 5)),
-        otherwise=None,
+        ("_top", f"slice(filter({_FACTOR_HITS}, own -> own.target = _top).alias, 1, 5)"),
+        (f"'{SECTOR_FACTOR}'", f"slice({_SECTOR_HITS}.alias, 1, 5)"),
+        otherwise="NULL",
     )
-    rows = matched.withColumn("_top", strongest)
-    return _with_verdict(rows, "_factor", factor, "driver_category", "driver_evidence").drop("_top")
+    judged = _derive(matched, {"_top": F.expr(strongest)}, factor, "_factor")
+    return _unpack(judged, "_factor", "driver_category", "driver_evidence")
 
 
 def with_direction(titles: DataFrame, rules: TitleRules) -> DataFrame:
     """Add ``impact_direction`` and ``direction_evidence`` to rows with a standardized title."""
-    title, good, bad = F.col("standardized_title"), F.col("_good"), F.col("_bad")
+    title = F.col("standardized_title")
 
     def signals(side):
         labels = [
@@ -123,17 +125,16 @@ def with_direction(titles: DataFrame, rules: TitleRules) -> DataFrame:
         words = F.array_intersect(rules.terms(f"{side}_word"), "_tokens")
         return F.array_union(F.array_compact(F.array(*labels).cast("array<string>")), words)
 
-    both = F.concat(F.slice(good, 1, 3), F.slice(bad, 1, 3))
+    both = "if(size(_up) > 0 AND size(_down) > 0, slice(_up, 1, 3) || slice(_down, 1, 3), NULL)"
     direction = _first_supported(
-        ("mixed", F.when((F.size(good) > 0) & (F.size(bad) > 0), both)),
-        ("positive", F.slice(good, 1, 5)),
-        ("negative", F.slice(bad, 1, 5)),
-        otherwise="neutral",
+        ("'mixed'", both),
+        ("'positive'", "slice(_up, 1, 5)"),
+        ("'negative'", "slice(_down, 1, 5)"),
+        otherwise="'neutral'",
     )
-    rows = titles.withColumn("_tokens", tokens(title))
-    rows = rows.withColumns({"_good": signals("positive"), "_bad": signals("negative")})
-    judged = _with_verdict(rows, "_direction", direction, "impact_direction", "direction_evidence")
-    return judged.drop("_tokens", "_good", "_bad")
+    inputs = {"_up": signals("positive"), "_down": signals("negative")}
+    judged = _derive(titles.withColumn("_tokens", tokens(title)), inputs, direction, "_direction")
+    return _unpack(judged.drop("_tokens"), "_direction", "impact_direction", "direction_evidence")
 
 
 def confusion_counts(classified: DataFrame) -> DataFrame:
@@ -154,23 +155,26 @@ def confusion_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def _aliases(kind: str) -> Column:
-    return F.expr(f"filter(hits, hit -> hit.kind = '{kind}').alias")
+def _first_supported(*options: tuple[str, str], otherwise: str) -> str:
+    """SQL for the first (label, evidence) pair that has any evidence."""
+    branches = " ".join(
+        f"WHEN size({evidence}) > 0 THEN struct({label} AS label, {evidence} AS evidence)"
+        for label, evidence in options
+    )
+    return f"CASE {branches} ELSE struct({otherwise} AS label, array() AS evidence) END"
 
 
-def _first_supported(*options: tuple[Column | str, Column], otherwise: str | None) -> Column:
-    """The first (label, evidence) pair that has any evidence."""
+def _derive(rows: DataFrame, inputs: dict[str, Column], sql: str, name: str) -> DataFrame:
+    """Add one column that is computed from the row and from ``inputs``, which are not kept."""
+    return rows.withColumns(inputs).selectExpr(
+        f"* EXCEPT ({', '.join(inputs)})", f"{sql} AS {name}"
+    )
 
-    def verdict(label, evidence):
-        return F.struct(F.lit(label).cast("string").alias("label"), evidence.alias("evidence"))
 
-    candidates = F.array(*[verdict(label, evidence) for label, evidence in options])
-    supported = F.filter(candidates, lambda option: F.size(option["evidence"]) > 0)
-    return F.coalesce(F.get(supported, 0), verdict(otherwise, F.array().cast("array<string>")))
+def _unpack(rows: DataFrame, verdict: str, label: str, evidence: str) -> DataFrame:
+    listed = _listed(f"{verdict}.evidence")
+    return rows.selectExpr("*", f"{verdict}.label AS {label}", f"{listed} AS {evidence}")
 
 
-def _with_verdict(
-    rows: DataFrame, name: str, verdict: Column, label: str, evidence: str
-) -> DataFrame:
-    parts = {label: F.col(f"{name}.label"), evidence: comma_list(F.col(f"{name}.evidence"))}
-    return rows.withColumn(name, verdict).withColumns(parts)
+def _listed(evidence: str) -> str:
+    return f"nullif(array_join({evidence}, ', '), '')"

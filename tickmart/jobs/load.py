@@ -106,6 +106,7 @@ class Loader(ABC):
         with self.lake.loading(), staged(first_marks) as marked:
             self._insert(self._rows(marked), star.FILE_ORDER)
             self.lake.ops.ledger.insert_absent(marked)
+        self.mart.refresh()
 
     @property
     @abstractmethod

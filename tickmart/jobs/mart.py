@@ -20,6 +20,7 @@ from tickmart.sources.tables import AppendTable
 PRICE_TIMELINE = "price_timeline"
 DAILY_PRICES = "daily_prices"
 EVENT_TIMELINE = "event_timeline"
+VIEWS = (PRICE_TIMELINE, DAILY_PRICES, EVENT_TIMELINE)
 
 
 class Mart:
@@ -102,7 +103,7 @@ class Mart:
             self.add_news(with_run(articles, "rebuild", now))
             self.add_filings(with_run(filings, "rebuild", now))
         self.require_known_ids()
-        self.publish(PRICE_TIMELINE, DAILY_PRICES, EVENT_TIMELINE)
+        self.publish(*VIEWS)
 
     def fill_stock_attributes(self, quotes: DataFrame) -> None:
         """Fill null attributes of stored stocks from quotes, and add the stocks that are new."""
@@ -110,6 +111,7 @@ class Mart:
             filled = star.fill_attributes(self.tables.stocks.read(), offered)
             self.tables.stocks.upsert(filled.withColumn("updated_at", wall_clock(seoul_time())))
             self.add_stocks(offered.withColumn("first_load", F.lit("quotes")))
+        self.refresh()
 
     def reclassify(self, classifier: TitleClassifier) -> DataFrame:
         """Judge all stored titles again and rewrite only those whose verdicts change.
@@ -123,6 +125,7 @@ class Mart:
             differing = F.explode(F.when(F.col("old") != verdicts, F.array("old")))
             changes = stage(judged.select(*table.schema.names, differing.alias("old")))
             table.upsert(changes.withColumn("updated_at", wall_clock(seoul_time())))
+        self.refresh()
         return changes
 
     def view_name(self, view: str) -> str:
@@ -134,6 +137,10 @@ class Mart:
         for view in views:
             self.from_tables(view).createOrReplaceTempView(self.view_name(view))
 
+    def refresh(self) -> None:
+        """``publish`` again whichever views the session has."""
+        self.publish(*filter(self._is_published, VIEWS))
+
     def read(self, view: str) -> DataFrame:
         """The published view, else the same rows joined from the tables, which may be empty."""
         if self._is_published(view):

@@ -1,7 +1,7 @@
 """Keeping the lake in order: lost manifests, late files, small files and the health check."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,3 +59,12 @@ def require_healthy(
             f"{verdict.verdict} at {check_at.isoformat()}: {verdict.failure_count} failed checks, "
             f"{verdict.pending_count} pending files, stale: {verdict.stale_sources or 'none'}"
         )
+
+
+def require_healthy_lake(lake: Lake, check_at: datetime) -> None:
+    """``require_healthy`` on a lake's own books, of which it opens only the recent days."""
+    first_day = (check_at - timedelta(minutes=monitoring.BACKLOG_WINDOW_MINUTES)).date()
+    is_recent = F.col("created_date").between(first_day, check_at.date())
+    manifests = lake.silver.manifests.read().where(is_recent)
+    marks = lake.ops.ledger.near(ledger.listings(manifests))
+    require_healthy(lake.ops.check_results.read(), manifests, marks, check_at)

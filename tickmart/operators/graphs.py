@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.operators.rows import join_on
-from tickmart.sources.scratch import stage
+from tickmart.sources.scratch import stage, staged
 
 _ITERATIONS_PER_STAGE = 4
 
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = stage(_descending(edges))
     while not _are_stars(pairs):
-        pairs = stage(_small_star(stage(_large_star(pairs))))
+        with staged(_large_star(pairs)) as moved:
+            pairs = stage(_small_star(moved))
     return pairs.selectExpr("node", "neighbour AS root")
 
 

@@ -6,14 +6,16 @@ Throughout, the first write wins: of all rows with a key, the first in load orde
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import floor_time
 from tickmart.functions.money import to_price, to_rate, to_volume
 from tickmart.functions.parsing import parse_seoul_time
 from tickmart.operators import ledger
 from tickmart.operators.disclosures import ENTRY_ORDER
-from tickmart.operators.rows import first_per_key, join_on, with_membership
+from tickmart.operators.rows import among, first_per_key, join_on, with_membership
+from tickmart.sources.scratch import stage
 
 FILE_ORDER = ("processed_at", "silver_path")
 BAR_ORDER = (*FILE_ORDER, "price_date")
@@ -163,24 +165,51 @@ def _from_source(events: DataFrame, source: EventSource) -> DataFrame:
     return events.withColumns(identity | source.columns())
 
 
-def price_timeline(quotes: DataFrame) -> DataFrame:
-    """The intraday view computed straight from silver, without a stored mart."""
-    return _with_stock_name(quote_facts(quotes), stocks_in_quotes(quotes))
+def newest_hours(quotes: DataFrame, count: int, key: Sequence[str] = ()) -> DataFrame:
+    """The rows of just enough of the newest hours to hold ``count`` distinct quotes per key.
+
+    Each occupied minute holds at least one. Counting those takes one bit apiece and spares a
+    top-k report from shuffling the whole history to weed out rivals and copies.
+    """
+    timed = quotes.where("stock_code IS NOT NULL")
+    timed = timed.withColumn("_hour", floor_time(F.col("price_at"), 60))
+    occupied = F.expr("bit_count(bit_or(shiftleft(1L, minute(price_at)))) AS minutes")
+    so_far = F.sum("minutes").over(Window.partitionBy(*key).orderBy(F.desc("_hour")))
+    hours = timed.groupBy(*key, "_hour").agg(occupied).withColumn("so_far", so_far)
+    needed = stage(hours.where(f"so_far - minutes < {count:d}"))
+    return among(timed, needed, [*key, "_hour"]).drop("_hour")
+
+
+def price_timeline(quotes: DataFrame, newest: int | None = None) -> DataFrame:
+    """The intraday view straight from silver: all of it, or at least its ``newest`` rows.
+
+    The names are staged so that their size is known before the quotes are shuffled to meet them.
+    """
+    facts = quote_facts(quotes if newest is None else newest_hours(quotes, newest))
+    return _with_names(facts, stage(_names(stocks_in_quotes(quotes))))
 
 
 def daily_prices(bars: DataFrame) -> DataFrame:
-    """The daily view computed straight from silver."""
-    return _with_stock_name(bar_facts(bars), stocks_in_bars(bars))
+    """The daily view straight from silver."""
+    return _with_names(bar_facts(bars), _names(stocks_in_bars(bars)))
+
+
+def all_events(classified: DataFrame, filings: DataFrame) -> DataFrame:
+    """The events of distinct classified articles and of filing entries."""
+    return news_events(classified).unionByName(filing_events(filings), allowMissingColumns=True)
 
 
 def event_timeline(classified: DataFrame, filings: DataFrame) -> DataFrame:
-    """The event view computed straight from distinct classified articles and filing entries."""
-    disclosed = _with_stock_name(filing_events(filings), stocks_in_filings(filings))
+    """The event view straight from silver: ``all_events`` with the stocks' names."""
+    disclosed = _with_names(filing_events(filings), _names(stocks_in_filings(filings)))
     return news_events(classified).unionByName(disclosed, allowMissingColumns=True)
 
 
-def _with_stock_name(facts: DataFrame, stocks: DataFrame) -> DataFrame:
-    names = stocks.select("stock_code", "stock_name")
+def _names(stocks: DataFrame) -> DataFrame:
+    return stocks.select("stock_code", "stock_name")
+
+
+def _with_names(facts: DataFrame, names: DataFrame) -> DataFrame:
     return join_on(facts.drop(*STOCK_ATTRIBUTES), names, ["stock_code"])
 
 

@@ -69,5 +69,5 @@ class Dataset:
     def filings(self) -> DataFrame:
         return disclosures.filings(self["disclosure_pages"])
 
-    def event_timeline(self) -> DataFrame:
-        return star.event_timeline(self.classified_articles(), self.filings())
+    def events(self) -> DataFrame:
+        return star.all_events(self.classified_articles(), self.filings())

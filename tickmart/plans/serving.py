@@ -27,7 +27,8 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event view: classified news and company filings in one timeline."""
-    timeline = Dataset(spark, data_dir).event_timeline()
+    data = Dataset(spark, data_dir)
+    timeline = star.event_timeline(data.classified_articles(), data.filings())
     return timeline.selectExpr(*star.EVENT_COLUMNS, *CLASSIFICATION_COLUMNS)
 
 
@@ -54,13 +55,17 @@ def serve_intraday_prices(
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest quotes over all stocks."""
-    latest = prices.latest_prices(prices.intraday_chart(price_timeline(spark, data_dir)))
+    quotes = Dataset(spark, data_dir)["silver_quotes"]
+    timeline = star.price_timeline(quotes, newest=prices.LATEST_PRICE_COUNT)
+    latest = prices.latest_prices(prices.intraday_chart(timeline))
     return latest.select("stock_code", "trade_date", "position", "stock_name", *_BAR)
 
 
 def recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intraday chart of each stock and, as request ``*``, of all stocks together."""
-    ticks = prices.intraday_chart(star.quote_facts(Dataset(spark, data_dir)["silver_quotes"]))
+    quotes = Dataset(spark, data_dir)["silver_quotes"]
+    recent = star.newest_hours(quotes, prices.TICK_COUNT, ["stock_code"])
+    ticks = prices.intraday_chart(star.quote_facts(recent))
     shown = ["stock_code", "trade_date", "position", "close_price", "volume", "price_change_rate"]
     own = stage(prices.recent_ticks_per_stock(ticks).select(*shown))
     # The newest quotes of all stocks are among the newest of each.
@@ -117,7 +122,7 @@ def serve_stock_events(
     if stock_code is not None:
         stocks = stocks.where(F.col("stock_code") == stock_code)
     shown = ["event_at", "event_title", "event_url", "driver_category", "impact_direction"]
-    timeline = events.visible_to(data.event_timeline(), stock_code).select(
+    timeline = events.visible_to(data.events(), stock_code).select(
         "event_id", "stock_code", "event_scope", "impact_scope", *shown
     )
     pages = events.top_events_per_stock(timeline, stocks)
@@ -126,7 +131,7 @@ def serve_stock_events(
 
 def top_events_per_scope(spark: SparkSession, data_dir: str, scope: str | None = None) -> DataFrame:
     """The twenty newest events of each scope, or of one, over all stocks."""
-    return events.top_events(Dataset(spark, data_dir).event_timeline(), scope).select(
+    return events.top_events(Dataset(spark, data_dir).events(), scope).select(
         "scope",
         "scope_rank",
         "position",
@@ -143,12 +148,12 @@ def top_events_per_scope(spark: SparkSession, data_dir: str, scope: str | None =
 
 def event_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event as its display card."""
-    return events.event_cards(Dataset(spark, data_dir).event_timeline())
+    return events.event_cards(Dataset(spark, data_dir).events())
 
 
 def event_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per day for each of the four scope tabs."""
-    return events.scope_counts(Dataset(spark, data_dir).event_timeline())
+    return events.scope_counts(Dataset(spark, data_dir).events())
 
 
 def events_or_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

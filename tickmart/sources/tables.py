@@ -6,6 +6,7 @@ job may write a table at a time.
 """
 
 import re
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -123,12 +124,17 @@ class KeyedTable(ABC):
         return self.spark.read.load(folders, self.file_format, self.schema, basePath=base)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        """Write well-sized files sorted by key; rebalancing splits a hot partition up."""
+        """Write well-sized files sorted by key; rebalancing splits a hot partition up.
+
+        Each write gets a work folder of its own. In the default one, the committer would also
+        publish the finished tasks of a killed job, whose rows this write has just made again.
+        """
         (
             self._conform(rows)
             .hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.key]))
             .write.options(**_WRITE_OPTIONS[self.file_format])
+            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
             .save(folder, self.file_format, "append", list(self.partition_by))
         )
 
