@@ -1,7 +1,7 @@
 """The collection jobs. All payloads, keys and tokens are made up for the tests."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -18,10 +18,11 @@ from tests.made_up import (
     quote_document,
     values,
 )
+from tickmart.functions.clock import seoul_time
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.collect_filings import collect_filings, upsert_silver_filings
 from tickmart.jobs.collect_news import collect_news
-from tickmart.jobs.collect_prices import collect_bars, collect_quotes
+from tickmart.jobs.collect_prices import collect_bars, collect_quotes, ingest_quotes
 from tickmart.jobs.landing import archive_masked, route_responses
 from tickmart.jobs.load import NewsLoader
 from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, Mart
@@ -76,6 +77,29 @@ def test_quotes_pass_gate_and_checks_and_a_rerun_adds_nothing(spark, lake):
     assert contents(*tables, lake.ops.quarantine, lake.ops.check_results) == before
 
 
+def test_a_manifest_carries_the_time_when_its_file_was_ready(spark, lake):
+    ingest_quotes(lake, frame(spark, "broker_payloads", [payload(quote_document("a"))]))
+    ready = datetime.fromtimestamp(Path(lake.silver.quotes.path, "_SUCCESS").stat().st_mtime, UTC)
+    assert lake.silver.manifests.read().first().created_at >= seoul_time(ready)
+
+
+def test_raw_check_names_what_is_missing(spark):
+    odd = [
+        quote_document("empty_stock") | {"stock": {}, "collected_at": ""},
+        quote_document("junk_stock", stck_prpr=" ") | {"stock": "junk"},
+        quote_document("no_output") | {"response": {"body": {"rt_cd": 1, "output": []}}},
+        quote_document("no_low", stck_lwpr=None),
+    ]
+    parsed = broker.parse_payloads(frame(spark, "broker_payloads", [payload(each) for each in odd]))
+    assert values(checks.raw_quotes(parsed), "collection_id", "reason", "missing_fields") == [
+        ("empty_stock", "missing_fields", "collected_at, stock"),
+        ("junk_stock", None, None),
+        ("no_low", "missing_fields", "response.body.output.stck_lwpr"),
+        ("no_output", "bad_status", "response.body.output"),
+    ]
+    assert values(broker.screen_quotes(parsed), "outcome") == [*["failed_check"] * 3, "unreadable"]
+
+
 def test_bronze_check_reads_what_is_really_stored(spark, lake):
     payloads = frame(spark, "broker_payloads", [payload(quote_document("a"))])
     damaged = payloads.selectExpr(

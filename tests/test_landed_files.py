@@ -94,3 +94,5 @@ def test_listing_and_running_a_named_query(spark, sample_dir, capsys):
     assert "latest_prices" in capsys.readouterr().out
     main(["query", "latest_prices", f"--data={sample_dir}"])
     assert "close_price" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        main(["query", "latest_prices", f"--data={sample_dir}/nowhere"])

@@ -58,6 +58,14 @@ def test_recovery_takes_files_in_listing_order_up_to_its_limit(lake, loader):
     assert values(lake.ops.ledger.read(), "silver_path") == ["first", "old", "rival"]
 
 
+def test_catching_up_credits_past_runs_and_leaves_future_ones(spark, lake):
+    silver = frame(spark, "silver_quotes", [quote("past", "09:00"), quote("future", "09:01")])
+    listed = [manifest("a", "09:00:01", ["past"])]
+    listed.append(manifest("b", "09:00", ["future"], day=date(2999, 1, 1)))
+    QuoteLoader(lake, silver, frame(spark, "silver_manifests", listed)).catch_up()
+    assert values(lake.ops.ledger.read(), "silver_path", "loaded_at") == [("past", at("09:01"))]
+
+
 def test_recovery_refuses_bad_requests(loader):
     with pytest.raises(ValueError, match="unknown source"):
         loader_for("weather")

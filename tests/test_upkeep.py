@@ -60,6 +60,13 @@ def test_a_result_on_the_hour_is_in_two_reports(spark):
     ]
 
 
+def test_a_day_without_paths_is_estimated_at_zero(spark):
+    empty = frame(
+        spark, "silver_manifests", [manifest("a", "09:00", None), manifest("b", "09:00", [])]
+    )
+    assert monitoring.distinct_file_estimates(empty).first()[2:] == (2, 0, 0, 0)
+
+
 def test_only_late_files_go_to_the_side_table(lake, books):
     pending = upkeep.note_late_files(lake, *books, at("10:00"))
     assert values(pending, "silver_path", "listing_count", "timing") == [

@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tickmart.functions.clock import seoul_time
@@ -60,6 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.run(spark, arguments)
     except (ValueError, QualityError, LockTimeout, upkeep.Unhealthy) as problem:
         raise SystemExit(str(problem)) from problem
+    except AnalysisException as problem:
+        if problem.getCondition() in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise SystemExit(str(problem)) from problem
+        raise
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:

@@ -1,6 +1,6 @@
 """Time arithmetic. Every time in the lake is Seoul wall-clock without a zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +18,13 @@ def seoul_time(moment: datetime | None = None) -> datetime:
     return moment.astimezone(SEOUL).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def wall_clock(moment: datetime) -> Column:
-    """A moment as a ``timestamp_ntz`` literal."""
+def days_between(first: datetime, last: datetime) -> list[date]:
+    """The calendar days that a span of time touches."""
+    return [date.fromordinal(day) for day in range(first.toordinal(), last.toordinal() + 1)]
+
+
+def wall_clock(moment: datetime | None = None) -> Column:
+    """A moment, by default now, as a ``timestamp_ntz`` literal."""
     return F.lit(seoul_time(moment).isoformat()).cast("timestamp_ntz")
 
 

@@ -37,7 +37,7 @@ def tokens(text: Column) -> Column:
 
 def last_url_segment(url: Column) -> Column:
     """What follows the last slash once trailing slashes are dropped."""
-    return F.substring_index(F.rtrim(url, F.lit("/")), "/", -1)
+    return F.substring_index(F.regexp_replace(url, r"(?<!/)/+\z", ""), "/", -1)
 
 
 def comma_list(values: Column) -> Column:

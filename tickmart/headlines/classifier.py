@@ -51,7 +51,7 @@ class TitleClassifier:
         return self.explain_standardized(with_standardized_title(rows, self.publisher))
 
     def explain_standardized(self, titles: DataFrame) -> DataFrame:
-        """``explain`` for rows that have their ``standardized_title``; earlier verdicts give way."""
+        """``explain`` for rows with a ``standardized_title``; earlier verdicts give way."""
         titles = titles.drop(*VERDICT_COLUMNS)
         if self.matcher is None:
             return titles.withColumns(dict.fromkeys(VERDICT_COLUMNS, F.lit(None).cast("string")))

@@ -6,28 +6,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import iso_text, wall_clock
+from tickmart.functions.clock import days_between, iso_text, seoul_time, wall_clock
 from tickmart.operators.rows import among, without
 from tickmart.sources.lake import Lake
 
 
-def with_run(rows: DataFrame, job: str, at: Column | datetime) -> DataFrame:
+def with_run(rows: DataFrame, job: str, at: Column | datetime | None = None) -> DataFrame:
     """Stamp rows with the run that loads them: ``loaded_at``, ``dag_id`` and ``run_id``."""
     time = at if isinstance(at, Column) else wall_clock(at)
     run_id = F.concat(F.lit(f"{job}__"), iso_text(time), F.lit("+09:00"))
     return rows.withColumns({"loaded_at": time, "dag_id": F.lit(job), "run_id": run_id})
 
 
-def announce(lake: Lake, manifests: DataFrame, collected: DataFrame, now: datetime) -> None:
-    """Store the manifests that no earlier attempt has stored.
+def announce(lake: Lake, collections: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Turn collections with their ``silver_paths`` into manifests, and store each only once.
 
-    ``collected`` is the column of their collection times. No attempt can precede those, so the
-    manifests of older days are not read.
+    Call this when the files are written. Loaders look back only minutes, so a manifest must carry
+    the time at which it appears and not the time at which a long job began. An earlier attempt
+    cannot precede ``collected_at``, so older days are not searched for one.
     """
-    table = lake.silver.manifests
-    first_day = collected.agg(F.least(F.min(collected[0]).cast("date"), F.lit(now.date())))
-    attempts = table.read().where(F.col("created_date") >= first_day.scalar())
-    table.append(without(manifests, among(attempts, manifests, table.key), table.key))
+    now, table = seoul_time(now), lake.silver.manifests
+    times = {"created_at": wall_clock(now), "created_date": F.lit(now.date())}
+    manifests, content = collections.withColumns(times), ["source", "collection_id", "silver_paths"]
+    new = manifests
+    if table.exists():
+        oldest = collections.agg(F.min("collected_at")).first()[0] or now
+        attempts = table.read(days_between(min(oldest, now), now))
+        new = without(manifests, among(attempts, manifests, content), content)
+    table.append(new)
+    return manifests
 
 
 def record_results(lake: Lake, *results: DataFrame) -> None:
@@ -47,7 +54,7 @@ def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:
     return shaped.selectExpr("kind", "collection_id", *parts, "reason", "content")
 
 
-def quarantine(lake: Lake, now: datetime, *rejected: DataFrame) -> None:
+def quarantine(lake: Lake, *rejected: DataFrame) -> None:
     """Set ``rejects`` aside, each once."""
     rows = reduce(DataFrame.unionByName, rejected)
-    lake.ops.quarantine.insert_absent(rows.withColumn("quarantined_at", wall_clock(now)))
+    lake.ops.quarantine.insert_absent(rows.withColumn("quarantined_at", wall_clock()))

@@ -1,12 +1,10 @@
 """From the landing zone into bronze."""
 
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import seoul_time
 from tickmart.jobs.journal import quarantine, rejects
 from tickmart.operators import broker, disclosures, routing
 from tickmart.operators.redaction import mask_broker_payloads, mask_disclosure_pages
@@ -32,11 +30,7 @@ def read_back(table: AppendTable, written: DataFrame) -> DataFrame:
 
 
 def route_responses(
-    lake: Lake,
-    payloads: DataFrame,
-    polls: DataFrame,
-    pages: DataFrame,
-    now: datetime | None = None,
+    lake: Lake, payloads: DataFrame, polls: DataFrame, pages: DataFrame
 ) -> DataFrame:
     """Put accepted responses in their kind's bronze folder and the others in quarantine.
 
@@ -56,13 +50,11 @@ def route_responses(
         lake.bronze.daily.insert_absent(calls.where("accepted AND kind = 'daily'"))
         lake.bronze.feeds.insert_absent(feeds.where("accepted"))
         lake.bronze.disclosures.insert_absent(lists.where("accepted"))
-        quarantine(lake, seoul_time(now), rejects(refused, F.col("kind")))
+        quarantine(lake, rejects(refused, F.col("kind")))
     return decisions.drop("content")
 
 
-def archive_masked(
-    lake: Lake, payloads: DataFrame, pages: DataFrame, now: datetime | None = None
-) -> DataFrame:
+def archive_masked(lake: Lake, payloads: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep a masked copy of every broker payload and disclosure request, refused ones too.
 
     Unreadable payloads cannot be masked, so they are only listed by id. Returns the copies.
@@ -88,5 +80,5 @@ def archive_masked(
     )
     with lake.collecting():
         lake.bronze.masked_copies.insert_absent(masked)
-        quarantine(lake, seoul_time(now), rejects(unreadable, "unknown"))
+        quarantine(lake, rejects(unreadable, "unknown"))
     return masked

@@ -14,7 +14,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import ceil_time, seoul_time, wall_clock, within_lookback
+from tickmart.functions.clock import (
+    ceil_time,
+    days_between,
+    seoul_time,
+    wall_clock,
+    within_lookback,
+)
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.journal import with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
@@ -32,9 +38,13 @@ RECOVERY_FILE_LIMIT = 100
 class Loader(ABC):
     """Loads one source, from the lake's own silver rows and manifests unless others are given.
 
-    Each file ends up in ``lake.ops.load_reports`` with an outcome. ``inserted``: the mart has its
-    row. ``superseded``: the mart has that key from another file. Both are marked. ``rejected``
-    (no usable row) and ``missing`` (not found in the mart after the insert) stay unmarked.
+    Mart and ledger tables that are absent are created by the first run that has rows for them.
+    Each file ends up in ``lake.ops.load_reports`` with an outcome:
+
+    - ``inserted``: the mart has its row; marked.
+    - ``superseded``: the mart has that key from another file; marked.
+    - ``rejected``: it has no usable row; left unmarked.
+    - ``missing``: its key was not found in the mart after the insert; left unmarked.
 
     ``classifier`` is for articles that were stored unclassified. ``before_marking`` is called
     once the facts of a run are stored; if it raises, no file is marked.
@@ -65,19 +75,18 @@ class Loader(ABC):
         if run_at.minute % schedule.every_minutes:
             return False
         lookback, created = schedule.lookback_minutes, F.col("created_at")
-        recent = self._listed().where(within_lookback(created, wall_clock(run_at), lookback))
-        if self._manifests is None:
-            first_day = (run_at - timedelta(minutes=lookback)).date()
-            recent = recent.where(F.col("created_date").between(first_day, run_at.date()))
+        listed = self._listed(days_between(run_at - timedelta(minutes=lookback), run_at))
+        recent = listed.where(within_lookback(created, wall_clock(run_at), lookback))
         with self._unmarked(recent) as pending:
             self._load(with_run(pending, SCHEDULED_JOB, run_at), star.FILE_ORDER)
         return True
 
     def catch_up(self) -> None:
-        """Load everything in one pass, crediting each file to the run that was due for it."""
+        """Do the work of all past runs in one pass, crediting each file to the run due for it."""
         run_at = ceil_time(F.col("first_listed_at"), ledger.SCHEDULES[self.source].every_minutes)
         with self._unmarked(self._listed()) as pending:
-            self._load(with_run(pending, SCHEDULED_JOB, run_at), ["loaded_at", *star.FILE_ORDER])
+            due = pending.where(run_at <= wall_clock())
+            self._load(with_run(due, SCHEDULED_JOB, run_at), ["loaded_at", *star.FILE_ORDER])
 
     def recover(
         self,
@@ -121,10 +130,12 @@ class Loader(ABC):
     def _origins(self, rows: DataFrame) -> DataFrame:
         """Key and ``silver_path`` of at least the stored facts that share a key with the rows."""
 
-    def _listed(self) -> DataFrame:
-        if self._manifests is None:
-            return self.lake.silver.manifests.read([self.source])
-        return self._manifests.where(F.col("source") == self.source)
+    def _listed(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The source's manifests: all, or at least those created on the given days."""
+        manifests = self._manifests
+        if manifests is None:
+            manifests = self.lake.silver.manifests.read(days)
+        return manifests.where(F.col("source") == self.source)
 
     @contextmanager
     def _unmarked(self, manifests: DataFrame) -> Iterator[DataFrame]:

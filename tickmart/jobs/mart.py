@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import seoul_time, wall_clock
+from tickmart.functions.clock import wall_clock
 from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS, VERDICT_COLUMNS, TitleClassifier
 from tickmart.jobs.journal import with_run
 from tickmart.operators import star
@@ -96,12 +96,11 @@ class Mart:
         self, quotes: DataFrame, bars: DataFrame, articles: DataFrame, filings: DataFrame
     ) -> None:
         """Load whole silver tables, regardless of manifests and ledger, check and publish."""
-        now = seoul_time()
         with self.lake.loading():
-            self.add_quotes(with_run(quotes, "rebuild", now))
-            self.add_bars(with_run(bars, "rebuild", now))
-            self.add_news(with_run(articles, "rebuild", now))
-            self.add_filings(with_run(filings, "rebuild", now))
+            self.add_quotes(with_run(quotes, "rebuild"))
+            self.add_bars(with_run(bars, "rebuild"))
+            self.add_news(with_run(articles, "rebuild"))
+            self.add_filings(with_run(filings, "rebuild"))
         self.require_known_ids()
         self.publish(*VIEWS)
 
@@ -109,7 +108,7 @@ class Mart:
         """Fill null attributes of stored stocks from quotes, and add the stocks that are new."""
         with self.lake.loading(), staged(star.first_known_attributes(quotes)) as offered:
             filled = star.fill_attributes(self.tables.stocks.read(), offered)
-            self.tables.stocks.upsert(filled.withColumn("updated_at", wall_clock(seoul_time())))
+            self.tables.stocks.upsert(filled.withColumn("updated_at", wall_clock()))
             self.add_stocks(offered.withColumn("first_load", F.lit("quotes")))
         self.refresh()
 
@@ -124,7 +123,7 @@ class Mart:
             # The generator keeps the comparison from being pushed into the classifier.
             differing = F.explode(F.when(F.col("old") != verdicts, F.array("old")))
             changes = stage(judged.select(*table.schema.names, differing.alias("old")))
-            table.upsert(changes.withColumn("updated_at", wall_clock(seoul_time())))
+            table.upsert(changes.withColumn("updated_at", wall_clock()))
         self.refresh()
         return changes
 
@@ -233,7 +232,7 @@ class Mart:
 
 
 def _created_now() -> dict[str, Column]:
-    return dict.fromkeys(("created_at", "updated_at"), wall_clock(seoul_time()))
+    return dict.fromkeys(("created_at", "updated_at"), wall_clock())
 
 
 def _ids(rows: DataFrame, column: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
 from tickmart.functions.clock import iso_text
+from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS
 from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, PRICE_TIMELINE, Mart
-from tickmart.operators import events, prices
+from tickmart.operators import events, prices, star
 
 ITEM_COLUMNS = (
     "stock_code",
@@ -23,6 +24,13 @@ ITEM_COLUMNS = (
     "source",
     "collected_at",
 )
+EVENT_PAGE_COLUMNS = (
+    *star.EVENT_COLUMNS,
+    *CLASSIFICATION_COLUMNS,
+    "event_source_code",
+    "event_source_name",
+    "source",
+)
 
 
 @dataclass(frozen=True)
@@ -82,7 +90,7 @@ def answer_latest_prices(mart: Mart) -> DataFrame:
 def answer_events(mart: Mart, stock_code: str | None = None, scope: str | None = None) -> DataFrame:
     """The newest events of each scope that a stock's page shows, in display order."""
     top = events.top_events(events.visible_to(mart.read(EVENT_TIMELINE), stock_code), scope)
-    return in_api_types(top).orderBy("position")
+    return in_api_types(top.select("position", "scope", *EVENT_PAGE_COLUMNS)).orderBy("position")
 
 
 def in_api_types(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import days_between
 from tickmart.operators import ledger, monitoring
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import stage
@@ -63,8 +64,7 @@ def require_healthy(
 
 def require_healthy_lake(lake: Lake, check_at: datetime) -> None:
     """``require_healthy`` on a lake's own books, of which it opens only the recent days."""
-    first_day = (check_at - timedelta(minutes=monitoring.BACKLOG_WINDOW_MINUTES)).date()
-    is_recent = F.col("created_date").between(first_day, check_at.date())
-    manifests = lake.silver.manifests.read().where(is_recent)
+    window = timedelta(minutes=monitoring.BACKLOG_WINDOW_MINUTES)
+    manifests = lake.silver.manifests.read(days_between(check_at - window, check_at))
     marks = lake.ops.ledger.near(ledger.listings(manifests))
     require_healthy(lake.ops.check_results.read(), manifests, marks, check_at)

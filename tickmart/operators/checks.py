@@ -33,7 +33,7 @@ class Check:
     subject: Sequence[str] = ("collection_id",)
     details: Sequence[str] = ()
 
-    def results(self, checked: DataFrame, job: str, checked_at: datetime) -> DataFrame:
+    def results(self, checked: DataFrame, job: str, at: datetime | None = None) -> DataFrame:
         """One result per checked row. Checking a subject again gives the same ``result_path``."""
         subject = F.concat_ws("/", *self.subject)
         return checked.select(
@@ -47,7 +47,7 @@ class Check:
             "status",
             F.expr("coalesce('failed: ' || reason, 'passed') AS message"),
             F.to_json(F.struct("reason", *self.details)).alias("details"),
-            wall_clock(checked_at).alias("checked_at"),
+            wall_clock(at).alias("checked_at"),
         )
 
 

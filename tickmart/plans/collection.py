@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import seoul_time
 from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS
 from tickmart.jobs import collect_filings, collect_prices, landing
 from tickmart.jobs import collect_news as news_jobs
@@ -31,7 +30,7 @@ def collect_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake(stock_folders=True)
     with lake.loading():
-        Mart(lake).add_bars(with_run(data["silver_bars"], "import", seoul_time()))
+        Mart(lake).add_bars(with_run(data["silver_bars"], "import"))
     collect_prices.collect_bars(lake, data["broker_payloads"])
     daily = Mart(lake).read(DAILY_PRICES).withColumn("is_new", F.col("dag_id") != "import")
     return daily.select(*star.DAILY_PRICE_COLUMNS, "is_new").drop("source")
@@ -95,7 +94,7 @@ def flatten_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per dated bar of the daily payloads; undated ones are quarantined."""
     data = Dataset(spark, data_dir)
     bars = stage(broker.flatten_bars(broker.parse_payloads(data["broker_payloads"])))
-    quarantine(data.new_lake(), seoul_time(), rejects(bars, "bar"))
+    quarantine(data.new_lake(), rejects(bars, "bar"))
     return bars.where("reason IS NULL").selectExpr(*broker.BAR_COLUMNS)
 
 
@@ -105,7 +104,7 @@ def parse_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = stage(news_jobs.screen_polls(data["feed_payloads"]))
     items = feeds.feed_items(polls)
     unusable = news_jobs.rejected_polls(polls), rejects(items, "feed_item")
-    quarantine(data.new_lake(), seoul_time(), *unusable)
+    quarantine(data.new_lake(), *unusable)
     return items.where("reason IS NULL").selectExpr(*feeds.ITEM_COLUMNS)
 
 

@@ -5,7 +5,6 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import seoul_time
 from tickmart.jobs.collect_news import ingest_news
 from tickmart.jobs.collect_prices import ingest_quotes
 from tickmart.jobs.journal import with_run
@@ -125,7 +124,7 @@ def quotes_raw_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     with lake.loading():
-        Mart(lake).add_quotes(with_run(data["silver_quotes"], "import", seoul_time()))
+        Mart(lake).add_quotes(with_run(data["silver_quotes"], "import"))
     ingest_quotes(lake, data["broker_payloads"])
     QuoteLoader(lake).recover(max_files=None, order=["price_at", "collection_id"])
     stocks = prices.last_prices(
@@ -141,7 +140,7 @@ def news_raw_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake, classifier = data.new_lake(), data.classifier()
     with lake.loading():
-        Mart(lake).add_news(with_run(classifier.classify(data.articles()), "import", seoul_time()))
+        Mart(lake).add_news(with_run(classifier.classify(data.articles()), "import"))
     ingest_news(lake, data["feed_payloads"], classifier)
     timeline = Mart(lake).read(EVENT_TIMELINE)
     totals = timeline.groupBy(F.col("impact_scope").alias("scope")).agg(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import seoul_time
 from tickmart.jobs.journal import record_results
 from tickmart.operators import broker, checks, feeds, ledger, monitoring, star
 from tickmart.plans.dataset import Dataset
@@ -118,5 +117,5 @@ def hourly_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recorded(data: Dataset, check: checks.Check, findings: DataFrame) -> DataFrame:
     findings = stage(findings)
-    record_results(data.new_lake(), check.results(findings, "audit", seoul_time()))
+    record_results(data.new_lake(), check.results(findings, "audit"))
     return findings

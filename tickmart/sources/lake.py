@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.parsing import day_named_in
 from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS
 from tickmart.operators import broker, disclosures, star
-from tickmart.operators.ledger import FILE_KEY
+from tickmart.operators.ledger import FILE_KEY, MANIFEST_KEY
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources import files
 from tickmart.sources.inputs import SCHEMAS
@@ -236,8 +236,8 @@ class Silver(Zone):
         return self._appended(
             "manifests",
             SCHEMAS["silver_manifests"],
-            key=["source", "collection_id", "silver_paths"],
-            partition_by=["source", "created_date"],
+            key=[*MANIFEST_KEY, "silver_paths"],
+            partition_by=["created_date", "source"],
             file_format="json",
         )
 

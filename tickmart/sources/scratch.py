@@ -5,8 +5,8 @@ they need, and tells the planner its true size, so Spark broadcasts it only if i
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
+@contextmanager
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``staged`` for a job with several steps: all is kept until the block ends."""
+    with ExitStack() as kept:
+        yield lambda rows: kept.enter_context(staged(rows))
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

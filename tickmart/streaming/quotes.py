@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmart.functions.clock import seoul_time
 from tickmart.functions.parsing import is_finite
 from tickmart.jobs.collect_prices import ingest_quotes
 from tickmart.jobs.journal import with_run
@@ -31,7 +30,7 @@ def load_batch(lake: Lake, quotes: DataFrame) -> None:
     """The file that was written first wins its stock and time, even if it arrives last."""
     mart = Mart(lake)
     usable = quotes.where("stock_code IS NOT NULL").dropDuplicates(["silver_path"])
-    with lake.loading(), staged(with_run(usable, "stream_load", seoul_time())) as rows:
+    with lake.loading(), staged(with_run(usable, "stream_load")) as rows:
         mart.add_quotes(rows, displace_by=star.FILE_ORDER)
         lake.ops.ledger.insert_absent(rows.withColumn("source", F.lit(ledger.QUOTES)))
     mart.publish(PRICE_TIMELINE)
