@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +8,7 @@ import pytest
 
 from tests.made_up import at, frame, values
 from tickmart.sources import scratch
-from tickmart.sources.files import LockTimeout
+from tickmart.sources.files import LockTimeout, lock
 from tickmart.sources.tables import AppendTable, VersionedTable
 
 COLUMNS = "id STRING, day DATE, value INT"
@@ -88,12 +90,39 @@ def test_one_writer_at_a_time_and_a_failure_frees_the_lock(lake):
     with pytest.raises(ZeroDivisionError), lake.loading():
         with pytest.raises(LockTimeout), lake.loading():
             pass
-        assert Path(lake.root, "locks", "load.lock").exists()
+        assert len(list(Path(lake.root, "locks", "load").iterdir())) == 1
         raise ZeroDivisionError
     with lake.loading(), lake.collecting():
         pass
 
 
+def test_writers_that_arrive_together_take_turns(spark, tmp_path):
+    inside, crowd = [], []
+
+    def write(number):
+        with lock(spark, str(tmp_path), wait_seconds=60):
+            inside.append(number)
+            time.sleep(0.05)
+            crowd.append(len(inside))
+            inside.remove(number)
+
+    with ThreadPoolExecutor(6) as writers:
+        list(writers.map(write, range(6)))
+    assert crowd == [1] * 6
+
+
+def test_a_dead_claim_runs_out_and_a_live_one_does_not(spark, tmp_path):
+    dead = tmp_path / "claim-of-a-killed-process"
+    dead.touch()
+    with pytest.raises(LockTimeout), lock(spark, str(tmp_path), wait_seconds=0):
+        pass
+    with lock(spark, str(tmp_path), wait_seconds=30, lease_seconds=3):
+        time.sleep(4)
+        with pytest.raises(LockTimeout), lock(spark, str(tmp_path), 0, lease_seconds=3):
+            pass
+    assert list(tmp_path.iterdir()) == [dead]
+
+
 def test_staging_uses_the_configured_folder_and_cleans_up_after_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

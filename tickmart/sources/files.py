@@ -1,8 +1,12 @@
 """The few file-system calls that Spark has no API for, on any Hadoop-compatible store."""
 
+import random
+import threading
 import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -47,27 +51,40 @@ def own_folder(spark: SparkSession, folder: str) -> Iterator[None]:
 
 
 @contextmanager
-def lock(spark: SparkSession, lock_file: str, wait_seconds: float) -> Iterator[None]:
-    """Hold ``lock_file`` by being the one who creates it.
-
-    A process that is killed outright leaves its file behind. Nobody else removes it: whoever
-    runs the lake does, once sure that the holder is gone.
+def lock(
+    spark: SparkSession, folder: str, wait_seconds: float, lease_seconds: float = 120
+) -> Iterator[None]:
+    """Be the only one with a live claim in ``folder``.
+
+    A writer lays down its claim before it looks for others, so two that arrive together see each
+    other and both step back. The holder keeps renewing its claim. That of a killed process is
+    left lying and stops counting when its lease has run out.
     """
-    store, location = _locate(spark, lock_file)
-    store.mkdirs(location.getParent())
-    deadline = time.monotonic() + wait_seconds
-    while not _create_exclusively(spark, store, location):
+    store, claim = _locate(spark, f"{folder}/{uuid4().hex}")
+    deadline, released = time.monotonic() + wait_seconds, threading.Event()
+    while not _claim_alone(store, claim, lease_seconds):
+        store.delete(claim, False)
         if time.monotonic() >= deadline:
-            raise LockTimeout(f"another writer holds {lock_file}")
-        time.sleep(0.2)
-    try:
-        yield
-    finally:
-        store.delete(location, False)
-
-
-def _create_exclusively(spark: SparkSession, store, location) -> bool:
-    if store.getUri().getScheme() == "file":
-        # Hadoop's local file system looks first and creates afterwards, which is not atomic.
-        return getattr(spark._jvm, "java.io.File")(location.toUri().getPath()).createNewFile()
-    return store.createNewFile(location)
+            raise LockTimeout(f"another writer holds {folder}")
+        time.sleep(random.uniform(0.1, 0.5))
+
+    def renew():
+        while not released.wait(lease_seconds / 6):
+            store.create(claim).close()
+
+    with ThreadPoolExecutor(1) as background:
+        renewal = background.submit(renew)
+        try:
+            yield
+        finally:
+            released.set()
+            renewal.result()
+            store.delete(claim, False)
+
+
+def _claim_alone(store, claim, lease_seconds: float) -> bool:
+    """Lay down the claim and tell whether it is the only live one, by the store's own clock."""
+    store.create(claim).close()
+    expired = store.getFileStatus(claim).getModificationTime() - lease_seconds * 1000
+    claims = store.listStatus(claim.getParent())
+    return sum(status.getModificationTime() > expired for status in claims) == 1

@@ -73,7 +73,7 @@ class Lake:
         return f"{self.root}/streams/{name}"
 
     def _lock(self, name: str) -> AbstractContextManager[None]:
-        return files.lock(self.spark, f"{self.root}/locks/{name}.lock", self._lock_wait_seconds)
+        return files.lock(self.spark, f"{self.root}/locks/{name}", self._lock_wait_seconds)
 
 
 @dataclass(frozen=True)
