@@ -1,6 +1,7 @@
 """Every named query that SQL can state returns the same columns and rows as that SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -33,4 +34,6 @@ def test_query_matches_its_sql(comparisons, name):
 
 
 def test_every_query_says_what_it_returns():
+    listing = Path(catalog.__file__).with_name("README.md").read_text(encoding="utf-8")
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

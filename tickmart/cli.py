@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tickmart.functions.clock import seoul_time
+from tickmart.headlines.titles import Publisher
 from tickmart.jobs import collect_filings, collect_news, collect_prices, serve, upkeep
 from tickmart.jobs.load import RECOVERY_FILE_LIMIT, loader_for
 from tickmart.jobs.mart import Mart
@@ -67,6 +68,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise
 
 
+def _dataset(spark: SparkSession, arguments: Arguments) -> Dataset:
+    return Dataset(spark, arguments.data, arguments.graph_csv, Publisher(*arguments.publisher))
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query over a folder of input tables."""
     rows = named_queries()[arguments.name](spark, arguments.data)
@@ -79,7 +84,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 def _collect(spark: SparkSession, arguments: Arguments) -> None:
     """Take landed responses into the lake."""
     lake = Lake(spark, arguments.lake, arguments.stock_folders)
-    data = Dataset(spark, arguments.data)
+    data = _dataset(spark, arguments)
     table, read_files = _RESPONSES[arguments.kind]
     responses = read_files(spark, arguments.landed) if arguments.landed else data[table]
     match arguments.kind:
@@ -114,7 +119,7 @@ def _recover(spark: SparkSession, arguments: Arguments) -> None:
 
 def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
     """Build the mart from whole silver tables."""
-    data, mart = Dataset(spark, arguments.data), Mart(Lake(spark, arguments.lake))
+    data, mart = _dataset(spark, arguments), Mart(Lake(spark, arguments.lake))
     articles = data.classified_articles()
     mart.build(data["silver_quotes"], data["silver_bars"], articles, data.filings())
     mart.summary().show(truncate=False)
@@ -122,10 +127,24 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
 
 def _reclassify(spark: SparkSession, arguments: Arguments) -> None:
     """Update the stored classifications after a change to the graph or the rules."""
-    classifier = Dataset(spark, arguments.data).classifier()
+    classifier = _dataset(spark, arguments).classifier()
     print(Mart(Lake(spark, arguments.lake)).reclassify(classifier).count(), "events changed")
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Write manifests for silver files that are neither listed nor loaded."""
+    lake = Lake(spark, arguments.lake)
+    written = ledger.written_files(lake.silver.quotes.read(), lake.silver.articles.read())
+    books = lake.silver.manifests.read(), lake.ops.ledger.read()
+    print(upkeep.repair_manifests(lake, written, *books).count(), "manifests added")
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite one-row quote files as a few large files per day."""
+    quote_rows = _dataset(spark, arguments)["silver_quotes"]
+    upkeep.compact_quotes(Lake(spark, arguments.lake), quote_rows, arguments.days)
+
+
 def _health(spark: SparkSession, arguments: Arguments) -> None:
     """Print the last hour's quality summary, and fail unless the lake is healthy."""
     lake, check_at = Lake(spark, arguments.lake), seoul_time(arguments.at)
@@ -140,6 +159,12 @@ def _prices(spark: SparkSession, arguments: Arguments) -> None:
     serve.answer_prices(mart, arguments.stock, arguments.range).write_json(arguments.out)
 
 
+def _latest(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the front page's newest quotes as JSON."""
+    answer = serve.answer_latest_prices(Mart(Lake(spark, arguments.lake)))
+    answer.write.json(arguments.out, ignoreNullFields=False)
+
+
 def _events(spark: SparkSession, arguments: Arguments) -> None:
     """Write the event page's answer as JSON."""
     mart = Mart(Lake(spark, arguments.lake))
@@ -149,13 +174,19 @@ def _events(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a stream over the files that arrive in the input tables."""
-    lake, data = Lake(spark, arguments.lake), Dataset(spark, arguments.data)
+    lake, data = Lake(spark, arguments.lake), _dataset(spark, arguments)
     _STREAMS[arguments.name](lake, data, arguments.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickmart", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument(
+        "--graph-csv", nargs=2, metavar=("NODES", "EDGES"), help="jobs read the graph from these"
+    )
+    parser.add_argument(
+        "--publisher", nargs=2, default=(), metavar=("NAME", "TAG"), help="signature that jobs cut"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     folders = {"lake": "root of the lake", "data": "the input tables", "out": "a new folder"}
@@ -189,6 +220,11 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, "lake")
     command("rebuild", _rebuild, "lake", "data")
     command("reclassify", _reclassify, "lake", "data")
+    command("repair", _repair, "lake")
+    command("latest", _latest, "lake", "out")
+
+    compact = command("compact", _compact, "lake", "data")
+    compact.add_argument("--days", nargs="+", type=date.fromisoformat, help="by default all")
 
     price_page = command("prices", _prices, "lake", "out")
     price_page.add_argument("--stock", metavar="CODE")

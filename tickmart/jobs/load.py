@@ -152,7 +152,7 @@ class Loader(ABC):
             day = self._silver_table.partition_by[0]
             days = F.regexp_extract("silver_path", f"/{day}=([^/]+)", 1).try_cast("date")
             silver = self._silver_table.near(silver_files.select(days.alias(day)))
-        usable = silver.dropna(subset=list(self.fact_key))
+        usable = silver.dropna(subset=list(self.fact_key)).drop(*star.SILVER_ONLY_COLUMNS)
         return join_on(usable, silver_files.drop("source"), ["silver_path"], "inner")
 
     def _load(self, taken: DataFrame, order: Sequence[str]) -> None:

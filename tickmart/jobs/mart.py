@@ -58,7 +58,7 @@ class Mart:
         """
         self.add_stocks(star.stocks_in_quotes(quotes, order))
         facts = self._with_stock_id(star.quote_facts(quotes, order))
-        if displace_by:
+        if displace_by and self.tables.quotes.exists():
             with self.tables.quotes.admitted(facts, displace_by) as winners:
                 self.tables.quotes.upsert(winners)
         else:
@@ -113,7 +113,7 @@ class Mart:
         self.refresh()
 
     def reclassify(self, classifier: TitleClassifier) -> DataFrame:
-        """Judge all stored titles again and rewrite only those whose verdicts change.
+        """Classify all stored titles again and rewrite only those whose verdicts change.
 
         Returns the changed rows, with their earlier verdicts in the struct ``old``.
         """

@@ -62,7 +62,7 @@ SILVER_NEWS = Check(
 
 
 def with_verdict(rows: DataFrame, **rules: Column) -> DataFrame:
-    """Judge rows by failure conditions, in order. A row that has failed keeps its reason."""
+    """Test rows against failure conditions, in order. A row that has failed keeps its reason."""
     earlier = [F.col("reason")] if "reason" in rows.columns else []
     reason = F.coalesce(*earlier, *[F.when(fails, name) for name, fails in rules.items()])
     judged = rows.withColumn("reason", reason)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.text import empty_to_null
 from tickmart.headlines.classifier import COMPANY, SECTOR, WHOLE_MARKET
 from tickmart.operators.rows import top_per_key
+from tickmart.sources.scratch import stage
 
 # The page's texts: the tab of unclassified events, the tab of price notes and a missing title.
 UNCLASSIFIED = "미분류"
@@ -43,11 +44,9 @@ def top_events_per_stock(
     """
     requests = stocks.selectExpr("stock_code AS requested_stock").distinct()
     scoped = _with_scope(timeline)
-    market_wide = _newest(scoped.where("event_scope = 'market'"), [], count)
-    shared = (
-        requests.withColumn("events", market_wide.agg(F.collect_list(F.struct("*"))).scalar())
-        .selectExpr("requested_stock", "inline(events)")
-    )
+    market_wide = stage(_newest(scoped.where("event_scope = 'market'"), [], count))
+    short_list = market_wide.agg(F.collect_list(F.struct("*"))).scalar()
+    shared = requests.withColumn("events", short_list).select("requested_stock", F.inline("events"))
     own = (
         _newest(scoped.where("event_scope <> 'market'"), ["stock_code"], count)
         .withColumn("requested_stock", F.col("stock_code"))
@@ -135,6 +134,7 @@ def _newest(scoped: DataFrame, page: list[str], count: int) -> DataFrame:
 
 
 def _with_position(kept: DataFrame, page: list[str]) -> DataFrame:
+    """Number the few events that are left on each page."""
     tab = F.array_position(F.lit(list(SCOPE_TABS)), F.col("scope"))
     display = Window.partitionBy(*page).orderBy(tab, "scope_rank")
     return kept.withColumn("position", F.row_number().over(display))

@@ -50,8 +50,7 @@ def latest_prices(ticks: DataFrame, count: int = LATEST_PRICE_COUNT) -> DataFram
 def recent_ticks(ticks: DataFrame, count: int = TICK_COUNT) -> DataFrame:
     """The newest quotes over all stocks, with ``position`` 1 for the oldest of them."""
     newest = ticks.orderBy(*_newest_first()).limit(count)
-    oldest_first = Window.orderBy("trade_date", "stock_code")
-    return newest.withColumn("position", F.row_number().over(oldest_first))
+    return top_rows(newest, ["trade_date", "stock_code"], count, "position")
 
 
 def recent_ticks_per_stock(ticks: DataFrame, count: int = TICK_COUNT) -> DataFrame:

@@ -58,7 +58,7 @@ def price_moves(stock_events: DataFrame, bar_facts: DataFrame) -> DataFrame:
     Bars and distinct event days share one window per stock, of at most two rows a calendar day.
     """
     day_key = ["stock_code", "event_date"]
-    events = stock_events.where("stock_code IS NOT NULL").select("event_id", *day_key)
+    events = stage(stock_events.where("stock_code IS NOT NULL").select("event_id", *day_key))
     stock = Window.partitionBy("stock_code")
     bars = bar_facts.selectExpr("stock_code", "price_date AS event_date", "close_price")
     # An event day has no close, so it sorts just before that day's bar.

@@ -22,25 +22,19 @@ BAR_ORDER = (*FILE_ORDER, "price_date")
 QUOTE_KEY = ("stock_code", "price_at")
 STOCK_ATTRIBUTES = ("stock_name", "market_division_code", "market_name", "industry_name")
 
-_TOTALS = ("change_rate", "volume_accumulated", "trade_amount_accumulated")
-_ORIGIN = ("source", "collection_id", "collected_at")
-PRICE_TIMELINE_COLUMNS = (
-    *("stock_code", "price_at", "stock_name", "price_date"),
-    *("current_price", "open_price", "high_price", "low_price"),
-    *_TOTALS,
-    *_ORIGIN,
-)
-DAILY_PRICE_COLUMNS = (
-    *("stock_code", "price_date", "stock_name"),
-    *("open_price", "high_price", "low_price", "close_price"),
-    *_TOTALS,
-    *_ORIGIN,
-)
-EVENT_COLUMNS = (
-    *("event_id", "stock_code", "stock_name", "event_source_type", "event_scope"),
-    *("event_at", "event_date", "event_title", "event_summary", "event_url"),
-    *("source_record_id", "collection_id"),
-)
+# What silver keeps and the mart does not; a load drops these before it shuffles anything.
+SILVER_ONLY_COLUMNS = """base_price change_value per pbr eps bps is_trading_halted
+    is_credit_available author category_names label_scope label_driver label_direction""".split()
+
+# The columns of the three serving views.
+PRICE_TIMELINE_COLUMNS = """stock_code price_at stock_name price_date current_price open_price
+    high_price low_price change_rate volume_accumulated trade_amount_accumulated source
+    collection_id collected_at""".split()
+DAILY_PRICE_COLUMNS = """stock_code price_date stock_name open_price high_price low_price
+    close_price change_rate volume_accumulated trade_amount_accumulated source collection_id
+    collected_at""".split()
+EVENT_COLUMNS = """event_id stock_code stock_name event_source_type event_scope event_at event_date
+    event_title event_summary event_url source_record_id collection_id""".split()
 
 
 class EventSource(NamedTuple):
@@ -169,7 +163,8 @@ def newest_hours(quotes: DataFrame, count: int, key: Sequence[str] = ()) -> Data
     """The rows of just enough of the newest hours to hold ``count`` distinct quotes per key.
 
     Each occupied minute holds at least one. Counting those takes one bit apiece and spares a
-    top-k report from shuffling the whole history to weed out rivals and copies.
+    top-k report from shuffling the whole history to weed out rivals and copies. The window sees
+    one row per hour.
     """
     timed = quotes.where("stock_code IS NOT NULL")
     timed = timed.withColumn("_hour", floor_time(F.col("price_at"), 60))

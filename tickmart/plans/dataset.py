@@ -1,5 +1,6 @@
 """A folder of input tables, and the derived rows that many queries start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -9,7 +10,7 @@ from tickmart.headlines.classifier import TitleClassifier
 from tickmart.headlines.graph import KnowledgeGraph
 from tickmart.headlines.matching import AliasMatcher
 from tickmart.headlines.rules import TitleRules
-from tickmart.headlines.titles import with_standardized_title
+from tickmart.headlines.titles import Publisher, with_standardized_title
 from tickmart.operators import disclosures, star
 from tickmart.operators.rows import spread
 from tickmart.sources.inputs import read_input, stream_input
@@ -26,8 +27,12 @@ _JSON_TEXT_TABLES = ("broker_payloads", "quality_files")
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables of a folder. With ``graph_csv``, the graph comes from a node and an edge file."""
+
     spark: SparkSession
     folder: str
+    graph_csv: Sequence[str] | None = None
+    publisher: Publisher = Publisher()
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = read_input(self.spark, self.folder, table)
@@ -40,6 +45,8 @@ class Dataset:
         return Lake(self.spark, new_folder(self.spark, "lake"), stock_folders)
 
     def graph(self) -> KnowledgeGraph:
+        if self.graph_csv:
+            return KnowledgeGraph.from_csv(self.spark, *self.graph_csv)
         return KnowledgeGraph(self["graph_nodes"], self["graph_edges"])
 
     def rules(self) -> TitleRules:
@@ -49,11 +56,11 @@ class Dataset:
         return AliasMatcher(self.graph().aliases())
 
     def classifier(self) -> TitleClassifier:
-        return TitleClassifier(self.matcher(), self.rules())
+        return TitleClassifier(self.matcher(), self.rules(), self.publisher)
 
     def matched(self, titled: DataFrame) -> DataFrame:
         """Rows with their standardized title and its alias hits."""
-        return self.matcher().with_hits(with_standardized_title(titled))
+        return self.matcher().with_hits(with_standardized_title(titled, self.publisher))
 
     def headlines(self) -> DataFrame:
         """All silver articles, ready for work on every title."""

@@ -5,7 +5,8 @@ WITH found AS (
         if((doc ->> '$.collected_at') <> '', NULL, 'collected_at'),
         if(has_stock, NULL, 'stock'),
         if(json_type(output) = 'OBJECT',
-            nullif(array_to_string(['response.body.output.' || f FOR f IN ['stck_prpr', 'stck_oprc', 'stck_hgpr', 'stck_lwpr']
+            nullif(array_to_string(['response.body.output.' || f
+                FOR f IN ['stck_prpr', 'stck_oprc', 'stck_hgpr', 'stck_lwpr']
                 IF coalesce(json_extract_string(output, f), '') = ''], ', '), ''),
             'response.body.output')), '')) AS missing_fields
     FROM broker_fields

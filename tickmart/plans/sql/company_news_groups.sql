@@ -10,5 +10,6 @@ WITH RECURSIVE links AS (
     SELECT company_term, min(other) AS group_term, count(*) AS group_size FROM reach GROUP BY ALL
 )
 SELECT company_term, group_term, group_size, count(DISTINCT article_id) AS article_count
-FROM grouped JOIN extract_company_terms USING (company_term) JOIN silver_articles USING (silver_path)
+FROM grouped JOIN extract_company_terms USING (company_term)
+JOIN silver_articles USING (silver_path)
 GROUP BY ALL

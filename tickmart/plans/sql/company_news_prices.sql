@@ -6,7 +6,8 @@ WITH mentions AS (
 ), priced AS (
     FROM price_timeline WHERE current_price IS NOT NULL
 )
-SELECT m.*, b.price_at AS before_at, b.current_price AS before_price, a.price_at AS after_at, a.current_price AS after_price,
+SELECT m.*, b.price_at AS before_at, b.current_price AS before_price, a.price_at AS after_at,
+    a.current_price AS after_price,
     a.current_price - b.current_price AS price_change
 FROM mentions m
 ASOF LEFT JOIN priced b ON b.stock_code = m.stock_code AND b.price_at <= m.published_at

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT stock_code, unnest(generate_series(DATE '2024-01-01', DATE '2025-03-31', INTERVAL 1 DAY))::DATE AS price_date
+    SELECT stock_code, unnest(generate_series(DATE '2024-01-01', DATE '2025-03-31',
+        INTERVAL 1 DAY))::DATE AS price_date
     FROM (SELECT DISTINCT stock_code FROM silver_bars)
 )
 SELECT stock_code, price_date, strftime(price_date, '%Y%m%d') AS request_date,

@@ -10,10 +10,12 @@ WITH labels AS (
     GROUP BY src_id, relation
 ), counts AS (
     SELECT origin, task, expected,
-        CASE task WHEN 'scope' THEN impact_scope WHEN 'driver' THEN coalesce(driver_category, 'other') ELSE impact_direction END AS predicted,
+        CASE task WHEN 'scope' THEN impact_scope WHEN 'driver'
+            THEN coalesce(driver_category, 'other') ELSE impact_direction END AS predicted,
         count(*) AS article_count
     FROM labels JOIN title_verdicts USING (silver_path)
     WHERE expected IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, article_count / sum(article_count) OVER (PARTITION BY origin, task, expected) AS share FROM counts
+SELECT *, article_count / sum(article_count) OVER (PARTITION BY origin, task, expected) AS share
+FROM counts

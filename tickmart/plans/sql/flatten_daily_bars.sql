@@ -8,9 +8,12 @@ WITH answers AS (
     SELECT *, unnest(if(len(bars) = 0, [0], generate_series(1, len(bars)))) AS place FROM answers
 ), texts AS (
     SELECT *,
-        if(place = 0, doc ->> '$.request.params.FID_INPUT_DATE_1', bars[place] ->> 'stck_bsop_date') AS day_text,
+        if(place = 0, doc ->> '$.request.params.FID_INPUT_DATE_1',
+            bars[place] ->> 'stck_bsop_date') AS day_text,
         list_transform(
-            json_extract_string(bars[place], ['stck_oprc', 'stck_hgpr', 'stck_lwpr', 'stck_clpr', 'acml_vol', 'acml_tr_pbmn', 'prdy_ctrt']),
+            json_extract_string(bars[place],
+                ['stck_oprc', 'stck_hgpr', 'stck_lwpr', 'stck_clpr', 'acml_vol', 'acml_tr_pbmn',
+                    'prdy_ctrt']),
             lambda t: if(isfinite(try_cast(t AS DOUBLE)), try_cast(t AS DOUBLE), NULL)) AS n
     FROM entries
 )

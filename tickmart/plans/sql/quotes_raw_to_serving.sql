@@ -7,7 +7,9 @@ WITH mart AS (
     WHERE stock_code IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY stock_code, price_at ORDER BY collection_id) = 1
 )
-SELECT stock_code, first(stock_name ORDER BY is_new, price_at) AS stock_name, count(*) AS quote_count,
-    count(*) FILTER (is_new) AS new_count, max(price_at) AS last_trade_at, arg_max(current_price, price_at) AS last_close_price
+SELECT stock_code, first(stock_name ORDER BY is_new, price_at) AS stock_name,
+    count(*) AS quote_count,
+    count(*) FILTER (is_new) AS new_count, max(price_at) AS last_trade_at,
+    arg_max(current_price, price_at) AS last_close_price
 FROM mart
 GROUP BY stock_code

@@ -4,7 +4,9 @@ WITH mart AS (
     WHERE silver_path IN (SELECT silver_path FROM load_ledger WHERE source = 'news_rss')
     GROUP BY ALL
 )
-SELECT collection_id, count(*) AS expected_count, count(*) FILTER (held_from IS DISTINCT FROM collection_id) AS missing_count,
-    count(*) FILTER (held_from <> collection_id) AS superseded_count, if(missing_count = 0, 'pass', 'fail') AS status
+SELECT collection_id, count(*) AS expected_count,
+    count(*) FILTER (held_from IS DISTINCT FROM collection_id) AS missing_count,
+    count(*) FILTER (held_from <> collection_id) AS superseded_count,
+    if(missing_count = 0, 'pass', 'fail') AS status
 FROM silver_articles LEFT JOIN mart USING (article_id)
 GROUP BY collection_id

@@ -29,8 +29,9 @@ def load(lake: Lake, quotes: DataFrame, interval: str | None = None) -> Streamin
 def load_batch(lake: Lake, quotes: DataFrame) -> None:
     """The file that was written first wins its stock and time, even if it arrives last."""
     mart = Mart(lake)
-    usable = quotes.where("stock_code IS NOT NULL").dropDuplicates(["silver_path"])
-    with lake.loading(), staged(with_run(usable, "stream_load")) as rows:
+    usable = quotes.where("stock_code IS NOT NULL").drop(*star.SILVER_ONLY_COLUMNS)
+    stamped = with_run(usable.dropDuplicates(["silver_path"]), "stream_load")
+    with lake.loading(), staged(stamped) as rows:
         mart.add_quotes(rows, displace_by=star.FILE_ORDER)
         lake.ops.ledger.insert_absent(rows.withColumn("source", F.lit(ledger.QUOTES)))
     mart.publish(PRICE_TIMELINE)
