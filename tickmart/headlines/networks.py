@@ -32,20 +32,12 @@ def mention_ranks(matched_articles: DataFrame, aliases: DataFrame) -> DataFrame:
         .withColumn("entity", F.expr("'entity:' || alias"))
         .selectExpr("stack(2, node, entity, copies, entity, node, 1L) AS (node, neighbour, copies)")
     )
-    return (
-        pagerank(links)
-        .transform(stage)
-        .transform(_with_articles_spelled_out, articles)
-        .select("node_type", "name", "degree", "score")
-    )
-
-
-def _with_articles_spelled_out(ranks: DataFrame, articles: DataFrame) -> DataFrame:
-    typed = ranks.withColumn("node_type", F.substring_index("node", ":", 1))
-    named = typed.where("node_type <> 'article'").selectExpr(
+    ranks = pagerank(links).withColumn("node_type", F.substring_index("node", ":", 1))
+    of_graph = ranks.where("node_type <> 'article'").selectExpr(
         "*", "substr(node, length(node_type) + 2) AS name"
     )
-    return named.unionByName(articles.selectExpr("node", "article_id AS name").join(typed, "node"))
+    of_articles = join_on(articles.selectExpr("node", "article_id AS name"), ranks, ["node"])
+    return of_graph.unionByName(of_articles).select("node_type", "name", "degree", "score")
 
 
 def company_groups(titles: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from tickmart.functions.clock import days_between, iso_text, seoul_time, wall_cl
 from tickmart.operators.rows import among, without
 from tickmart.sources.lake import Lake
 
+RUN_COLUMNS = ("loaded_at", "dag_id", "run_id")
+
 
 def with_run(rows: DataFrame, job: str, at: Column | datetime | None = None) -> DataFrame:
-    """Stamp rows with the run that loads them: ``loaded_at``, ``dag_id`` and ``run_id``."""
+    """Stamp rows with the ``RUN_COLUMNS`` of the job that loads them, by default now."""
     time = at if isinstance(at, Column) else wall_clock(at)
     run_id = F.concat(F.lit(f"{job}__"), iso_text(time), F.lit("+09:00"))
     return rows.withColumns({"loaded_at": time, "dag_id": F.lit(job), "run_id": run_id})

@@ -22,12 +22,12 @@ from tickmart.functions.clock import (
     within_lookback,
 )
 from tickmart.headlines.classifier import TitleClassifier
-from tickmart.jobs.journal import with_run
+from tickmart.jobs.journal import RUN_COLUMNS, with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.operators import ledger, star
-from tickmart.operators.rows import among, first_per_key, join_on
+from tickmart.operators.rows import among, first_per_key, join_on, last_per_key
 from tickmart.sources.lake import Lake
-from tickmart.sources.scratch import staged
+from tickmart.sources.scratch import staged, staging
 from tickmart.sources.tables import KeyedTable
 
 SCHEDULED_JOB = "scheduled_load"
@@ -106,12 +106,12 @@ class Loader(ABC):
         with self._unmarked(in_range) as pending:
             if max_files is not None:
                 pending = pending.orderBy(*ledger.LISTING_ORDER).limit(max(max_files, 0))
-            self._load(with_run(pending, RECOVERY_JOB, seoul_time()), order)
+            self._load(with_run(pending, RECOVERY_JOB), order)
 
     def restore(self, marks: DataFrame) -> None:
         """Bring the lake to the state that an existing ledger describes."""
         own = marks.where(F.col("source") == self.source)
-        first_marks = first_per_key(own, ["silver_path"], ["loaded_at", "dag_id", "run_id"])
+        first_marks = first_per_key(own, ["silver_path"], RUN_COLUMNS)
         with self.lake.loading(), staged(first_marks) as marked:
             self._insert(self._rows(marked), star.FILE_ORDER)
             self.lake.ops.ledger.insert_absent(marked)
@@ -158,25 +158,33 @@ class Loader(ABC):
     def _load(self, taken: DataFrame, order: Sequence[str]) -> None:
         if taken.isEmpty():
             return
-        with staged(self._rows(taken).dropDuplicates(["silver_path"])) as rows:
-            self._insert(rows, order)
+        # One shuffle drops the copies and leaves a bare row for each file that has no usable one.
+        found = self._rows(taken).withColumn("is_usable", F.lit(True))
+        candidates = found.unionByName(taken, allowMissingColumns=True)
+        with staging() as keep:
+            batch = keep(last_per_key(candidates, ["silver_path"], ["is_usable"]))
+            self._insert(batch.where("is_usable"), order)
             self._before_marking()
-            with staged(self._verify(taken, rows)) as report:
-                self.lake.ops.load_reports.insert_absent(report)
-                self.lake.ops.ledger.append(report.where("outcome IN ('inserted', 'superseded')"))
+            report = keep(self._verify(batch))
+            self.lake.ops.load_reports.insert_absent(report)
+            self.lake.ops.ledger.append(report.where("outcome IN ('inserted', 'superseded')"))
         self.mart.publish(self.view)
 
-    def _verify(self, taken: DataFrame, rows: DataFrame) -> DataFrame:
-        keys = rows.select("silver_path", *self.fact_key)
+    def _verify(self, batch: DataFrame) -> DataFrame:
+        """Report on each file by what the mart now really holds under its key."""
+        keys = batch.where("is_usable").select(*self.fact_key)
         origins = self._origins(keys).selectExpr(*self.fact_key, "silver_path AS origin")
-        relevant = among(origins, keys.select(*self.fact_key).distinct(), self.fact_key)
-        outcomes = join_on(keys, relevant, self.fact_key).selectExpr(
+        held = join_on(batch, among(origins, keys.distinct(), self.fact_key), self.fact_key)
+        return held.selectExpr(
+            f"'{self.source}' AS source",
             "silver_path",
-            """CASE WHEN origin IS NULL THEN 'missing'
+            """CASE WHEN is_usable IS NULL THEN 'rejected'
+                    WHEN origin IS NULL THEN 'missing'
                     WHEN origin = silver_path THEN 'inserted'
                     ELSE 'superseded' END AS outcome""",
+            *ledger.LISTING_ORDER,
+            *RUN_COLUMNS,
         )
-        return taken.join(outcomes, "silver_path", "left").fillna("rejected", ["outcome"])
 
 
 class QuoteLoader(Loader):

@@ -10,9 +10,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tickmart.functions.clock import floor_time
 from tickmart.functions.parsing import parse_rfc822, parse_seoul_time
 from tickmart.functions.text import empty_to_null, last_url_segment
-from tickmart.operators.rows import first_per_key, with_computed
+from tickmart.operators.rows import among, first_per_key, with_computed
 from tickmart.operators.sequences import number_rows, with_neighbours
-from tickmart.sources.scratch import stage
+from tickmart.sources.scratch import stage, staging
 
 POLL_ORDER = ("collected_at", "collection_id")
 SIGHTING_ORDER = (*POLL_ORDER, "position")
@@ -146,16 +146,19 @@ def poll_novelty(seen: DataFrame) -> DataFrame:
 
 
 def article_revisions(seen: DataFrame) -> DataFrame:
-    """The sightings whose title or time differs from the article's previous one in that feed."""
+    """The sightings whose title or time differs from the article's previous one in that feed.
+
+    Most articles never change. An aggregation finds those that do, and only they are put in order.
+    """
     article = ["source_feed", "article_id"]
     minute = floor_time(F.col("collected_at"), 1)
     version = F.struct("title", "published_at")
-    history = stage(seen.select(*article, *SIGHTING_ORDER, "title", "published_at"))
-    changes = stage(
-        with_neighbours(history, article, SIGHTING_ORDER, minute, version)
-        .drop("after")
-        .where(F.col("before") != version)
-    )
+    with staging() as keep:
+        history = keep(seen.select(*article, *SIGHTING_ORDER, "title", "published_at"))
+        varies = history.groupBy(*article).agg((F.min(version) != F.max(version)).alias("varies"))
+        revised = among(history, keep(varies.where("varies")), article)
+        linked = with_neighbours(revised, article, SIGHTING_ORDER, minute, version).drop("after")
+        changes = stage(linked.where(F.col("before") != version))
     return number_rows(changes, article, SIGHTING_ORDER, minute, "revision_no").selectExpr(
         *article,
         "CAST(revision_no AS INT) AS revision_no",
