@@ -20,7 +20,7 @@ from tests.made_up import (
 )
 from tickmart.functions.clock import seoul_time
 from tickmart.headlines.classifier import TitleClassifier
-from tickmart.jobs.collect_filings import collect_filings, upsert_silver_filings
+from tickmart.jobs.collect_filings import collect_filings, plan_page_requests, upsert_silver_filings
 from tickmart.jobs.collect_news import collect_news
 from tickmart.jobs.collect_prices import collect_bars, collect_quotes, ingest_quotes
 from tickmart.jobs.landing import archive_masked, route_responses
@@ -243,6 +243,15 @@ def test_page_requests(spark):
     ]
 
 
+def test_a_later_page_stands_in_for_the_manifest_until_the_first_arrives(spark, lake):
+    second = [page("a", page_no=2, total_page=2)]
+    assert plan_page_requests(lake, frame(spark, "disclosure_pages", second)).count() == 0
+    assert values(lake.bronze.page_manifests.read(), "page_no") == [2]
+    both = frame(spark, "disclosure_pages", [*second, page("a", total_page=2)])
+    assert values(plan_page_requests(lake, both), "is_collected") == [True, True]
+    assert values(lake.bronze.page_manifests.read(), "page_no") == [1]
+
+
 def test_masking_keeps_unknown_fields_and_is_done_after_one_pass(spark):
     def document(key, token):
         return {

@@ -82,6 +82,10 @@ def test_from_landed_files_to_the_price_page(spark, tmp_path, capsys):
     main(["load", lake])
     main(["prices", lake, f"--out={tmp_path}/answer"])
     assert values(spark.read.json(f"{tmp_path}/answer/stocks"), "last_close_price") == [123.0]
+    main(["latest", lake, f"--out={tmp_path}/front"])
+    assert values(spark.read.json(f"{tmp_path}/front"), "close_price") == [123.0]
+    main(["repair", lake])
+    assert "0 manifests added" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="quality_failure"):
         main(["health", lake])
     assert "broker_quote/raw: fail=1, pass=1" in capsys.readouterr().out

@@ -9,6 +9,7 @@ from tickmart.jobs import serve
 from tickmart.jobs.journal import with_run
 from tickmart.jobs.mart import Mart
 from tickmart.operators import disclosures, events, prices, reactions, star
+from tickmart.plans.serving import serve_stock_prices
 
 
 def json_lines(folder: Path) -> list[dict]:
@@ -49,6 +50,13 @@ def test_price_page_falls_back_from_bars_to_quotes_to_nothing(spark, lake, tmp_p
     ]
 
 
+def test_the_named_price_query_answers_from_quotes_only_without_bars(spark, tmp_path):
+    for table, rows in {"silver_bars": [], "silver_quotes": [quote("a", "09:00")]}.items():
+        frame(spark, table, rows).write.parquet(f"{tmp_path}/{table}.parquet")
+    answer = serve_stock_prices(spark, str(tmp_path))
+    assert values(answer, "trade_date", "selected_range") == [("2025-03-31T09:00:00", "1m")]
+
+
 def test_the_newest_hours_hold_the_newest_quotes_however_many_rivals_there_are(spark):
     rivals = [quote(f"rival{n}", "12:00") for n in range(9)] + [quote("none", "13:00", code=None)]
     earlier = [quote("a", "10:59"), quote("b", "10:00"), quote("c", "09:00", code="000200")]

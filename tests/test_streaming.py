@@ -82,6 +82,12 @@ def test_loading_file_by_file_gives_the_batch_result(spark, lake, odd_dir):
     assert_matches_sql(loaded, sql_for("stream_load_quotes"), odd_dir)
 
 
+def test_a_table_that_is_a_single_file_can_be_streamed(spark, lake, sample_dir):
+    stream = stream_input(spark, sample_dir, "silver_quotes")
+    quotes.track_last_quotes(lake, stream).awaitTermination()
+    assert_matches_sql(lake.mart.last_quotes.read(), sql_for("stream_last_quotes"), sample_dir)
+
+
 def test_a_late_quote_never_replaces_a_newer_one(lake, deliver):
     def run(*rows):
         quotes.track_last_quotes(lake, deliver("silver_quotes", *rows)).awaitTermination()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.parsing import parse_day
 from tickmart.functions.text import trim_space
-from tickmart.operators.rows import with_membership
+from tickmart.operators.rows import first_per_key, with_membership
 
 # The list service's status codes for "found" and "nothing found", and its default parameters.
 ACCEPTED_STATUSES = ("000", "013")
@@ -80,13 +80,13 @@ def latest_versions(entries: DataFrame) -> DataFrame:
 
 
 def page_manifests(pages: DataFrame) -> DataFrame:
-    """What each collection's first page says about the whole list. The API key is left out."""
+    """What the lowest page of each collection says about the whole list, without the API key."""
     parameters = [
         f"coalesce(nullif(request.params.{name}, ''), '{default}') AS {name}"
         for name, default in DEFAULT_PARAMETERS.items()
     ]
-    first_pages = pages.where("page_no = 1").selectExpr(
-        "collection_id",
+    return first_per_key(pages, ["collection_id"], ["page_no"]).selectExpr(
+        *PAGE_KEY,
         "response.body.status",
         "response.body.message",
         "greatest(response.body.total_page, 1) AS total_page",
@@ -95,12 +95,12 @@ def page_manifests(pages: DataFrame) -> DataFrame:
         "request.params.end_de",
         *parameters,
     )
-    return first_pages.distinct()
 
 
 def page_requests(manifests: DataFrame, pages: DataFrame) -> DataFrame:
-    """One request per page of each accepted collection, and whether the page is in already."""
-    requests = manifests.where(F.col("status").isin(*ACCEPTED_STATUSES)).selectExpr(
+    """One request per page that an accepted page 1 announces, and whether it is in already."""
+    announced = manifests.where((F.col("page_no") == 1) & F.col("status").isin(*ACCEPTED_STATUSES))
+    requests = announced.selectExpr(
         "collection_id",
         "explode(sequence(1, total_page)) AS page_no",
         "total_page",

@@ -8,7 +8,7 @@ from tickmart.jobs import collect_filings, collect_prices, landing
 from tickmart.jobs import collect_news as news_jobs
 from tickmart.jobs.journal import quarantine, rejects, with_run
 from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, Mart
-from tickmart.operators import broker, disclosures, feeds, ledger, star
+from tickmart.operators import broker, feeds, ledger, star
 from tickmart.operators.rows import with_membership
 from tickmart.plans.dataset import Dataset
 from tickmart.sources.scratch import stage
@@ -119,6 +119,4 @@ def upsert_disclosure_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def disclosure_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that a collection's first page announces, and whether it was fetched."""
     data = Dataset(spark, data_dir)
-    pages, manifests = data["disclosure_pages"], data.new_lake().bronze.page_manifests
-    manifests.insert_absent(disclosures.page_manifests(pages))
-    return disclosures.page_requests(manifests.read(), pages)
+    return collect_filings.plan_page_requests(data.new_lake(), data["disclosure_pages"])

@@ -129,10 +129,10 @@ class Bronze(Zone):
 
     @cached_property
     def page_manifests(self) -> AppendTable:
-        """What the first page of each list collection announced."""
+        """What the lowest page of each list collection announced."""
         return self._appended(
             "page_manifests",
-            f"""collection_id STRING, status STRING, message STRING, total_count INT,
+            f"""collection_id STRING, page_no INT, status STRING, message STRING, total_count INT,
             total_page INT, bgn_de STRING, end_de STRING,
             {_typed("STRING", disclosures.DEFAULT_PARAMETERS)}""",
             key=["collection_id"],

@@ -135,6 +135,7 @@ class KeyedTable(ABC):
             .sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.key]))
             .write.options(**_WRITE_OPTIONS[self.file_format])
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .save(folder, self.file_format, "append", list(self.partition_by))
         )
 
