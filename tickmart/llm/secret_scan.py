@@ -85,13 +85,12 @@ class MarkovJudge:
 
     def log_ratio(self, token: Column) -> Column:
         """How much likelier, in nats, an ASCII token is as a random string than as a name."""
-        table = constant(self.log_ratios, "array<double>")
         steps = F.regexp_extract_all(F.concat(F.lit(_START), token), F.lit("(?=(..))"), 1)
-
-        def add(total: Column, step: Column) -> Column:
-            return total + F.get(table, F.ascii(step) * _ASCII + F.ascii(F.substring(step, 2, 1)))
-
-        return F.aggregate(steps, F.lit(0.0), add)
+        cells = F.transform(steps, lambda step: F.ascii(step) * _ASCII + F.ascii(step.substr(2, 1)))
+        return let(
+            constant(self.log_ratios, "array<double>"),
+            lambda table: F.aggregate(cells, F.lit(0.0), lambda total, at: total + F.get(table, at)),
+        )
 
 
 @dataclass(frozen=True)
