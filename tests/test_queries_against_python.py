@@ -274,15 +274,17 @@ def test_suggestions_are_not_in_the_graph_yet(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "query, floor",
+    "query, scale, floor",
     [
-        (learning.learn_title_direction, 0.72),
-        (learning.learn_title_scope, 0.58),
-        (learning.learn_title_driver, 0.62),
+        (learning.learn_title_direction, "sf0.1", 0.72),
+        (learning.learn_title_scope, "sf0.1", 0.58),
+        (learning.learn_title_driver, "sf0.1", 0.62),
+        (learning.learn_title_direction, "sf0.01", 0.45),
+        (learning.learn_title_driver, "sf0.01", 0.3),
     ],
 )
-def test_learned_labels_hold_on_the_graphs_own_articles(spark, data_root, query, floor):
-    rows = query(spark, str(data_root / "sf0.1")).collect()
+def test_learned_labels_hold_on_the_graphs_own_articles(spark, data_root, query, scale, floor):
+    rows = query(spark, str(data_root / scale)).collect()
     trained_on = {row.expected for row in rows if row.origin == "silver"} - {None}
     held_out = [row for row in rows if row.origin == "graph" and row.expected]
     assert {row.predicted for row in rows} <= trained_on

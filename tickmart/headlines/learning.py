@@ -4,17 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.binding import constant
 from tickmart.functions.text import tokens
 from tickmart.operators.association import associations
-from tickmart.sources.scratch import staged
+from tickmart.operators.rows import join_on
+from tickmart.sources.scratch import stage, staging
 
-MAX_LABELS = 200
-MAX_CUES = 20_000
 # Chosen by cross-validation on editors' labels: weaker cues only add noise.
 MIN_CUE_SCORE = 5.0
 
@@ -35,23 +34,26 @@ _CUES = f"""array_distinct(concat(
 class TitleModel:
     """Multinomial logistic regression on the words, word endings and alias hits of a title.
 
-    It trains on and scores rows that have a ``standardized_title`` and its ``hits``.
+    It trains on and scores rows that have a ``standardized_title`` and its ``hits``. All telling
+    ``cues`` count, however many: they stay a table and are hashed into a model of fixed width.
     """
 
+    cues: DataFrame
     stages: PipelineModel
 
     @classmethod
-    def train(cls, matched: DataFrame, label: str, iterations: int = 20) -> "TitleModel":
-        """Learn the column ``label`` from the rows where it is not null."""
+    def train(
+        cls, matched: DataFrame, label: str, iterations: int = 20, width: int = 1 << 15
+    ) -> "TitleModel":
+        """Learn the column ``label`` from all rows where it is not null."""
         labelled = _with_cues(matched.where(F.col(label).isNotNull()))
-        with staged(labelled.select("cues", F.col(label).alias("answer"))) as examples:
-            sizes = dict(examples.groupBy("answer").count().limit(MAX_LABELS + 1).collect())
-            if not 0 < len(sizes) <= MAX_LABELS:
-                raise ValueError(f"{label} must have between 1 and {MAX_LABELS} different values")
-            answers = sorted(sizes)
-            vectorizer = CountVectorizerModel.from_vocabulary(
-                _telling_cues(examples), inputCol="cues", outputCol="features"
-            )
+        with staging() as keep:
+            examples = keep(labelled.select("cues", F.col(label).alias("answer")))
+            sizes = dict(examples.groupBy("answer").count().collect())
+            if not sizes:
+                raise ValueError(f"{label} must have one or more different values")
+            answers, cues = sorted(sizes), stage(_telling_cues(examples))
+            hashing = HashingTF(numFeatures=width, inputCol="telling", outputCol="features")
             regression = LogisticRegression(
                 family="multinomial",
                 maxIter=iterations,
@@ -59,21 +61,25 @@ class TitleModel:
                 standardization=False,
             )
             index = F.array_position(constant(answers, "array<string>"), F.col("answer")) - 1
-            fitted = regression.fit(vectorizer.transform(examples).withColumn("label", index))
+            told = keep(_with_telling(examples, cues).select("telling", index.alias("label")))
+            fitted = regression.fit(hashing.transform(told))
         decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers)
-        return cls(PipelineModel([vectorizer, fitted, decoder]))
+        return cls(cues, PipelineModel([hashing, fitted, decoder]))
 
     @classmethod
     def load(cls, path: str) -> "TitleModel":
-        return cls(PipelineModel.load(path))
+        cues = SparkSession.active().read.parquet(f"{path}/cues")
+        return cls(cues, PipelineModel.load(f"{path}/stages"))
 
     def save(self, path: str) -> None:
         """Write the model to a path that does not exist yet."""
-        self.stages.save(path)
+        self.cues.write.parquet(f"{path}/cues")
+        self.stages.save(f"{path}/stages")
 
     def predict(self, matched: DataFrame) -> DataFrame:
         """Add ``predicted``, always one of the labels seen in training."""
-        return self.stages.transform(_with_cues(matched)).select(*matched.columns, "predicted")
+        told = _with_telling(_with_cues(matched), self.cues)
+        return self.stages.transform(told).select(*matched.columns, "predicted")
 
 
 def _with_cues(matched: DataFrame) -> DataFrame:
@@ -81,15 +87,21 @@ def _with_cues(matched: DataFrame) -> DataFrame:
     return worded.withColumn("cues", F.expr(_CUES))
 
 
-def _telling_cues(examples: DataFrame) -> list[str]:
-    """The cues that say most about the answer. Their number, not the data, sizes the model."""
+def _telling_cues(examples: DataFrame) -> DataFrame:
+    """Every cue that says something about the answer, and the one that all titles have."""
     pairs = examples.select(F.explode("cues").alias("cue"), "answer")
-    strongest = (
+    return (
         associations(pairs, "cue", "answer")
         .groupBy("cue")
         .agg(F.max(F.abs("score")).alias("score"), F.sum("together").alias("titles"))
-        .where(f"score >= {MIN_CUE_SCORE} AND titles >= 2 AND cue <> '{_EVERY_TITLE}'")
-        .orderBy(F.desc("score"), "cue")
-        .limit(MAX_CUES)
+        .where(f"score >= {MIN_CUE_SCORE} AND titles >= 2 OR cue = '{_EVERY_TITLE}'")
+        .select("cue")
     )
-    return [_EVERY_TITLE, *(row.cue for row in strongest.collect())]
+
+
+def _with_telling(rows: DataFrame, cues: DataFrame) -> DataFrame:
+    """Add ``telling``, those of a row's cues that the table has. Equal titles are joined once."""
+    named = rows.withColumn("cue_set", F.md5(F.to_json("cues")))
+    single = named.select("cue_set", F.explode("cues").alias("cue")).join(cues, "cue", "left_semi")
+    telling = single.groupBy("cue_set").agg(F.collect_set("cue").alias("telling"))
+    return join_on(named, telling, ["cue_set"])

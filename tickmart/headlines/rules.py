@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickmart.functions.binding import constant
 
-MAX_RULES = 20_000
-
 
 class Rule(NamedTuple):
     kind: str
@@ -26,10 +24,7 @@ class TitleRules:
     @classmethod
     def from_table(cls, table: DataFrame) -> "TitleRules":
         """Read a ``title_rules`` table. A pattern that does not compile never matches."""
-        rows = table.orderBy("rule_no").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"a vocabulary of over {MAX_RULES} rules does not fit a query plan")
-        spark = table.sparkSession
+        rows, spark = table.orderBy("rule_no").collect(), table.sparkSession
         return cls(tuple(Rule(row.kind, row.term, _if_valid(spark, row.regex)) for row in rows))
 
     def of_kind(self, kind: str) -> list[Rule]:

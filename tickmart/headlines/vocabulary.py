@@ -1,11 +1,11 @@
 """Leads for whoever keeps the graph, from rows with a standardized title and its alias hits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.text import tokens
 from tickmart.operators.association import associations
-from tickmart.operators.rows import first_per_key, top_per_key
+from tickmart.operators.rows import first_per_key
 from tickmart.sources.scratch import stage
 
 # A log-likelihood ratio that chance alone reaches once in a thousand times.
@@ -30,14 +30,11 @@ def frequent_unmapped_terms(matched: DataFrame, min_share: float = 0.01) -> Data
 
 
 def suggest_aliases(
-    matched: DataFrame,
-    per_target: int = 10,
-    min_score: float = SIGNIFICANT_SCORE,
-    min_share: float = 0.3,
+    matched: DataFrame, min_score: float = SIGNIFICANT_SCORE, min_share: float = 0.3
 ) -> DataFrame:
     """Unknown words that keep appearing beside the known aliases of one factor or sector.
 
-    A word is proposed for its strongest target of each kind. ``title_count`` counts the distinct
+    Each word is ranked under its strongest target of each kind. ``title_count`` counts the distinct
     titles with both, and ``share`` is that target's part of all targets of the kind seen with the
     word. Figures and words that overlap an alias of their title are no candidates.
     """
@@ -61,7 +58,7 @@ def suggest_aliases(
         (F.col("together") >= 2) & (F.col("score") >= min_score) & (F.col("share") >= min_share)
     )
     best = first_per_key(convincing, ["kind", "alias"], [F.desc("score"), "target"])
-    ranked = top_per_key(best, ["kind", "target"], [F.desc("score"), "alias"], per_target, "rank")
-    return ranked.selectExpr(
+    by_score = Window.partitionBy("kind", "target").orderBy(F.desc("score"), "alias")
+    return best.withColumn("rank", F.row_number().over(by_score)).selectExpr(
         "kind", "target", "alias", "rank", "together AS title_count", "share", "score"
     )

@@ -30,7 +30,7 @@ def approx_unmapped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_graph_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten new aliases for each factor and sector, from the company that words keep."""
+    """Ranked new aliases for each factor and sector, from the company that words keep."""
     data = Dataset(spark, data_dir)
     return vocabulary.suggest_aliases(data.matched(data.headlines()))
 
