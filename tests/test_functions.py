@@ -65,6 +65,8 @@ def test_feed_dates_keep_their_own_wall_clock(check):
 def test_only_one_whole_object_counts_as_json(check):
     broken = ['{"a": "x", "b', '{"a": "x"} tail', '{"a": "x"}{}', '{"a": "x"}, {}', "{'a': 'x'}"]
     other = ['[{"a": "x"}]', '{"a": "x", "n": NaN}', '"a"', "null", "", None]
+    tails = ['],"x":[{"a":"y"}', '],"closed":true} junk', '],"objects":[{}', ",{}]}", "]}"]
+    other += [f'{{"a": "x"}}{tail}' for tail in tails]
     whole = {'{"a": 0}': ("0", None), " {} ": (None, None), '{"b": [1], "a": "x"}': ("x", None)}
     check(
         lambda value: parsing.parse_json_object(value, "a STRING, b STRUCT<c STRING>"),

@@ -1,5 +1,7 @@
 """Readers for the text that the sources send. What cannot be read becomes null."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ _RFC_822 = (
     r"(\d\d?):(\d\d)(?::([0-5]\d))?(?:\s*[+-]\d\d:?\d\d|\s+[a-z]+)?(?:\s*\(.*\))?\z"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal_{secrets.token_hex(16)}"
 
 
 def is_finite(number: Column) -> Column:
@@ -77,15 +80,21 @@ def parse_json_object(text: Column, fields: str) -> Column:
 
 
 def _sole_object(text: Column, fields: str) -> Column:
-    """Parse the text inside an envelope whose last field is reached only past valid JSON."""
+    """Parse the text as the first element of a list whose second and last is a seal.
+
+    The list and the seal go by a name that no text can know. A text can therefore neither end the
+    list and supply the seal, nor start another list for it: the seal stands in second place only
+    if the whole text, to its last character, is one value.
+    """
     envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')),
-        f"objects ARRAY<STRUCT<{fields}>>, closed BOOLEAN, damage STRING",
-        _STRICT_JSON | {"columnNameOfCorruptRecord": "damage"},
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BOOLEAN>>, {_SEAL}_damage STRING",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": f"{_SEAL}_damage"},
     )
 
     def unwrap(parsed):
-        intact = parsed["closed"] & parsed["damage"].isNull()
-        return F.when(intact & (F.size(parsed["objects"]) == 1), parsed["objects"][0])
+        values = parsed[_SEAL]
+        intact = parsed[f"{_SEAL}_damage"].isNull() & F.get(values, 1)[_SEAL]
+        return F.when(intact, values[0].dropFields(_SEAL))
 
     return let(envelope, unwrap)

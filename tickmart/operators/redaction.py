@@ -1,12 +1,13 @@
 """Masking of credentials before a response is stored."""
 
-from collections.abc import Callable, Mapping
+import json
+import re
+from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.binding import let
-
 MASK = "***redacted***"
 
 # Where a broker payload carries credentials, and what is stored in their place.
@@ -14,14 +15,27 @@ HEADER_MASKS = {"Authorization": f"Bearer {MASK}", "appkey": MASK, "appsecret":
 TOKEN_REQUEST_MASKS = {"appkey": MASK, "appsecret": MASK}
 HARMLESS_TOKEN_FIELDS = ("token_type", "expires_in", "access_token_token_expired")
 
-Edit = Callable[[Column], Column]
+# For each member on the way to a credential: its own members, its mask, or the members to keep.
+_EDITS = {
+    "request": {"headers": HEADER_MASKS},
+    "authentication": {
+        "request": {"body": TOKEN_REQUEST_MASKS},
+        "response": {"body": HARMLESS_TOKEN_FIELDS},
+    },
+}
+# A repeated key can hide a credential from the parser, but not from this pattern.
+_UNMASKED = (
+    rf'"(?:{"|".join(HEADER_MASKS)}|access_token)"\s*:\s*+'
+    rf'(?!null|"(?:Bearer )?{re.escape(MASK)}")'
+)
 
 
 def mask_broker_payloads(parsed: DataFrame) -> DataFrame:
     """Mask ``payload`` and add ``changed_count``, the fields masked or removed.
 
-    Text that needs no change is kept byte for byte. Other text is edited as a variant, so fields
-    that no schema knows survive. Unreadable text could hide a secret anywhere and becomes null.
+    Credentials are edited where they stand in the text, so every other value keeps its spelling
+    and its place, under a repeated key too. Unreadable text could hide a secret anywhere and
+    becomes null.
     """
     token_fields = F.map_keys("doc.authentication.response.body")
     extra_fields = F.array_except(token_fields, F.lit(list(HARMLESS_TOKEN_FIELDS)))
@@ -30,15 +44,9 @@ def mask_broker_payloads(parsed: DataFrame) -> DataFrame:
         + _exposed_count(F.col("doc.authentication.request.body"), TOKEN_REQUEST_MASKS)
         + F.coalesce(F.array_size(extra_fields), F.lit(0))
     )
-    redact = _descend(
-        request=_descend(headers=_mask(HEADER_MASKS)),
-        authentication=_descend(
-            request=_descend(body=_mask(TOKEN_REQUEST_MASKS)),
-            response=_descend(body=_keep_only(HARMLESS_TOKEN_FIELDS)),
-        ),
-    )
-    masked = F.when(F.col("changed_count") > 0, F.to_json(redact(F.try_parse_json("payload"))))
-    masked = masked.when(F.col("doc").isNotNull(), F.col("payload"))
+    readable = F.when(F.col("doc").isNotNull(), F.col("payload"))
+    exposed = F.when((F.col("changed_count") > 0) | F.col("payload").rlike(_UNMASKED), readable)
+    masked = F.coalesce(_edited(exposed), readable)
     return parsed.withColumn("changed_count", changes).withColumn("payload", masked)
 
 
@@ -54,32 +62,35 @@ def _exposed_count(fields: Column, masks: Mapping[str, str]) -> Column:
     return sum(F.when(fields[name] != mask, 1).otherwise(0) for name, mask in masks.items())
 
 
-def _on_members(change: Edit) -> Edit:
-    """An edit of a JSON object's member map; any other JSON value passes unchanged."""
-
-    def edit(value):
-        members = F.try_variant_get(value, "$", "map<string,variant>")
-        return F.coalesce(F.to_variant_object(change(members)), value)
-
-    return lambda value: let(value, edit)
-
-
-def _descend(**edits: Edit) -> Edit:
-    def edit_member(name, value):
-        edited = [F.when(name == member, edit(value)) for member, edit in edits.items()]
-        return F.coalesce(*edited, value)
-
-    return _on_members(lambda members: F.transform_values(members, edit_member))
-
-
-def _mask(masks: Mapping[str, str]) -> Edit:
-    def replace_with(mask):
-        return lambda value: F.when(F.is_variant_null(value), value).otherwise(
-            F.lit(mask).cast("variant")
-        )
-
-    return _descend(**{name: replace_with(mask) for name, mask in masks.items()})
-
-
-def _keep_only(names: tuple[str, ...]) -> Edit:
-    return _on_members(lambda members: F.map_filter(members, lambda name, _: name.isin(*names)))
+def _edited(payload: Column) -> Column:
+    """Well-formed JSON text after the ``_EDITS``. Only rows with a secret send their text."""
+    separators = re.compile(r"[\s,:]*")
+
+    def members(text):
+        """The name, the text up to the value and the value's text of each member of an object."""
+        read = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+        start = separators.match(text, 1).end()
+        while text[start] != "}":
+            name, after_name = read(text, start)
+            value = separators.match(text, after_name).end()
+            end = read(text, value)[1]
+            yield name, text[start:value], text[value:end]
+            start = separators.match(text, end).end()
+
+    def edit(text, how):
+        if isinstance(how, str):
+            return text if text == "null" else json.dumps(how)
+        if how is None or not text.startswith("{"):
+            return text
+        if isinstance(how, tuple):
+            parts = [lead + value for name, lead, value in members(text) if name in how]
+        else:
+            parts = [lead + edit(value, how.get(name)) for name, lead, value in members(text)]
+        return "{" + ",".join(parts) + "}"
+
+    @F.arrow_udf("string")
+    def mask_credentials(payloads: pa.Array) -> pa.Array:
+        texts = (text.as_py() for text in payloads)
+        return pa.array([text and edit(text.strip(), _EDITS) for text in texts], pa.string())
+
+    return mask_credentials(payload)
