@@ -65,6 +65,15 @@ def test_the_newest_hours_hold_the_newest_quotes_however_many_rivals_there_are(s
         assert star.newest_hours(quotes, count, key).count() == kept
 
 
+def test_the_earliest_needed_hour_reaches_the_scan(spark, tmp_path):
+    rows = [quote(clock, clock) for clock in ("09:00", "10:30", "11:00")]
+    frame(spark, "silver_quotes", rows).write.parquet(f"{tmp_path}/quotes")
+    for key in ([], ["stock_code"]):
+        recent = star.newest_hours(spark.read.parquet(f"{tmp_path}/quotes"), 2, key)
+        plan = spark._jvm.PythonSQLUtils.explainString(recent._jdf.queryExecution(), "formatted")
+        assert "GreaterThanOrEqual(price_at,2025-03-31T10:00)" in plan
+
+
 def test_short_ranges_count_bars_and_long_ones_calendar_months(spark):
     days = ["2024-09-29", "2024-09-30", "2025-01-02", "2025-02-27", "2025-02-28", "2025-03-31"]
     ranges = ranges_of(spark, dict.fromkeys(days, 1.0))

@@ -63,22 +63,29 @@ def answer_prices(
 
     An unknown range counts as the default one. The stock list ignores ``stock_code``.
     """
-    selected_range = range_name if range_name in prices.RANGES else prices.DEFAULT_RANGE
-    is_daily = mart.has(DAILY_PRICES)
-    if is_daily:
-        chart = prices.daily_chart(mart.read(DAILY_PRICES))
-    else:
-        chart = prices.intraday_chart(mart.read(PRICE_TIMELINE))
-    wanted = chart if stock_code is None else chart.where(F.col("stock_code") == stock_code)
-    items = (
-        prices.price_ranges(wanted, [selected_range]) if is_daily else prices.recent_ticks(wanted)
-    )
-    return PriceAnswer(
-        in_api_types(prices.last_prices(chart)),
-        in_api_types(items.select(*ITEM_COLUMNS, "processed_at")),
-        stock_code,
-        selected_range,
-    )
+    if mart.has(DAILY_PRICES):
+        return answer_from_bars(mart.read(DAILY_PRICES), stock_code, range_name)
+    timeline = mart.read(PRICE_TIMELINE)
+    return answer_from_quotes(timeline, timeline, stock_code, range_name)
+
+
+def answer_from_bars(daily: DataFrame, stock_code: str | None, range_name: str) -> PriceAnswer:
+    """The answer from the rows of the daily view."""
+    chart, selected_range = prices.daily_chart(daily), _known_range(range_name)
+    items = prices.price_ranges(of_stock(chart, stock_code), [selected_range])
+    return _price_answer(chart, items, stock_code, selected_range)
+
+
+def answer_from_quotes(
+    newest: DataFrame, closing: DataFrame, stock_code: str | None, range_name: str
+) -> PriceAnswer:
+    """The answer from two parts of the intraday view: its newest rows and each stock's last."""
+    items = prices.recent_ticks(of_stock(prices.intraday_chart(newest), stock_code))
+    return _price_answer(prices.intraday_chart(closing), items, stock_code, _known_range(range_name))
+
+
+def of_stock(rows: DataFrame, stock_code: str | None) -> DataFrame:
+    return rows if stock_code is None else rows.where(F.col("stock_code") == stock_code)
 
 
 def answer_latest_prices(mart: Mart) -> DataFrame:
@@ -102,3 +109,14 @@ def in_api_types(rows: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, DecimalType):
             converted[field.name] = F.col(field.name).cast("double")
     return rows.withColumns(converted)
+
+
+def _known_range(name: str) -> str:
+    return name if name in prices.RANGES else prices.DEFAULT_RANGE
+
+
+def _price_answer(
+    chart: DataFrame, items: DataFrame, stock_code: str | None, selected_range: str
+) -> PriceAnswer:
+    shown = in_api_types(items.select(*ITEM_COLUMNS, "processed_at"))
+    return PriceAnswer(in_api_types(prices.last_prices(chart)), shown, stock_code, selected_range)

@@ -164,24 +164,64 @@ def newest_hours(quotes: DataFrame, count: int, key: Sequence[str] = ()) -> Data
 
     Each occupied minute holds at least one. Counting those takes one bit apiece and spares a
     top-k report from shuffling the whole history to weed out rivals and copies. The window sees
-    one row per hour.
+    one row per hour. The earliest hour that is needed becomes a bound that reaches the scan.
     """
     timed = quotes.where("stock_code IS NOT NULL")
     timed = timed.withColumn("_hour", floor_time(F.col("price_at"), 60))
     occupied = F.expr("bit_count(bit_or(shiftleft(1L, minute(price_at)))) AS minutes")
     so_far = F.sum("minutes").over(Window.partitionBy(*key).orderBy(F.desc("_hour")))
     hours = timed.groupBy(*key, "_hour").agg(occupied).withColumn("so_far", so_far)
-    needed = stage(hours.where(f"so_far - minutes < {count:d}"))
-    return among(timed, needed, [*key, "_hour"]).drop("_hour")
+    needed = hours.where(f"so_far - minutes < {count:d}")
+    if not key:
+        return _since_earliest(timed, needed, "_hour").drop("_hour")
+    needed = stage(needed)
+    return among(_since_earliest(timed, needed, "_hour"), needed, [*key, "_hour"]).drop("_hour")
 
 
-def price_timeline(quotes: DataFrame, newest: int | None = None) -> DataFrame:
-    """The intraday view straight from silver: all of it, or at least its ``newest`` rows.
+def _since_earliest(quotes: DataFrame, times: DataFrame, column: str) -> DataFrame:
+    earliest = times.agg(F.min(column).cast("string")).first()[0]
+    return quotes.where(F.col("price_at") >= F.lit(earliest).cast("timestamp_ntz"))
+
+
+def price_timeline(quotes: DataFrame) -> DataFrame:
+    """The intraday view straight from silver.
 
     The names are staged so that their size is known before the quotes are shuffled to meet them.
     """
-    facts = quote_facts(quotes if newest is None else newest_hours(quotes, newest))
-    return _with_names(facts, stage(_names(stocks_in_quotes(quotes))))
+    return _with_names(quote_facts(quotes), stage(_names(stocks_in_quotes(quotes))))
+
+
+def newest_quotes(quotes: DataFrame, count: int) -> DataFrame:
+    """The ``count`` newest rows of the intraday view. Only their stocks' names are looked up."""
+    facts = quote_facts(newest_hours(quotes, count).drop(*SILVER_ONLY_COLUMNS))
+    newest = stage(facts.orderBy(F.desc("price_at"), F.desc("stock_code")).limit(count))
+    codes = {code for (code,) in newest.select("stock_code").collect()}
+    named = stocks_in_quotes(quotes.where(F.col("stock_code").isin(codes)))
+    return _with_names(newest, _names(named))
+
+
+def closing_quotes(quotes: DataFrame) -> DataFrame:
+    """Code, name, time and price of at least each stock's newest and newest priced view rows.
+
+    Only a stock whose newest priced quote loses to an unpriced rival is resolved further back.
+    """
+    coded = quotes.where("stock_code IS NOT NULL")
+    priced_at = F.when(to_price(F.col("current_price")).isNotNull(), F.col("price_at"))
+    stocks = stage(
+        coded.groupBy("stock_code").agg(
+            F.min_by("stock_name", F.struct(*FILE_ORDER)).alias("stock_name"),
+            F.coalesce(F.max(priced_at), F.max("price_at")).alias("since"),
+        )
+    )
+    narrow = coded.select(*QUOTE_KEY, *FILE_ORDER, "current_price")
+    narrow = narrow.withColumn("current_price", to_price(F.col("current_price")))
+    recent = _since_earliest(narrow, stocks, "since").join(stocks, "stock_code")
+    closing = stage(first_quotes(recent.where("price_at >= since")))
+    unsettled = closing.where("price_at = since AND current_price IS NULL").select(*stocks.columns)
+    if unsettled.isEmpty():
+        return closing
+    earlier = narrow.join(unsettled, "stock_code").where("price_at < since")
+    return closing.unionByName(first_quotes(earlier))
 
 
 def daily_prices(bars: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """The serving views and what the price and event pages make of them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS
 from tickmart.jobs import serve
-from tickmart.jobs.mart import DAILY_PRICES, PRICE_TIMELINE, Mart
 from tickmart.operators import events, prices, star
 from tickmart.plans.dataset import Dataset
-from tickmart.sources.scratch import stage
+from tickmart.sources.scratch import new_folder, stage
 
 _BAR = ("open_price", "high_price", "low_price", "close_price", "volume", "price_change_rate")
 
@@ -40,23 +41,23 @@ def serve_stock_prices(
     if data["silver_bars"].isEmpty():
         return serve_intraday_prices(spark, data_dir, stock_code)
     daily = star.daily_prices(data["silver_bars"])
-    return _price_page(data, DAILY_PRICES, daily, stock_code, range_name)
+    return _price_page(serve.answer_from_bars(daily, stock_code, range_name))
 
 
 def serve_intraday_prices(
     spark: SparkSession, data_dir: str, stock_code: str | None = None
 ) -> DataFrame:
     """The price page's answer from a mart without daily bars: the newest 240 quotes."""
-    data = Dataset(spark, data_dir)
-    timeline = star.price_timeline(data["silver_quotes"])
-    shown = timeline.selectExpr(*star.PRICE_TIMELINE_COLUMNS, "processed_at")
-    return _price_page(data, PRICE_TIMELINE, shown, stock_code, prices.DEFAULT_RANGE)
+    quotes = Dataset(spark, data_dir)["silver_quotes"]
+    newest = star.newest_quotes(serve.of_stock(quotes, stock_code), prices.TICK_COUNT)
+    closing = star.closing_quotes(quotes)
+    return _price_page(serve.answer_from_quotes(newest, closing, stock_code, prices.DEFAULT_RANGE))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest quotes over all stocks."""
     quotes = Dataset(spark, data_dir)["silver_quotes"]
-    timeline = star.price_timeline(quotes, newest=prices.LATEST_PRICE_COUNT)
+    timeline = star.newest_quotes(quotes, prices.LATEST_PRICE_COUNT)
     latest = prices.latest_prices(prices.intraday_chart(timeline))
     return latest.select("stock_code", "trade_date", "position", "stock_name", *_BAR)
 
@@ -86,8 +87,8 @@ def last_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     daily = stock_list("daily", prices.daily_chart(daily_prices(spark, data_dir)))
-    intraday = stock_list("intraday", prices.intraday_chart(price_timeline(spark, data_dir)))
-    return daily.union(intraday)
+    closing = star.closing_quotes(Dataset(spark, data_dir)["silver_quotes"])
+    return daily.union(stock_list("intraday", prices.intraday_chart(closing)))
 
 
 def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +165,9 @@ def events_or_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.events_or_checkpoints(filings, prices.price_checkpoints(month))
 
 
-def _price_page(
-    data: Dataset, view: str, rows: DataFrame, stock_code: str | None, range_name: str
-) -> DataFrame:
-    mart = Mart(data.new_lake())
-    stage(rows).createTempView(mart.view_name(view))
-    answer = serve.answer_prices(mart, stock_code, range_name)
-    answer.write_json(f"{mart.lake.root}/answer")
+def _price_page(answer: serve.PriceAnswer) -> DataFrame:
+    answer = replace(answer, stocks=stage(answer.stocks), items=stage(answer.items))
+    answer.write_json(new_folder(answer.items.sparkSession, "answer"))
     return answer.items.join(answer.stocks.drop("stock_name"), "stock_code").select(
         *serve.ITEM_COLUMNS,
         "last_trade_date",
