@@ -7,22 +7,20 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tickmart.sources.inputs import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the input tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM '{source}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     columns, expected = run_sql(statement, data_dir)
+    assert expected, "the statement gives no rows, so the comparison would show nothing"
     assert result.columns == columns
     assert_same_rows(result, expected)
 

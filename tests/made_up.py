@@ -14,11 +14,16 @@ from tickmart.sources.inputs import SCHEMAS
 MONDAY = date(2025, 3, 31)
 
 
-def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
-    """Dicts or tuples as a DataFrame, under an input table's name or a DDL schema."""
+def arrow_table(schema: str, rows: list) -> pa.Table:
+    """Dicts or tuples as a table, under an input table's name or a DDL schema."""
     fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def values(rows: DataFrame, *columns: str) -> list:
