@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from tests.made_up import (
     MONDAY,
     at,
@@ -28,6 +30,7 @@ from tickmart.jobs.load import NewsLoader
 from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, Mart
 from tickmart.operators import broker, checks, disclosures, feeds
 from tickmart.operators.redaction import MASK, mask_broker_payloads
+from tickmart.sources.lake import Lake
 
 
 def stored_text(folder: str) -> str:
@@ -296,3 +299,40 @@ def test_routing_fills_one_folder_per_kind_and_quarantines_the_original(spark, l
     refused = dict(values(lake.ops.quarantine.read(), "kind", "content"))
     assert refused["unknown"] == "[]"
     assert json.loads(refused["feed"])["response"]["body"] == "<html/>"
+
+
+def test_masking_keeps_number_text_and_repeated_keys_in_batch_and_stream(spark, lake, tmp_path):
+    own = '"n": 1.50, "n": [1e3, 0.12345678901234567890123456789012345678901]'
+    hidden = '"request": {"headers": {"appkey": "made-up-key"}}'
+    clean = json.dumps(quote_document("b")).replace("made-up-key", MASK)
+    texts = {"a": f"{{{own}, {json.dumps(quote_document('a'))[1:]}", "b": f"{{{hidden}, {clean[1:]}"}
+    payloads = frame(spark, "broker_payloads", [payload(text, n) for n, text in texts.items()])
+    streamed = Lake(spark, str(tmp_path / "streamed"))
+    collect_quotes(lake, payloads)
+    ingest_quotes(streamed, payloads)
+    for each in (lake, streamed):
+        assert values(each.silver.quotes.read(), "collection_id") == ["a", "b"]
+    read = json.JSONDecoder(object_pairs_hook=list, parse_float=str).decode
+    for name, stored in values(lake.bronze.quotes.read(), "collection_id", "payload"):
+        assert read(stored) == read(texts[name].replace("made-up-key", MASK))
+
+
+def test_routing_leaves_no_key_in_scratch_space(spark, lake):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    route_responses(
+        lake,
+        frame(spark, "broker_payloads", [payload('{"appkey": "made-up-key', "cut")]),
+        frame(spark, "feed_payloads", []),
+        frame(spark, "disclosure_pages", [page("refused", status="020")]),
+    )
+    left = [spark.read.parquet(str(folder)).collect() for folder in set(shared.iterdir()) - before]
+    assert left and "made-up-key" not in str(left)
+
+
+def test_a_failed_feed_check_tells_the_parsers_error_and_can_stop_the_job(spark, lake):
+    polls = [poll("a", "09:00:00", item("1")), poll("b", "09:10:00", body="<rss></channel>")]
+    with pytest.raises(checks.QualityError, match="1 rows failed"):
+        collect_news(lake, frame(spark, "feed_payloads", polls), TitleClassifier(), strict=True)
+    assert "mismatched tag: line 1" in checks.failed(lake.ops.check_results.read()).first().details
+    assert values(lake.silver.articles.read(), "article_id") == ["1"]

@@ -12,7 +12,7 @@ import pytest
 from tests.made_up import MONDAY, at, filing, frame, item, page, poll, quote, quote_document, values
 from tickmart.cli import main
 from tickmart.functions.clock import seoul_time
-from tickmart.operators import disclosures, feeds, monitoring
+from tickmart.operators import broker, checks, disclosures, feeds, monitoring
 from tickmart.sources import landed
 
 
@@ -42,6 +42,36 @@ def test_a_broken_feed_file_keeps_its_id(spark, tmp_path):
     assert values(feeds.sightings(feeds.parse_polls(polls)), "article_id") == ["1"]
 
 
+def test_an_empty_file_fails_the_bronze_check(spark, tmp_path):
+    land_quote(tmp_path, "a b+c", quote_document("a b+c"))
+    land_quote(tmp_path, "no bytes", "")
+    payloads = landed.read_broker_files(spark, str(tmp_path))
+    checked = checks.bronze_broker_records(broker.parse_payloads(payloads))
+    assert values(checked, "collection_id", "polled_code", "reason") == [
+        ("a b+c", "000100", None),
+        ("no bytes", "000100", "missing_or_empty"),
+    ]
+
+
+def test_a_feed_under_another_id_fails_the_bronze_check(spark, tmp_path):
+    day = tmp_path / f"source_feed=markets/collected_date={MONDAY}"
+    for folder in "ab":
+        land(day / f"collection_id={folder}/data.json", poll("b", "09:00:00", item("1")))
+    parsed = feeds.parse_polls(landed.read_feed_files(spark, str(tmp_path)))
+    assert values(checks.bronze_feed_records(parsed), "collection_id", "reason") == [
+        ("a", "id_mismatch"),
+        ("b", None),
+    ]
+
+
+def test_silver_times_may_be_stored_as_text(spark, tmp_path):
+    rows = [(f"{MONDAY}T09:00:00.5+09:00", str(MONDAY), 1.0), ("junk", None, 2.0)]
+    stored = frame(spark, "price_at STRING, price_date STRING, current_price DOUBLE", rows)
+    stored.write.parquet(f"{tmp_path}/x")
+    silver = landed.read_silver_files(spark, "silver_quotes", [str(tmp_path)])
+    assert values(silver, "price_at", "price_date") == [(None, None), (at("09:00:00.5"), MONDAY)]
+
+
 def test_disclosure_pages_are_told_from_the_manifest_beside_them(spark, tmp_path):
     collection = tmp_path / "bgn_de=20250330/end_de=20250331/collection_id=a"
     land(collection / "manifest.json", {"total_page": 2})
@@ -78,7 +108,8 @@ def test_from_landed_files_to_the_price_page(spark, tmp_path, capsys):
     zone, lake = tmp_path / "landed", f"--lake={tmp_path}/lake"
     land_quote(zone, "a", quote_document("a", stck_prpr="123"))
     land_quote(zone, "cut", "{")
-    main(["collect", "quotes", lake, f"--data={tmp_path}", f"--landed={zone}"])
+    with pytest.raises(SystemExit, match="1 rows failed"):
+        main(["collect", "quotes", lake, f"--data={tmp_path}", f"--landed={zone}"])
     main(["load", lake])
     main(["prices", lake, f"--out={tmp_path}/answer"])
     assert values(spark.read.json(f"{tmp_path}/answer/stocks"), "last_close_price") == [123.0]

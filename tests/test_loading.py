@@ -58,12 +58,15 @@ def test_recovery_takes_files_in_listing_order_up_to_its_limit(lake, loader):
     assert values(lake.ops.ledger.read(), "silver_path") == ["first", "old", "rival"]
 
 
-def test_catching_up_credits_past_runs_and_leaves_future_ones(spark, lake):
+def test_catching_up_credits_each_run_and_stops_only_where_it_is_told(spark, lake):
     silver = frame(spark, "silver_quotes", [quote("past", "09:00"), quote("future", "09:01")])
     listed = [manifest("a", "09:00:01", ["past"])]
     listed.append(manifest("b", "09:00", ["future"], day=date(2999, 1, 1)))
-    QuoteLoader(lake, silver, frame(spark, "silver_manifests", listed)).catch_up()
+    loader = QuoteLoader(lake, silver, frame(spark, "silver_manifests", listed))
+    loader.catch_up(until=at("09:01"))
     assert values(lake.ops.ledger.read(), "silver_path", "loaded_at") == [("past", at("09:01"))]
+    loader.catch_up()
+    assert values(lake.ops.ledger.read(), "silver_path") == ["future", "past"]
 
 
 def test_recovery_refuses_bad_requests(loader):
@@ -104,7 +107,7 @@ def test_a_load_survives_a_stop_after_each_of_its_writes(spark, lake, monkeypatc
             raise InterruptedError
 
     monkeypatch.setattr(KeyedTable, "_write", write_and_stop_once)
-    for _ in range(5):
+    for _ in range(6):
         with pytest.raises(InterruptedError):
             NewsLoader(lake, silver, listed).run_scheduled(at("10:00"))
     NewsLoader(lake, silver, listed).run_scheduled(at("10:00"))

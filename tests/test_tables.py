@@ -1,13 +1,15 @@
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from tests.made_up import at, frame, values
-from tickmart.sources import scratch
+from tickmart.sources import files, scratch
 from tickmart.sources.files import LockTimeout, lock
 from tickmart.sources.tables import AppendTable, VersionedTable
 
@@ -67,6 +69,18 @@ def test_unfinished_version_is_invisible(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["version=1"]
 
 
+def test_finding_the_current_version_does_not_walk_through_all(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), COLUMNS, ["id", "day"], ["day"])
+    table.replace(frame(spark, COLUMNS, [("a", FIRST, 1), ("b", SECOND, 1)]))
+    table.replace(frame(spark, COLUMNS, []))
+    for version in range(3, 3000):
+        shutil.copy(tmp_path / "_versions/2.json", tmp_path / f"_versions/{version}.json")
+    table.replace(frame(spark, COLUMNS, []), clearing=[SECOND])
+    probes = Mock(wraps=files._locate)
+    monkeypatch.setattr(files, "_locate", probes)
+    assert values(table.read(), "id") == ["a"] and probes.call_count < 30
+
+
 def test_finished_tasks_of_a_killed_write_are_never_published(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), COLUMNS, ["id"])
     rows = frame(spark, COLUMNS, [("a", FIRST, 1)])

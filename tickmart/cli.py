@@ -10,17 +10,18 @@ from pyspark.sql import SparkSession
 from tickmart.functions.clock import seoul_time
 from tickmart.headlines.titles import Publisher
 from tickmart.jobs import collect_filings, collect_news, collect_prices, serve, upkeep
-from tickmart.jobs.load import RECOVERY_FILE_LIMIT, loader_for
+from tickmart.jobs.load import RECOVERY_FILE_LIMIT, Loader, loader_for
 from tickmart.jobs.mart import Mart
-from tickmart.operators import ledger, monitoring, prices
+from tickmart.operators import ledger, monitoring, prices, star
 from tickmart.operators.checks import QualityError
 from tickmart.plans.catalog import named_queries
 from tickmart.plans.dataset import Dataset
 from tickmart.session import local_session, submitted_session
 from tickmart.sources import landed
-from tickmart.sources.files import LockTimeout
+from tickmart.sources.files import LockLost, LockTimeout
 from tickmart.sources.lake import Lake
 from tickmart.streaming import alerts, news, quotes
+from tickmart.streaming.chaining import own_stream
 
 Arguments = argparse.Namespace
 
@@ -30,23 +31,14 @@ _RESPONSES = {
     "news": ("feed_payloads", landed.read_feed_files),
     "filings": ("disclosure_pages", landed.read_disclosure_files),
 }
+# Each stream with the input tables that it follows.
 _STREAMS = {
-    "collect-quotes": lambda lake, data, every: quotes.collect(
-        lake, data.stream("broker_payloads"), every
-    ),
-    "load-quotes": lambda lake, data, every: quotes.load(lake, data.stream("silver_quotes"), every),
-    "last-quotes": lambda lake, data, every: quotes.track_last_quotes(
-        lake, data.stream("silver_quotes"), every
-    ),
-    "news": lambda lake, data, every: news.load(
-        lake, data.stream("feed_payloads"), data.classifier(), every
-    ),
-    "quality": lambda lake, data, every: alerts.watch_quality(
-        lake, data.stream("quality_files"), every
-    ),
-    "overdue": lambda lake, data, every: alerts.watch_overdue(
-        lake, data.stream("silver_manifests"), data.stream("load_ledger"), every
-    ),
+    "collect-quotes": (quotes.collect, "broker_payloads"),
+    "load-quotes": (quotes.load, "silver_quotes"),
+    "last-quotes": (quotes.track_last_quotes, "silver_quotes"),
+    "news": (news.load, "feed_payloads"),
+    "quality": (alerts.watch_quality, "quality_files"),
+    "overdue": (alerts.watch_overdue, "silver_manifests", "load_ledger"),
 }
 
 
@@ -60,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = local_session(arguments.local) if arguments.local else submitted_session()
     try:
         arguments.run(spark, arguments)
-    except (ValueError, QualityError, LockTimeout, upkeep.Unhealthy) as problem:
+    except (ValueError, QualityError, LockLost, LockTimeout, upkeep.Unhealthy) as problem:
         raise SystemExit(str(problem)) from problem
     except AnalysisException as problem:
         if problem.getCondition() in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
@@ -72,6 +64,10 @@ def _dataset(spark: SparkSession, arguments: Arguments) -> Dataset:
     return Dataset(spark, arguments.data, arguments.graph_csv, Publisher(*arguments.publisher))
 
 
+def _loader(spark: SparkSession, arguments: Arguments, source: str) -> Loader:
+    return loader_for(source)(Lake(spark, arguments.lake), only_passed=arguments.only_passed)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query over a folder of input tables."""
     rows = named_queries()[arguments.name](spark, arguments.data)
@@ -87,13 +83,14 @@ def _collect(spark: SparkSession, arguments: Arguments) -> None:
     data = _dataset(spark, arguments)
     table, read_files = _RESPONSES[arguments.kind]
     responses = read_files(spark, arguments.landed) if arguments.landed else data[table]
+    strict = not arguments.allow_failures
     match arguments.kind:
         case "quotes":
-            collect_prices.collect_quotes(lake, responses)
+            collect_prices.collect_quotes(lake, responses, strict=strict)
         case "bars":
             collect_prices.collect_bars(lake, responses)
         case "news":
-            collect_news.collect_news(lake, responses, data.classifier())
+            collect_news.collect_news(lake, responses, data.classifier(), strict=strict)
         case "filings":
             collect_filings.collect_filings(lake, responses)
 
@@ -102,26 +99,32 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
     """One scheduled run of each source that is due."""
     run_at = seoul_time(arguments.at)
     for source in ledger.SCHEDULES:
-        loader_for(source)(Lake(spark, arguments.lake)).run_scheduled(run_at)
+        _loader(spark, arguments, source).run_scheduled(run_at)
 
 
 def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
     """Load both sources as all missed scheduled runs would have."""
     for source in ledger.SCHEDULES:
-        loader_for(source)(Lake(spark, arguments.lake)).catch_up()
+        _loader(spark, arguments, source).catch_up(until=seoul_time())
 
 
 def _recover(spark: SparkSession, arguments: Arguments) -> None:
     """Load unmarked files that the scheduled runs no longer see."""
-    loader = loader_for(arguments.source)(Lake(spark, arguments.lake))
+    loader = _loader(spark, arguments, arguments.source)
     loader.recover(arguments.start, arguments.end, None if arguments.all else arguments.max_files)
 
 
 def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
-    """Build the mart from whole silver tables."""
-    data, mart = _dataset(spark, arguments), Mart(Lake(spark, arguments.lake))
-    articles = data.classified_articles()
-    mart.build(data["silver_quotes"], data["silver_bars"], articles, data.filings())
+    """Build the mart from whole silver tables: the lake's own, or those in --data."""
+    mart = Mart(Lake(spark, arguments.lake))
+    if arguments.data:
+        data = _dataset(spark, arguments)
+        articles = data.classified_articles()
+        mart.build(data["silver_quotes"], data["silver_bars"], articles, data.filings())
+    else:
+        silver = mart.lake.silver
+        articles = star.first_articles(silver.articles.read())
+        mart.build(silver.quotes.read(), silver.bars.read(), articles, silver.filing_entries.read())
     mart.summary().show(truncate=False)
 
 
@@ -140,15 +143,19 @@ def _repair(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite one-row quote files as a few large files per day."""
-    quote_rows = _dataset(spark, arguments)["silver_quotes"]
-    upkeep.compact_quotes(Lake(spark, arguments.lake), quote_rows, arguments.days)
+    """Rewrite the lake's quotes, or those in --data, as a few large files per day."""
+    lake = Lake(spark, arguments.lake)
+    if arguments.data:
+        quote_rows = _dataset(spark, arguments)["silver_quotes"]
+    else:
+        quote_rows = lake.silver.quotes.read(arguments.days)
+    upkeep.compact_quotes(lake, quote_rows, arguments.days)
 
 
 def _health(spark: SparkSession, arguments: Arguments) -> None:
     """Print the last hour's quality summary, and fail unless the lake is healthy."""
     lake, check_at = Lake(spark, arguments.lake), seoul_time(arguments.at)
-    summary = monitoring.quality_reports(lake.ops.check_results.read(), check_at).first()
+    summary = monitoring.quality_reports(upkeep.recent_results(lake, check_at), check_at).first()
     print(summary.report if summary else "no checks ran in the last hour")
     upkeep.require_healthy_lake(lake, check_at)
 
@@ -173,9 +180,13 @@ def _events(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a stream over the files that arrive in the input tables."""
+    """Run a stream over the lake's own tables, or over the files that arrive in --data."""
     lake, data = Lake(spark, arguments.lake), _dataset(spark, arguments)
-    _STREAMS[arguments.name](lake, data, arguments.every).awaitTermination()
+    start, *tables = _STREAMS[arguments.name]
+    inputs = [data.stream(name) if arguments.data else own_stream(lake, name) for name in tables]
+    if start is news.load:
+        inputs.append(data.classifier())
+    start(lake, *inputs, arguments.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -187,15 +198,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--publisher", nargs=2, default=(), metavar=("NAME", "TAG"), help="signature that jobs cut"
     )
+    parser.add_argument(
+        "--only-passed", action="store_true", help="load no file that failed its silver check"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     folders = {"lake": "root of the lake", "data": "the input tables", "out": "a new folder"}
 
-    def command(name, run, *needs):
+    def command(name, run, *needs, may_take=()):
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for folder in needs:
-            options.add_argument(f"--{folder}", required=True, metavar="DIR", help=folders[folder])
+        for folder in (*needs, *may_take):
+            options.add_argument(
+                f"--{folder}", required=folder in needs, metavar="DIR", help=folders[folder]
+            )
         return options
 
     query = command("query", _query, "data")
@@ -206,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("kind", choices=_RESPONSES)
     collect.add_argument("--landed", metavar="DIR", help="read one file per response from here")
     collect.add_argument("--stock-folders", action="store_true", help="split each day by stock")
+    collect.add_argument("--allow-failures", action="store_true", help="status 0 if checks fail")
 
     for options in (command("load", _load, "lake"), command("health", _health, "lake")):
         options.add_argument("--at", type=datetime.fromisoformat, help="ISO time, by default now")
@@ -218,12 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     recover.add_argument("--all", action="store_true", help="lift the limit on files")
 
     command("catch-up", _catch_up, "lake")
-    command("rebuild", _rebuild, "lake", "data")
+    command("rebuild", _rebuild, "lake", may_take=["data"])
     command("reclassify", _reclassify, "lake", "data")
     command("repair", _repair, "lake")
     command("latest", _latest, "lake", "out")
 
-    compact = command("compact", _compact, "lake", "data")
+    compact = command("compact", _compact, "lake", may_take=["data"])
     compact.add_argument("--days", nargs="+", type=date.fromisoformat, help="by default all")
 
     price_page = command("prices", _prices, "lake", "out")
@@ -234,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     event_page.add_argument("--stock", metavar="CODE")
     event_page.add_argument("--scope", help="keep only this scope")
 
-    stream = command("stream", _stream, "lake", "data")
+    stream = command("stream", _stream, "lake", may_take=["data"])
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="such as '1 minute'; by default take what is there and end")
     return parser

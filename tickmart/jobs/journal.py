@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import days_between, iso_text, seoul_time, wall_clock
+from tickmart.operators.checks import require_passed
 from tickmart.operators.rows import among, without
 from tickmart.sources.lake import Lake
 
@@ -27,21 +28,29 @@ def announce(lake: Lake, collections: DataFrame, now: datetime | None = None) ->
     the time at which it appears and not the time at which a long job began. An earlier attempt
     cannot precede ``collected_at``, so older days are not searched for one.
     """
-    now, table = seoul_time(now), lake.silver.manifests
-    times = {"created_at": wall_clock(now), "created_date": F.lit(now.date())}
-    manifests, content = collections.withColumns(times), ["source", "collection_id", "silver_paths"]
-    new = manifests
-    if table.exists():
-        oldest = collections.agg(F.min("collected_at")).first()[0] or now
-        attempts = table.read(days_between(min(oldest, now), now))
-        new = without(manifests, among(attempts, manifests, content), content)
-    table.append(new)
+    table, content = lake.silver.manifests, ["source", "collection_id", "silver_paths"]
+    with lake.journaling():
+        now = seoul_time(now)
+        times = {"created_at": wall_clock(now), "created_date": F.lit(now.date())}
+        new = manifests = collections.withColumns(times)
+        if table.exists():
+            oldest = collections.agg(F.min("collected_at")).first()[0] or now
+            attempts = table.read(days_between(min(oldest, now), now))
+            new = without(manifests, among(attempts, manifests, content), content)
+        table.append(new)
     return manifests
 
 
-def record_results(lake: Lake, *results: DataFrame) -> None:
-    """File check results. A retry replaces the earlier result if it found something else."""
-    lake.ops.check_results.upsert(reduce(DataFrame.unionByName, results), ignoring=["checked_at"])
+def record_results(lake: Lake, *results: DataFrame, strict: bool = False) -> None:
+    """File check results. A retry replaces the earlier result if it found something else.
+
+    If ``strict``, a result that is no pass then raises ``QualityError``.
+    """
+    found = reduce(DataFrame.unionByName, results)
+    with lake.journaling():
+        lake.ops.check_results.upsert(found, ignoring=["checked_at", "checked_date"])
+    if strict:
+        require_passed(found)
 
 
 def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:
@@ -59,4 +68,5 @@ def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:
 def quarantine(lake: Lake, *rejected: DataFrame) -> None:
     """Set ``rejects`` aside, each once."""
     rows = reduce(DataFrame.unionByName, rejected)
-    lake.ops.quarantine.insert_absent(rows.withColumn("quarantined_at", wall_clock()))
+    with lake.journaling():
+        lake.ops.quarantine.insert_absent(rows.withColumn("quarantined_at", wall_clock()))

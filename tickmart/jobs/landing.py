@@ -10,7 +10,7 @@ from tickmart.operators import broker, disclosures, routing
 from tickmart.operators.redaction import mask_broker_payloads, mask_disclosure_pages
 from tickmart.operators.rows import join_on
 from tickmart.sources.lake import Lake
-from tickmart.sources.scratch import stage
+from tickmart.sources.scratch import stage, staging
 from tickmart.sources.tables import AppendTable
 
 
@@ -26,7 +26,7 @@ def broker_records(parsed: DataFrame) -> DataFrame:
 
 def read_back(table: AppendTable, written: DataFrame) -> DataFrame:
     """What the table now holds under each key of ``written``; nulls where it holds nothing."""
-    return join_on(written.select(*table.key), table.near(written), table.key)
+    return join_on(written.select(*table.key), table.matching(written), table.key)
 
 
 def route_responses(
@@ -37,21 +37,21 @@ def route_responses(
     Returns the decision on each response. The quarantine keeps refused responses exactly as they
     came, for replay, so it needs the same access limits as the landing zone.
     """
-    calls = stage(broker_records(routing.route_broker_payloads(broker.parse_payloads(payloads))))
-    feeds = stage(routing.route_feed_polls(polls.dropDuplicates(["collection_id"])))
-    lists = stage(disclosure_records(routing.route_disclosure_pages(pages)))
-    decisions = reduce(
-        DataFrame.unionByName,
-        [rows.select(*routing.ROUTE_COLUMNS, "content") for rows in (calls, feeds, lists)],
-    )
-    refused = decisions.withColumn("reason", F.when(~F.col("accepted"), "not_accepted"))
-    with lake.collecting():
+    with staging() as keep, lake.collecting():
+        calls = keep(broker_records(routing.route_broker_payloads(broker.parse_payloads(payloads))))
+        feeds = keep(routing.route_feed_polls(polls.dropDuplicates(["collection_id"])))
+        lists = keep(disclosure_records(routing.route_disclosure_pages(pages)))
+        decisions = reduce(
+            DataFrame.unionByName,
+            [rows.select(*routing.ROUTE_COLUMNS, "content") for rows in (calls, feeds, lists)],
+        )
+        refused = decisions.withColumn("reason", F.when(~F.col("accepted"), "not_accepted"))
         lake.bronze.quotes.insert_absent(calls.where("accepted AND kind = 'quote'"))
         lake.bronze.daily.insert_absent(calls.where("accepted AND kind = 'daily'"))
         lake.bronze.feeds.insert_absent(feeds.where("accepted"))
         lake.bronze.disclosures.insert_absent(lists.where("accepted"))
         quarantine(lake, rejects(refused, F.col("kind")))
-    return decisions.drop("content")
+        return stage(decisions.drop("content"))
 
 
 def archive_masked(lake: Lake, payloads: DataFrame, pages: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ from tickmart.functions.clock import (
     wall_clock,
     within_lookback,
 )
+from tickmart.functions.parsing import day_named_in
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.journal import RUN_COLUMNS, with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
-from tickmart.operators import ledger, star
-from tickmart.operators.rows import among, first_per_key, join_on, last_per_key
+from tickmart.operators import checks, ledger, star
+from tickmart.operators.rows import among, first_per_key, join_on, last_per_key, without
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staged, staging
 from tickmart.sources.tables import KeyedTable
@@ -47,12 +48,14 @@ class Loader(ABC):
     - ``missing``: its key was not found in the mart after the insert; left unmarked.
 
     ``classifier`` is for articles that were stored unclassified. ``before_marking`` is called
-    once the facts of a run are stored; if it raises, no file is marked.
+    once the facts of a run are stored; if it raises, no file is marked. With ``only_passed``,
+    files that failed their silver check are rejected too.
     """
 
     source: str
     fact_key: Sequence[str]
     view: str
+    silver_check: checks.Check
 
     def __init__(
         self,
@@ -61,6 +64,7 @@ class Loader(ABC):
         manifests: DataFrame | None = None,
         classifier: TitleClassifier = TitleClassifier(),
         before_marking: Callable[[], None] = lambda: None,
+        only_passed: bool = False,
     ):
         self.lake = lake
         self.mart = Mart(lake)
@@ -68,6 +72,7 @@ class Loader(ABC):
         self._manifests = manifests
         self._classifier = classifier
         self._before_marking = before_marking
+        self._only_passed = only_passed
 
     def run_scheduled(self, run_at: datetime) -> bool:
         """Load what was listed within the lookback. Returns False if no run is due that minute."""
@@ -81,11 +86,11 @@ class Loader(ABC):
             self._load(with_run(pending, SCHEDULED_JOB, run_at), star.FILE_ORDER)
         return True
 
-    def catch_up(self) -> None:
-        """Do the work of all past runs in one pass, crediting each file to the run due for it."""
+    def catch_up(self, until: datetime | None = None) -> None:
+        """Do all runs, or those due by ``until``, in one pass, crediting each file to its own."""
         run_at = ceil_time(F.col("first_listed_at"), ledger.SCHEDULES[self.source].every_minutes)
         with self._unmarked(self._listed()) as pending:
-            due = pending.where(run_at <= wall_clock())
+            due = pending.where(run_at <= wall_clock(until)) if until else pending
             self._load(with_run(due, SCHEDULED_JOB, run_at), ["loaded_at", *star.FILE_ORDER])
 
     def recover(
@@ -146,14 +151,22 @@ class Loader(ABC):
 
     def _rows(self, silver_files: DataFrame) -> DataFrame:
         """The usable silver row of each file that has one, beside the file's own columns."""
-        silver = self._silver
-        if silver is None:
-            # The lake's own paths name their partition, so only those days are opened.
-            day = self._silver_table.partition_by[0]
-            days = F.regexp_extract("silver_path", f"/{day}=([^/]+)", 1).try_cast("date")
-            silver = self._silver_table.near(silver_files.select(days.alias(day)))
+        silver = self._own_silver(silver_files) if self._silver is None else self._silver
         usable = silver.dropna(subset=list(self.fact_key)).drop(*star.SILVER_ONLY_COLUMNS)
-        return join_on(usable, silver_files.drop("source"), ["silver_path"], "inner")
+        rows = join_on(usable, silver_files.drop("source"), ["silver_path"], "inner")
+        return self._without_failed(rows) if self._only_passed else rows
+
+    def _own_silver(self, silver_files: DataFrame) -> DataFrame:
+        return _named_by(self._silver_table, silver_files)
+
+    def _without_failed(self, rows: DataFrame) -> DataFrame:
+        subject = self.silver_check.subject[0]
+        days = rows.select(day_named_in(F.col(subject))).distinct().collect()
+        results = self.lake.ops.check_results.read([day for (day,) in days])
+        failures = checks.failed(results.where(F.col("check_name") == self.silver_check.name))
+        # A result's run id is its subject, followed by the day for a poll's manifest.
+        named = F.regexp_replace("run_id", r"/\d{4}-\d\d-\d\d$", "").alias(subject)
+        return without(rows, failures.select(named).distinct(), [subject])
 
     def _load(self, taken: DataFrame, order: Sequence[str]) -> None:
         if taken.isEmpty():
@@ -191,11 +204,22 @@ class QuoteLoader(Loader):
     source = ledger.QUOTES
     fact_key = star.QUOTE_KEY
     view = PRICE_TIMELINE
+    silver_check = checks.SILVER_QUOTE
 
     @property
     def _silver_table(self) -> KeyedTable:
         return self.lake.silver.quotes
 
+    def _own_silver(self, silver_files: DataFrame) -> DataFrame:
+        """Read a compacted day from its large files, and only what came later from the small."""
+        compacted = self.lake.silver.compacted_quotes
+        if not compacted.exists():
+            return super()._own_silver(silver_files)
+        found = among(_named_by(compacted, silver_files), silver_files, ["silver_path"])
+        later = without(silver_files, found, ["silver_path"])
+        rest = among(super()._own_silver(later), later, ["silver_path"])
+        return found.unionByName(rest.select(*found.columns))
+
     def _insert(self, rows: DataFrame, order: Sequence[str]) -> None:
         self.mart.add_quotes(rows, order)
 
@@ -207,6 +231,7 @@ class NewsLoader(Loader):
     source = ledger.NEWS
     fact_key = ("article_id",)
     view = EVENT_TIMELINE
+    silver_check = checks.SILVER_NEWS
 
     @property
     def _silver_table(self) -> KeyedTable:
@@ -218,8 +243,14 @@ class NewsLoader(Loader):
         self.mart.add_news(articles if is_classified else self._classifier.classify(articles))
 
     def _origins(self, rows: DataFrame) -> DataFrame:
-        news = self.lake.mart.events.read().where("event_scope = 'market'")
-        return news.withColumnRenamed("source_record_id", "article_id")
+        return self.mart.stored_news(rows).withColumnRenamed("source_record_id", "article_id")
+
+
+def _named_by(table: KeyedTable, silver_files: DataFrame) -> DataFrame:
+    """The lake's own paths name their partition, so only those days are opened."""
+    day = table.partition_by[0]
+    days = F.regexp_extract("silver_path", f"/{day}=([^/]+)", 1).try_cast("date")
+    return table.near(silver_files.select("silver_path", days.alias(day)))
 
 
 def loader_for(source: str) -> type[Loader]:

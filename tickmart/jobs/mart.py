@@ -84,6 +84,11 @@ class Mart:
             else:
                 table.append(winners)
 
+    def stored_news(self, articles: DataFrame) -> DataFrame:
+        """At least the stored events of the given ``article_id``."""
+        ids = articles.select(star.NEWS_SOURCE.event_id("article_id").alias("event_id"))
+        return self.tables.events.near(self._with_source_id(ids, star.NEWS_SOURCE))
+
     def add_filings(self, filings: DataFrame) -> None:
         """Store the first entry of each filing and stock that the mart lacks."""
         self.add_stocks(star.stocks_in_filings(filings))
@@ -115,14 +120,15 @@ class Mart:
     def reclassify(self, classifier: TitleClassifier) -> DataFrame:
         """Classify all stored titles again and rewrite only those whose verdicts change.
 
-        Returns the changed rows, with their earlier verdicts in the struct ``old``.
+        Silver goes first, so that a file that is loaded later brings the new verdicts too. Returns
+        the changed rows of the mart, with their earlier verdicts in the struct ``old``.
         """
-        table, verdicts = self.tables.classifications, F.struct(*VERDICT_COLUMNS)
+        table, silver = self.tables.classifications, self.lake.silver.articles
+        if silver.exists():
+            with self.lake.collecting("news"):
+                silver.upsert(_reclassified(silver.read(), classifier))
         with self.lake.loading():
-            judged = classifier.explain_standardized(table.read().withColumn("old", verdicts))
-            # The generator keeps the comparison from being pushed into the classifier.
-            differing = F.explode(F.when(F.col("old") != verdicts, F.array("old")))
-            changes = stage(judged.select(*table.schema.names, differing.alias("old")))
+            changes = stage(_reclassified(table.read(), classifier))
             table.upsert(changes.withColumn("updated_at", wall_clock()))
         self.refresh()
         return changes
@@ -141,8 +147,12 @@ class Mart:
         self.publish(*filter(self._is_published, VIEWS))
 
     def read(self, view: str) -> DataFrame:
-        """The published view, else the same rows joined from the tables, which may be empty."""
+        """The published view, else the same rows joined from the tables, which may be empty.
+
+        A view is published anew first, since another session may have loaded more.
+        """
         if self._is_published(view):
+            self.publish(view)
             return self.lake.spark.table(self.view_name(view))
         return self.from_tables(view)
 
@@ -231,6 +241,14 @@ class Mart:
         return new_id
 
 
+def _reclassified(rows: DataFrame, classifier: TitleClassifier) -> DataFrame:
+    verdicts = F.struct(*VERDICT_COLUMNS)
+    judged = classifier.explain_standardized(rows.withColumn("old", verdicts))
+    # The generator keeps the comparison from being pushed into the classifier.
+    differing = F.explode(F.when(F.col("old") != verdicts, F.array("old")))
+    return judged.select(*rows.columns, differing.alias("old"))
+
+
 def _created_now() -> dict[str, Column]:
     return dict.fromkeys(("created_at", "updated_at"), wall_clock())
 

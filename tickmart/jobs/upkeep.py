@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import days_between
+from tickmart.functions.money import to_volume
 from tickmart.operators import ledger, monitoring
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import stage
@@ -20,7 +21,7 @@ def repair_manifests(
     lake: Lake, silver_files: DataFrame, manifests: DataFrame, marks: DataFrame
 ) -> DataFrame:
     """Add manifests for the files that no loader would ever find, and return the new ones."""
-    with lake.collecting():
+    with lake.collecting("quotes", "news"), lake.journaling():
         listed = manifests.unionByName(lake.silver.manifests.read())
         new = stage(ledger.manifests_for(ledger.lost_files(silver_files, listed, marks)))
         lake.silver.manifests.append(new)
@@ -44,8 +45,9 @@ def compact_quotes(lake: Lake, quotes: DataFrame, days: Sequence[date] | None =
     """
     if days is not None:
         quotes = quotes.where(F.col("price_date").isin(*days))
-    with lake.collecting():
-        lake.silver.compacted_quotes.replace(quotes.dropDuplicates(["silver_path"]))
+    typed = quotes.withColumn("volume_accumulated", to_volume(F.col("volume_accumulated")))
+    with lake.collecting("quotes"):
+        lake.silver.compacted_quotes.replace(typed.dropDuplicates(["silver_path"]))
 
 
 def require_healthy(
@@ -62,9 +64,15 @@ def require_healthy(
         )
 
 
+def recent_results(lake: Lake, check_at: datetime) -> DataFrame:
+    """The lake's check results from the days that the hour before ``check_at`` touches."""
+    window = timedelta(minutes=monitoring.QUALITY_WINDOW_MINUTES)
+    return lake.ops.check_results.read(days_between(check_at - window, check_at), level=1)
+
+
 def require_healthy_lake(lake: Lake, check_at: datetime) -> None:
     """``require_healthy`` on a lake's own books, of which it opens only the recent days."""
     window = timedelta(minutes=monitoring.BACKLOG_WINDOW_MINUTES)
     manifests = lake.silver.manifests.read(days_between(check_at - window, check_at))
     marks = lake.ops.ledger.near(ledger.listings(manifests))
-    require_healthy(lake.ops.check_results.read(), manifests, marks, check_at)
+    require_healthy(recent_results(lake, check_at), manifests, marks, check_at)

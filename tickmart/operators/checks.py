@@ -54,8 +54,10 @@ class Check:
 RAW_QUOTE = Check(ledger.QUOTES, "raw", "quote_payload", details=["missing_fields", "rt_cd"])
 BRONZE_BROKER = Check(ledger.QUOTES, "bronze", "broker_record", details=["found_collection_id"])
 SILVER_QUOTE = Check(ledger.QUOTES, "silver", "quote_file", ["silver_path"], ["null_columns"])
-RAW_FEED = Check(ledger.NEWS, "raw", "feed_poll", details=["missing_fields", "item_count"])
-BRONZE_FEED = Check(ledger.NEWS, "bronze", "feed_record")
+RAW_FEED = Check(
+    ledger.NEWS, "raw", "feed_poll", details=["missing_fields", "item_count", "xml_error"]
+)
+BRONZE_FEED = Check(ledger.NEWS, "bronze", "feed_record", details=["xml_error"])
 SILVER_NEWS = Check(
     ledger.NEWS, "silver", "article_files", ["collection_id", "created_date"], ["invalid_paths"]
 )
@@ -185,10 +187,19 @@ def bronze_feed_records(parsed: DataFrame) -> DataFrame:
     has no id, so it shows as missing.
     """
     return with_verdict(
-        parsed, missing_or_bad_json=F.expr("response IS NULL"), bad_xml=F.expr("feed IS NULL")
+        parsed,
+        missing_or_bad_json=F.expr("response IS NULL"),
+        bad_xml=F.expr("feed IS NULL"),
+        id_mismatch=is_misfiled(parsed),
     )
 
 
+def is_misfiled(polls: DataFrame) -> Column:
+    """Whether a poll names another id than its folder does. Only single files have both ids."""
+    has_both = "found_collection_id" in polls.columns
+    return F.expr("NOT found_collection_id <=> collection_id" if has_both else "false")
+
+
 def silver_news_polls(articles: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every poll must list at least one article file, and every listed file must be there."""
     require_columns(

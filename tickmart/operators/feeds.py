@@ -35,14 +35,14 @@ _ITEM_TAGS = ("no", "link", "title", "description", "author", "pubDate")
 _ITEM = pa.struct(
     [(tag, pa.string()) for tag in _ITEM_TAGS] + [("category", pa.list_(pa.string()))]
 )
-_FEED = pa.struct([("has_channel", pa.bool_()), ("items", pa.list_(_ITEM))])
+_FEED = pa.struct([("has_channel", pa.bool_()), ("items", pa.list_(_ITEM)), ("error", pa.string())])
 
 
 def _read_feed(body: Column) -> Column:
-    """The item texts of a feed's first channel; null unless the body is well-formed XML.
+    """The item texts of a feed's first channel, or the ``error`` of a body that is not XML.
 
-    This is the library's only Python step. ``from_xml`` cannot serve as the check: it matches
-    names in any case and accepts whatever follows the root element.
+    ``from_xml`` cannot serve as the check: it matches names in any case and accepts whatever
+    follows the root element.
     """
 
     def texts(item):
@@ -53,8 +53,8 @@ def _read_feed(body: Column) -> Column:
     def read(xml):
         try:
             channel = ElementTree.fromstring(xml or "").find("channel")
-        except ElementTree.ParseError:
-            return None
+        except ElementTree.ParseError as error:
+            return {"error": str(error)}
         if channel is None:
             return {"has_channel": False, "items": []}
         return {"has_channel": True, "items": [texts(item) for item in channel.findall("item")]}
@@ -67,10 +67,15 @@ def _read_feed(body: Column) -> Column:
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
-    """One row per distinct poll, with its parsed ``feed`` and its time as ``polled_at``."""
+    """One row per distinct poll, with its time ``polled_at`` and its ``feed`` or ``xml_error``."""
     distinct = polls.dropDuplicates(["collection_id"])
-    parsed = with_computed(distinct, "feed", _read_feed(F.col("response.body")))
-    return parsed.withColumn("polled_at", parse_seoul_time(F.col("collected_at")))
+    return with_computed(distinct, "feed", _read_feed(F.col("response.body"))).withColumns(
+        {
+            "feed": F.expr("if(feed.error IS NULL, feed, NULL)"),
+            "xml_error": F.col("feed.error"),
+            "polled_at": parse_seoul_time(F.col("collected_at")),
+        }
+    )
 
 
 def feed_items(parsed: DataFrame) -> DataFrame:

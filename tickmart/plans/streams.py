@@ -62,7 +62,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     alerts.watch_quality(lake, data.stream("quality_files")).awaitTermination()
-    return lake.ops.quality_alerts.read()
+    return lake.ops.quality_alerts.read().drop("checked_date")
 
 
 def stream_overdue_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def stream_overdue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.new_lake()
     manifests, marks = data.stream("silver_manifests"), data.stream("load_ledger")
     alerts.watch_overdue(lake, manifests, marks).awaitTermination()
-    return lake.ops.overdue_files.read()
+    return lake.ops.overdue_files.read().drop("file_day")

@@ -5,7 +5,8 @@ import threading
 import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,10 @@ class LockTimeout(TimeoutError):
     """Another writer held the lock for as long as this one was willing to wait."""
 
 
+class LockLost(RuntimeError):
+    """The holder stalled for longer than its lease, so another writer may have been at work."""
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -37,6 +42,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def first_partition(spark: SparkSession, folder: str) -> str | None:
+    """The name of one ``column=value`` folder in a folder, if there is any."""
+    store, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in store.listStatus(location))
+    visible = next((name for name in names if not name.startswith(("_", "."))), "")
+    return visible if "=" in visible else None
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    store, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}")
+    with closing(store.create(draft)) as output:
+        output.write(text.encode())
+    if store.exists(location) or not store.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
 @contextmanager
 def own_folder(spark: SparkSession, folder: str) -> Iterator[None]:
     """Make a folder that did not exist before and remove it again on leaving the block."""
@@ -58,33 +87,71 @@ def lock(
 
     A writer lays down its claim before it looks for others, so two that arrive together see each
     other and both step back. The holder keeps renewing its claim. That of a killed process is
-    left lying and stops counting when its lease has run out.
+    left lying and stops counting when its lease has run out; see ``confirm_locks`` for one that
+    only stalled.
     """
-    store, claim = _locate(spark, f"{folder}/{uuid4().hex}")
+    claim = _Claim(spark, folder, lease_seconds)
     deadline, released = time.monotonic() + wait_seconds, threading.Event()
-    while not _claim_alone(store, claim, lease_seconds):
-        store.delete(claim, False)
+    while not claim.take():
         if time.monotonic() >= deadline:
             raise LockTimeout(f"another writer holds {folder}")
         time.sleep(random.uniform(0.1, 0.5))
 
-    def renew():
+    def keep_renewing():
         while not released.wait(lease_seconds / 6):
-            store.create(claim).close()
+            claim.renew()
 
     with ThreadPoolExecutor(1) as background:
-        renewal = background.submit(renew)
+        renewal, outer = background.submit(keep_renewing), _HELD.set((*_HELD.get(), claim))
         try:
             yield
         finally:
+            _HELD.reset(outer)
             released.set()
             renewal.result()
-            store.delete(claim, False)
+            claim.withdraw()
+
+
+def confirm_locks() -> None:
+    """Raise ``LockLost`` unless the caller has held each of its locks without a break."""
+    for claim in _HELD.get():
+        if not claim.renew():
+            raise LockLost(f"the lease on {claim.folder} ran out")
+
+
+class _Claim:
+    """One writer's file in a lock folder. Its age is judged by the store's own clock."""
+
+    def __init__(self, spark: SparkSession, folder: str, lease_seconds: float):
+        self.folder, self._lease_ms = folder, lease_seconds * 1000
+        self._store, self._path = _locate(spark, f"{folder}/{uuid4().hex}")
+        self._renewed_at, self._renewing = None, threading.Lock()
+
+    def take(self) -> bool:
+        """Lay down the claim, and withdraw it again unless it is the only live one."""
+        self._renewed_at = self._touch()
+        claims = self._store.listStatus(self._path.getParent())
+        expired = self._renewed_at - self._lease_ms
+        if sum(status.getModificationTime() > expired for status in claims) > 1:
+            self.withdraw()
+        return self._renewed_at is not None
+
+    def renew(self) -> bool:
+        """Extend the lease. One that has run out stays lost, even if no rival is there now."""
+        with self._renewing:
+            if self._renewed_at is not None:
+                before, self._renewed_at = self._renewed_at, self._touch()
+                if self._renewed_at - before >= self._lease_ms:
+                    self.withdraw()
+            return self._renewed_at is not None
+
+    def withdraw(self) -> None:
+        self._renewed_at = None
+        self._store.delete(self._path, False)
+
+    def _touch(self) -> int:
+        self._store.create(self._path).close()
+        return self._store.getFileStatus(self._path).getModificationTime()
 
 
-def _claim_alone(store, claim, lease_seconds: float) -> bool:
-    """Lay down the claim and tell whether it is the only live one, by the store's own clock."""
-    store.create(claim).close()
-    expired = store.getFileStatus(claim).getModificationTime() - lease_seconds * 1000
-    claims = store.listStatus(claim.getParent())
-    return sum(status.getModificationTime() > expired for status in claims) == 1
+_HELD: ContextVar[tuple[_Claim, ...]] = ContextVar("held_claims", default=())

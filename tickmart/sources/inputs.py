@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.sources import files
 
 # A long backlog is taken in batches of this size, so that a stop loses no more work than one.
-_BYTES_PER_BATCH = 64 * 2**30
+BYTES_PER_BATCH = 64 * 2**30
 
 DISCLOSURE_REQUEST = """STRUCT<params STRUCT<
     crtfc_key STRING, bgn_de STRING, end_de STRING, last_reprt_at STRING, sort STRING,
@@ -81,7 +81,7 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     path = f"{data_dir}/{name}.parquet"
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.

@@ -1,11 +1,13 @@
 """The layout of a lake: every stored table with its folder, columns, key and partitions."""
 
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.parsing import day_named_in
@@ -15,7 +17,9 @@ from tickmart.operators.ledger import FILE_KEY, MANIFEST_KEY
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources import files
 from tickmart.sources.inputs import SCHEMAS
-from tickmart.sources.tables import AppendTable, VersionedTable
+from tickmart.sources.tables import AppendTable, PollLog, VersionedTable
+
+SOURCES = ("quotes", "bars", "news", "filings")
 
 
 def _typed(data_type: str, names: Iterable[str]) -> str:
@@ -41,7 +45,7 @@ class Lake:
 
     Broker data is partitioned by day. With ``stock_folders`` each day is split further by the
     polled stock, which suits large batches; without it a run of one minute writes a few files
-    and not one per stock. A lake must keep the choice that it was first written with.
+    and not one per stock. The first write of a table decides; later ones follow it.
     """
 
     def __init__(
@@ -60,9 +64,26 @@ class Lake:
         self.mart = MartTables(spark, f"{self.root}/mart")
         self.ops = Ops(spark, f"{self.root}/ops")
 
-    def collecting(self) -> AbstractContextManager[None]:
-        """The lock of jobs that write bronze, silver, manifests, quarantine or check results."""
-        return self._lock("collect")
+    @contextmanager
+    def collecting(self, *sources: str) -> Iterator[None]:
+        """The locks of jobs that write the bronze and silver of some ``SOURCES``, by default all."""
+        with ExitStack() as held:
+            for source in sorted(sources or SOURCES):
+                held.enter_context(self._lock(f"collect_{source}"))
+            yield
+
+    def journaling(self) -> AbstractContextManager[None]:
+        """The lock of what all collectors share: manifests, check results and the quarantine.
+
+        It is held for single writes, so nobody gives up waiting for it.
+        """
+        return self.patient()._lock("journal")
+
+    def patient(self) -> "Lake":
+        """This lake for a writer that must outlast any busy lock, as a stream must."""
+        lake = copy(self)
+        lake._lock_wait_seconds = math.inf
+        return lake
 
     def loading(self) -> AbstractContextManager[None]:
         """The lock of jobs that write the mart, the ledger or load reports."""
@@ -102,16 +123,12 @@ class Bronze(Zone):
 
     @cached_property
     def feeds(self) -> AppendTable:
-        return self._appended(
+        return self._polls(
             "feeds",
             f"{SCHEMAS['feed_payloads']}, collected_date DATE, polled_feed STRING",
-            key=["collection_id"],
-            partition_by=["collected_date", "polled_feed"],
-            derived={
-                "collected_date": day_named_in(F.col("collected_at")),
-                "polled_feed": F.col("source_feed"),
-            },
-            file_format="json",
+            ["collected_date", "polled_feed"],
+            collected_date=day_named_in(F.col("collected_at")),
+            polled_feed=F.col("source_feed"),
         )
 
     @cached_property
@@ -134,8 +151,10 @@ class Bronze(Zone):
             "page_manifests",
             f"""collection_id STRING, page_no INT, status STRING, message STRING, total_count INT,
             total_page INT, bgn_de STRING, end_de STRING,
-            {_typed("STRING", disclosures.DEFAULT_PARAMETERS)}""",
+            {_typed("STRING", disclosures.DEFAULT_PARAMETERS)}, poll_day DATE""",
             key=["collection_id"],
+            partition_by=["poll_day"],
+            derived={"poll_day": day_named_in(F.col("collection_id"))},
             file_format="json",
         )
 
@@ -144,20 +163,20 @@ class Bronze(Zone):
         """Every call that carried a credential, refused ones too."""
         return self._appended(
             "masked_copies",
-            "kind STRING, collection_id STRING, page_no INT, redacted_json STRING",
+            "kind STRING, collection_id STRING, page_no INT, redacted_json STRING, poll_day DATE",
             key=["kind", *disclosures.PAGE_KEY],
-            partition_by=["kind"],
+            partition_by=["poll_day", "kind"],
+            derived={"poll_day": day_named_in(F.col("collection_id"))},
             file_format="json",
         )
 
     def _broker_payloads(self, name: str) -> AppendTable:
-        return self._appended(
-            name,
-            "collection_id STRING, polled_code STRING, collected_date DATE, payload STRING",
-            key=["collection_id"],
-            partition_by=["collected_date", *self.by_stock],
-            file_format="json",
-        )
+        columns = "collection_id STRING, polled_code STRING, collected_date DATE, payload STRING"
+        return self._polls(name, columns, ["collected_date", *self.by_stock])
+
+    def _polls(self, name: str, columns: str, levels: list[str], **derived: Column) -> PollLog:
+        path, columns = f"{self.root}/{name}", f"{columns}, span STRING"
+        return PollLog(self.spark, path, columns, ["collection_id"], [*levels, "span"], derived)
 
 
 class Silver(Zone):
@@ -172,6 +191,7 @@ class Silver(Zone):
             {_typed("BOOLEAN", broker.QUOTE_FLAGS)}, polled_code STRING""",
             key=["silver_path"],
             partition_by=["price_date", *self.by_stock],
+            lookup_by="silver_path",
         )
 
     @cached_property
@@ -272,6 +292,7 @@ class MartTables(Zone):
             key=["stock_id", "price_at"],
             partition_by=["trade_day"],
             derived={"trade_day": F.col("price_at").cast("date")},
+            lookup_by="price_at",
         )
 
     @cached_property
@@ -297,6 +318,7 @@ class MartTables(Zone):
             key=["event_id", "stock_id"],
             partition_by=["event_source_id", "event_month"],
             derived={"event_month": F.trunc("event_date", "month")},
+            lookup_by="event_id",
         )
 
     @cached_property
@@ -305,6 +327,7 @@ class MartTables(Zone):
             "fact_market_event_classification",
             f"event_id STRING, {_CLASSIFICATION}, {_AUDIT}",
             key=["event_id"],
+            lookup_by="event_id",
         )
 
     @cached_property
@@ -334,6 +357,7 @@ class Ops(Zone):
             key=FILE_KEY,
             partition_by=["file_day"],
             derived={"file_day": day_named_in(F.col("silver_path"))},
+            lookup_by="silver_path",
         )
 
     @cached_property
@@ -346,6 +370,7 @@ class Ops(Zone):
             key=[*FILE_KEY, "run_id", "outcome"],
             partition_by=["run_date", "outcome"],
             derived={"run_date": F.col("loaded_at").cast("date")},
+            lookup_by="run_id",
         )
 
     @cached_property
@@ -354,9 +379,10 @@ class Ops(Zone):
         return self._appended(
             "quarantine",
             """kind STRING, collection_id STRING, page_no INT, position INT, reason STRING,
-            content STRING, quarantined_at TIMESTAMP_NTZ""",
+            content STRING, quarantined_at TIMESTAMP_NTZ, poll_day DATE""",
             key=["kind", "collection_id", "page_no", "position"],
-            partition_by=["kind"],
+            partition_by=["poll_day", "kind"],
+            derived={"poll_day": day_named_in(F.col("collection_id"))},
         )
 
     @cached_property
@@ -364,10 +390,14 @@ class Ops(Zone):
         """The latest result of every check that this lake's jobs ran."""
         return self._appended(
             "check_results",
-            f"{_RESULT}, details STRING, file_day DATE",
+            f"{_RESULT}, details STRING, file_day DATE, checked_date DATE",
             key=["result_path"],
-            partition_by=["file_day"],
-            derived={"file_day": day_named_in(F.col("result_path"))},
+            partition_by=["file_day", "checked_date"],
+            derived={
+                "file_day": day_named_in(F.col("result_path")),
+                "checked_date": F.col("checked_at").cast("date"),
+            },
+            lookup_by="result_path",
         )
 
     @cached_property
@@ -395,8 +425,10 @@ class Ops(Zone):
         return self._versioned(
             "quality_alerts",
             """hour_start TIMESTAMP_NTZ, source STRING, stage STRING, attempt_count BIGINT,
-            failure_count BIGINT, first_failure_at TIMESTAMP_NTZ""",
+            failure_count BIGINT, first_failure_at TIMESTAMP_NTZ, checked_date DATE""",
             key=["hour_start", "source", "stage"],
+            partition_by=["checked_date"],
+            derived={"checked_date": F.col("hour_start").cast("date")},
         )
 
     @cached_property
@@ -422,4 +454,10 @@ class Ops(Zone):
     @cached_property
     def overdue_files(self) -> VersionedTable:
         """The files that were loaded late or never."""
-        return self._versioned("overdue_files", f"{_MOMENTS}, state STRING", key=FILE_KEY)
+        return self._versioned(
+            "overdue_files",
+            f"{_MOMENTS}, state STRING, file_day DATE",
+            key=FILE_KEY,
+            partition_by=["file_day"],
+            derived={"file_day": day_named_in(F.col("silver_path"))},
+        )

@@ -5,8 +5,10 @@ Each returns the shape of the matching input table, so every job runs on either.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickmart.functions.parsing import parse_json_object, parse_seoul_time
 from tickmart.operators.rows import with_computed
@@ -14,7 +16,7 @@ from tickmart.sources.inputs import SCHEMAS
 
 
 def read_broker_files(spark: SparkSession, root: str) -> DataFrame:
-    """Payloads under ``stock_code=/collected_date=/collection_id=``. Spark skips empty files."""
+    """Payloads under ``stock_code=/collected_date=/collection_id=``; empty for an empty file."""
     folders = "stock_code STRING, collected_date DATE, collection_id STRING"
     return _whole_files(spark, root, folders).selectExpr(
         "collection_id", "stock_code", "collected_date", "text AS payload"
@@ -22,9 +24,10 @@ def read_broker_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Polls under ``source_feed=/collected_date=/collection_id=``."""
+    """Polls under ``source_feed=/collected_date=/collection_id=``, with the id that each holds."""
     folders = "source_feed STRING, collected_date DATE, collection_id STRING"
-    return _records(_whole_files(spark, root, folders), SCHEMAS["feed_payloads"])
+    found = "record.collection_id AS found_collection_id"
+    return _records(_whole_files(spark, root, folders), SCHEMAS["feed_payloads"], found)
 
 
 def read_disclosure_files(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +57,18 @@ def read_quality_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_silver_files(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
-    """Typed Parquet files, or folders of them, with each row's file as its ``silver_path``."""
-    rows = spark.read.schema(SCHEMAS[table]).parquet(*paths, recursiveFileLookup=True)
-    return rows.withColumn("silver_path", F.col("_metadata.file_path"))
+    """Parquet files, or folders of them, with each row's file as its ``silver_path``.
+
+    A time or day may be stored as ISO text, if it is so in all the files. It then means the
+    wall-clock that it shows, and unreadable text is null.
+    """
+    declared = StructType.fromDDL(SCHEMAS[table])
+    stored = dict(spark.read.parquet(*paths, recursiveFileLookup=True).dtypes)
+    as_text = {field.name: field.dataType for field in declared if stored.get(field.name) == "string"}
+    fields = [StructField(f.name, StringType()) if f.name in as_text else f for f in declared]
+    rows = spark.read.schema(StructType(fields)).parquet(*paths, recursiveFileLookup=True)
+    typed = {name: F.col(name).try_cast(data_type) for name, data_type in as_text.items()}
+    return rows.withColumns(typed | {"silver_path": F.col("_metadata.file_path")})
 
 
 def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -69,11 +81,34 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = "") -> DataFrame:
     reader = spark.read.schema(f"text STRING, {folders}").option("basePath", root)
-    return reader.text(root + pattern, wholetext=True)
+    texts = reader.text(root + pattern, wholetext=True)
+    return texts.unionByName(_empty_files(spark, root + pattern, folders))
+
+
+def _empty_files(spark: SparkSession, pattern: str, folders: str) -> DataFrame:
+    """An empty ``text`` for each file that Spark lists but, as it has no bytes, never scans.
+
+    Both sides come from Spark's own listing of the folders; no file is opened.
+    """
+    scanned = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"value": pa.array(scanned.inputFiles(), pa.string())}))
+    fields = StructType.fromDDL(folders)
+
+    def below_root(path: str) -> Column:
+        return F.regexp_extract(path, f"/{fields[0].name}=.*", 0).alias("path")
+
+    def folder_value(field: StructField) -> Column:
+        value = F.regexp_extract("path", f"/{field.name}=([^/]*)", 1)
+        return F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))).try_cast(field.dataType)
+
+    paths = listed.select(below_root("value"))
+    empty = paths.subtract(scanned.select(below_root("_metadata.file_path")))
+    return empty.select(F.lit("").alias("text"), *(folder_value(f).alias(f.name) for f in fields))
 
 
-def _records(texts: DataFrame, fields: str) -> DataFrame:
+def _records(texts: DataFrame, fields: str, *more: str) -> DataFrame:
     """Parse each file. Folder names win over the content, so a broken file keeps its identity."""
     parsed = with_computed(texts, "record", parse_json_object(F.col("text"), fields))
     names = parsed.schema["record"].dataType.names
-    return parsed.select(*[name if name in texts.columns else f"record.{name}" for name in names])
+    columns = [name if name in texts.columns else f"record.{name}" for name in names]
+    return parsed.selectExpr(*columns, *more)

@@ -5,26 +5,31 @@ way can simply run again. Rows handed to a write must be unique in the table's k
 job may write a table at a time.
 """
 
-import re
+import json
 import secrets
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tickmart.operators.rows import among, join_on, last_per_key, without
+from tickmart.operators.rows import among, join_on, without
 from tickmart.sources import files
+from tickmart.sources.inputs import BYTES_PER_BATCH
 from tickmart.sources.scratch import staged
 
 # Spark's JSON writer would cut times to milliseconds.
 _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, "parquet": {}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A batch up to this size is looked up value by value, and a larger one by its range.
+_LISTED_ROWS = 500
+_TIME_CHARS = len("YYYYMMDDTHHmmss")
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,6 +39,9 @@ class KeyedTable(ABC):
     The first partition column must have few values, as days do, and be the same for rows with
     the same key. A write then lists and reads only the partitions that its rows fall in.
     ``derived`` gives the partition columns that the table works out from the other columns.
+
+    ``lookup_by`` names a column of the key whose values in a batch are pushed to the scan as well,
+    so that the row groups that cannot hold them are skipped.
     """
 
     spark: SparkSession
@@ -43,6 +51,7 @@ class KeyedTable(ABC):
     partition_by: Sequence[str] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
     file_format: str = "parquet"
+    lookup_by: str | None = None
 
     @property
     def name(self) -> str:
@@ -64,13 +73,17 @@ class KeyedTable(ABC):
     def _merge(self, batch: DataFrame) -> None:
         """``upsert`` staged rows into a table that exists."""
 
+    @abstractmethod
+    def _create(self, rows: DataFrame) -> None:
+        """Store the first rows of a table."""
+
     def upsert(self, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
         """Store the rows in place of those with the same key, and keep all others.
 
         With ``ignoring``, a row that differs only in those columns is left as it is stored.
         """
         if not self.exists():
-            self._write(rows, self._folder_for_first_write())
+            self._create(rows)
             return
         with staged(self._conform(rows)) as batch:
             if ignoring:
@@ -80,11 +93,22 @@ class KeyedTable(ABC):
                 self._merge(batch)
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in."""
-        if not (self.partition_by and self.exists()):
+        """The stored rows of the partitions that ``rows`` fall in, narrowed by ``lookup_by``."""
+        if not ((self.partition_by or self.lookup_by) and self.exists()):
             return self.read()
-        partition = self.derived.get(self.partition_by[0], self.partition_by[0])
-        return self.read([value for (value,) in rows.select(partition).distinct().collect()])
+        partition = [self.derived.get(name, name) for name in self.partition_by[:1]]
+        keys = rows.select(F.struct(*partition).alias("partition"), self._lookup().alias("value"))
+        batch = keys.selectExpr(
+            "collect_set(partition) AS partitions",
+            "string(min(value)) AS least",
+            "string(max(value)) AS greatest",
+            "count(*) AS size",
+            "count(value) AS known",
+        ).first()
+        stored = self.read([value for (value,) in batch.partitions] if partition else None)
+        if batch.known < batch.size:
+            return stored
+        return self._narrowed(stored, keys, batch) if batch.size else stored.limit(0)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with a key of ``rows``. A small batch finds them without a shuffle."""
@@ -109,19 +133,32 @@ class KeyedTable(ABC):
         wins = F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored"))
         return join_on(rows, stored, self.key).where(wins).drop("_stored")
 
+    def _lookup(self) -> Column:
+        return F.col(self.lookup_by) if self.lookup_by else F.lit(None).cast("string")
+
+    def _narrowed(self, stored: DataFrame, keys: DataFrame, batch: Row) -> DataFrame:
+        column, data_type = self._lookup(), self.schema[self.lookup_by].dataType
+        if batch.size <= _LISTED_ROWS and data_type == StringType():
+            return stored.where(column.isin({row.value for row in keys.collect()}))
+        bounds = (F.lit(bound).cast(data_type) for bound in (batch.least, batch.greatest))
+        return stored.where(column.between(*bounds))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.derived)).selectExpr(*self.schema.names).to(self.schema)
 
-    def _scan(self, base: str, folders: list[str], partitions: Collection | None) -> DataFrame:
-        """Read the folders that lie in the wanted partitions, with their ``version`` if any."""
+    def _folder_name(self, value: object, level: int = 0) -> str:
+        return f"{self.partition_by[level]}={_NULL_PARTITION if value in (None, '') else value}"
+
+    def _scan(self, folders: list[str], partitions: Collection | None, level: int = 0) -> DataFrame:
+        """Read the folders that lie in the wanted partitions."""
         if partitions is not None:
-            values = [_NULL_PARTITION if value in (None, "") else value for value in partitions]
-            wanted = {f"{self.partition_by[0]}={value}" for value in values}
+            wanted = {self._folder_name(value, level) for value in partitions}
             folders = [path for path in folders if wanted & set(map(unquote, path.split("/")))]
         if not folders:
-            empty = f"CAST(NULL AS ARRAY<STRUCT<{self.columns}, version INT>>)"
+            empty = f"CAST(NULL AS ARRAY<STRUCT<{self.columns}>>)"
             return self.spark.sql(f"SELECT inline({empty}) LIMIT 0")
-        return self.spark.read.load(folders, self.file_format, self.schema, basePath=base)
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        return rows.to(self.schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         """Write well-sized files sorted by key; rebalancing splits a hot partition up.
@@ -129,48 +166,57 @@ class KeyedTable(ABC):
         Each write gets a work folder of its own. In the default one, the committer would also
         publish the finished tasks of a killed job, whose rows this write has just made again.
         """
+        files.confirm_locks()
+        levels = self._levels()
         (
             self._conform(rows)
-            .hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.key]))
+            .hint("rebalance", *levels)
+            .sortWithinPartitions(*dict.fromkeys([*levels, *self.key]))
             .write.options(**_WRITE_OPTIONS[self.file_format])
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(folder, self.file_format, "append", list(self.partition_by))
+            .save(folder, self.file_format, "append", levels)
         )
 
-    def _folder_for_first_write(self) -> str:
-        return self.path
-
-    def _next_version(self, folder: str) -> str:
-        used = [_version_of(path) for path in files.glob(self.spark, f"{folder}/version=*")]
-        return f"{folder}/version={max(used, default=0) + 1}"
+    def _levels(self) -> list[str]:
+        """The partition columns of the next write."""
+        return list(self.partition_by)
 
 
 class AppendTable(KeyedTable):
     """A table that mostly grows, such as facts and ledgers.
 
-    The rare row that is corrected goes to a side folder and takes the place of the original on
-    reading, so a correction costs its own size and not that of a day of facts.
+    The rare row that is corrected goes to a side table and takes the place of the original on
+    reading, so a correction never costs a day of facts. The table keeps the partition columns of
+    its first write, since Spark cannot read a mix of layouts.
     """
 
     def exists(self) -> bool:
         return files.has_data(self.spark, self.path)
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None, level: int = 0) -> DataFrame:
+        """With a ``level``, ``partitions`` are values of that partition column, not the first."""
         if partitions is None:
             folders = [self.path] if self.exists() else []
         else:
-            folders = files.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
-        rows = self._scan(self.path, folders, partitions).to(self.schema)
-        pattern = "/".join(f"{name}=*" for name in ["version", *self.partition_by[:1]])
-        corrections = files.glob(self.spark, f"{self._corrections}/{pattern}")
-        if not corrections:
+            pattern = "/".join(f"{name}=*" for name in self.partition_by[: level + 1])
+            folders = files.glob(self.spark, f"{self.path}/{pattern}")
+        rows = self._scan(folders, partitions, level)
+        if not self._corrections.exists():
             return rows
-        history = self._scan(self._corrections, corrections, partitions)
-        corrected = last_per_key(history, self.key, ["version"]).to(self.schema)
+        corrected = self._corrections.read(None if level else partitions)
+        if level:
+            corrected = corrected.where(F.col(self.partition_by[level]).isin(*partitions))
         return without(rows, corrected, self.key).unionByName(corrected)
 
+    def stream(self) -> DataFrame:
+        """The rows as they are first written, without later corrections."""
+        if not self.exists():
+            raise ValueError(f"nothing has been written to {self.path} yet")
+        return self.spark.readStream.load(
+            self.path, self.file_format, self.schema, maxBytesPerTrigger=BYTES_PER_BATCH
+        )
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
         self._write(rows, self.path)
@@ -184,59 +230,119 @@ class AppendTable(KeyedTable):
             self.append(self.absent(batch))
 
     @property
-    def _corrections(self) -> str:
-        return f"{self.path}_corrections"
+    def _corrections(self) -> "VersionedTable":
+        path = f"{self.path}_corrections"
+        return VersionedTable(self.spark, path, self.columns, self.key, self.partition_by[:1])
+
+    def _create(self, rows: DataFrame) -> None:
+        self.append(rows)
 
     def _merge(self, batch: DataFrame) -> None:
         with staged(self.matching(batch).selectExpr(*self.key)) as stored:
             if stored.isEmpty():
                 self.append(batch)
                 return
-            self._write(among(batch, stored, self.key), self._next_version(self._corrections))
+            self._corrections.upsert(among(batch, stored, self.key))
             self.append(without(batch, stored, self.key))
 
+    def _levels(self) -> list[str]:
+        if not self.exists():
+            return super()._levels()
+        folders = [self.path]
+        while name := files.first_partition(self.spark, "/".join(folders)):
+            folders.append(name)
+        return [name.partition("=")[0] for name in folders[1:]]
+
+
+class PollLog(AppendTable):
+    """Responses as JSON under their ``collection_id``, which starts with the time of the poll.
+
+    JSON keeps no statistics to skip by. The last partition column, ``span``, therefore names the
+    first and last time in each write, and a run opens only the writes that overlap its own polls.
+    """
+
+    def _lookup(self) -> Column:
+        return F.rpad(F.coalesce("collection_id", F.lit("")), _TIME_CHARS, "-")
+
+    def _narrowed(self, stored: DataFrame, keys: DataFrame, batch: Row) -> DataFrame:
+        first, last = (side("span", F.lit(_TIME_CHARS)) for side in (F.left, F.right))
+        return stored.where((first <= batch.greatest) & (last >= batch.least))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        if "span" not in rows.columns:
+            span = rows.agg(F.concat_ws("~", F.min(self._lookup()), F.max(self._lookup())))
+            rows = rows.withColumn("span", span.scalar())
+        return super()._conform(rows)
+
 
 class VersionedTable(KeyedTable):
     """A table whose rows often change, such as dimensions and current states.
 
-    Each write puts whole partitions, or the whole table if it has none, in a new numbered
-    folder. A partition is read from the last finished write that holds it.
+    Each write puts whole partitions, or the whole table if it has none, in a new numbered folder.
+    Before it starts, it notes which version holds each partition so far. A reader needs only the
+    last note and, if that write finished, its partitions, however many versions there are.
     """
 
     def exists(self) -> bool:
-        return bool(self._finished_versions())
+        return bool(self._current(self._last_version()))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        current = [folders[-1] for folders in self._history()]
-        return self._scan(self.path, current, partitions).to(self.schema)
+        current = self._current(self._last_version()).items()
+        return self._scan([f"{self.path}/version={n}/{name}" for name, n in current], partitions)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, all at once, and leave the others."""
-        self._write(rows, self._next_version(self.path))
+    def replace(self, rows: DataFrame, clearing: Collection = ()) -> None:
+        """Replace the partitions that the rows fall in, all at once, and leave the others.
+
+        Those with a value in ``clearing`` are replaced even if no row falls in them.
+        """
+        files.confirm_locks()
+        last = self._last_version()
+        note = {"before": self._current(last), "cleared": list(map(self._folder_name, clearing))}
+        files.write_note(self.spark, self._note(last + 1), json.dumps(note))
+        self._write(rows, f"{self.path}/version={last + 1}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for a retention policy to remove."""
-        return [folder for folders in self._history() for folder in folders[:-1]]
+        marks = files.glob(self.spark, f"{self.path}/version=*/_SUCCESS")
+        held = self._current(self._last_version()).items()
+        current = tuple(f"/version={n}/{name}" for name, n in held)
+        versions = [mark.removesuffix("/_SUCCESS") for mark in marks]
+        folders = [f"{folder}/{name}" for folder in versions for name in self._written(folder)]
+        return [folder.rstrip("/") for folder in folders if not folder.endswith(current)]
+
+    def _create(self, rows: DataFrame) -> None:
+        self.replace(rows)
 
     def _merge(self, batch: DataFrame) -> None:
         self.replace(without(self.near(batch), batch, self.key).unionByName(batch))
 
-    def _folder_for_first_write(self) -> str:
-        return self._next_version(self.path)
-
-    def _finished_versions(self) -> set[int]:
-        return set(map(_version_of, files.glob(self.spark, f"{self.path}/version=*/_SUCCESS")))
-
-    def _history(self) -> list[list[str]]:
-        """For each partition the folders that hold it, oldest first."""
-        finished, history = self._finished_versions(), {}
-        pattern = "/".join(f"{name}=*" for name in ["version", *self.partition_by[:1]])
-        for folder in sorted(files.glob(self.spark, f"{self.path}/{pattern}"), key=_version_of):
-            if _version_of(folder) in finished:
-                partition = folder.rpartition("/")[2] if self.partition_by else None
-                history.setdefault(partition, []).append(folder)
-        return list(history.values())
-
-
-def _version_of(path: str) -> int:
-    return int(re.findall(r"/version=(\d+)", path)[-1])
+    def _note(self, version: int) -> str:
+        return f"{self.path}/_versions/{version}.json"
+
+    def _last_version(self) -> int:
+        """The notes are numbered without gaps, so doubling and bisecting finds the last."""
+
+        def is_unused(version: int) -> bool:
+            return not files.is_file(self.spark, self._note(version))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect_left(range(unused), True, unused // 2 + 1, key=is_unused) - 1
+
+    def _current(self, last: int) -> dict[str, int]:
+        """The version that holds each partition, by folder name. A whole table's name is empty."""
+        if not last:
+            return {}
+        note = json.loads(files.read_note(self.spark, self._note(last)))
+        folder = f"{self.path}/version={last}"
+        if not files.is_file(self.spark, f"{folder}/_SUCCESS"):
+            return note["before"]
+        kept = {name: n for name, n in note["before"].items() if name not in note["cleared"]}
+        return kept | dict.fromkeys(self._written(folder), last)
+
+    def _written(self, folder: str) -> list[str]:
+        if not self.partition_by:
+            return [""]
+        paths = files.glob(self.spark, f"{folder}/{self.partition_by[0]}=*")
+        return [path.rpartition("/")[2] for path in paths]

@@ -47,8 +47,9 @@ def watch_overdue(
         with staged(ledger.earliest_moments(batch)) as moments:
             log.insert_absent(moments)
             earliest = ledger.earliest_moments(among(log.near(moments), moments, key))
-            untouched = without(overdue.read(), moments, key)
-            overdue.replace(untouched.unionByName(ledger.overdue_files(earliest)))
+            untouched = without(overdue.near(moments), moments, key).drop("file_day")
+            days = [day for (day,) in moments.select(overdue.derived["file_day"]).distinct().collect()]
+            overdue.replace(untouched.unionByName(ledger.overdue_files(earliest)), clearing=days)
 
     both = ledger.scheduled_sources(ledger.file_moments(manifests, marks))
     return for_each_batch(both, handle, lake.stream_progress("overdue_files"), interval)

@@ -16,6 +16,6 @@ def load(
     """Store each article once, as its earliest poll showed it, even if that poll arrives late."""
 
     def handle(batch: DataFrame) -> None:
-        ingest_news(lake, batch, classifier, displace_by=POLL_ORDER)
+        ingest_news(lake.patient(), batch, classifier, displace_by=POLL_ORDER)
 
     return for_each_batch(polls, handle, lake.stream_progress("news_events"), interval)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickmart.functions.money import to_volume
 from tickmart.functions.parsing import is_finite
 from tickmart.jobs.collect_prices import ingest_quotes
 from tickmart.jobs.journal import with_run
@@ -16,13 +17,13 @@ from tickmart.streaming.batches import for_each_batch
 
 def collect(lake: Lake, payloads: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Send each arriving quote payload to silver, with a manifest, or to the quarantine."""
-    progress = lake.stream_progress("collect_quotes")
+    lake, progress = lake.patient(), lake.stream_progress("collect_quotes")
     return for_each_batch(payloads, lambda batch: ingest_quotes(lake, batch), progress, interval)
 
 
 def load(lake: Lake, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the stock dimension, the quote facts and the ledger current as silver rows arrive."""
-    progress = lake.stream_progress("load_quotes")
+    lake, progress = lake.patient(), lake.stream_progress("load_quotes")
     return for_each_batch(quotes, lambda batch: load_batch(lake, batch), progress, interval)
 
 
@@ -60,4 +61,5 @@ def track_last_quotes(lake: Lake, quotes: DataFrame, interval: str | None = None
     """Keep ``lake.mart.last_quotes`` current. The stream's state is one row per stock."""
     progress = lake.stream_progress("last_quotes")
     table = lake.mart.last_quotes
-    return for_each_batch(last_quotes(quotes), table.upsert, progress, interval, "update")
+    typed = quotes.withColumn("volume_accumulated", to_volume(F.col("volume_accumulated")))
+    return for_each_batch(last_quotes(typed), table.upsert, progress, interval, "update")
