@@ -305,7 +305,8 @@ def test_masking_keeps_number_text_and_repeated_keys_in_batch_and_stream(spark,
     own = '"n": 1.50, "n": [1e3, 0.12345678901234567890123456789012345678901]'
     hidden = '"request": {"headers": {"appkey": "made-up-key"}}'
     clean = json.dumps(quote_document("b")).replace("made-up-key", MASK)
-    texts = {"a": f"{{{own}, {json.dumps(quote_document('a'))[1:]}", "b": f"{{{hidden}, {clean[1:]}"}
+    exposed = json.dumps(quote_document("a"))
+    texts = {"a": f"{{{own}, {exposed[1:]}", "b": f"{{{hidden}, {clean[1:]}"}
     payloads = frame(spark, "broker_payloads", [payload(text, n) for n, text in texts.items()])
     streamed = Lake(spark, str(tmp_path / "streamed"))
     collect_quotes(lake, payloads)

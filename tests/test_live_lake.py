@@ -7,7 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up import MONDAY, article, at, frame, item, payload, poll, quote, quote_document, values
+from tests.made_up import (
+    MONDAY,
+    article,
+    at,
+    frame,
+    item,
+    payload,
+    poll,
+    quote,
+    quote_document,
+    values,
+)
 from tickmart.cli import main
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs import upkeep
@@ -117,7 +128,8 @@ def test_streams_take_payloads_through_silver_into_the_mart_of_one_lake(spark, l
 
 
 def test_loader_reads_compacted_days_and_can_hold_back_failed_files(spark, lake):
-    collect_quotes(lake, polled(spark, "10:00:00").union(polled(spark, "10:01:00", stck_prpr="junk")))
+    unpriced = polled(spark, "10:01:00", stck_prpr="junk")
+    collect_quotes(lake, polled(spark, "10:00:00").union(unpriced))
     main(["compact", f"--lake={lake.root}"])
     ingest_quotes(lake, polled(spark, "10:02:00"))
     QuoteLoader(lake, only_passed=True).recover()

@@ -49,8 +49,9 @@ def run(spark, tmp_path):
 def test_polling_gaps_lie_between_covered_market_minutes_of_one_day(run):
     clocks = ["08:58", "09:00:59", "09:01", "09:01", "09:04", "15:30:59", "15:33"]
     quotes = [quote(clock, clock, None) for clock in clocks]
-    quotes += [quote(c, c, price_at=at(c, day)) for c, day in [("09:00", SATURDAY), ("15:00", FRIDAY)]]
-    quotes += [quote("x", "09:09", price_at=at("09:09", SATURDAY)), quote("y", "09:02", code=None)]
+    other_days = [at("09:00", SATURDAY), at("09:09", SATURDAY), at("15:00", FRIDAY)]
+    quotes += [quote(str(time), "09:00", price_at=time) for time in other_days]
+    quotes.append(quote("codeless", "09:02", code=None))
     expected = [("000100", at("09:02"), at("09:03"), 2), ("000100", at("09:05"), at("15:29"), 385)]
     assert_same_rows(run(bookkeeping.quote_polling_gaps, silver_quotes=quotes), expected)
 
@@ -67,7 +68,7 @@ def test_reconciliation_takes_the_first_status_that_applies(run):
     days = run(bookkeeping.reconcile_quotes_with_bars, silver_quotes=quotes, silver_bars=bars)
     assert_same_rows(
         days.select("stock_code", "quote_count", "status"),
-        [("A", 1, "no_bar"), ("B", 1, "out_of_range"), ("C", 1, "close_differs"), ("D", 2, "match")],
+        zip("ABCD", [1, 1, 1, 2], ["no_bar", "out_of_range", "close_differs", "match"]),
     )
 
 
@@ -104,7 +105,8 @@ def test_sector_tone_counts_an_article_once_and_only_stocks_with_a_rate(run):
     articles = [article("a", "1", "반도체 메모리 반등"), article("b", "1", "반도체 우려", "11:00")]
     articles += [article("c", "2", "메모리 반등 우려"), article("d", "3", "메모리", published_date=SATURDAY)]
     quotes = [quote(code, "10:00", code=code, industry_name="chips") for code in "ABC"]
-    quotes += [quote("early", "09:00", code="A"), quote("late", "11:00", code="B", industry_name="x")]
+    quotes.append(quote("early", "09:00", code="A"))
+    quotes.append(quote("late", "11:00", code="B", industry_name="x"))
     rates = {"A": 1.0, "B": 0.0001, "C": None}
     bars = [bar("2025-03-31", code=code, change_rate=rate) for code, rate in rates.items()]
     tables = {"silver_articles": articles, "silver_quotes": quotes, "silver_bars": bars}
@@ -156,9 +158,14 @@ def test_the_greater_code_wins_the_last_place_among_recent_ticks(run):
 
 
 def test_last_price_goes_back_past_null_prices_and_lost_rivals(run):
-    quotes = [quote("a1", "09:00", 1.0, "A", stock_name="first"), quote("a2", "10:00", None, "A")]
-    quotes += [quote("a3", "10:00", 3.0, "A", "10:05", stock_name="later"), quote("a4", "11:00", None, "A")]
-    quotes += [quote("b", "09:00", 5.0, "B", price_at=at("09:00", FRIDAY)), quote("c", "12:00", None, "C")]
+    quotes = [
+        quote("a1", "09:00", 1.0, "A", stock_name="first"),
+        quote("a2", "10:00", None, "A"),
+        quote("a3", "10:00", 3.0, "A", "10:05", stock_name="later"),
+        quote("a4", "11:00", None, "A"),
+        quote("b", "09:00", 5.0, "B", price_at=at("09:00", FRIDAY)),
+        quote("c", "12:00", None, "C"),
+    ]
     assert_same_rows(
         run(serving.last_prices, silver_quotes=quotes).drop("basis"),
         [
@@ -223,7 +230,8 @@ def test_news_verification_breaks_a_tie_by_path(run):
 
 
 def test_ledger_verification_keeps_repeats_in_list_order(run):
-    manifests = [manifest("a", "09:00", ["z", None, "twice", "b", "z"]), manifest("b", "09:00", None)]
+    manifests = [manifest("a", "09:00", ["z", None, "twice", "b", "z"])]
+    manifests.append(manifest("b", "09:00", None))
     marks = [mark("twice", "09:01"), mark("twice", "09:01"), mark("b", "09:01", "news_rss")]
     found = run(bookkeeping.verify_ledger, silver_manifests=manifests, load_ledger=marks)
     expected = [("a", 4, ["z", "b", "z"], 1, "fail"), ("b", 0, [], 0, "pass")]
@@ -250,12 +258,12 @@ def test_lineage_names_the_last_stage_that_a_file_reached(run):
 
 def test_rules_are_scored_only_where_there_is_a_label(run):
     labels = [("유가", "energy"), ("유가", "energy"), ("조용", "energy"), ("유가", None)]
-    articles = [article(str(n), "1", title, label_driver=to) for n, (title, to) in enumerate(labels)]
+    articles = [article(str(n), "1", text, label_driver=to) for n, (text, to) in enumerate(labels)]
     directions = [(n, "ARTICLE::1", "has_direction", f"D::{to}") for n, to in enumerate("xy", 8)]
     tables = VOCABULARY | {"graph_edges": VOCABULARY["graph_edges"] + directions}
-    nodes = [(1, "ARTICLE::1", "article", "반등")]
+    tables["graph_nodes"] = [(1, "ARTICLE::1", "article", "반등")]
     assert_same_rows(
-        run(classification.evaluate_title_rules, silver_articles=articles, graph_nodes=nodes, **tables),
+        run(classification.evaluate_title_rules, silver_articles=articles, **tables),
         [
             ("silver", "driver", "energy", "energy", 2, 2 / 3),
             ("silver", "driver", "energy", "other", 1, 1 / 3),

@@ -81,7 +81,8 @@ def answer_from_quotes(
 ) -> PriceAnswer:
     """The answer from two parts of the intraday view: its newest rows and each stock's last."""
     items = prices.recent_ticks(of_stock(prices.intraday_chart(newest), stock_code))
-    return _price_answer(prices.intraday_chart(closing), items, stock_code, _known_range(range_name))
+    chart = prices.intraday_chart(closing)
+    return _price_answer(chart, items, stock_code, _known_range(range_name))
 
 
 def of_stock(rows: DataFrame, stock_code: str | None) -> DataFrame:

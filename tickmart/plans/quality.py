@@ -26,7 +26,8 @@ def check_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     checked = checks.raw_feeds(feeds.parse_polls(data["feed_payloads"]))
     findings = ["missing_fields", "has_channel", "item_count"]
-    return _recorded(data, checks.RAW_FEED, checked.select("collection_id", *_VERDICT, *findings))
+    found = checked.select("collection_id", *_VERDICT, *findings, "xml_error")
+    return _recorded(data, checks.RAW_FEED, found).drop("xml_error")
 
 
 def check_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,12 +42,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
-def first_partition(spark: SparkSession, folder: str) -> str | None:
-    """The name of one ``column=value`` folder in a folder, if there is any."""
+def partition_columns(spark: SparkSession, folder: str) -> list[str] | None:
+    """The columns in the ``column=value`` folders above one data file, or None without any."""
     store, location = _locate(spark, folder)
-    names = (status.getPath().getName() for status in store.listStatus(location))
-    visible = next((name for name in names if not name.startswith(("_", "."))), "")
-    return visible if "=" in visible else None
+    for status in store.listStatus(location) if store.exists(location) else []:
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isFile():
+            return []
+        if (deeper := partition_columns(spark, f"{folder}/{name}")) is not None:
+            return [name.partition("=")[0], *deeper]
+    return None
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

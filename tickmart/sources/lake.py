@@ -66,7 +66,7 @@ class Lake:
 
     @contextmanager
     def collecting(self, *sources: str) -> Iterator[None]:
-        """The locks of jobs that write the bronze and silver of some ``SOURCES``, by default all."""
+        """The locks of jobs that write bronze and silver for some ``SOURCES``, by default all."""
         with ExitStack() as held:
             for source in sorted(sources or SOURCES):
                 held.enter_context(self._lock(f"collect_{source}"))

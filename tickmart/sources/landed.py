@@ -64,7 +64,7 @@ def read_silver_files(spark: SparkSession, table: str, paths: Sequence[str]) ->
     """
     declared = StructType.fromDDL(SCHEMAS[table])
     stored = dict(spark.read.parquet(*paths, recursiveFileLookup=True).dtypes)
-    as_text = {field.name: field.dataType for field in declared if stored.get(field.name) == "string"}
+    as_text = {f.name: f.dataType for f in declared if stored.get(f.name) == "string"}
     fields = [StructField(f.name, StringType()) if f.name in as_text else f for f in declared]
     rows = spark.read.schema(StructType(fields)).parquet(*paths, recursiveFileLookup=True)
     typed = {name: F.col(name).try_cast(data_type) for name, data_type in as_text.items()}

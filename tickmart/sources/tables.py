@@ -172,12 +172,23 @@ class KeyedTable(ABC):
             self._conform(rows)
             .hint("rebalance", *levels)
             .sortWithinPartitions(*dict.fromkeys([*levels, *self.key]))
-            .write.options(**_WRITE_OPTIONS[self.file_format])
+            .write.options(**_WRITE_OPTIONS[self.file_format], **self._bloom_filter())
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .save(folder, self.file_format, "append", levels)
         )
 
+    def _bloom_filter(self) -> dict[str, str]:
+        """Options that let a scan rule out a row group for a whole batch of unordered ids."""
+        if not self.lookup_by or self.schema[self.lookup_by].dataType != StringType():
+            return {}
+        return {
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
+            f"parquet.bloom.filter.fpp#{self.lookup_by}": "0.0001",
+            f"parquet.bloom.filter.candidates.number#{self.lookup_by}": "10",
+        }
+
     def _levels(self) -> list[str]:
         """The partition columns of the next write."""
         return list(self.partition_by)
@@ -246,12 +257,8 @@ class AppendTable(KeyedTable):
             self.append(without(batch, stored, self.key))
 
     def _levels(self) -> list[str]:
-        if not self.exists():
-            return super()._levels()
-        folders = [self.path]
-        while name := files.first_partition(self.spark, "/".join(folders)):
-            folders.append(name)
-        return [name.partition("=")[0] for name in folders[1:]]
+        stored = files.partition_columns(self.spark, self.path)
+        return super()._levels() if stored is None else stored
 
 
 class PollLog(AppendTable):

@@ -48,8 +48,9 @@ def watch_overdue(
             log.insert_absent(moments)
             earliest = ledger.earliest_moments(among(log.near(moments), moments, key))
             untouched = without(overdue.near(moments), moments, key).drop("file_day")
-            days = [day for (day,) in moments.select(overdue.derived["file_day"]).distinct().collect()]
-            overdue.replace(untouched.unionByName(ledger.overdue_files(earliest)), clearing=days)
+            days = moments.select(overdue.derived["file_day"]).distinct().collect()
+            current = untouched.unionByName(ledger.overdue_files(earliest))
+            overdue.replace(current, clearing=[day for (day,) in days])
 
     both = ledger.scheduled_sources(ledger.file_moments(manifests, marks))
     return for_each_batch(both, handle, lake.stream_progress("overdue_files"), interval)
