@@ -85,7 +85,8 @@ def test_counts_equal_brute_force_and_the_network_beats_them(spark, sample_dir,
         expected.append((doc_id, held, len(own), sum(map(bool, own)), total, base))
     scored = queries.score_with_language_model(spark, data_folder(tmp_path, rows))
     assert_same_rows(scored.drop("score"), expected)
-    base, score = scored.where("held_out AND doc_id >= 0").groupBy().sum("base_score", "score").first()
+    unseen = scored.where("held_out AND doc_id >= 0")
+    base, score = unseen.groupBy().sum("base_score", "score").first()
     assert 0.98 * base < score < 0
 
 

@@ -24,7 +24,8 @@ def test_regression_recovers_weights_and_thresholds():
 
 def test_held_out_documents_are_graded_in_order_and_good_ones_kept(spark, data_root):
     folder = str(data_root / "sf0.1")
-    docs, grades = queries.read_table(spark, folder, "documents"), queries.read_grades(spark, folder)
+    docs = queries.read_table(spark, folder, "documents")
+    grades = queries.read_grades(spark, folder)
     model = fit_quality_model(docs, grades.where("doc_id % 4 > 0"))
     scored = score_quality(docs.join(grades.where("doc_id % 4 = 0"), "doc_id"), model, queries.GOOD)
     means = scored.selectExpr("grade", "expected_grade", "int(keep) AS kept").groupBy("grade")
@@ -53,7 +54,8 @@ def test_the_sample_is_bounded(spark):
 
 
 @pytest.mark.parametrize(
-    "rated, expected", [([], (None, None, True)), ([(1, 3)], (3, 1, True)), ([(1, 0)], (0, 0, False))]
+    "rated, expected",
+    [([], (None, None, True)), ([(1, 3)], (3, 1, True)), ([(1, 0)], (0, 0, False))],
 )
 def test_one_grade_or_none(spark, rated, expected):
     docs = documents(spark, [(1, "one text")])

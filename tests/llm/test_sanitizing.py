@@ -30,8 +30,8 @@ RULES = {
 
 def by_rules(doc_id, text):
     found = [
-        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if is_valid(m[0])]
-        for kind, (pattern, is_valid) in RULES.items()
+        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
+        for kind, (pattern, valid) in RULES.items()
     ]
     return doc_id, *map(len, found), sha256(",".join(sum(found, [])))
 
@@ -47,10 +47,12 @@ def test_rules_equal_plain_regular_expressions(spark, sample_dir, tmp_path):
 
 
 def test_terms_that_give_an_entity_away_are_generalized_or_removed(spark):
-    exposed = [(1, "the Zorblax of Halvorsen: a@b.example"), (2, "A@b.example the halvorsen zorblax")]
+    exposed = [(1, "the Zorblax of Halvorsen: a@b.example")]
+    exposed.append((2, "A@b.example the halvorsen zorblax"))
     once = [(3, "the unicum c@d.example")]
     others = [(n, "the hall of the others") for n in range(4, 60)]
-    result = {row.doc_id: row for row in sanitize(documents(spark, exposed + once + others)).collect()}
+    sanitized = sanitize(documents(spark, exposed + once + others))
+    result = {row.doc_id: row for row in sanitized.collect()}
     assert result[1].text == "the [REMOVED] of hal*: [EMAIL]"
     assert result[1].spans == [("email", 26, 37), ("generalized", 15, 24), ("removed", 4, 11)]
     assert result[2].text == "[EMAIL] the hal* [REMOVED]"
@@ -59,7 +61,7 @@ def test_terms_that_give_an_entity_away_are_generalized_or_removed(spark):
 
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
-    # The entity carries log(32 / 2), and "harbor" discloses log((2 / 4) / (2 / 32)): three quarters.
+    # The entity carries log(32 / 2). "harbor" discloses log((2 / 4) / (2 / 32)), three quarters.
     rows = [(1, "harbor 10.0.0.1")] * 2 + [(2, "harbor")] * 2 + [(3, "hard")] * 28
     for limit, expected in ((0.74, "har* [IP]"), (0.76, "harbor [IP]")):
         result = sanitize(documents(spark, rows), max_disclosure=limit).drop("spans")

@@ -14,7 +14,11 @@ from tickmart.llm.secret_scan import MarkovJudge, SecretScanner
 # All keys and passwords below are made up for the test.
 HEX, ACCESS, UNMARKED = "0123456789abcdef01234567", "AKIA" + "Q7X2" * 4, "zX9qK2vLp8Wm4RtY7bNc3HdF"
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PATTERNS = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 @pytest.fixture(scope="module")

@@ -47,7 +47,8 @@ def test_payloads_come_back_from_sorted_files_of_bounded_size(spark, tmp_path):
     records = read_archive(spark, str(tmp_path))
     expected = [(page_id, (html or "").encode()) for page_id, _, html in PAGES]
     assert_same_rows(records.select("page_id", "payload"), expected)
-    assert {(e.file, e.bytes) for e in manifest} == {(n, len(c)) for n, c in contents(tmp_path).items()}
+    sizes = {name: len(content) for name, content in contents(tmp_path).items()}
+    assert {entry.file: entry.bytes for entry in manifest} == sizes
     assert len(manifest) > len({entry.shard for entry in manifest}) > 2
     assert all(entry.bytes <= layout.file_bytes or entry.records == 1 for entry in manifest)
     lines = gzip.decompress(b"".join(contents(tmp_path).values())).split(b"\r\n")

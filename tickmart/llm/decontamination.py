@@ -14,7 +14,7 @@ from tickmart.sources.scratch import new_folder, stage
 
 @dataclass(frozen=True)
 class ContaminationRule:
-    """A document is contaminated if windows of the benchmark cover one in ``one_in`` of its words."""
+    """A document is contaminated if benchmark windows cover one in ``one_in`` of its words."""
 
     window_words: int = 13
     slop: int = 0
@@ -59,7 +59,7 @@ def check_documents(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """The whole rows, repeats included, whose text is clean. Odd rows are as in ``contamination``."""
+    """The whole rows, repeats included, that ``contamination`` finds clean; see there."""
     checked = check_documents(docs, benchmark, rule)
     tainted = stage(checked.where("contaminated").select("digest").distinct())
     return docs.join(tainted, text_digest() == tainted["digest"], "left_anti")

@@ -71,8 +71,8 @@ class PhraseIndex:
         """``row``, ``item_id`` and word positions ``start`` and ``end`` of what the items match.
 
         Every run of ``width`` words of an item's ``text`` is looked for, or all its words if they
-        are fewer. They must stand in order, with ``slop`` other words at most among them; 0 asks for
-        the exact phrase. Together the spans cover, from each possible start, the shortest such
+        are fewer. They must stand in order, with ``slop`` other words at most among them; 0 asks
+        for the exact phrase. Together the spans cover, from each possible start, the shortest such
         occurrence; they may overlap. Items reach the tasks in blocks of about ``block_bytes``, one
         pass over the index for each, so their number is not limited.
         """

@@ -89,7 +89,7 @@ class MarkovJudge:
         cells = F.transform(steps, lambda step: F.ascii(step) * _ASCII + F.ascii(step.substr(2, 1)))
         return let(
             constant(self.log_ratios, "array<double>"),
-            lambda table: F.aggregate(cells, F.lit(0.0), lambda total, at: total + F.get(table, at)),
+            lambda table: F.aggregate(cells, F.lit(0.0), lambda total, at: total + table[at]),
         )
 
 

@@ -114,7 +114,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields of each ``Record`` and its ``file``. Files are streamed, and damage fails the job."""
+    """The fields of each ``Record`` and its ``file``. Files are streamed; damage fails the job."""
     manifest = read_manifest(spark, folder)
     by_file = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     return by_file.mapInArrow(partial(_read_files, folder), from_arrow_schema(_RECORDS))
