@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickmart.llm.arrays import as_lists, offsets_of, ranges, slices_by_size
-from tickmart.llm.texts import byte_sizes, map_chunks, positions_in
+from tickmart.llm.texts import byte_sizes, chunks, map_chunks, positions_in, whole_text
 
 # The split pattern that goes with the public 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,16 +103,34 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def bpe_decode(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            parts = slices_by_size(sizes, _DECODED_AT_ONCE)
-            return pa.concat_arrays([self._decode_ids(lists[part], sizes[part]) for part in parts])
+            parts = slices_by_size(_lengths(lists), _DECODED_AT_ONCE)
+            return pa.concat_arrays([self._decode_ids(lists[part]) for part in parts])
 
         return bpe_decode(ids)
 
-    def _decode_ids(self, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` with its ``token_ids`` and the bytes ``decoded`` from them.
+
+        Unlike the two functions in a row, this takes one Python worker per task and hands back each
+        chunk as soon as it is done. Other columns stay, unless they have one of the two names.
+        """
+        others = F.struct("*").withField("text", F.lit(False)).alias("others")
+        texts = docs.drop("token_ids", "decoded").select(others, whole_text().alias("text"))
+
+        def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                ids = self._encode_texts(chunk["text"])
+                encoded = chunk.drop_columns("text").append_column("token_ids", ids)
+                yield encoded.append_column("decoded", self._decode_ids(ids))
+
+        added = StructType.fromDDL("token_ids array<int>, decoded binary")
+        encoded = texts.mapInArrow(both_ways, StructType([texts.schema["others"], *added]))
+        return encoded.select("others.*", *added.names).drop("text")
+
+    def _decode_ids(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
-        joined = pc.binary_join(as_lists(offsets_of(sizes), tokens), b"")
+        joined = pc.binary_join(as_lists(offsets_of(_lengths(lists)), tokens), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
@@ -184,3 +203,7 @@ class Tokenizer:
                 offer(start)
                 offer(previous[start])
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
