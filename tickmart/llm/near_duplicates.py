@@ -74,7 +74,7 @@ class Matcher:
         classes, links = tile["root"].to_numpy().copy(), []
         is_guest, hosts = tile["is_guest"].to_numpy(), np.flatnonzero(tile["is_host"])
         for guest in np.flatnonzero(is_guest):
-            rivals = hosts[(classes[hosts] != classes[guest])]
+            rivals = hosts[classes[hosts] != classes[guest]]
             if guest in hosts:
                 rivals = rivals[rivals < guest]
             rivals, step = rivals[(buckets[rivals] == buckets[guest]).any(axis=1)], 8
@@ -171,7 +171,7 @@ def _settled(
     block_bytes: int,
     keep: Keep,
 ) -> DataFrame:
-    """The roots after comparing all members of a bucket that the pivots left in different classes."""
+    """The roots after comparing all members of a bucket that are still in different classes."""
     rooted = _with_root(members.drop("pivot"), roots)
     buckets = rooted.groupBy("bucket").agg(
         F.count("*").alias("size"), F.expr("min(root) < max(root)").alias("is_mixed")
@@ -180,7 +180,7 @@ def _settled(
     if unsettled.isEmpty():
         return roots
     blocks = keep(_blocks(unsettled, candidates, block_bytes))
-    seated = _seats(unsettled, blocks, block_bytes).join(blocks, "block")
+    seated = _seats(_visits(unsettled, blocks, keep), block_bytes).join(blocks, "block")
     tiles = seated.groupBy("host", "tile")
     merged = connected_components(tiles.applyInArrow(lambda tile: matcher.link_tile(tile), _LINKS))
     moved = roots.join(merged.selectExpr("node AS root", "root AS new_root"), "root", "left")
@@ -203,20 +203,29 @@ def _blocks(unsettled: DataFrame, candidates: DataFrame, block_bytes: int) -> Da
     return join_on(nodes, parts, ["home"]).select("node", "root", "bytes", "buckets", "text", block)
 
 
-def _seats(unsettled: DataFrame, blocks: DataFrame, block_bytes: int) -> DataFrame:
-    """Which ``block`` goes to which tile. A tile holds a host and a bounded run of smaller guests."""
-    sizes = blocks.groupBy("block").agg(F.sum("bytes").alias("bytes"))
+def _visits(unsettled: DataFrame, blocks: DataFrame, keep: Keep) -> DataFrame:
+    """The pairs of blocks that hold different classes of one bucket. The larger is the ``host``.
+
+    A block that holds only the bucket's main class is never on both sides of the join, so a huge
+    class with a few outliers costs in proportion to its size.
+    """
+    sizes = blocks.groupBy("block").agg(F.expr("struct(sum(bytes) AS bytes, block) AS one"))
     present = unsettled.join(blocks.select("node", "block"), "node").groupBy("bucket", "block")
-    present = present.agg(F.expr("if(min(root) = max(root), min(root), NULL) AS only"))
-    present = present.join(sizes, "block")
-    hosts, guests = (
-        present.selectExpr("bucket", f"struct(bytes, block) AS {role}", f"only AS {role}_class")
-        for role in ("host", "guest")
-    )
-    visits = hosts.join(guests, "bucket").where(
-        "host >= guest AND coalesce(host_class <> guest_class, true)"
+    present = present.agg(F.expr("if(min(root) = max(root), min(root), NULL) AS sole"))
+    present = keep(present.join(sizes, "block"))
+    mains = present.groupBy("bucket", "sole").count().groupBy("bucket")
+    mains = mains.agg(F.expr("max_by(sole, (count, sole)) AS main"))
+    others = join_on(present, mains, ["bucket"]).where("coalesce(sole <> main, true)")
+    pairs = present.join(others.selectExpr("bucket", "sole AS its", "one AS other"), "bucket")
+    return pairs.where("coalesce(sole <> its, true)").selectExpr(
+        "greatest(one, other).block AS host",
+        "least(one, other).block AS guest",
+        "least(one, other).bytes AS bytes",
     )
-    visits = visits.selectExpr("host.block AS host", "guest.block AS guest", "guest.bytes")
+
+
+def _seats(visits: DataFrame, block_bytes: int) -> DataFrame:
+    """Which ``block`` goes to which tile. A tile holds a host and a bounded run of its guests."""
     filled = F.sum("bytes").over(Window.partitionBy("host").orderBy("guest")) - F.col("bytes")
     tiled = visits.distinct().withColumn("tile", F.floor(filled / block_bytes))
     roles = "stack(2, host, false, guest, true) AS (block, is_guest)"
