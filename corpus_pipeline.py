@@ -16,16 +16,15 @@ from tickmart.llm.quality import fit_quality_model, score_quality
 from tickmart.llm.queries import GOOD, load_tokenizer, read_grades, read_table
 from tickmart.llm.secret_samples import labelled_tokens
 from tickmart.llm.secret_scan import MarkovJudge, SecretScanner
-from tickmart.llm.texts import whole_text
-from tickmart.operators.rows import with_computed
+from tickmart.llm.texts import text_digest
 from tickmart.sources.scratch import stage, staging
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the labels takes for junk or toxic. Without labels all stay."""
-    model = fit_quality_model(docs, read_grades(spark, sf_dir))
+    """Drop junk and toxic texts, as the labelled ``documents`` show them. Without any, all stay."""
+    model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_grades(spark, sf_dir))
     return score_quality(docs, model, GOOD).where("keep").select(COLUMNS)
 
 
@@ -47,11 +46,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its very text."""
-    tokenizer = load_tokenizer()
-    encoded = with_computed(docs.select(COLUMNS), "token_ids", tokenizer.encode(whole_text()))
-    round_trips = tokenizer.decode(F.col("token_ids")) == whole_text().cast("binary")
+    digested = docs.select(*COLUMNS, text_digest().alias("digest"))
+    round_trips = F.unhex(F.md5("decoded")) == F.col("digest")
     added = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}
-    return encoded.withColumns(added).drop("text")
+    return load_tokenizer().round_trip(digested).withColumns(added).drop("digest", "decoded")
 
 
 STAGES = [
