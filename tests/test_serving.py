@@ -74,6 +74,16 @@ def test_the_earliest_needed_hour_reaches_the_scan(spark, tmp_path):
         assert "GreaterThanOrEqual(price_at,2025-03-31T10:00)" in plan
 
 
+def test_the_mart_opens_only_the_days_that_the_newest_quotes_need(spark, lake):
+    days = [date(2025, 3, day) for day in range(24, 29)]
+    rows = [quote(str(day), "09:00", price_at=at("09:00", day)) for day in days]
+    rows.append(quote("ended", "09:00", code="000200", price_at=at("09:00", days[0])))
+    mart = Mart(lake)
+    mart.add_quotes(with_run(frame(spark, "silver_quotes", rows), "test"))
+    assert values(mart.newest_quotes(2), "trade_day") == days[-2:]
+    assert values(mart.newest_quotes(2, "000200"), "silver_path") == ["ended"]
+
+
 def test_short_ranges_count_bars_and_long_ones_calendar_months(spark):
     days = ["2024-09-29", "2024-09-30", "2025-01-02", "2025-02-27", "2025-02-28", "2025-03-31"]
     ranges = ranges_of(spark, dict.fromkeys(days, 1.0))

@@ -160,9 +160,18 @@ class Mart:
         """Whether the view is published or its facts have been written."""
         return self._is_published(view) or self._facts(view).exists()
 
-    def from_tables(self, view: str) -> DataFrame:
+    def newest_quotes(self, count: int, stock_code: str | None = None) -> DataFrame:
+        """At least the ``count`` newest rows of the intraday view, from as few days as it can."""
+        days, opened = self.tables.quotes.partitions(), 1
+        while True:
+            rows = star.of_stock(self.from_tables(PRICE_TIMELINE, days[-opened:]), stock_code)
+            if opened >= len(days) or len(rows.select("stock_id").take(count)) == count:
+                return rows
+            opened *= 2
+
+    def from_tables(self, view: str, partitions: Sequence | None = None) -> DataFrame:
         stocks = self.tables.stocks.read().select("stock_id", "stock_code", "stock_name")
-        facts = self._facts(view).read()
+        facts = self._facts(view).read(partitions)
         if view != EVENT_TIMELINE:
             return facts.join(stocks, "stock_id")
         sources = self.tables.event_sources.read().drop("created_at", "updated_at")

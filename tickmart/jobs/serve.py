@@ -65,14 +65,14 @@ def answer_prices(
     """
     if mart.has(DAILY_PRICES):
         return answer_from_bars(mart.read(DAILY_PRICES), stock_code, range_name)
-    timeline = mart.read(PRICE_TIMELINE)
-    return answer_from_quotes(timeline, timeline, stock_code, range_name)
+    newest = mart.newest_quotes(prices.TICK_COUNT, stock_code)
+    return answer_from_quotes(newest, mart.read(PRICE_TIMELINE), stock_code, range_name)
 
 
 def answer_from_bars(daily: DataFrame, stock_code: str | None, range_name: str) -> PriceAnswer:
     """The answer from the rows of the daily view."""
     chart, selected_range = prices.daily_chart(daily), _known_range(range_name)
-    items = prices.price_ranges(of_stock(chart, stock_code), [selected_range])
+    items = prices.price_ranges(star.of_stock(chart, stock_code), [selected_range])
     return _price_answer(chart, items, stock_code, selected_range)
 
 
@@ -80,18 +80,15 @@ def answer_from_quotes(
     newest: DataFrame, closing: DataFrame, stock_code: str | None, range_name: str
 ) -> PriceAnswer:
     """The answer from two parts of the intraday view: its newest rows and each stock's last."""
-    items = prices.recent_ticks(of_stock(prices.intraday_chart(newest), stock_code))
+    items = prices.recent_ticks(star.of_stock(prices.intraday_chart(newest), stock_code))
     chart = prices.intraday_chart(closing)
     return _price_answer(chart, items, stock_code, _known_range(range_name))
 
 
-def of_stock(rows: DataFrame, stock_code: str | None) -> DataFrame:
-    return rows if stock_code is None else rows.where(F.col("stock_code") == stock_code)
-
-
 def answer_latest_prices(mart: Mart) -> DataFrame:
     """The front page: the newest quotes over all stocks."""
-    latest = prices.latest_prices(prices.intraday_chart(mart.read(PRICE_TIMELINE)))
+    newest = mart.newest_quotes(prices.LATEST_PRICE_COUNT)
+    latest = prices.latest_prices(prices.intraday_chart(newest))
     return in_api_types(latest.select("position", *ITEM_COLUMNS)).orderBy("position")
 
 

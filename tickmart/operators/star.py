@@ -55,6 +55,11 @@ NEWS_SOURCE = EventSource(ledger.NEWS, "News feeds", "news")
 FILINGS_SOURCE = EventSource("filings", "Company filings", "disclosure")
 
 
+def of_stock(rows: DataFrame, stock_code: str | None) -> DataFrame:
+    """The rows of one stock, or all if none is named."""
+    return rows if stock_code is None else rows.where(F.col("stock_code") == stock_code)
+
+
 def stocks_in_quotes(quotes: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     return _first_seen(quotes, order, "quotes", STOCK_ATTRIBUTES)
 

@@ -49,7 +49,7 @@ def serve_intraday_prices(
 ) -> DataFrame:
     """The price page's answer from a mart without daily bars: the newest 240 quotes."""
     quotes = Dataset(spark, data_dir)["silver_quotes"]
-    newest = star.newest_quotes(serve.of_stock(quotes, stock_code), prices.TICK_COUNT)
+    newest = star.newest_quotes(star.of_stock(quotes, stock_code), prices.TICK_COUNT)
     closing = star.closing_quotes(quotes)
     return _price_page(serve.answer_from_quotes(newest, closing, stock_code, prices.DEFAULT_RANGE))
 

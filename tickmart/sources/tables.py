@@ -220,6 +220,12 @@ class AppendTable(KeyedTable):
             corrected = corrected.where(F.col(self.partition_by[level]).isin(*partitions))
         return without(rows, corrected, self.key).unionByName(corrected)
 
+    def partitions(self) -> list[str | None]:
+        """The stored values of the first partition column as text, in order, null first."""
+        folders = files.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+        values = {unquote(folder.rpartition("=")[2]) for folder in folders}
+        return [None] * (_NULL_PARTITION in values) + sorted(values - {_NULL_PARTITION})
+
     def stream(self) -> DataFrame:
         """The rows as they are first written, without later corrections."""
         if not self.exists():
