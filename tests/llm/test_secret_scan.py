@@ -80,7 +80,7 @@ def test_redaction_masks_each_covered_stretch_once(spark, scanner):
         f"{UNMARKED} ñ {HEX}": "[REDACTED] ñ [REDACTED]",
         f"{HEX} " * 3000: "[REDACTED] " * 3000,
     }
-    kept = [row for row in odd_rows() if row[0] != 904]
+    kept = [*odd_rows(), (99, f"{'-' * 40} {'_/' * 20} XXXX-XXXX-XXXX-XXXX")]
     masked = scanner.redact(documents(spark, [*enumerate(cases), *kept]))
     assert_same_rows(masked.select("doc_id", "text"), [*enumerate(cases.values()), *kept])
 

@@ -97,12 +97,15 @@ class MarkovJudge:
 class SecretScanner:
     """The rules, plus tokens of ``min_length`` characters that reach ``min_log_ratio``.
 
+    A token of fewer than ``min_distinct`` different characters is a divider or a placeholder.
+
     Each row is scanned by itself and whole, so repeated rows get equal results, other columns may
     be null and an empty table stays empty. A null or empty text has no secrets.
     """
 
     judge: MarkovJudge
     min_length: int = 16
+    min_distinct: int = 6
     min_log_ratio: float = 12.0
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -129,9 +132,13 @@ class SecretScanner:
         found = F.struct(text.cast("binary").alias("bytes"), spans.alias("spans"))
         return docs.withColumn("text", F.when(text.isNotNull(), let(found, masked)))
 
+    def _looks_random(self, token: Column) -> Column:
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= self.min_distinct
+        return (self.judge.log_ratio(token) >= self.min_log_ratio) & is_varied
+
     def _spans(self, text: Column, measure: Measure) -> Column:
         tokens = regex_spans(text, f"[{_ALPHABET}]{{{self.min_length},}}", measure)
-        judged = F.filter(tokens, lambda t: self.judge.log_ratio(t["value"]) >= self.min_log_ratio)
+        judged = F.filter(tokens, lambda token: self._looks_random(token["value"]))
         by_kind = {rule.kind: rule.spans(text, measure) for rule in RULES} | {MODEL_KIND: judged}
         ranked = [_ranked(spans, kind, rank) for rank, (kind, spans) in enumerate(by_kind.items())]
         return F.transform(
