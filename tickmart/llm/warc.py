@@ -98,7 +98,7 @@ def write_archive(
         marked = rows.unionByName(_revisits(keys, layout), allowMissingColumns=True)
         ranged = marked.withColumn("shard", _range_of(boundaries))
         ordered = ranged.repartitionById(len(boundaries) + 1, "shard").sortWithinPartitions(
-            *_KEY, F.col("payload").isNotNull()
+            _range_key(), *_KEY, F.col("payload").isNotNull()
         )
         write = partial(_write_shards, folder, layout)
         written = ordered.mapInArrow(write, from_arrow_schema(_MANIFEST))
