@@ -66,7 +66,7 @@ class PhraseIndex:
         return listed.selectExpr("segment + place AS row", "document.*")
 
     def search(
-        self, items: DataFrame, width: int, slop: int = 0, block_bytes: int = 4 << 20
+        self, items: DataFrame, width: int, slop: int = 0, block_bytes: int = 2 << 20
     ) -> DataFrame:
         """``row``, ``item_id`` and word positions ``start`` and ``end`` of what the items match.
 
