@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import data_folder, documents, odd_rows
 from tickmart.llm import queries, sharding
+from tickmart.llm.__main__ import main
 from tickmart.llm.sharding import assign_shards, fill_table, write_shards
 
 
@@ -45,6 +46,11 @@ def test_every_row_gets_the_owner_of_its_slot(spark, tmp_path):
     assert assign_shards(documents(spark, []), "doc_id", range(5)).isEmpty()
 
 
+def test_command_line_writes_the_result(spark, tmp_path):
+    main(["shard_documents", "--data", data_folder(tmp_path, odd_rows()), f"--out={tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(odd_rows())
+
+
 def test_query_needs_neither_python_nor_a_shuffle(spark, tmp_path):
     placed = queries.shard_documents(spark, data_folder(tmp_path, odd_rows()))
     assert placed.where("shard IS NOT NULL").count() == len(odd_rows())
