@@ -5,7 +5,8 @@ IC(c) = -log p(c) of information, of which a term t discloses PMI(c; t) = log p(
 The probabilities are shares of all documents of the corpus. A term that discloses too much is
 generalized to its first letters, or removed if even those disclose too much.
 
-Only the documents that mention an entity are ever shuffled or written to scratch space.
+Terms are counted inside tasks before they are summed. Of the texts, only those that mention an
+entity are ever shuffled or written to scratch space.
 """
 
 import re
@@ -64,10 +65,10 @@ def sanitize(
         )
         pairs = contexts.select("row", "entity", F.explode("terms").alias("term"))
         together = pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-        supported = keep(together.where(F.col("with_both") >= min_support))
-        frequencies = keep(_document_counts(texts, keep(supported.select("term").distinct())))
+        supported = together.where(F.col("with_both") >= min_support)
         entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-        counts = join_on(join_on(supported, frequencies, ["term"]), entities, ["entity"])
+        counts = join_on(supported, entities, ["entity"])
+        counts = join_on(counts, keep(_document_counts(texts, min_support)), ["term"])
         risky = keep(_disclosing(counts, texts.count(), max_disclosure))
         by_row = among(pairs, risky, ["entity", "term"]).groupBy("row")
         marked = exposed.join(by_row.agg(F.collect_set("term").alias("risky")), "row", "left")
@@ -75,11 +76,11 @@ def sanitize(
     return scanned.where("size(spans) = 0").unionByName(rewritten)
 
 
-def _document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many of all texts each of the terms and stems occurs."""
+def _document_counts(texts: DataFrame, least: int) -> DataFrame:
+    """In how many of all texts each term and stem occurs, if in ``least`` or more."""
     counted = texts.select("text").mapInArrow(_count_terms, "term string, documents long")
-    wanted = counted.join(terms, "term", "left_semi")
-    return wanted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    totals = counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    return totals.where(F.col("with_term") >= least)
 
 
 def _disclosing(counts: DataFrame, documents: int, max_disclosure: float) -> DataFrame:
