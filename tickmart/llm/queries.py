@@ -1,6 +1,6 @@
 """The corpus operators as named queries, ``(spark, data_dir) -> DataFrame``, over whole tables.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
 """
 
 import os
@@ -22,7 +22,7 @@ from tickmart.llm.secret_scan import MarkovJudge, SecretScanner
 from tickmart.llm.sharding import assign_shards
 from tickmart.llm.spans import listed
 from tickmart.llm.warc import read_archive, write_archive
-from tickmart.operators.rows import spread, with_computed
+from tickmart.operators.rows import spread
 from tickmart.sources.scratch import new_folder
 
 SHARDS = 256
@@ -67,13 +67,12 @@ def sanitize_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of its token ids, their digest and that of what they decode to."""
-    tokenizer = load_tokenizer()
-    encoded = with_computed(_documents(spark, data_dir), "ids", tokenizer.encode(F.col("text")))
+    encoded = load_tokenizer().round_trip(_documents(spark, data_dir))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
