@@ -45,19 +45,11 @@ def fit_quality_model(
     present = grades.join(docs.select("doc_id").distinct(), "doc_id")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    examples = (
-        first_per_key(texts.withColumn("tie", F.xxhash64("text")), ["doc_id"], ["tie"])
-        .select(F.col("doc_id").cast("long"), "grade", "text")
-        .mapInArrow(_examples, "doc_id long, grade int, columns array<int>, values array<float>")
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    rows = SparseRows(
-        offsets_of(pc.list_value_length(examples["columns"]).to_numpy()),
-        *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")),
-    )
-    width = WORD_FEATURES + SHAPE_FEATURES
-    return fit_ordinal(rows, examples["grade"].to_numpy(), width, l1, l2, steps)
+    distinct = first_per_key(texts.withColumn("tie", F.xxhash64("text")), ["doc_id"], ["tie"])
+    rows, answers = _collect_examples(distinct.orderBy("doc_id").select("grade", "text"))
+    # Arrow would otherwise hold on to the sample's memory for as long as the process lives.
+    pa.default_memory_pool().release_unused()
+    return fit_ordinal(rows, answers, WORD_FEATURES + SHAPE_FEATURES, l1, l2, steps)
 
 
 def score_quality(
@@ -115,11 +107,24 @@ def _shapes(terms: pa.Array, bare: pa.Array) -> np.ndarray:
     return (1 + hashes % (SHAPE_FEATURES - 1)).astype(np.int32)
 
 
+def _collect_examples(graded: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of a bounded sample."""
+    schema = "grade int, columns array<int>, values array<float>"
+    table = graded.mapInArrow(_examples, schema).toArrow()
+
+    def entries(name: str, dtype: type) -> np.ndarray:
+        return np.concatenate([np.empty(0, dtype), *pc.list_flatten(table[name]).chunks])
+
+    offsets = offsets_of(pc.list_value_length(table["columns"]).to_numpy())
+    rows = SparseRows(offsets, entries("columns", np.int32), entries("values", np.float32))
+    return rows, np.array(table["grade"])
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         offsets, columns, values = text_features(chunk["text"])
         features = {"columns": as_lists(offsets, columns), "values": as_lists(offsets, values)}
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "grade": chunk["grade"], **features})
+        yield pa.record_batch({"grade": chunk["grade"], **features})
 
 
 def _predict(model: OrdinalModel, min_grade: int, texts: pa.Array) -> pa.Array:
