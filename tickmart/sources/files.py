@@ -1,6 +1,7 @@
 """The few file-system calls that Spark has no API for, on any Hadoop-compatible store."""
 
 import random
+import secrets
 import threading
 import time
 from collections.abc import Iterator
@@ -25,6 +26,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark means by a path, for readers and writers other than Spark."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
+def commit_options() -> dict[str, str]:
+    """Writer options for a work folder of the write's own and a ``_SUCCESS`` mark.
+
+    In the default work folder, the committer would also publish the finished tasks of a killed
+    job, whose rows this write has just made again.
+    """
+    return {
+        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     store, location = _locate(spark, pattern)

@@ -6,7 +6,6 @@ job may write a table at a time.
 """
 
 import json
-import secrets
 from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -39,9 +38,6 @@ class KeyedTable(ABC):
     The first partition column must have few values, as days do, and be the same for rows with
     the same key. A write then lists and reads only the partitions that its rows fall in.
     ``derived`` gives the partition columns that the table works out from the other columns.
-
-    ``lookup_by`` names a column of the key whose values in a batch are pushed to the scan as well,
-    so that the row groups that cannot hold them are skipped.
     """
 
     spark: SparkSession
@@ -51,7 +47,6 @@ class KeyedTable(ABC):
     partition_by: Sequence[str] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
     file_format: str = "parquet"
-    lookup_by: str | None = None
 
     @property
     def name(self) -> str:
@@ -93,22 +88,11 @@ class KeyedTable(ABC):
                 self._merge(batch)
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in, narrowed by ``lookup_by``."""
-        if not ((self.partition_by or self.lookup_by) and self.exists()):
+        """The stored rows of the partitions that ``rows`` fall in."""
+        if not (self.partition_by and self.exists()):
             return self.read()
-        partition = [self.derived.get(name, name) for name in self.partition_by[:1]]
-        keys = rows.select(F.struct(*partition).alias("partition"), self._lookup().alias("value"))
-        batch = keys.selectExpr(
-            "collect_set(partition) AS partitions",
-            "string(min(value)) AS least",
-            "string(max(value)) AS greatest",
-            "count(*) AS size",
-            "count(value) AS known",
-        ).first()
-        stored = self.read([value for (value,) in batch.partitions] if partition else None)
-        if batch.known < batch.size:
-            return stored
-        return self._narrowed(stored, keys, batch) if batch.size else stored.limit(0)
+        partition = self.derived.get(self.partition_by[0], self.partition_by[0])
+        return self.read([value for (value,) in rows.select(partition).distinct().collect()])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with a key of ``rows``. A small batch finds them without a shuffle."""
@@ -133,16 +117,6 @@ class KeyedTable(ABC):
         wins = F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored"))
         return join_on(rows, stored, self.key).where(wins).drop("_stored")
 
-    def _lookup(self) -> Column:
-        return F.col(self.lookup_by) if self.lookup_by else F.lit(None).cast("string")
-
-    def _narrowed(self, stored: DataFrame, keys: DataFrame, batch: Row) -> DataFrame:
-        column, data_type = self._lookup(), self.schema[self.lookup_by].dataType
-        if batch.size <= _LISTED_ROWS and data_type == StringType():
-            return stored.where(column.isin({row.value for row in keys.collect()}))
-        bounds = (F.lit(bound).cast(data_type) for bound in (batch.least, batch.greatest))
-        return stored.where(column.between(*bounds))
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.derived)).selectExpr(*self.schema.names).to(self.schema)
 
@@ -161,47 +135,39 @@ class KeyedTable(ABC):
         return rows.to(self.schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        """Write well-sized files sorted by key; rebalancing splits a hot partition up.
-
-        Each write gets a work folder of its own. In the default one, the committer would also
-        publish the finished tasks of a killed job, whose rows this write has just made again.
-        """
+        """Write well-sized files sorted by key; rebalancing splits a hot partition up."""
         files.confirm_locks()
         levels = self._levels()
         (
             self._conform(rows)
             .hint("rebalance", *levels)
             .sortWithinPartitions(*dict.fromkeys([*levels, *self.key]))
-            .write.options(**_WRITE_OPTIONS[self.file_format], **self._bloom_filter())
-            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .write.options(**self._write_options(), **files.commit_options())
             .save(folder, self.file_format, "append", levels)
         )
 
-    def _bloom_filter(self) -> dict[str, str]:
-        """Options that let a scan rule out a row group for a whole batch of unordered ids."""
-        if not self.lookup_by or self.schema[self.lookup_by].dataType != StringType():
-            return {}
-        return {
-            "parquet.bloom.filter.adaptive.enabled": "true",
-            f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
-            f"parquet.bloom.filter.fpp#{self.lookup_by}": "0.0001",
-            f"parquet.bloom.filter.candidates.number#{self.lookup_by}": "10",
-        }
+    def _write_options(self) -> dict[str, str]:
+        return _WRITE_OPTIONS[self.file_format]
 
     def _levels(self) -> list[str]:
         """The partition columns of the next write."""
         return list(self.partition_by)
 
 
+@dataclass(frozen=True, eq=False)
 class AppendTable(KeyedTable):
     """A table that mostly grows, such as facts and ledgers.
 
     The rare row that is corrected goes to a side table and takes the place of the original on
     reading, so a correction never costs a day of facts. The table keeps the partition columns of
     its first write, since Spark cannot read a mix of layouts.
+
+    ``lookup_by`` names a column of the key whose values in a batch are pushed to the scan, so that
+    the row groups that cannot hold them are skipped.
     """
 
+    lookup_by: str | None = None
+
     def exists(self) -> bool:
         return files.has_data(self.spark, self.path)
 
@@ -220,6 +186,24 @@ class AppendTable(KeyedTable):
             corrected = corrected.where(F.col(self.partition_by[level]).isin(*partitions))
         return without(rows, corrected, self.key).unionByName(corrected)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in, narrowed by ``lookup_by``."""
+        if not (self.lookup_by and self.exists()):
+            return super().near(rows)
+        partition = [self.derived.get(name, name) for name in self.partition_by[:1]]
+        keys = rows.select(F.struct(*partition).alias("partition"), self._lookup().alias("value"))
+        batch = keys.selectExpr(
+            "collect_set(partition) AS partitions",
+            "string(min(value)) AS least",
+            "string(max(value)) AS greatest",
+            "count(*) AS size",
+            "count(value) AS known",
+        ).first()
+        stored = self.read([value for (value,) in batch.partitions] if partition else None)
+        if batch.known < batch.size:
+            return stored
+        return self._narrowed(stored, keys, batch) if batch.size else stored.limit(0)
+
     def partitions(self) -> list[str | None]:
         """The stored values of the first partition column as text, in order, null first."""
         folders = files.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
@@ -262,11 +246,34 @@ class AppendTable(KeyedTable):
             self._corrections.upsert(among(batch, stored, self.key))
             self.append(without(batch, stored, self.key))
 
+    def _lookup(self) -> Column:
+        return F.col(self.lookup_by)
+
+    def _narrowed(self, stored: DataFrame, keys: DataFrame, batch: Row) -> DataFrame:
+        column, data_type = self._lookup(), self.schema[self.lookup_by].dataType
+        if batch.size <= _LISTED_ROWS and data_type == StringType():
+            return stored.where(column.isin({row.value for row in keys.collect()}))
+        bounds = (F.lit(bound).cast(data_type) for bound in (batch.least, batch.greatest))
+        return stored.where(column.between(*bounds))
+
+    def _write_options(self) -> dict[str, str]:
+        """A Bloom filter lets a scan rule out a row group for a whole batch of unordered ids."""
+        is_text = self.lookup_by and self.schema[self.lookup_by].dataType == StringType()
+        if not is_text or self.file_format != "parquet":
+            return super()._write_options()
+        return {
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
+            f"parquet.bloom.filter.fpp#{self.lookup_by}": "0.0001",
+            f"parquet.bloom.filter.candidates.number#{self.lookup_by}": "10",
+        }
+
     def _levels(self) -> list[str]:
         stored = files.partition_columns(self.spark, self.path)
         return super()._levels() if stored is None else stored
 
 
+@dataclass(frozen=True, eq=False)
 class PollLog(AppendTable):
     """Responses as JSON under their ``collection_id``, which starts with the time of the poll.
 
@@ -274,8 +281,11 @@ class PollLog(AppendTable):
     first and last time in each write, and a run opens only the writes that overlap its own polls.
     """
 
+    file_format: str = "json"
+    lookup_by: str = "collection_id"
+
     def _lookup(self) -> Column:
-        return F.rpad(F.coalesce("collection_id", F.lit("")), _TIME_CHARS, "-")
+        return F.rpad(F.coalesce(self.lookup_by, F.lit("")), _TIME_CHARS, "-")
 
     def _narrowed(self, stored: DataFrame, keys: DataFrame, batch: Row) -> DataFrame:
         first, last = (side("span", F.lit(_TIME_CHARS)) for side in (F.left, F.right))
