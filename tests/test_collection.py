@@ -72,7 +72,7 @@ def test_quotes_pass_gate_and_checks_and_a_rerun_adds_nothing(spark, lake):
     ]
     assert values(lake.silver.manifests.read(), "collection_id") == ["good", "junk_price"]
     kept = stored_text(lake.bronze.quotes.path) + str(contents(lake.ops.quarantine))
-    assert MASK in kept and "made-up-key" not in kept
+    assert MASK in stored_text(lake.bronze.quotes.path) and "made-up-key" not in kept
 
     tables = (lake.bronze.quotes, lake.silver.quotes, lake.silver.manifests)
     before = contents(*tables, lake.ops.quarantine, lake.ops.check_results)
@@ -337,3 +337,13 @@ def test_a_failed_feed_check_tells_the_parsers_error_and_can_stop_the_job(spark,
         collect_news(lake, frame(spark, "feed_payloads", polls), TitleClassifier(), strict=True)
     assert "mismatched tag: line 1" in checks.failed(lake.ops.check_results.read()).first().details
     assert values(lake.silver.articles.read(), "article_id") == ["1"]
+
+
+def test_refused_bars_and_pages_can_stop_their_jobs(spark, lake):
+    refused = daily_document("a", []) | {"response": {"body": {"rt_cd": 1}}}
+    with pytest.raises(checks.QualityError, match="1 rows failed"):
+        collect_bars(lake, frame(spark, "broker_payloads", [payload(refused)]), strict=True)
+    pages = [page("a", filing("1")), page("b", status="020")]
+    with pytest.raises(checks.QualityError, match="1 rows failed"):
+        collect_filings(lake, frame(spark, "disclosure_pages", pages), strict=True)
+    assert lake.mart.events.read().count() == 1

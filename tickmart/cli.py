@@ -88,11 +88,11 @@ def _collect(spark: SparkSession, arguments: Arguments) -> None:
         case "quotes":
             collect_prices.collect_quotes(lake, responses, strict=strict)
         case "bars":
-            collect_prices.collect_bars(lake, responses)
+            collect_prices.collect_bars(lake, responses, strict)
         case "news":
             collect_news.collect_news(lake, responses, data.classifier(), strict=strict)
         case "filings":
-            collect_filings.collect_filings(lake, responses)
+            collect_filings.collect_filings(lake, responses, strict)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
