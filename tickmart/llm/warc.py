@@ -79,8 +79,7 @@ def write_archive(
     more, the one with the greatest page id, and then URL, is the response and the others revisit
     it, repeats of that very row included. A null page id is the least and has no header; a null URL
     is written as ``about:invalid``. Other columns are ignored, and an empty table gives an empty
-    manifest. ``folder`` is an absolute path or URI that all executors reach. If it already has a
-    manifest, nothing is written.
+    manifest. All executors must reach ``folder``. If it has a manifest, nothing is written.
     """
     spark = pages.sparkSession
     if files.has_data(spark, f"{folder}/manifest"):
@@ -100,9 +99,9 @@ def write_archive(
         ordered = ranged.repartitionById(len(boundaries) + 1, "shard").sortWithinPartitions(
             _range_key(), *_KEY, F.col("payload").isNotNull()
         )
-        write = partial(_write_shards, folder, layout)
+        write = partial(_write_shards, files.qualified(spark, folder), layout)
         written = ordered.mapInArrow(write, from_arrow_schema(_MANIFEST))
-        written.write.json(f"{folder}/manifest", mode="append")
+        written.write.options(**files.commit_options()).json(f"{folder}/manifest", mode="append")
     return read_manifest(spark, folder)
 
 
@@ -117,7 +116,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of each ``Record`` and its ``file``. Files are streamed; damage fails the job."""
     manifest = read_manifest(spark, folder)
     by_file = manifest.repartitionByRange(max(manifest.count(), 1), "file")
-    return by_file.mapInArrow(partial(_read_files, folder), from_arrow_schema(_RECORDS))
+    read = partial(_read_files, files.qualified(spark, folder))
+    return by_file.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _revisits(keys: DataFrame, layout: ArchiveLayout) -> DataFrame:
