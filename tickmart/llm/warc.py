@@ -130,30 +130,34 @@ def _revisits(keys: DataFrame, layout: ArchiveLayout) -> DataFrame:
 
 
 def _range_key() -> Column:
-    url = F.coalesce(F.left("url", F.lit(_BOUNDARY_CHARS)), F.lit(""))
-    return F.struct(url.alias("url"), F.coalesce("page_id", F.lit(-(2**63))).alias("page_id"))
+    return F.struct(
+        F.coalesce(F.left("url", F.lit(_BOUNDARY_CHARS)), F.lit("")).alias("url"),
+        F.coalesce("page_id", F.lit(-(2**63))).alias("page_id"),
+        F.hex("sha1").alias("sha1"),
+    )
 
 
 def _boundaries(keys: DataFrame, layout: ArchiveLayout) -> list[dict]:
     """The keys at which shards begin, from a bounded sample in which heavy rows weigh more.
 
     Spark's own range partitioning samples by partition, so its ranges differ from run to run.
-    This sample depends on the rows alone.
+    This sample depends on the rows alone, and only about twice its size is ever ranked.
     """
     weight = F.col("bytes") + 512
-    total = keys.agg(F.sum(weight)).first()[0] or 0
+    total = keys.agg(F.sum(weight)).first()[0] or 1
     shards = min(math.ceil(total / layout.shard_bytes), layout.max_shards)
-    priority = F.pmod(F.xxhash64(*_KEY), 1 << 53) / weight
-    chosen = keys.select(priority.alias("priority"), _range_key().alias("key"))
-    chosen = chosen.orderBy("priority", "key").limit(shards * _SAMPLES_PER_SHARD)
-    sample = sorted(row.key for row in chosen.collect())
-    cuts = {sample[len(sample) * shard // shards] for shard in range(1, shards)}
+    size, priority = shards * _SAMPLES_PER_SHARD, F.pmod(F.xxhash64(*_KEY), 2**53) / 2**53 / weight
+    drawn = keys.select(priority.alias("priority"), _range_key().alias("key"))
+    drawn = drawn.where(F.col("priority") < 2 * size / total).distinct()
+    sample = sorted(row.key for row in drawn.orderBy("priority", "key").take(size))
+    cuts = {sample[len(sample) * shard // shards] for shard in range(1, shards) if sample}
     return [cut.asDict() for cut in sorted(cuts)]
 
 
 def _range_of(boundaries: list[dict]) -> Column:
     """How many of the sorted boundaries the row's key has reached, by binary search."""
-    table, key = constant(boundaries, "array<struct<url: string, page_id: long>>"), _range_key()
+    table = constant(boundaries, "array<struct<url: string, page_id: long, sha1: string>>")
+    key = _range_key()
 
     def advance(reached: Column, step: Column) -> Column:
         return F.when(F.get(table, reached + step - 1) <= key, reached + step).otherwise(reached)
