@@ -17,6 +17,7 @@ from tickmart.llm.queries import GOOD, load_tokenizer, read_grades, read_table
 from tickmart.llm.secret_samples import labelled_tokens
 from tickmart.llm.secret_scan import MarkovJudge, SecretScanner
 from tickmart.llm.texts import text_digest
+from tickmart.operators.rows import spread
 from tickmart.sources.scratch import stage, staging
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -63,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     *earlier, last = (function for _, function in STAGES)
     with staging() as keep:
         for function in earlier:
