@@ -33,6 +33,7 @@ class Mart:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.tables = lake.mart
+        self._source_ids: dict[star.EventSource, int] = {}
 
     def add_stocks(self, stocks: DataFrame) -> None:
         """Give the unknown codes the next ids, in code order and without gaps."""
@@ -235,7 +236,9 @@ class Mart:
         return rows.join(ids, "stock_code", "left")
 
     def _with_source_id(self, events: DataFrame, source: star.EventSource) -> DataFrame:
-        return events.withColumn("event_source_id", F.lit(self._source_id(source)))
+        if source not in self._source_ids:
+            self._source_ids[source] = self._source_id(source)
+        return events.withColumn("event_source_id", F.lit(self._source_ids[source]))
 
     def _source_id(self, source: star.EventSource) -> int:
         """Find or add the source. The dimension has one row for each source defined in code."""
