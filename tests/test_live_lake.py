@@ -3,7 +3,6 @@
 import threading
 import time
 from datetime import date
-from pathlib import Path
 
 import pytest
 
