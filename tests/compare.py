@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tickmart.plans.catalog import sql_for
+
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the input tables."""
@@ -18,6 +20,12 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def sql_records(name: str, data_dir: str) -> list[dict]:
+    """The rows that the SQL of a named query gives, by column name."""
+    columns, rows = run_sql(sql_for(name), data_dir)
+    return [dict(zip(columns, row)) for row in rows]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     columns, expected = run_sql(statement, data_dir)
     assert expected, "the statement gives no rows, so the comparison would show nothing"

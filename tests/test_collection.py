@@ -68,7 +68,7 @@ def test_quotes_pass_gate_and_checks_and_a_rerun_adds_nothing(spark, lake):
     ]
     results = lake.ops.check_results.read().groupBy("stage").pivot("status").count()
     assert values(results, "stage", "pass", "fail") == [
-        ("bronze", 2, 1), ("raw", 3, 3), ("silver", 1, 1)
+        ("bronze", 3, 1), ("raw", 4, 2), ("silver", 1, 2)
     ]
     assert values(lake.silver.manifests.read(), "collection_id") == ["good", "junk_price"]
     kept = stored_text(lake.bronze.quotes.path) + str(contents(lake.ops.quarantine))

@@ -12,8 +12,9 @@ import pytest
 from tests.made_up import MONDAY, at, filing, frame, item, page, poll, quote, quote_document, values
 from tickmart.cli import main
 from tickmart.functions.clock import seoul_time
+from tickmart.jobs import audit
 from tickmart.operators import broker, checks, disclosures, feeds, monitoring
-from tickmart.sources import landed
+from tickmart.sources import foreign, landed
 
 
 def land(path: Path, content: dict | str) -> None:
@@ -64,11 +65,67 @@ def test_a_feed_under_another_id_fails_the_bronze_check(spark, tmp_path):
     ]
 
 
+def test_a_feed_folder_is_judged_by_its_bytes_and_names(spark, lake, tmp_path):
+    def polled(collection_id, **options):
+        return json.dumps(poll(collection_id, "09:00:00", **options))
+
+    contents = {
+        "any root": polled("any root", body="<html/>"),
+        "cut": polled("cut")[:-1],
+        "list": "[]",
+        "misfiled": polled("other"),
+        "no body": '{"collection_id": 7}',
+        "no%3Abytes": "",
+        "open tag": polled("other", body="<rss>"),
+        "twice": polled("twice"),
+    }
+    day = tmp_path / f"feeds/source_feed=markets/collected_date={MONDAY}"
+    for name, text in contents.items():
+        land(day / f"collection_id={name}/data.json", text)
+    land(day / "collection_id=twice/retry.json", polled("twice") * 2)
+    expected = frame(spark, "collection_id STRING", [("absent",), ("absent",), ("no:bytes",)])
+    found = audit.check_feed_folder(lake, f"{tmp_path}/feeds", expected)
+    explained = found.selectExpr("*", "error <> '' AS explained")
+    assert values(explained, "collection_id", "reason", "found_collection_id", "explained") == [
+        ("absent", "missing_or_empty", None, None),
+        ("any root", None, "any root", None),
+        ("cut", "bad_json", None, True),
+        ("list", "bad_json", None, True),
+        ("misfiled", "id_mismatch", "other", None),
+        ("no body", "bad_xml", "7", True),
+        ("no:bytes", "missing_or_empty", None, None),
+        ("open tag", "bad_xml", "other", True),
+        ("twice", "bad_json", None, True),
+    ]
+    stored = dict(values(lake.ops.check_results.read(), "collection_id", "details"))
+    assert "Expecting" in json.loads(stored["cut"])["error"]
+    assert json.loads(stored["twice"])["file_path"].endswith("collection_id=twice/retry.json")
+    assert all("file_path" in details for details in stored.values())
+
+
+def test_a_folder_without_files_lacks_every_expected_one(spark, lake, tmp_path):
+    (tmp_path / "feeds").mkdir()
+    expected = frame(spark, "collection_id STRING", [("a",)])
+    found = audit.check_feed_folder(lake, f"{tmp_path}/feeds", expected)
+    assert values(found, "collection_id", "reason") == [("a", "missing_or_empty")]
+
+
+def test_the_audit_command_stores_its_results_and_then_fails(lake, tmp_path):
+    for name, content in {"a": quote_document("a"), "b": "", "c": "{"}.items():
+        land_quote(tmp_path / "landed", name, content)
+    with pytest.raises(SystemExit, match="check_name=broker_file message=failed: missing_or_empty"):
+        main(["audit", "broker", f"--lake={lake.root}", f"--landed={tmp_path}/landed"])
+    results = lake.ops.check_results.read().selectExpr("*", "details LIKE '%Expecting%' AS told")
+    assert values(results, "collection_id", "status", "told") == [
+        ("a", "pass", False), ("b", "fail", False), ("c", "fail", True)
+    ]
+
+
 def test_silver_times_may_be_stored_as_text(spark, tmp_path):
     rows = [(f"{MONDAY}T09:00:00.5+09:00", str(MONDAY), 1.0), ("junk", None, 2.0)]
     stored = frame(spark, "price_at STRING, price_date STRING, current_price DOUBLE", rows)
     stored.write.parquet(f"{tmp_path}/x")
-    silver = landed.read_silver_files(spark, "silver_quotes", [str(tmp_path)])
+    silver = foreign.read_silver_files(spark, "silver_quotes", [str(tmp_path)])
     assert values(silver, "price_at", "price_date") == [(None, None), (at("09:00:00.5"), MONDAY)]
 
 
@@ -99,7 +156,7 @@ def test_silver_rows_know_their_file(spark, tmp_path):
     rows = frame(spark, "silver_quotes", [quote("", "09:00")])
     rows.drop("silver_path").write.parquet(f"{tmp_path}/x")
     (path,) = values(
-        landed.read_silver_files(spark, "silver_quotes", [str(tmp_path)]), "silver_path"
+        foreign.read_silver_files(spark, "silver_quotes", [str(tmp_path)]), "silver_path"
     )
     assert f"{tmp_path}/x/part-" in path
 

@@ -12,22 +12,16 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import Sighting, distinct_rows
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, sql_records
 from tests.made_up import frame
 from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS
 from tickmart.headlines.matching import AliasMatcher
 from tickmart.headlines.titles import with_standardized_title
 from tickmart.headlines.vocabulary import suggest_aliases
 from tickmart.plans import bookkeeping, collection, insights, learning, loading, quality, streams
-from tickmart.plans.catalog import sql_for
 from tickmart.plans.dataset import Dataset
 
 
-def records(name: str, data_dir: str) -> list[dict]:
-    columns, rows = run_sql(sql_for(name), data_dir)
-    return [dict(zip(columns, row)) for row in rows]
-
-
 def firsts(articles) -> dict[str, Sighting]:
     return {article.article_id: article for article in reversed(articles)}
 
@@ -199,22 +193,22 @@ def test_assign_collection_ids(spark, odd_dir):
 
 def test_mention_graph_rank(spark, odd_dir):
     numbers = {
-        row["silver_path"]: row["article_id"] for row in records("classified_articles", odd_dir)
+        row["silver_path"]: row["article_id"] for row in sql_records("classified_articles", odd_dir)
     }
     edges = [
         (("article", numbers[hit["silver_path"]]), ("entity", hit["alias"]))
-        for hit in records("match_title_aliases", odd_dir)
+        for hit in sql_records("match_title_aliases", odd_dir)
         if hit["silver_path"] in numbers
     ] + [
         (("entity", row["alias"]), (row["kind"], row["target"]))
-        for row in records("graph_alias_map", odd_dir)
+        for row in sql_records("graph_alias_map", odd_dir)
     ]
     expected = [(*node, *rank) for node, rank in brute_force.pagerank(edges, 20).items()]
     assert_same_rows(insights.mention_graph_rank(spark, odd_dir), expected)
 
 
 def test_load_delay_quantiles_are_within_half_a_percent_of_rank(spark, odd_dir):
-    listings = sorted(records("file_listings", odd_dir), key=lambda row: row["created_at"])
+    listings = sorted(sql_records("file_listings", odd_dir), key=lambda row: row["created_at"])
     delays = defaultdict(list)
     for row in {(row["source"], row["silver_path"]): row for row in reversed(listings)}.values():
         if row["loaded_at"]:
@@ -247,8 +241,8 @@ def test_distinct_file_estimates_are_within_five_percent(spark, odd_dir):
 
 def test_unmapped_terms(spark, odd_dir):
     unmapped = {row["silver_path"] for row in distinct_rows(odd_dir, "silver_articles")}
-    unmapped -= {hit["silver_path"] for hit in records("match_title_aliases", odd_dir)}
-    titles = [row for row in records("clean_titles", odd_dir) if row["silver_path"] in unmapped]
+    unmapped -= {hit["silver_path"] for hit in sql_records("match_title_aliases", odd_dir)}
+    titles = [row for row in sql_records("clean_titles", odd_dir) if row["silver_path"] in unmapped]
     counts = Counter(token for row in titles for token in set(row["tokens"]))
     expected = [(*entry, len(titles)) for entry in counts.items() if entry[1] * 100 >= len(titles)]
     assert_same_rows(learning.approx_unmapped_terms(spark, odd_dir), expected)
@@ -270,7 +264,7 @@ def test_aliases_hidden_from_the_graph_are_suggested_again(spark, data_root):
 def test_suggestions_are_not_in_the_graph_yet(spark, odd_dir):
     suggested = {row.alias for row in learning.suggest_graph_aliases(spark, odd_dir).collect()}
     assert suggested
-    assert suggested.isdisjoint(row["alias"] for row in records("graph_alias_map", odd_dir))
+    assert suggested.isdisjoint(row["alias"] for row in sql_records("graph_alias_map", odd_dir))
 
 
 @pytest.mark.parametrize(

@@ -8,8 +8,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tickmart.functions.clock import seoul_time
+from tickmart.headlines.classifier import TitleClassifier
 from tickmart.headlines.titles import Publisher
-from tickmart.jobs import collect_filings, collect_news, collect_prices, serve, upkeep
+from tickmart.jobs import (
+    audit,
+    collect_filings,
+    collect_news,
+    collect_prices,
+    gate,
+    restore,
+    serve,
+    upkeep,
+)
 from tickmart.jobs.load import RECOVERY_FILE_LIMIT, Loader, loader_for
 from tickmart.jobs.mart import Mart
 from tickmart.operators import ledger, monitoring, prices, star
@@ -21,7 +31,7 @@ from tickmart.sources import landed
 from tickmart.sources.files import LockLost, LockTimeout
 from tickmart.sources.lake import Lake
 from tickmart.streaming import alerts, news, quotes
-from tickmart.streaming.chaining import own_stream
+from tickmart.streaming.chaining import keep_live, own_stream
 
 Arguments = argparse.Namespace
 
@@ -31,6 +41,11 @@ _RESPONSES = {
     "news": ("feed_payloads", landed.read_feed_files),
     "filings": ("disclosure_pages", landed.read_disclosure_files),
 }
+# Each check of a folder with the input table that names the collections to expect there.
+_AUDITS = {
+    "broker": (audit.check_broker_folder, "broker_payloads"),
+    "feeds": (audit.check_feed_folder, "feed_payloads"),
+}
 # Each stream with the input tables that it follows.
 _STREAMS = {
     "collect-quotes": (quotes.collect, "broker_payloads"),
@@ -95,6 +110,20 @@ def _collect(spark: SparkSession, arguments: Arguments) -> None:
             collect_filings.collect_filings(lake, responses, strict)
 
 
+def _gate(spark: SparkSession, arguments: Arguments) -> None:
+    """Collect quotes and news, and load only the collections that pass every check."""
+    lake, data = Lake(spark, arguments.lake), _dataset(spark, arguments)
+    responses = data["broker_payloads"], data["feed_payloads"]
+    gate.collect_and_load(lake, *responses, data.classifier(), not arguments.allow_failures)
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> None:
+    """Check each file of a bronze folder, and that no collection in --data lacks one."""
+    check, table = _AUDITS[arguments.kind]
+    expected = _dataset(spark, arguments)[table] if arguments.data else None
+    check(Lake(spark, arguments.lake), arguments.landed, expected, not arguments.allow_failures)
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """One scheduled run of each source that is due."""
     run_at = seoul_time(arguments.at)
@@ -128,6 +157,21 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
     mart.summary().show(truncate=False)
 
 
+def _replay(spark: SparkSession, arguments: Arguments) -> None:
+    """Restore silver and the mart from the lake's own bronze."""
+    restore.replay_bronze(Lake(spark, arguments.lake), _dataset(spark, arguments).classifier())
+
+
+def _import(spark: SparkSession, arguments: Arguments) -> None:
+    """Load folders of silver files from another writer; with --data, classify their titles."""
+    folders = arguments.quotes, arguments.bars, arguments.articles
+    if not any(folders):
+        raise ValueError("name a folder with --quotes, --bars or --articles")
+    data = _dataset(spark, arguments)
+    classifier = data.classifier() if arguments.data else TitleClassifier(publisher=data.publisher)
+    restore.import_silver(Lake(spark, arguments.lake), *folders, classifier)
+
+
 def _reclassify(spark: SparkSession, arguments: Arguments) -> None:
     """Update the stored classifications after a change to the graph or the rules."""
     classifier = _dataset(spark, arguments).classifier()
@@ -189,6 +233,12 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     start(lake, *inputs, arguments.every).awaitTermination()
 
 
+def _live(spark: SparkSession, arguments: Arguments) -> None:
+    """Run the quote collector, the loader and the monitors as chained streams on one lake."""
+    payloads = _dataset(spark, arguments).stream("broker_payloads")
+    keep_live(Lake(spark, arguments.lake), payloads, arguments.every)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickmart", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -203,7 +253,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
-    folders = {"lake": "root of the lake", "data": "the input tables", "out": "a new folder"}
+    folders = {
+        "lake": "root of the lake",
+        "data": "the input tables",
+        "landed": "a folder with one file per response",
+        "out": "a new folder",
+    }
 
     def command(name, run, *needs, may_take=()):
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -218,11 +273,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--out", metavar="DIR", help="write all rows as Parquet, not a preview")
 
-    collect = command("collect", _collect, "lake", "data")
+    collect = command("collect", _collect, "lake", "data", may_take=["landed"])
     collect.add_argument("kind", choices=_RESPONSES)
-    collect.add_argument("--landed", metavar="DIR", help="read one file per response from here")
     collect.add_argument("--stock-folders", action="store_true", help="split each day by stock")
-    collect.add_argument("--allow-failures", action="store_true", help="status 0 if checks fail")
+
+    audited = command("audit", _audit, "lake", "landed", may_take=["data"])
+    audited.add_argument("kind", choices=_AUDITS)
+
+    for options in (collect, audited, command("gate", _gate, "lake", "data")):
+        options.add_argument("--allow-failures", action="store_true", help="end with status 0")
+
+    imported = command("import", _import, "lake", may_take=["data"])
+    for table in ("quotes", "bars", "articles"):
+        imported.add_argument(f"--{table}", nargs="+", default=(), metavar="DIR")
 
     for options in (command("load", _load, "lake"), command("health", _health, "lake")):
         options.add_argument("--at", type=datetime.fromisoformat, help="ISO time, by default now")
@@ -236,6 +299,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("catch-up", _catch_up, "lake")
     command("rebuild", _rebuild, "lake", may_take=["data"])
+    command("replay", _replay, "lake", "data")
     command("reclassify", _reclassify, "lake", "data")
     command("repair", _repair, "lake")
     command("latest", _latest, "lake", "out")
@@ -253,5 +317,6 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "lake", may_take=["data"])
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--every", help="such as '1 minute'; by default take what is there and end")
+    for options in (stream, command("live", _live, "lake", "data")):
+        options.add_argument("--every", help="such as '1 minute'; else take what is there and end")
     return parser

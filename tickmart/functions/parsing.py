@@ -1,7 +1,9 @@
 """Readers for the text that the sources send. What cannot be read becomes null."""
 
+import json
 import secrets
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,6 +81,29 @@ def parse_json_object(text: Column, fields: str) -> Column:
     )
 
 
+def json_complaint(text: Column) -> Column:
+    """What is wrong, and where, with a text that ``parse_json_object`` refused; null for null.
+
+    Spark's parser keeps its message to itself, so Python's is asked. The message never quotes the
+    text, which may hold credentials.
+    """
+
+    def complain(refused: str | None) -> str | None:
+        if refused is None:
+            return None
+        try:
+            json.loads(refused)
+        except (ValueError, RecursionError) as error:
+            return str(error)
+        return "Expecting one object of standard JSON"
+
+    @F.arrow_udf("string")
+    def explain_json(texts: pa.Array) -> pa.Array:
+        return pa.array(map(complain, texts.to_pylist()), pa.string(), size=len(texts))
+
+    return explain_json(text)
+
+
 def _sole_object(text: Column, fields: str) -> Column:
     """Parse the text as the first element of a list whose second and last is a seal.
 

@@ -33,6 +33,7 @@ from tickmart.sources.tables import KeyedTable
 
 SCHEDULED_JOB = "scheduled_load"
 RECOVERY_JOB = "recovery_load"
+STREAM_JOB = "stream_load"
 RECOVERY_FILE_LIMIT = 100
 
 
@@ -113,12 +114,20 @@ class Loader(ABC):
                 pending = pending.orderBy(*ledger.LISTING_ORDER).limit(max(max_files, 0))
             self._load(with_run(pending, RECOVERY_JOB), order)
 
+    def take_listed(self, manifests: DataFrame, order: Sequence[str]) -> None:
+        """Load the unmarked files of some manifests, which may arrive in any order.
+
+        The first row in ``order`` wins its key, even over a stored one.
+        """
+        with self._unmarked(manifests.where(F.col("source") == self.source)) as pending:
+            self._load(with_run(pending, STREAM_JOB), order, displace_by=order)
+
     def restore(self, marks: DataFrame) -> None:
         """Bring the lake to the state that an existing ledger describes."""
         own = marks.where(F.col("source") == self.source)
         first_marks = first_per_key(own, ["silver_path"], RUN_COLUMNS)
         with self.lake.loading(), staged(first_marks) as marked:
-            self._insert(self._rows(marked), star.FILE_ORDER)
+            self._insert(self._rows(marked), star.FILE_ORDER, displace_by=())
             self.lake.ops.ledger.insert_absent(marked)
         self.mart.refresh()
 
@@ -128,8 +137,8 @@ class Loader(ABC):
         """The lake's own silver rows of this source."""
 
     @abstractmethod
-    def _insert(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Store the first row of each key that the mart lacks."""
+    def _insert(self, rows: DataFrame, order: Sequence[str], displace_by: Sequence[str]) -> None:
+        """Store the first row of each key that the mart lacks; see ``Mart.add_quotes``."""
 
     @abstractmethod
     def _origins(self, rows: DataFrame) -> DataFrame:
@@ -168,7 +177,9 @@ class Loader(ABC):
         named = F.regexp_replace("run_id", r"/\d{4}-\d\d-\d\d$", "").alias(subject)
         return without(rows, failures.select(named).distinct(), [subject])
 
-    def _load(self, taken: DataFrame, order: Sequence[str]) -> None:
+    def _load(
+        self, taken: DataFrame, order: Sequence[str], displace_by: Sequence[str] = ()
+    ) -> None:
         if taken.isEmpty():
             return
         # One shuffle drops the copies and leaves a bare row for each file that has no usable one.
@@ -176,7 +187,7 @@ class Loader(ABC):
         candidates = found.unionByName(taken, allowMissingColumns=True)
         with staging() as keep:
             batch = keep(last_per_key(candidates, ["silver_path"], ["is_usable"]))
-            self._insert(batch.where("is_usable"), order)
+            self._insert(batch.where("is_usable"), order, displace_by)
             self._before_marking()
             report = keep(self._verify(batch))
             self.lake.ops.load_reports.insert_absent(report)
@@ -220,8 +231,8 @@ class QuoteLoader(Loader):
         rest = among(super()._own_silver(later), later, ["silver_path"])
         return found.unionByName(rest.select(*found.columns))
 
-    def _insert(self, rows: DataFrame, order: Sequence[str]) -> None:
-        self.mart.add_quotes(rows, order)
+    def _insert(self, rows: DataFrame, order: Sequence[str], displace_by: Sequence[str]) -> None:
+        self.mart.add_quotes(rows, order, displace_by)
 
     def _origins(self, rows: DataFrame) -> DataFrame:
         return self.lake.mart.quotes.near(rows).join(self.lake.mart.stocks.read(), "stock_id")
@@ -237,10 +248,11 @@ class NewsLoader(Loader):
     def _silver_table(self) -> KeyedTable:
         return self.lake.silver.articles
 
-    def _insert(self, rows: DataFrame, order: Sequence[str]) -> None:
+    def _insert(self, rows: DataFrame, order: Sequence[str], displace_by: Sequence[str]) -> None:
         articles = star.first_articles(rows, order)
-        is_classified = "standardized_title" in articles.columns
-        self.mart.add_news(articles if is_classified else self._classifier.classify(articles))
+        if "standardized_title" not in articles.columns:
+            articles = self._classifier.classify(articles)
+        self.mart.add_news(articles, displace_by)
 
     def _origins(self, rows: DataFrame) -> DataFrame:
         return self.mart.stored_news(rows).withColumnRenamed("source_record_id", "article_id")

@@ -117,6 +117,17 @@ def quote_polls(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("doc").isNull() | (F.col("call") == QUOTE_CALL))
 
 
+def off_hours_polls(parsed: DataFrame) -> DataFrame:
+    """The quote polls that were made while the market was closed."""
+    return quote_polls(parsed).where(~in_market_hours(F.col("collected_at")))
+
+
+def quote_obstacle() -> Column:
+    """Why a payload that has all its fields still gives no silver quote; null if it gives one."""
+    untimed = F.col("collected_at").isNull()
+    return F.when(untimed, "unreadable_time").when(~has_stock(), "bad_stock")
+
+
 def with_quote_columns(parsed: DataFrame) -> DataFrame:
     """Add the typed columns of a silver quote. A snapshot is timed by its collection."""
     output = F.col("doc.response.body.output")

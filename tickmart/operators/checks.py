@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import wall_clock
+from tickmart.functions.parsing import json_complaint, parse_json_object
 from tickmart.functions.text import is_missing, names_where
-from tickmart.operators import broker, ledger
-from tickmart.operators.rows import with_membership
+from tickmart.operators import broker, feeds, ledger
+from tickmart.operators.rows import with_computed, with_membership
 
 REQUIRED_QUOTE_COLUMNS = ("stock_code", "price_at", "current_price", "collection_id")
 REQUIRED_ARTICLE_COLUMNS = ("article_id", "title", "published_at", "collection_id")
@@ -36,6 +37,7 @@ class Check:
     def results(self, checked: DataFrame, job: str, at: datetime | None = None) -> DataFrame:
         """One result per checked row. Checking a subject again gives the same ``result_path``."""
         subject = F.concat_ws("/", *self.subject)
+        collection = "collection_id" if "collection_id" in checked.columns else "string(NULL)"
         return checked.select(
             F.concat_ws("/", F.lit(job), subject, F.lit(self.name)).alias("result_path"),
             F.lit(job).alias("dag_id"),
@@ -48,12 +50,16 @@ class Check:
             F.expr("coalesce('failed: ' || reason, 'passed') AS message"),
             F.to_json(F.struct("reason", *self.details)).alias("details"),
             wall_clock(at).alias("checked_at"),
+            F.expr(collection).alias("collection_id"),
         )
 
 
 RAW_QUOTE = Check(ledger.QUOTES, "raw", "quote_payload", details=["missing_fields", "rt_cd"])
 BRONZE_BROKER = Check(ledger.QUOTES, "bronze", "broker_record", details=["found_collection_id"])
 SILVER_QUOTE = Check(ledger.QUOTES, "silver", "quote_file", ["silver_path"], ["null_columns"])
+SILVER_QUOTE_ROWS = Check(ledger.QUOTES, "silver", "quote_rows", details=["obstacle"])
+RAW_DAILY = Check("broker_daily", "raw", "daily_payload")
+RAW_PAGE = Check("filings", "raw", "list_page", ["collection_id", "page_no"])
 RAW_FEED = Check(
     ledger.NEWS, "raw", "feed_poll", details=["missing_fields", "item_count", "xml_error"]
 )
@@ -61,6 +67,9 @@ BRONZE_FEED = Check(ledger.NEWS, "bronze", "feed_record", details=["xml_error"])
 SILVER_NEWS = Check(
     ledger.NEWS, "silver", "article_files", ["collection_id", "created_date"], ["invalid_paths"]
 )
+FILE_FINDINGS = ("found_collection_id", "error", "file_path")
+BROKER_FILE = Check(ledger.QUOTES, "bronze", "broker_file", details=FILE_FINDINGS)
+FEED_FILE = Check(ledger.NEWS, "bronze", "feed_file", details=FILE_FINDINGS)
 
 
 def with_verdict(rows: DataFrame, **rules: Column) -> DataFrame:
@@ -82,10 +91,21 @@ def failed(checked: DataFrame) -> DataFrame:
 
 
 def require_passed(checked: DataFrame) -> None:
-    """The strict gate, for a caller that would rather stop than go on without some rows."""
-    failures = failed(checked).count()
-    if failures:
-        raise QualityError(f"{failures} rows failed their check")
+    """The strict gate, for a caller that would rather stop than go on without some rows.
+
+    The error counts the failures by source, stage, check and message, or by reason for rows that
+    are not filed as results yet. Each of these is one of a few names that the checks define.
+    """
+    names = ("source", "stage", "check_name", "message", "reason")
+    known = [name for name in names if name in checked.columns]
+    kinds = failed(checked).groupBy(*known).count().collect()
+    if kinds:
+        lines = sorted(
+            " ".join([*(f"{name}={kind[name]}" for name in known), f"({kind['count']})"])
+            for kind in kinds
+        )
+        total = sum(kind["count"] for kind in kinds)
+        raise QualityError("\n  ".join([f"{total} rows failed their check:", *lines]))
 
 
 def require_columns(rows: DataFrame, required: Sequence[str], table: str) -> None:
@@ -136,6 +156,13 @@ def bronze_broker_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def bronze_broker_files(payloads: DataFrame) -> DataFrame:
+    """``bronze_broker_records`` for single files, with the parser's ``error`` for broken ones."""
+    checked = bronze_broker_records(broker.parse_payloads(payloads))
+    broken = checked.withColumn("payload", F.expr("if(reason = 'bad_json', payload, NULL)"))
+    return broken.withColumn("error", json_complaint(F.col("payload")))
+
+
 def silver_quote_files(quotes: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every written or listed quote file must be there, with no null in a required column."""
     require_columns(quotes, ["silver_path", *REQUIRED_QUOTE_COLUMNS], "the silver quote table")
@@ -194,6 +221,28 @@ def bronze_feed_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def bronze_feed_files(texts: DataFrame) -> DataFrame:
+    """A poll's file must have bytes, parse as JSON and XML, and hold its folder's collection.
+
+    The rows have the folder's ``collection_id`` and the file's ``text``, null if there is no file.
+    Adds ``found_collection_id`` and, for either kind of broken text, the parser's ``error``.
+    """
+    fields = "collection_id STRING, response STRUCT<body STRING>"
+    is_empty, is_object = is_missing(F.col("text")), F.col("record").isNotNull()
+    parsed = with_computed(texts, "record", parse_json_object(F.col("text"), fields))
+    error = F.when(is_object, feeds.xml_error(F.col("record.response.body"))).otherwise(
+        json_complaint(F.when(~is_empty & ~is_object, F.col("text")))
+    )
+    found = parsed.withColumn("found_collection_id", F.col("record.collection_id"))
+    return with_verdict(
+        with_computed(found, "error", error),
+        missing_or_empty=is_empty,
+        bad_json=~is_object,
+        bad_xml=F.col("error").isNotNull(),
+        id_mismatch=is_misfiled(found),
+    )
+
+
 def is_misfiled(polls: DataFrame) -> Column:
     """Whether a poll names another id than its folder does. Only single files have both ids."""
     has_both = "found_collection_id" in polls.columns

@@ -66,6 +66,11 @@ def _read_feed(body: Column) -> Column:
     return read_rss(body)
 
 
+def xml_error(body: Column) -> Column:
+    """The parser's message for a body that is absent or not well-formed XML, else null."""
+    return _read_feed(body)["error"]
+
+
 def parse_polls(polls: DataFrame) -> DataFrame:
     """One row per distinct poll, with its time ``polled_at`` and its ``feed`` or ``xml_error``."""
     distinct = polls.dropDuplicates(["collection_id"])

@@ -19,6 +19,8 @@ from tickmart.sources.scratch import stage
 
 FILE_ORDER = ("processed_at", "silver_path")
 BAR_ORDER = (*FILE_ORDER, "price_date")
+# Unlike the order of files, this one is the same whenever and however often polls are processed.
+COLLECTION_ORDER = ("collection_id",)
 QUOTE_KEY = ("stock_code", "price_at")
 STOCK_ATTRIBUTES = ("stock_name", "market_division_code", "market_name", "industry_name")
 

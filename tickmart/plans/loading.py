@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.jobs import landing, restore
 from tickmart.jobs.collect_news import ingest_news
 from tickmart.jobs.collect_prices import ingest_quotes
 from tickmart.jobs.journal import with_run
@@ -92,6 +93,17 @@ def rebuild_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.summary()
 
 
+def replay_bronze_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day of silver and of the facts holds after a lake is restored from its bronze."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    landing.route_responses(
+        lake, data["broker_payloads"], data["feed_payloads"], data["disclosure_pages"]
+    )
+    restore.replay_bronze(lake, data.classifier())
+    return restore.daily_inventory(lake)
+
+
 def stock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock dimension with gapless ids after quotes, then bars, then filings have filled it."""
     data = Dataset(spark, data_dir)

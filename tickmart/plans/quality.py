@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.jobs import gate
 from tickmart.jobs.journal import record_results
 from tickmart.operators import broker, checks, feeds, ledger, monitoring, star
 from tickmart.plans.dataset import Dataset
@@ -58,6 +59,14 @@ def check_silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recorded(data, checks.SILVER_NEWS, findings)
 
 
+def enforce_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each quote and news collection when only those that pass are loaded."""
+    data = Dataset(spark, data_dir)
+    lake, payloads = data.new_lake(), data["broker_payloads"]
+    gate.collect_and_load(lake, payloads, data["feed_payloads"], data.classifier())
+    return gate.verdicts(lake, broker.off_hours_polls(broker.parse_payloads(payloads)))
+
+
 def verify_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote files whose row is not in the ledger's mart under their own collection."""
     data = Dataset(spark, data_dir)

@@ -1,10 +1,12 @@
 """The streams, each run until it has taken all files that are there, and what they leave stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
+from tickmart.operators.star import QUOTE_KEY
 from tickmart.plans.dataset import Dataset
-from tickmart.streaming import alerts, news, quotes
+from tickmart.streaming import alerts, chaining, news, quotes
 
 
 def stream_collect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +74,22 @@ def stream_overdue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     manifests, marks = data.stream("silver_manifests"), data.stream("load_ledger")
     alerts.watch_overdue(lake, manifests, marks).awaitTermination()
     return lake.ops.overdue_files.read().drop("file_day")
+
+
+def stream_payloads_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote facts that chained streams leave in one lake, with their files and ledger marks."""
+    data = Dataset(spark, data_dir)
+    lake, key = data.new_lake(), list(QUOTE_KEY)
+    chaining.keep_live(lake, data.stream("broker_payloads"))
+    marks = lake.ops.ledger.read().groupBy("silver_path").agg(F.count("*").alias("marks"))
+    books = (
+        lake.silver.quotes.read()
+        .join(marks, "silver_path", "left")
+        .groupBy(*key)
+        .agg(F.expr("count(*) AS file_count"), F.expr("coalesce(sum(marks), 0) AS ledger_marks"))
+    )
+    newest = lake.mart.last_quotes.read().selectExpr(
+        "stock_code", "last_price_at AS price_at", "true AS is_latest"
+    )
+    facts = Mart(lake).read(PRICE_TIMELINE).select(*key, "collection_id", "current_price")
+    return facts.join(books, key, "left").join(newest, key, "left").fillna({"is_latest": False})

@@ -61,6 +61,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it is there."""
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+
+
 def partition_columns(spark: SparkSession, folder: str) -> list[str] | None:
     """The columns in the ``column=value`` folders above one data file, or None without any."""
     store, location = _locate(spark, folder)

@@ -390,7 +390,7 @@ class Ops(Zone):
         """The latest result of every check that this lake's jobs ran."""
         return self._appended(
             "check_results",
-            f"{_RESULT}, details STRING, file_day DATE, checked_date DATE",
+            f"{_RESULT}, details STRING, collection_id STRING, file_day DATE, checked_date DATE",
             key=["result_path"],
             partition_by=["file_day", "checked_date"],
             derived={

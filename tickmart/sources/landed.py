@@ -3,15 +3,14 @@
 Each returns the shape of the matching input table, so every job runs on either.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickmart.functions.parsing import parse_json_object, parse_seoul_time
 from tickmart.operators.rows import with_computed
+from tickmart.sources import files
 from tickmart.sources.inputs import SCHEMAS
 
 
@@ -19,15 +18,20 @@ def read_broker_files(spark: SparkSession, root: str) -> DataFrame:
     """Payloads under ``stock_code=/collected_date=/collection_id=``; empty for an empty file."""
     folders = "stock_code STRING, collected_date DATE, collection_id STRING"
     return _whole_files(spark, root, folders).selectExpr(
-        "collection_id", "stock_code", "collected_date", "text AS payload"
+        "collection_id", "stock_code", "collected_date", "text AS payload", "file_path"
     )
 
 
-def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Polls under ``source_feed=/collected_date=/collection_id=``, with the id that each holds."""
+def read_feed_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each ``text`` and ``file_path`` under ``source_feed=/collected_date=/collection_id=``."""
     folders = "source_feed STRING, collected_date DATE, collection_id STRING"
+    return _whole_files(spark, root, folders)
+
+
+def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """``read_feed_texts`` as polls, with the id that each holds."""
     found = "record.collection_id AS found_collection_id"
-    return _records(_whole_files(spark, root, folders), SCHEMAS["feed_payloads"], found)
+    return _records(read_feed_texts(spark, root), SCHEMAS["feed_payloads"], found)
 
 
 def read_disclosure_files(spark: SparkSession, root: str) -> DataFrame:
@@ -56,21 +60,6 @@ def read_quality_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_silver_files(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
-    """Parquet files, or folders of them, with each row's file as its ``silver_path``.
-
-    A time or day may be stored as ISO text, if it is so in all the files. It then means the
-    wall-clock that it shows, and unreadable text is null.
-    """
-    declared = StructType.fromDDL(SCHEMAS[table])
-    stored = dict(spark.read.parquet(*paths, recursiveFileLookup=True).dtypes)
-    as_text = {f.name: f.dataType for f in declared if stored.get(f.name) == "string"}
-    fields = [StructField(f.name, StringType()) if f.name in as_text else f for f in declared]
-    rows = spark.read.schema(StructType(fields)).parquet(*paths, recursiveFileLookup=True)
-    typed = {name: F.col(name).try_cast(data_type) for name, data_type in as_text.items()}
-    return rows.withColumns(typed | {"silver_path": F.col("_metadata.file_path")})
-
-
 def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
     """A hand-kept UTF-8 CSV file with ``line_no`` in file order and empty fields as empty text."""
     rows = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding="UTF-8")
@@ -80,9 +69,12 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = "") -> DataFrame:
+    empty = _empty_files(spark, root + pattern, folders)
+    if not files.has_data(spark, root):
+        return empty
     reader = spark.read.schema(f"text STRING, {folders}").option("basePath", root)
     texts = reader.text(root + pattern, wholetext=True)
-    return texts.unionByName(_empty_files(spark, root + pattern, folders))
+    return texts.select("*", "_metadata.file_path").unionByName(empty)
 
 
 def _empty_files(spark: SparkSession, pattern: str, folders: str) -> DataFrame:
@@ -97,13 +89,17 @@ def _empty_files(spark: SparkSession, pattern: str, folders: str) -> DataFrame:
     def below_root(path: str) -> Column:
         return F.regexp_extract(path, f"/{fields[0].name}=.*", 0).alias("path")
 
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
     def folder_value(field: StructField) -> Column:
+        # A value is escaped once in its folder's name and once more in the URI.
         value = F.regexp_extract("path", f"/{field.name}=([^/]*)", 1)
-        return F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))).try_cast(field.dataType)
+        return unescaped(unescaped(value)).try_cast(field.dataType).alias(field.name)
 
-    paths = listed.select(below_root("value"))
-    empty = paths.subtract(scanned.select(below_root("_metadata.file_path")))
-    return empty.select(F.lit("").alias("text"), *(folder_value(f).alias(f.name) for f in fields))
+    paths = listed.select(below_root("value"), F.col("value").alias("file_path"))
+    empty = paths.join(scanned.select(below_root("_metadata.file_path")), "path", "left_anti")
+    return empty.select(F.lit("").alias("text"), *map(folder_value, fields), "file_path")
 
 
 def _records(texts: DataFrame, fields: str, *more: str) -> DataFrame:

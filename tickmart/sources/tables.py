@@ -211,12 +211,15 @@ class AppendTable(KeyedTable):
         return [None] * (_NULL_PARTITION in values) + sorted(values - {_NULL_PARTITION})
 
     def stream(self) -> DataFrame:
-        """The rows as they are first written, without later corrections."""
-        if not self.exists():
-            raise ValueError(f"nothing has been written to {self.path} yet")
+        """The rows as they are first written, without later corrections. There may be none yet."""
+        files.make_folder(self.spark, self.path)
+        # Each batch has its partition columns last, which Spark cannot tell from an empty folder.
+        levels = self._levels()
+        names = [name for name in self.schema.names if name not in levels] + levels
+        stored = StructType([self.schema[name] for name in names])
         return self.spark.readStream.load(
-            self.path, self.file_format, self.schema, maxBytesPerTrigger=BYTES_PER_BATCH
-        )
+            self.path, self.file_format, stored, maxBytesPerTrigger=BYTES_PER_BATCH
+        ).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""

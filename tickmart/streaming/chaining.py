@@ -1,11 +1,60 @@
 """A lake's own tables as stream inputs, so that one stage feeds the next."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.functions.clock import iso_text
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources.lake import Lake
+from tickmart.streaming import alerts, quotes
+
+# The stages of a live lake and the tables that they follow. A wave reads what earlier ones wrote.
+_WAVES = (
+    [(quotes.collect_checked, "broker_payloads")],
+    [
+        (quotes.load_listed, "silver_manifests"),
+        (quotes.track_last_quotes, "silver_quotes"),
+        (alerts.watch_quality, "quality_files"),
+    ],
+    [(alerts.watch_overdue, "silver_manifests", "load_ledger")],
+)
+
+
+def keep_live(lake: Lake, payloads: DataFrame, interval: str | None = None) -> None:
+    """Run ``live_stages`` until all have ended. If one fails, the others are stopped with it."""
+    with live_stages(lake, payloads, interval) as stages:
+        while stages:
+            stages = [stage for stage in stages if not stage.awaitTermination(1)]
+
+
+@contextmanager
+def live_stages(
+    lake: Lake, payloads: DataFrame, interval: str | None = None
+) -> Iterator[list[StreamingQuery]]:
+    """The quote collector, the loader and the monitors as streams, stopped when the block ends.
+
+    Only the collector reads ``payloads``; the others follow the lake, which may still be empty.
+    Each has its own saved progress. With an ``interval`` all run side by side; without one, each
+    takes what there is once the stages before it have ended.
+    """
+
+    def follow(table: str) -> DataFrame:
+        return payloads if table == "broker_payloads" else own_stream(lake, table)
+
+    stages = []
+    with ExitStack() as running:
+        for wave in _WAVES:
+            for start, *tables in wave:
+                stages.append(start(lake, *map(follow, tables), interval))
+                running.callback(stages[-1].stop)
+            if interval is None:
+                for stage in stages:
+                    stage.awaitTermination()
+        yield stages
 
 
 def own_stream(lake: Lake, table: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.functions.money import to_volume
 from tickmart.functions.parsing import is_finite
-from tickmart.jobs.collect_prices import ingest_quotes
+from tickmart.jobs.collect_prices import collect_quotes, ingest_quotes
 from tickmart.jobs.journal import with_run
+from tickmart.jobs.load import STREAM_JOB, QuoteLoader
 from tickmart.jobs.mart import PRICE_TIMELINE, Mart
 from tickmart.operators import ledger, star
 from tickmart.sources.lake import Lake
@@ -21,6 +22,24 @@ def collect(lake: Lake, payloads: DataFrame, interval: str | None = None) -> Str
     return for_each_batch(payloads, lambda batch: ingest_quotes(lake, batch), progress, interval)
 
 
+def collect_checked(lake: Lake, payloads: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """``collect`` the long way: through bronze, and with a stored result for every check."""
+    lake, progress = lake.patient(), lake.stream_progress("collect_checked_quotes")
+    return for_each_batch(payloads, lambda batch: collect_quotes(lake, batch), progress, interval)
+
+
+def load_listed(lake: Lake, manifests: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Load, verify and mark the lake's own silver files as their manifests appear.
+
+    The least collection wins a stock and time, even if it is collected last.
+    """
+
+    def handle(batch: DataFrame) -> None:
+        QuoteLoader(lake.patient()).take_listed(batch, star.COLLECTION_ORDER)
+
+    return for_each_batch(manifests, handle, lake.stream_progress("load_listed_quotes"), interval)
+
+
 def load(lake: Lake, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the stock dimension, the quote facts and the ledger current as silver rows arrive."""
     lake, progress = lake.patient(), lake.stream_progress("load_quotes")
@@ -31,7 +50,7 @@ def load_batch(lake: Lake, quotes: DataFrame) -> None:
     """The file that was written first wins its stock and time, even if it arrives last."""
     mart = Mart(lake)
     usable = quotes.where("stock_code IS NOT NULL").drop(*star.SILVER_ONLY_COLUMNS)
-    stamped = with_run(usable.dropDuplicates(["silver_path"]), "stream_load")
+    stamped = with_run(usable.dropDuplicates(["silver_path"]), STREAM_JOB)
     with lake.loading(), staged(stamped) as rows:
         mart.add_quotes(rows, displace_by=star.FILE_ORDER)
         lake.ops.ledger.insert_absent(rows.withColumn("source", F.lit(ledger.QUOTES)))
