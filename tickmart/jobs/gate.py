@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import seoul_time
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.collect_news import collect_news
 from tickmart.jobs.collect_prices import collect_quotes
@@ -26,9 +27,10 @@ def collect_and_load(
     """Collect quotes and news, stop each collection at its first failed check, and load the rest.
 
     A file that fails its silver check stays unloaded and unmarked. A failure never holds up
-    another collection: if ``strict``, ``QualityError`` is raised only when all else is done.
+    another collection: if ``strict``, ``QualityError`` is raised only when all else is done. The
+    loaders open only the manifests from the day of the run on; older files wait for a recovery.
     """
-    problems = []
+    today, problems = seoul_time().date(), []
     for collect in (
         partial(collect_quotes, lake, payloads),
         partial(collect_news, lake, polls, classifier, to_mart=True),
@@ -38,7 +40,7 @@ def collect_and_load(
         except QualityError as problem:
             problems.append(str(problem))
     for loader in (QuoteLoader, NewsLoader):
-        loader(lake, only_passed=True).recover(max_files=None, order=star.COLLECTION_ORDER)
+        loader(lake, only_passed=True).recover(today, max_files=None, order=star.COLLECTION_ORDER)
     if problems:
         raise QualityError("\n".join(problems))
 
