@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tickmart.llm import queries
-from tickmart.llm.ordinal import SparseRows, fit_ordinal
+from tickmart.llm.ordinal import SparseRows, fit_ordinal, trend_scores
 from tickmart.llm.quality import fit_quality_model, score_quality
 
 
@@ -22,6 +22,27 @@ def test_regression_recovers_weights_and_thresholds():
     assert model.thresholds == pytest.approx(thresholds, abs=0.06)
 
 
+def test_trend_scores_are_correlations_in_standard_errors():
+    chance = np.random.default_rng(1)
+    levels = chance.integers(3, size=400)
+    features = np.column_stack([chance.random(400) - levels, chance.random(400), np.ones(400)])
+    rows = SparseRows(np.arange(0, 1_201, 3), np.tile([0, 1, 2], 400), features.ravel())
+    expected = [20 * np.corrcoef(column, levels)[0, 1] for column in features.T[:2]]
+    assert trend_scores(rows, 10**levels, 3) == pytest.approx([*expected, 0], abs=0.01)
+    assert not trend_scores(rows, np.zeros(400), 3).any()
+
+
+def test_one_telling_word_outweighs_the_many_that_stood_beside_it(spark):
+    def text(n):
+        return prose(n, 300) + " rubbish" * (n % 8 == 0)
+
+    docs = documents(spark, [(n, text(n)) for n in range(80)])
+    model = fit_quality_model(docs, ratings(spark, [(n, int(n % 8 > 0)) for n in range(80)]))
+    unseen = [(n, text(n)) for n in range(80, 160)] + [(1, prose(0, 300) + " " + prose(8, 300))]
+    scored = score_quality(documents(spark, unseen), model, 1).collect()
+    assert all(row.keep == (row.doc_id % 8 > 0) for row in scored)
+
+
 def test_held_out_documents_are_graded_in_order_and_good_ones_kept(spark, data_root):
     folder = str(data_root / "sf0.1")
     docs = queries.read_table(spark, folder, "documents")
@@ -31,7 +52,7 @@ def test_held_out_documents_are_graded_in_order_and_good_ones_kept(spark, data_r
     means = scored.selectExpr("grade", "expected_grade", "int(keep) AS kept").groupBy("grade")
     _, expected, kept = zip(*sorted(means.avg("expected_grade", "kept").collect()))
     assert expected[0] + 0.25 < expected[1] < expected[2] - 0.25
-    assert max(kept[:2]) < 0.1 and kept[2] > 0.99
+    assert max(kept[:2]) < 0.05 and kept[2] > 0.99
 
 
 def test_odd_rows_get_scores_and_keep_their_columns(spark):

@@ -39,6 +39,21 @@ class OrdinalModel(NamedTuple):
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def trend_scores(rows: SparseRows, ratings: np.ndarray, width: int) -> np.ndarray:
+    """By how many standard errors each column rises with the grade; 0 if the grades are all one.
+
+    This is the test for a linear trend of Cochran and Armitage, on the ranks of the grades.
+    """
+    grades, levels = np.unique(ratings, return_inverse=True)
+    if len(grades) < 2:
+        return np.zeros(width, np.float32)
+    each = np.ones(len(levels))
+    sums = rows.transposed_times(each, width)
+    squares = rows._replace(values=rows.values**2).transposed_times(each, width)
+    trends = rows.transposed_times((levels - levels.mean()) / levels.std(), width)
+    return trends / np.sqrt(np.maximum(squares - sums**2 / len(levels), 1e-3))
+
+
 def fit_ordinal(
     rows: SparseRows, ratings: np.ndarray, width: int, l1: float, l2: float, steps: int
 ) -> OrdinalModel:

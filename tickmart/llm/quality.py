@@ -4,6 +4,7 @@ The model is fitted on a bounded sample of rated documents, whose features the e
 Scoring is one pass over the corpus without a shuffle.
 """
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -15,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm.arrays import as_lists, count_pairs, mix, offsets_of
-from tickmart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from tickmart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal, trend_scores
 from tickmart.llm.texts import byte_sizes, chunks, hash_terms, map_chunks, tokenize, whole_text
 from tickmart.operators.rows import first_per_key
 
 WORD_FEATURES = 1 << 18
 SHAPE_FEATURES = 1 << 12
 
+_WIDTH = WORD_FEATURES + SHAPE_FEATURES
 _WORD_VALUE = 0.25
+# About the largest trend score that chance alone gives to any of so many words.
+_CHANCE_TREND = math.sqrt(2 * math.log(WORD_FEATURES))
 
 
 def fit_quality_model(
@@ -49,7 +53,10 @@ def fit_quality_model(
     rows, answers = _collect_examples(distinct.orderBy("doc_id").select("grade", "text"))
     # Arrow would otherwise hold on to the sample's memory for as long as the process lives.
     pa.default_memory_pool().release_unused()
-    return fit_ordinal(rows, answers, WORD_FEATURES + SHAPE_FEATURES, l1, l2, steps)
+    scales = _feature_scales(rows, answers)
+    rows = rows._replace(values=rows.values * scales[rows.columns])
+    model = fit_ordinal(rows, answers, _WIDTH, l1, l2, steps)
+    return model._replace(weights=model.weights * scales)
 
 
 def score_quality(
@@ -107,6 +114,17 @@ def _shapes(terms: pa.Array, bare: pa.Array) -> np.ndarray:
     return (1 + hashes % (SHAPE_FEATURES - 1)).astype(np.int32)
 
 
+def _feature_scales(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
+    """Shrink the words whose trend over the grades could be chance, which raises their penalty.
+
+    Otherwise the fit explains a badly rated text by the many rare words that happen to be in it,
+    and leaves too little weight on the few that made it bad (Zou, "The adaptive lasso", 2006).
+    """
+    scales = np.minimum((trend_scores(rows, grades, _WIDTH) / _CHANCE_TREND) ** 2, 1)
+    scales[WORD_FEATURES:] = 1
+    return scales
+
+
 def _collect_examples(graded: DataFrame) -> tuple[SparseRows, np.ndarray]:
     """The features and grades of a bounded sample."""
     schema = "grade int, columns array<int>, values array<float>"
