@@ -63,6 +63,16 @@ def test_bytes_do_not_depend_on_order_or_partitions(spark, tmp_path):
     assert contents(tmp_path / "one") == contents(tmp_path / "two")
 
 
+def test_one_row_repeated_very_often_is_spread_over_the_shards(spark, tmp_path):
+    repeated = pages(spark, PAGES[:5] + [(200, "https://a.example/hot", "again")] * 17_000)
+    manifest = write_archive(repeated, str(tmp_path), ArchiveLayout(shard_bytes=1 << 20))
+    assert max(records for _, records in manifest.groupBy("shard").sum("records").collect()) < 4_000
+    kinds = read_archive(spark, str(tmp_path)).where("page_id = 200")
+    kinds = kinds.groupBy("record_type", "refers_to")
+    counted = kinds.agg(F.count("*"), F.count_distinct("record_id"))
+    assert_same_rows(counted, [("response", None, 1, 1), ("revisit", 200, 16_999, 16_999)])
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     whole, stopped = tmp_path / "whole", tmp_path / "stopped"
     write_archive(pages(spark), str(whole), SMALL)

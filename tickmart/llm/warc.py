@@ -4,7 +4,7 @@ Records are sorted into ranges of URL and page id, and a task writes each range
 files of a bounded compressed size. The same rows give the same bytes however they were partitioned.
 A file is written under a temporary name and renamed to one that holds its digest, so a repeated or
 speculative task can only produce the file that is there already. The manifest is written last, and
-only what it lists belongs to the archive. Payloads are shuffled once.
+only what it lists belongs to the archive. Payloads are shuffled once, unless whole rows repeat.
 """
 
 import gzip
@@ -26,9 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickmart.functions.binding import constant
 from tickmart.llm.warc_records import Capture, CorruptArchive, format_record, parse_records
-from tickmart.operators.rows import first_per_key, join_on
+from tickmart.operators.rows import first_per_key, join_on, without
 from tickmart.sources import files
-from tickmart.sources.scratch import staged
+from tickmart.sources.scratch import staging
 
 _MANIFEST = pa.schema(
     {"file": "string", "shard": "int32", "records": "int64", "bytes": "int64", "sha256": "string"}
@@ -46,7 +46,9 @@ _RECORDS = pa.schema(
         "file": "string",
     }
 )
-_KEY = ["url", "page_id", "sha1"]
+_PAGE = ["url", "page_id", "sha1"]
+_KEY = [*_PAGE, "copy"]
+_COPIES_AT_ONCE = 1 << 14
 _SAMPLES_PER_SHARD = 32
 _BOUNDARY_CHARS = 200
 _READ_BYTES = 4 << 20
@@ -91,7 +93,10 @@ def write_archive(
         F.unhex(F.sha1(payload)).alias("sha1"),
         payload.alias("payload"),
     )
-    with staged(rows.select(*_KEY, F.length("payload").alias("bytes"))) as keys:
+    with staging() as keep:
+        keys = keep(rows.select(*_PAGE, F.length("payload").alias("bytes")))
+        repeats = keep(keys.groupBy(*_PAGE).count().where("count > 1"))
+        keys, rows = _numbered(keys, repeats), _numbered(rows, repeats)
         boundaries = _boundaries(keys, layout)
         # A revisit's mark sorts just before its page, which saves joining the payloads.
         marked = rows.unionByName(_revisits(keys, layout), allowMissingColumns=True)
@@ -120,13 +125,29 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return by_file.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def _numbered(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts from 0 among the rows that agree in URL, page id and payload.
+
+    ``repeats`` has the ``count`` of each such group. A group is cut down to one row and made again
+    in blocks, so that no task has to see all of it and the numbers do not depend on partitions.
+    """
+    first = rows.withColumn("copy", F.lit(0).cast("long"))
+    if repeats.isEmpty():
+        return first
+    once = first_per_key(join_on(rows, repeats, _PAGE, "inner"), _PAGE, ["count"])
+    blocks = once.selectExpr("*", f"explode(sequence(0L, count - 1, {_COPIES_AT_ONCE}L)) AS start")
+    dealt = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *_PAGE, "start")
+    copy = f"explode(sequence(start, least(start + {_COPIES_AT_ONCE}, count) - 1)) AS copy"
+    return without(first, repeats, _PAGE).unionByName(dealt.selectExpr(*rows.columns, copy))
+
+
 def _revisits(keys: DataFrame, layout: ArchiveLayout) -> DataFrame:
     """The key of each row whose payload is repeated, with the ``original`` of that payload."""
     large = keys.where(F.col("bytes") >= layout.revisit_min_bytes)
     repeated = large.groupBy("sha1").count().where("count > 1")
     originals = first_per_key(large, ["sha1"], [F.desc("page_id"), F.desc("url")])
     originals = originals.join(repeated, "sha1").selectExpr("sha1", "(url, page_id) AS original")
-    return join_on(large.select(*_KEY).distinct(), originals, ["sha1"], "inner")
+    return join_on(large.select(*_KEY), originals, ["sha1"], "inner")
 
 
 def _range_key() -> Column:
@@ -134,6 +155,7 @@ def _range_key() -> Column:
         F.coalesce(F.left("url", F.lit(_BOUNDARY_CHARS)), F.lit("")).alias("url"),
         F.coalesce("page_id", F.lit(-(2**63))).alias("page_id"),
         F.hex("sha1").alias("sha1"),
+        "copy",
     )
 
 
@@ -148,7 +170,7 @@ def _boundaries(keys: DataFrame, layout: ArchiveLayout) -> list[dict]:
     shards = min(math.ceil(total / layout.shard_bytes), layout.max_shards)
     size, priority = shards * _SAMPLES_PER_SHARD, F.pmod(F.xxhash64(*_KEY), 2**53) / 2**53 / weight
     drawn = keys.select(priority.alias("priority"), _range_key().alias("key"))
-    drawn = drawn.where(F.col("priority") < 2 * size / total).distinct()
+    drawn = drawn.where(F.col("priority") < 2 * size / total)
     sample = sorted(row.key for row in drawn.orderBy("priority", "key").take(size))
     cuts = {sample[len(sample) * shard // shards] for shard in range(1, shards) if sample}
     return [cut.asDict() for cut in sorted(cuts)]
@@ -156,8 +178,8 @@ def _boundaries(keys: DataFrame, layout: ArchiveLayout) -> list[dict]:
 
 def _range_of(boundaries: list[dict]) -> Column:
     """How many of the sorted boundaries the row's key has reached, by binary search."""
-    table = constant(boundaries, "array<struct<url: string, page_id: long, sha1: string>>")
-    key = _range_key()
+    fields = "url: string, page_id: long, sha1: string, copy: long"
+    table, key = constant(boundaries, f"array<struct<{fields}>>"), _range_key()
 
     def advance(reached: Column, step: Column) -> Column:
         return F.when(F.get(table, reached + step - 1) <= key, reached + step).otherwise(reached)
@@ -180,14 +202,13 @@ def _write_shards(folder: str, layout: ArchiveLayout, batches: Batches) -> Itera
 
 def _members(rows: Iterable[dict], layout: ArchiveLayout) -> Iterator[bytes]:
     """A gzip member for each of the sorted pages."""
-    for first, same in groupby(rows, lambda row: Capture(*(row[name] for name in _KEY))):
-        original, copies = None, count()
+    for capture, same in groupby(rows, lambda row: Capture(*(row[name] for name in _KEY))):
+        original = capture
         for row in same:
             if row["payload"] is None:
-                original = first._replace(**row["original"])
+                original = capture._replace(**row["original"], copy=0)
             else:
-                capture = first._replace(copy=next(copies))
-                record = format_record(capture, row["payload"], layout.date, original or capture)
+                record = format_record(capture, row["payload"], layout.date, original)
                 yield zlib.compress(record, layout.gzip_level, wbits=31)
 
 
