@@ -1,7 +1,7 @@
 """Replaying bronze and importing silver. All payloads, keys and files are made up for the tests."""
 
 from collections import defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
@@ -117,6 +117,30 @@ def test_a_replay_marks_what_it_loads_and_a_second_changes_nothing(spark, lake):
     assert values(lake.ops.ledger.read(), "silver_path") == values(listed, "silver_path")
 
 
+def test_a_replay_since_a_day_leaves_earlier_polls_out(spark, lake):
+    tuesday = date(2025, 4, 1)
+    later = {"collected_at": f"{tuesday}T10:00:00+09:00"}
+    calls = [
+        payload(quote_document("old")),
+        payload(daily_document("bars", [{"stck_bsop_date": "20250331", "stck_clpr": "9"}])),
+        payload(quote_document("new") | later) | {"collected_date": tuesday},
+    ]
+    polls = [poll("old", "09:00:00", item("1")), poll("new", "09:00:00", item("2")) | later]
+    pages = [page("old", filing("7")), page("new", filing("8")) | later]
+    landing.route_responses(
+        lake,
+        frame(spark, "broker_payloads", calls),
+        frame(spark, "feed_payloads", polls),
+        frame(spark, "disclosure_pages", pages),
+    )
+    restore.replay_bronze(lake, TitleClassifier(), since=tuesday)
+    silver, mart = lake.silver, lake.mart
+    for table in (silver.quotes, silver.articles, silver.filings, mart.quotes):
+        assert values(table.read(), "collection_id") == ["new"]
+    assert values(mart.events.read(), "event_id") == ["filings:8", "news_rss:2"]
+    assert silver.bars.read().isEmpty() and lake.ops.ledger.read().count() == 2
+
+
 def test_replaying_an_empty_lake_leaves_it_empty(lake):
     restore.replay_bronze(lake, TitleClassifier())
     assert restore.daily_inventory(lake).isEmpty()

@@ -159,7 +159,8 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
 
 def _replay(spark: SparkSession, arguments: Arguments) -> None:
     """Restore silver and the mart from the lake's own bronze."""
-    restore.replay_bronze(Lake(spark, arguments.lake), _dataset(spark, arguments).classifier())
+    classifier = _dataset(spark, arguments).classifier()
+    restore.replay_bronze(Lake(spark, arguments.lake), classifier, arguments.since)
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
@@ -299,11 +300,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("catch-up", _catch_up, "lake")
     command("rebuild", _rebuild, "lake", may_take=["data"])
-    command("replay", _replay, "lake", "data")
     command("reclassify", _reclassify, "lake", "data")
     command("repair", _repair, "lake")
     command("latest", _latest, "lake", "out")
 
+    replay = command("replay", _replay, "lake", "data")
+    replay.add_argument("--since", type=date.fromisoformat, help="first day of the polls")
+
     compact = command("compact", _compact, "lake", may_take=["data"])
     compact.add_argument("--days", nargs="+", type=date.fromisoformat, help="by default all")
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.functions.parsing import day_named_in
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.collect_filings import ingest_filings
 from tickmart.jobs.collect_news import replay_news
@@ -19,24 +21,39 @@ from tickmart.operators import star
 from tickmart.sources.foreign import read_silver_files
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staged
+from tickmart.sources.tables import AppendTable
 
 
-def replay_bronze(lake: Lake, classifier: TitleClassifier) -> None:
+def replay_bronze(lake: Lake, classifier: TitleClassifier, since: date | None = None) -> None:
     """Restore silver, manifests, mart and ledger of all four sources from the lake's own bronze.
 
     Among rival rows the earliest poll wins, as it did when they came one by one. Every step adds
     only what is absent, so a replay may stop anywhere and a second one changes nothing.
+
+    With ``since``, the polls of earlier days are left out, and their broker and feed folders are
+    not opened. There is no last day, since silver must end up with each article's last version.
     """
-    ingest_quotes(lake, lake.bronze.quotes.read())
-    compact_quotes(lake, lake.silver.quotes.read())
-    QuoteLoader(lake).recover(max_files=None, order=star.COLLECTION_ORDER)
-    ingest_bars(lake, lake.bronze.daily.read())
-    replay_news(lake, classifier)
-    NewsLoader(lake).recover(max_files=None)
-    ingest_filings(lake, lake.bronze.disclosures.read())
+    bronze = lake.bronze
+    ingest_quotes(lake, _days_since(bronze.quotes, since))
+    compact_quotes(lake, _days_since(lake.silver.quotes, since))
+    QuoteLoader(lake).recover(since, max_files=None, order=star.COLLECTION_ORDER)
+    ingest_bars(lake, _days_since(bronze.daily, since))
+    replay_news(lake, _days_since(bronze.feeds, since), classifier)
+    NewsLoader(lake).recover(since, max_files=None)
+    pages = bronze.disclosures.read()
+    if since:
+        pages = pages.where(F.coalesce(day_named_in(F.col("collected_at")) >= since, F.lit(True)))
+    ingest_filings(lake, pages)
     Mart(lake).publish(*VIEWS)
 
 
+def _days_since(table: AppendTable, first: date | None) -> DataFrame:
+    """The rows of a table of days from ``first`` on, and those without a day."""
+    if first is None:
+        return table.read()
+    return table.read([day for day in table.partitions() if day is None or day >= str(first)])
+
+
 def import_silver(
     lake: Lake,
     quotes: Sequence[str] = (),
