@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import data_folder, documents, odd_rows, sample_rows, sha256
@@ -68,6 +70,60 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         assert_same_rows(result, [(1, expected)] * 2 + rows[2:])
 
 
+def test_a_term_counts_and_is_changed_however_far_it_is_from_the_mention(spark):
+    gap = "and " * 20_000
+    rows = [(1, f"Halvorsen {gap}a@b.example"), (2, f"a@b.example {gap}Halvorsen")]
+    rows += [(3, "Zorblax c@d.example")] * 8 + [(4, f"Zorblax {gap}c@d.example")]
+    others = [(5, "hall and others")] * 200
+    result = sanitize(documents(spark, rows + others)).collect()
+    assert Counter((row.doc_id, row.text.replace(gap, "... ")) for row in result) == {
+        (1, "hal* ... [EMAIL]"): 1,
+        (2, "[EMAIL] ... hal*"): 1,
+        (3, "[REMOVED] [EMAIL]"): 8,
+        (4, "[REMOVED] ... [EMAIL]"): 1,
+        (5, "hall and others"): 200,
+    }
+
+
+def test_words_inside_a_mention_or_joined_to_it_count_too(spark):
+    rows = [(1, "zorblax@b.example")] * 9 + [(2, "Zorblax: zorblax@b.example")]
+    rows += [(3, "quux10.0.0.1")] * 2
+    others = [(4, "others")] * 100
+    expected = [(1, "[EMAIL]")] * 9 + [(2, "[REMOVED]: [EMAIL]")] + [(3, "[REMOVED][IP]")] * 2
+    assert_same_rows(sanitize(documents(spark, rows + others)).drop("spans"), expected + others)
+
+
+def test_the_changed_words_equal_those_of_counting_every_pair(spark):
+    chance, docs = random.Random(5), []
+    for _ in range(300):
+        owners = chance.sample(range(90), chance.choice([0, 0, 1, 1, 3]))
+        words = [f"w{int(chance.paretovariate(0.6))}" for _ in range(80)]
+        words += [f"name{owner // 2}" for owner in owners if chance.random() < 0.8]
+        docs.append(([f"{box}{owner}@b.example" for owner in owners for box in "uv"], words))
+    alone = Counter(item for entities, words in docs for item in {*entities, *words})
+    both = Counter((e, word) for entities, words in docs for e in entities for word in set(words))
+
+    def is_risky(entity, word):
+        share, together = alone[entity] / len(docs), both[entity, word]
+        return together >= 2 and math.log(together / alone[word] / share) > -0.8 * math.log(share)
+
+    expected = [[w for w in words if any(is_risky(e, w) for e in found)] for found, words in docs]
+    texts = [" ".join(entities + words) for entities, words in docs]
+    assert sum(map(len, expected)) > 50
+    for row in sanitize(documents(spark, list(enumerate(texts)))).collect():
+        changed = sorted((start, end) for kind, start, end in row.spans if kind != "email")
+        assert [texts[row.doc_id][start:end] for start, end in changed] == expected[row.doc_id]
+
+
+def test_a_repeated_directory_loses_every_name(spark):
+    names = " ".join(f"name{n}" for n in range(5_000))
+    addresses = " ".join(f"box{n}@b.example" for n in range(5_000))
+    others = [(2, "nameless")] * 50
+    result = sanitize(documents(spark, [(1, f"{names} {addresses}")] * 2 + others))
+    masked = " ".join(["nam*"] * 5_000 + ["[EMAIL]"] * 5_000)
+    assert_same_rows(result.drop("spans"), [(1, masked)] * 2 + others)
+
+
 def test_odd_rows_and_overlapping_mentions(spark):
     long = "x" * 200_000
     rows = [*odd_rows(), (None, "+1.2.3.4 567 89"), (None, f"{long} @ {'9' * 200_000} a@b.c")]

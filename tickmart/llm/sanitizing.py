@@ -1,6 +1,6 @@
 """Information-theoretic sanitization (Sánchez and Batet, "C-sanitized", JASIST 2016).
 
-Masking an address is not enough if the words around it give it away. An entity c carries
+Masking an address is not enough if other words of the text give it away. An entity c carries
 IC(c) = -log p(c) of information, of which a term t discloses PMI(c; t) = log p(c | t) / p(c).
 The probabilities are shares of all documents of the corpus. A term that discloses too much is
 generalized to its first letters, or removed if even those disclose too much.
@@ -11,14 +11,13 @@ entity are ever shuffled or written to scratch space.
 
 import re
 import string
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm.arrays import count_pairs
@@ -31,21 +30,20 @@ _STEM_LENGTH = 3
 _WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
 _FOLD_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _COUNTED_BYTES = 8 << 20
-_CONTEXT_BYTES = 1 << 18
+_CONTENT_BYTES = 1 << 18
+_CONTENTS = "row long, entities array<string>, terms array<string>, bared array<string>"
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def sanitize(
-    docs: DataFrame, max_disclosure: float = 0.8, context_words: int = 20, min_support: int = 2
-) -> DataFrame:
+def sanitize(docs: DataFrame, max_disclosure: float = 0.8, min_support: int = 2) -> DataFrame:
     """``doc_id``, the sanitized ``text`` and the ``spans`` of the original text that were changed.
 
     The mentions of personal data come first in ``spans`` and become ``[EMAIL]``, ``[IP]``,
     ``[CARD]`` or ``[PHONE]``. Spans of the kinds ``generalized`` and ``removed`` follow, each kind
-    by start. A term co-occurs with an entity when it stands within ``context_words`` of a mention.
-    If it does so in ``min_support`` documents or more, and discloses over ``max_disclosure`` of
-    the entity's information, it is changed throughout those documents.
+    by start. A term co-occurs with an entity when it stands anywhere in a document that mentions
+    it. If it does so in ``min_support`` documents or more, and discloses over ``max_disclosure`` of
+    the entity's information, it is changed throughout every document that mentions the entity.
 
     There is one result per row, whatever its id. A null text is empty, and a text without a
     mention is never changed. Repeated rows count as often as they occur, as they would in
@@ -54,39 +52,56 @@ def sanitize(
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     scanned = with_computed(texts, "spans", mentions(F.col("text")))
+    discloses = partial(_discloses, texts.count(), max_disclosure)
     with staging() as keep:
         exposed = keep(
             scanned.where("size(spans) > 0").withColumn("row", F.monotonically_increasing_id())
         )
-        contexts = keep(
-            exposed.mapInArrow(
-                partial(_contexts, context_words), "row long, entity string, terms array<string>"
-            ).withColumn("entity", F.xxhash64("entity"))
-        )
-        pairs = contexts.select("row", "entity", F.explode("terms").alias("term"))
-        together = pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-        supported = together.where(F.col("with_both") >= min_support)
-        entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-        counts = join_on(supported, entities, ["entity"])
-        counts = join_on(counts, keep(_document_counts(texts, min_support)), ["term"])
-        risky = keep(_disclosing(counts, texts.count(), max_disclosure))
+        contents = keep(exposed.mapInArrow(_contents, _CONTENTS))
+        entities = keep(_recurring_entities(contents, min_support))
+        terms = among(contents, entities.select("row").distinct(), ["row"])
+        terms = terms.select("row", F.explode(F.concat("terms", "bared")).alias("term"))
+        counts = keep(_document_counts(texts, contents, min_support))
+        pairs = join_on(join_on(terms, counts, ["term"], "inner"), entities, ["row"], "inner")
+        # No pair is in more documents than its rarer half. Most are harmless even then.
+        pairs = keep(pairs.where(discloses(F.least("with_entity", "with_term"))))
+        together = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
+        supported = together.where(F.col("count") >= min_support)
+        risky = keep(supported.where(discloses(F.col("count"))).select("entity", "term"))
         by_row = among(pairs, risky, ["entity", "term"]).groupBy("row")
         marked = exposed.join(by_row.agg(F.collect_set("term").alias("risky")), "row", "left")
         rewritten = stage(marked.mapInArrow(_rewrite, f"doc_id long, text string, spans {SPANS}"))
     return scanned.where("size(spans) = 0").unionByName(rewritten)
 
 
-def _document_counts(texts: DataFrame, least: int) -> DataFrame:
+def _recurring_entities(contents: DataFrame, least: int) -> DataFrame:
+    """``row``, ``entity`` and ``with_entity`` for the entities of ``least`` documents or more.
+
+    Entities that are in the very same documents are disclosed by the same terms, so one stands for
+    them all. A repeated list of addresses thus costs no more pairs than a single address.
+    """
+    named = contents.select("row", F.explode("entities").alias("entity"))
+    mentioned = named.withColumn("entity", F.xxhash64("entity"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    by_entity = mentioned.groupBy("entity")
+    totals = by_entity.agg(F.count("*").alias("with_entity"), digest.alias("rows"))
+    alike = totals.where(F.col("with_entity") >= least).groupBy("with_entity", "rows")
+    chosen = alike.agg(F.min("entity").alias("entity")).drop("rows")
+    return join_on(mentioned, chosen, ["entity"], "inner")
+
+
+def _document_counts(texts: DataFrame, contents: DataFrame, least: int) -> DataFrame:
     """In how many of all texts each term and stem occurs, if in ``least`` or more."""
     counted = texts.select("text").mapInArrow(_count_terms, "term string, documents long")
-    totals = counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    bared = contents.select(F.explode("bared").alias("term"), F.lit(1).alias("documents"))
+    totals = counted.unionByName(bared).groupBy("term").agg(F.sum("documents").alias("with_term"))
     return totals.where(F.col("with_term") >= least)
 
 
-def _disclosing(counts: DataFrame, documents: int, max_disclosure: float) -> DataFrame:
+def _discloses(documents: int, max_disclosure: float, with_both: Column) -> Column:
     information = F.log(documents / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_term"))
-    return counts.where(disclosed > max_disclosure * information).select("entity", "term")
+    disclosed = information + F.log(with_both / F.col("with_term"))
+    return disclosed > max_disclosure * information
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -120,21 +135,24 @@ def _replaced(text: str, edits: list[tuple[int, int, str | None]]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _contexts(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """For each entity of each document, the distinct terms and stems around its mentions."""
-    schema = pa.schema({"row": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.string())})
-    for chunk in chunks(batches, _CONTEXT_BYTES):
-        around: dict[tuple[int, str], set[str]] = {}
-        for doc in chunk.to_pylist():
-            words = _words(doc["text"], doc["spans"])
-            for span in doc["spans"]:
-                before = bisect_right(words, span["start"], key=re.Match.end)
-                after = bisect_left(words, span["end"], key=re.Match.start)
-                near = [word[0] for word in words[max(before - width, 0) : after + width]]
-                entity = entity_of(span["kind"], doc["text"][span["start"] : span["end"]])
-                around.setdefault((doc["row"], entity), set()).update(near, map(_stem, near))
-        rows, entities = zip(*around)
-        yield pa.record_batch([rows, entities, list(map(list, around.values()))], schema=schema)
+def _terms(text: str, spans: list[dict]) -> set[str]:
+    words = {word[0] for word in _words(text, spans)}
+    return {*words, *map(_stem, words)}
+
+
+def _contents(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each document, its distinct entities and the distinct terms and stems of its whole text.
+
+    ``bared`` has those that only masking lays bare, as the word was joined to a mention.
+    """
+    for chunk in chunks(batches, _CONTENT_BYTES):
+        found = []
+        for text, spans in zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist()):
+            named = {entity_of(span["kind"], text[span["start"] : span["end"]]) for span in spans}
+            terms = _terms(text, [])
+            found.append((list(named), list(terms), list(_terms(text, spans) - terms)))
+        lists = [pa.array(column, pa.list_(pa.string())) for column in zip(*found)]
+        yield pa.record_batch([chunk["row"], *lists], names=["row", "entities", "terms", "bared"])
 
 
 def _rewrite(batches: Batches) -> Iterator[pa.RecordBatch]:
