@@ -54,6 +54,47 @@ def test_an_empty_file_fails_the_bronze_check(spark, tmp_path):
     ]
 
 
+def test_empty_files_are_found_without_gathering_all_paths(spark, tmp_path, monkeypatch):
+    def refuse(*args, **options):
+        raise AssertionError("the list of all files was asked for")
+
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", refuse)
+    monkeypatch.setattr(type(spark.read), "load", refuse)
+    days = [MONDAY + timedelta(n) for n in range(3)]
+    contents = {"blank": "", "full": "{}"}
+    polls = [(feed, day, *content) for feed in "ab" for day in days for content in contents.items()]
+    for feed, day, name, text in polls:
+        folder = tmp_path / f"source_feed={feed}/collected_date={day}/collection_id={name}"
+        land(folder / "data.json", text)
+        for hidden in ("_SUCCESS", ".draft", "_temporary/data.json", "data.json._COPYING_"):
+            land(folder / hidden, "")
+    texts = landed.read_feed_texts(spark, str(tmp_path))
+    assert values(texts, "source_feed", "collected_date", "collection_id", "text") == polls
+
+
+def test_empty_files_are_the_same_on_a_store_that_only_spark_opens(spark, tmp_path):
+    for name in ("a b+c", "d%3Ae", "가#[1]"):
+        land_quote(tmp_path / "my zone", name, "")
+    land_quote(tmp_path / "my zone", "full", "{}")
+    mount = "fs.viewfs.mounttable.landed.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    found = []
+    for top in (tmp_path.as_uri(), "viewfs://landed/in"):
+        payloads = landed.read_broker_files(spark, f"{top}/my zone").where("payload = ''")
+        rows = values(payloads, "collection_id", "file_path")
+        found.append({name: path.removeprefix(top) for name, path in rows})
+    assert found[0] == found[1]
+    assert sorted(found[0]) == ["a b+c", "d:e", "가#[1]"]
+
+
+def test_an_empty_page_is_told_from_an_empty_manifest(spark, tmp_path):
+    collection = tmp_path / "bgn_de=20250330/end_de=20250331/collection_id=a"
+    land(collection / "manifest.json", "")
+    land(collection / "page_no=0002/data.json", "")
+    pages = landed.read_disclosure_files(spark, str(tmp_path))
+    assert values(pages, "collection_id", "page_no") == [("a", 2)]
+
+
 def test_a_feed_under_another_id_fails_the_bronze_check(spark, tmp_path):
     day = tmp_path / f"source_feed=markets/collected_date={MONDAY}"
     for folder in "ab":

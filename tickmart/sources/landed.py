@@ -3,14 +3,13 @@
 Each returns the shape of the matching input table, so every job runs on either.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickmart.functions.parsing import parse_json_object, parse_seoul_time
 from tickmart.operators.rows import with_computed
-from tickmart.sources import files
+from tickmart.sources import files, listing
 from tickmart.sources.inputs import SCHEMAS
 
 
@@ -69,7 +68,7 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = "") -> DataFrame:
-    empty = _empty_files(spark, root + pattern, folders)
+    empty = _empty_files(spark, root, folders, pattern)
     if not files.has_data(spark, root):
         return empty
     reader = spark.read.schema(f"text STRING, {folders}").option("basePath", root)
@@ -77,18 +76,10 @@ def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = ""
     return texts.select("*", "_metadata.file_path").unionByName(empty)
 
 
-def _empty_files(spark: SparkSession, pattern: str, folders: str) -> DataFrame:
-    """An empty ``text`` for each file that Spark lists but, as it has no bytes, never scans.
-
-    Both sides come from Spark's own listing of the folders; no file is opened.
-    """
-    scanned = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"value": pa.array(scanned.inputFiles(), pa.string())}))
+def _empty_files(spark: SparkSession, root: str, folders: str, pattern: str) -> DataFrame:
+    """An empty ``text`` for each file that Spark lists but, as it has no bytes, never scans."""
     fields = StructType.fromDDL(folders)
 
-    def below_root(path: str) -> Column:
-        return F.regexp_extract(path, f"/{fields[0].name}=.*", 0).alias("path")
-
     def unescaped(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
@@ -97,8 +88,8 @@ def _empty_files(spark: SparkSession, pattern: str, folders: str) -> DataFrame:
         value = F.regexp_extract("path", f"/{field.name}=([^/]*)", 1)
         return unescaped(unescaped(value)).try_cast(field.dataType).alias(field.name)
 
-    paths = listed.select(below_root("value"), F.col("value").alias("file_path"))
-    empty = paths.join(scanned.select(below_root("_metadata.file_path")), "path", "left_anti")
+    below_root = F.regexp_extract("file_path", f"/{fields[0].name}=.*", 0)
+    empty = listing.empty_files(spark, root, pattern).withColumn("path", below_root)
     return empty.select(F.lit("").alias("text"), *map(folder_value, fields), "file_path")
 
 
