@@ -18,6 +18,9 @@ QUERIES = (
     queries.search_embedding_codes,
     queries.archive_pages,
     queries.find_benchmark_overlap,
+    queries.rank_documents_for_items,
+    queries.remove_repeated_passages,
+    queries.list_shared_openings,
 )
 
 

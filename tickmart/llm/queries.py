@@ -1,6 +1,7 @@
 """The corpus operators as named queries, ``(spark, data_dir) -> DataFrame``, over whole tables.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations`` as Parquet.
 """
 
 import os
@@ -13,20 +14,25 @@ from tickmart.llm import personal_data, secret_scan
 from tickmart.llm.bpe import Tokenizer
 from tickmart.llm.decontamination import check_documents
 from tickmart.llm.hamming_search import nearest_codes, sign_code
+from tickmart.llm.lexical_search import rank_documents
 from tickmart.llm.lm_scoring import score_documents, train_language_model
 from tickmart.llm.near_duplicates import near_duplicate_classes
+from tickmart.llm.prefix_trie import PrefixTrie, build_trie
 from tickmart.llm.quality import fit_quality_model, score_quality
 from tickmart.llm.sanitizing import sanitize
 from tickmart.llm.secret_samples import labelled_tokens
 from tickmart.llm.secret_scan import MarkovJudge, SecretScanner
 from tickmart.llm.sharding import assign_shards
 from tickmart.llm.spans import listed
+from tickmart.llm.substring_dedup import remove_repeats
+from tickmart.llm.texts import whole_text
 from tickmart.llm.warc import read_archive, write_archive
 from tickmart.operators.rows import spread
 from tickmart.sources.scratch import new_folder
 
 SHARDS = 256
 NEIGHBORS = 10
+RANKED_DOCUMENTS = 20
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXIC, JUNK, GOOD = range(3)
 
@@ -141,6 +147,38 @@ def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its words best, with scores."""
+    items = read_table(spark, data_dir, "benchmark")
+    return rank_documents(_documents(spark, data_dir), items, RANKED_DOCUMENTS)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those in passages seen earlier, and a digest of the others."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def list_shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of first turns that a conversation has, with what sharing it would save."""
+    return trie_report(build_trie(read_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes under their least members, each with a digest of the conversations ending there."""
+    return trie.nodes.join(trie.ending_digests(), "node_id", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
