@@ -273,6 +273,24 @@ def test_masking_keeps_unknown_fields_and_is_done_after_one_pass(spark):
     assert (first.changed_count, second.changed_count, second.payload) == (3, 0, first.payload)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        '{"authentication":{"response":{"body":{"refresh":"made-up"},"body":{"token_type":"B"}}}}',
+        '{"authentication":{"response":{"body":{"refresh":"made-up"}}},"authentication":null}',
+        r'{"\u0061uthentication":{"response":{"body":{"refresh":"made-up"}}},"authentication":1}',
+        r'{"request":{"headers":{"\u0061ppkey":"made-up"},"headers":{}}}',
+        '{"authentication":{"request":[[1]],"response":{"body":{"refresh":"made-up"}}}}',
+        '{"request":{"headers":{"appkey":{"nested":"made-up"},"appsecret":"***redacted***"}}}',
+    ],
+)
+def test_no_credential_hides_behind_a_repeated_escaped_or_odd_member(spark, text):
+    parsed = broker.parse_payloads(frame(spark, "broker_payloads", [payload(text, "a")]))
+    masked = mask_broker_payloads(parsed).first()
+    assert "made-up" not in masked.payload and json.loads(masked.payload)
+    assert masked.changed_count == 1
+
+
 def test_text_that_cannot_be_masked_is_never_copied(spark, lake):
     cut = payload(json.dumps(quote_document("cut"))[:-9], "cut")
     payloads = frame(spark, "broker_payloads", [cut, payload(quote_document("whole"))])

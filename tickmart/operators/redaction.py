@@ -2,11 +2,15 @@
 
 import json
 import re
-from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tickmart.functions.binding import let
 
 MASK = "***redacted***"
 
@@ -23,11 +27,7 @@ _EDITS = {
         "response": {"body": HARMLESS_TOKEN_FIELDS},
     },
 }
-# A repeated key can hide a credential from the parser, but not from this pattern.
-_UNMASKED = (
-    rf'"(?:{"|".join(HEADER_MASKS)}|access_token)"\s*:\s*+'
-    rf'(?!null|"(?:Bearer )?{re.escape(MASK)}")'
-)
+_EDITED = pa.struct([("text", pa.string()), ("changes", pa.int32())])
 
 
 def mask_broker_payloads(parsed: DataFrame) -> DataFrame:
@@ -37,33 +37,49 @@ def mask_broker_payloads(parsed: DataFrame) -> DataFrame:
     and its place, under a repeated key too. Unreadable text could hide a secret anywhere and
     becomes null.
     """
-    token_fields = F.map_keys("doc.authentication.response.body")
-    extra_fields = F.array_except(token_fields, F.lit(list(HARMLESS_TOKEN_FIELDS)))
-    changes = (
-        _exposed_count(F.col("doc.request.headers"), HEADER_MASKS)
-        + _exposed_count(F.col("doc.authentication.request.body"), TOKEN_REQUEST_MASKS)
-        + F.coalesce(F.array_size(extra_fields), F.lit(0))
-    )
     readable = F.when(F.col("doc").isNotNull(), F.col("payload"))
-    exposed = F.when((F.col("changed_count") > 0) | F.col("payload").rlike(_UNMASKED), readable)
-    masked = F.coalesce(_edited(exposed), readable)
-    return parsed.withColumn("changed_count", changes).withColumn("payload", masked)
+    edited = _edited(F.when(~_is_clean(F.col("payload")), readable))
+    return parsed.withColumns(
+        {
+            "changed_count": F.coalesce(edited["changes"], F.lit(0)),
+            "payload": F.coalesce(edited["text"], readable),
+        }
+    )
 
 
 def mask_disclosure_pages(pages: DataFrame) -> DataFrame:
     """Mask the API key in ``request`` and add ``changed_count``."""
-    params = F.col("request.params")
-    masked_key = F.when(params["crtfc_key"].isNotNull(), MASK)
-    counted = pages.withColumn("changed_count", _exposed_count(params, {"crtfc_key": MASK}))
-    return counted.withColumn("request", F.col("request").withField("params.crtfc_key", masked_key))
+    key = F.col("request.params.crtfc_key")
+    masked = F.col("request").withField("params.crtfc_key", F.when(key.isNotNull(), MASK))
+    counted = pages.withColumn("changed_count", F.when(key != MASK, 1).otherwise(0))
+    return counted.withColumn("request", masked)
+
+
+def _is_clean(payload: Column) -> Column:
+    """Whether the ``_EDITS`` are sure to change nothing, so that the text can stay in the JVM.
+
+    A repeated key could hide a credential from any lookup. Spark's variant parser refuses such a
+    text; in a session where it does not, no text counts as clean.
+    """
+
+    def holds(document: Column, path: str, how: dict | tuple | str) -> list[Column]:
+        if isinstance(how, dict):
+            return [test for name in how for test in holds(document, f"{path}.{name}", how[name])]
+        value = F.try_variant_get(document, path, "string")
+        if isinstance(how, str):
+            return [value.isNull() | (value == how)]
+        extra = F.array_except(F.json_object_keys(value), F.lit(list(how)))
+        return [F.coalesce(F.array_size(extra) == 0, F.lit(True))]
 
+    def all_hold(document: Column) -> Column:
+        return reduce(and_, holds(document, "$", _EDITS), document.isNotNull())
 
-def _exposed_count(fields: Column, masks: Mapping[str, str]) -> Column:
-    return sum(F.when(fields[name] != mask, 1).otherwise(0) for name, mask in masks.items())
+    refuses_repeats = F.try_parse_json(F.lit('{"key": 0, "key": 0}')).isNull()
+    return refuses_repeats & let(F.try_parse_json(payload), all_hold)
 
 
 def _edited(payload: Column) -> Column:
-    """Well-formed JSON text after the ``_EDITS``. Only rows with a secret send their text."""
+    """Well-formed JSON ``text`` after the ``_EDITS``, and the number of ``changes``."""
     separators = re.compile(r"[\s,:]*")
 
     def members(text):
@@ -79,18 +95,23 @@ def _edited(payload: Column) -> Column:
 
     def edit(text, how):
         if isinstance(how, str):
-            return text if text == "null" else json.dumps(how)
+            is_safe = text == "null" or (text.startswith('"') and json.loads(text) == how)
+            return (text, 0) if is_safe else (json.dumps(how), 1)
         if how is None or not text.startswith("{"):
-            return text
-        if isinstance(how, tuple):
-            parts = [lead + value for name, lead, value in members(text) if name in how]
-        else:
-            parts = [lead + edit(value, how.get(name)) for name, lead, value in members(text)]
-        return "{" + ",".join(parts) + "}"
-
-    @F.arrow_udf("string")
+            return text, 0
+        parts, changes = [], 0
+        for name, lead, value in members(text):
+            if isinstance(how, tuple):
+                kept, count = (value, 0) if name in how else (None, 1)
+            else:
+                kept, count = edit(value, how.get(name))
+            parts += [lead + kept] if kept else []
+            changes += count
+        return "{" + ",".join(parts) + "}", changes
+
+    @F.arrow_udf(from_arrow_type(_EDITED))
     def mask_credentials(payloads: pa.Array) -> pa.Array:
         texts = (text.as_py() for text in payloads)
-        return pa.array([text and edit(text.strip(), _EDITS) for text in texts], pa.string())
+        return pa.array([text and edit(text.strip(), _EDITS) for text in texts], _EDITED)
 
     return mask_credentials(payload)
