@@ -1,17 +1,23 @@
 """Collecting under the quality gate. All payloads and keys are made up for the tests."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, sql_records
-from tests.made_up import frame, item, payload, poll, quote_document, values
+from tests.made_up import at, frame, item, payload, poll, quote_document, values
+from tickmart.cli import main
 from tickmart.headlines.classifier import TitleClassifier
-from tickmart.jobs import gate
-from tickmart.operators import broker
+from tickmart.jobs import gate, journal
+from tickmart.jobs.collect_news import collect_news
+from tickmart.jobs.collect_prices import collect_quotes, ingest_quotes
+from tickmart.jobs.load import NewsLoader, QuoteLoader
+from tickmart.operators import broker, checks
 from tickmart.operators.checks import QualityError
 from tickmart.plans import quality
+from tickmart.streaming import alerts, chaining
 
 
 def test_each_collection_stops_at_its_first_failure_and_holds_up_no_other(spark, lake):
@@ -68,6 +74,88 @@ def test_each_collection_stops_at_its_first_failure_and_holds_up_no_other(spark,
     assert values(lake.mart.classifications.read(), "standardized_title") == ["둘째", "처음"]
 
 
+def priced_and_unpriced(spark):
+    documents = [quote_document("priced"), quote_document("unpriced", "10:01:00", stck_prpr="junk")]
+    return frame(spark, "broker_payloads", list(map(payload, documents)))
+
+
+def test_a_file_that_was_never_checked_is_held_until_it_passes(spark, lake, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    polls = frame(spark, "feed_payloads", [poll("news", "09:00:00", item("1"))])
+    with monkeypatch.context() as patch:
+        patch.setattr(journal, "record_results", stop)
+        with pytest.raises(InterruptedError):
+            collect_quotes(lake, priced_and_unpriced(spark))
+        with pytest.raises(InterruptedError):
+            collect_news(lake, polls, TitleClassifier())
+    assert lake.silver.quotes.exists() and not lake.silver.manifests.exists()
+
+    def load():
+        for loader in (QuoteLoader, NewsLoader):
+            loader(lake, only_passed=True).recover()
+
+    main(["repair", f"--lake={lake.root}"])
+    load()
+    assert values(lake.ops.load_reports.read(), "outcome") == ["held"] * 3
+    assert not (lake.mart.quotes.exists() or lake.mart.events.exists() or lake.ops.ledger.exists())
+
+    with pytest.raises(SystemExit, match="null_values"):
+        main(["recheck", f"--lake={lake.root}"])
+    load()
+    assert values(lake.mart.quotes.read(), "collection_id") == ["priced"]
+    assert values(lake.mart.events.read(), "collection_id") == ["news"]
+    assert lake.ops.ledger.read().count() == 2
+
+
+def test_the_short_way_is_gated_too(spark, lake):
+    ingest_quotes(lake, priced_and_unpriced(spark))
+    QuoteLoader(lake, only_passed=True).recover()
+    assert values(lake.ops.load_reports.read(), "outcome") == ["held", "inserted"]
+    (loaded,) = values(lake.mart.quotes.read(), "silver_path")
+    assert loaded.endswith("=priced") and values(lake.ops.ledger.read(), "silver_path") == [loaded]
+
+
+def test_a_pass_that_turns_into_a_failure_raises_one_alert_and_closes_the_gate(spark, lake):
+    def alerted():
+        alerts.watch_quality(lake, chaining.own_stream(lake, "quality_files")).awaitTermination()
+        return values(lake.ops.quality_alerts.read(), "stage", "failure_count")
+
+    ingest_quotes(lake, frame(spark, "broker_payloads", [payload(quote_document("a"))]))
+    assert alerted() == []
+    stored = lake.silver.quotes.read()
+    lake.silver.quotes.upsert(stored.replace(100.0, None, "current_price"))
+    for _ in range(2):
+        gate.recheck_silver(lake)
+    assert alerted() == [("silver", 1)]
+    results = lake.ops.check_results
+    assert values(results.history(), "revision", "status") == [(1, "pass"), (2, "fail")]
+    assert values(results.read(), "status") == ["fail"]
+    QuoteLoader(lake, only_passed=True).recover()
+    assert not lake.ops.ledger.exists()
+
+
+def test_a_failure_that_a_retry_overwrites_at_once_still_counts(spark, lake):
+    for reason in (None, "bad_status", None):
+        checked = frame(spark, "collection_id STRING, reason STRING", [("a", reason)])
+        found = checks.RAW_DAILY.results(checks.with_verdict(checked), "test", at("10:00"))
+        journal.record_results(lake, found)
+    alerts.watch_quality(lake, chaining.own_stream(lake, "quality_files")).awaitTermination()
+    assert values(lake.ops.quality_alerts.read(), "attempt_count", "failure_count") == [(3, 1)]
+
+
+def test_stored_quote_failures_keep_the_parsers_error(spark, lake):
+    cut = json.dumps(quote_document("any"))[:-9]
+    damaged = frame(spark, "broker_payloads", [payload(cut, "damaged")])
+    lake.bronze.quotes.append(damaged.withColumnRenamed("stock_code", "polled_code"))
+    arriving = [payload(cut, "cut"), payload(quote_document("damaged"))]
+    collect_quotes(lake, frame(spark, "broker_payloads", arriving))
+    failures = dict(values(checks.failed(lake.ops.check_results.read()), "stage", "details"))
+    assert failures.keys() == {"raw", "bronze"} and "made-up-key" not in str(failures)
+    assert all("line 1 column" in json.loads(told)["error"] for told in failures.values())
+
+
 def quote_verdicts(data_dir: str) -> list[tuple]:
     raw, bronze, silver, polled = (
         {row["collection_id"]: row for row in sql_records(name, data_dir)}

@@ -47,7 +47,7 @@ def test_an_empty_file_fails_the_bronze_check(spark, tmp_path):
     land_quote(tmp_path, "a b+c", quote_document("a b+c"))
     land_quote(tmp_path, "no bytes", "")
     payloads = landed.read_broker_files(spark, str(tmp_path))
-    checked = checks.bronze_broker_records(broker.parse_payloads(payloads))
+    checked = checks.bronze_records(broker.parse_payloads(payloads))
     assert values(checked, "collection_id", "polled_code", "reason") == [
         ("a b+c", "000100", None),
         ("no bytes", "000100", "missing_or_empty"),

@@ -124,6 +124,11 @@ def _audit(spark: SparkSession, arguments: Arguments) -> None:
     check(Lake(spark, arguments.lake), arguments.landed, expected, not arguments.allow_failures)
 
 
+def _recheck(spark: SparkSession, arguments: Arguments) -> None:
+    """Run the silver checks again on the listed files, and store what has changed."""
+    gate.recheck_silver(Lake(spark, arguments.lake), arguments.days, not arguments.allow_failures)
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """One scheduled run of each source that is due."""
     run_at = seoul_time(arguments.at)
@@ -250,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
         "--publisher", nargs=2, default=(), metavar=("NAME", "TAG"), help="signature that jobs cut"
     )
     parser.add_argument(
-        "--only-passed", action="store_true", help="load no file that failed its silver check"
+        "--only-passed", action="store_true", help="load only files with a stored silver pass"
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
@@ -281,7 +286,10 @@ def _parser() -> argparse.ArgumentParser:
     audited = command("audit", _audit, "lake", "landed", may_take=["data"])
     audited.add_argument("kind", choices=_AUDITS)
 
-    for options in (collect, audited, command("gate", _gate, "lake", "data")):
+    recheck = command("recheck", _recheck, "lake")
+    recheck.add_argument("--days", nargs="+", type=date.fromisoformat, help="of the manifests")
+
+    for options in (collect, audited, recheck, command("gate", _gate, "lake", "data")):
         options.add_argument("--allow-failures", action="store_true", help="end with status 0")
 
     imported = command("import", _import, "lake", may_take=["data"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.jobs.journal import record_results
-from tickmart.operators import checks
+from tickmart.operators import broker, checks
 from tickmart.operators.rows import first_per_key, without
 from tickmart.sources import landed
 from tickmart.sources.lake import Lake
@@ -28,7 +28,8 @@ def check_broker_folder(
     lake: Lake, root: str, expected: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """``check_feed_folder`` for broker payloads."""
-    checked = checks.bronze_broker_files(landed.read_broker_files(lake.spark, root))
+    payloads = landed.read_broker_files(lake.spark, root)
+    checked = checks.bronze_records(broker.parse_payloads(payloads))
     return _audit(lake, root, checks.BROKER_FILE, checked, expected, strict)
 
 

@@ -1,5 +1,7 @@
 """Collecting under the quality gate: only a collection that passes every check is loaded."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import seoul_time
 from tickmart.headlines.classifier import TitleClassifier
-from tickmart.jobs.collect_news import collect_news
-from tickmart.jobs.collect_prices import collect_quotes
+from tickmart.jobs import collect_news, collect_prices
+from tickmart.jobs.journal import NEWS_JOB, QUOTES_JOB, record_results
 from tickmart.jobs.load import NewsLoader, QuoteLoader
-from tickmart.operators import ledger, star
+from tickmart.operators import feeds, ledger, star
 from tickmart.operators.checks import QualityError
 from tickmart.sources.lake import Lake
 
@@ -26,32 +28,47 @@ def collect_and_load(
 ) -> None:
     """Collect quotes and news, stop each collection at its first failed check, and load the rest.
 
-    A file that fails its silver check stays unloaded and unmarked. A failure never holds up
-    another collection: if ``strict``, ``QualityError`` is raised only when all else is done. The
-    loaders open only the manifests from the day of the run on; older files wait for a recovery.
+    A file without a stored pass of its silver check stays unloaded and unmarked. A failure never
+    holds up another collection: if ``strict``, ``QualityError`` is raised only when all else is
+    done. The loaders open only the manifests from the day of the run on; older files wait for a
+    recovery.
     """
     today, problems = seoul_time().date(), []
     for collect in (
-        partial(collect_quotes, lake, payloads),
-        partial(collect_news, lake, polls, classifier, to_mart=True),
+        partial(collect_prices.collect_quotes, lake, payloads),
+        partial(collect_news.collect_news, lake, polls, classifier, in_any_order=True),
     ):
         try:
             collect(strict=strict)
         except QualityError as problem:
             problems.append(str(problem))
-    for loader in (QuoteLoader, NewsLoader):
-        loader(lake, only_passed=True).recover(today, max_files=None, order=star.COLLECTION_ORDER)
+    for loader, order in ((QuoteLoader, star.COLLECTION_ORDER), (NewsLoader, feeds.SIGHTING_ORDER)):
+        loader(lake, only_passed=True).recover(today, max_files=None, order=order)
     if problems:
         raise QualityError("\n".join(problems))
 
 
+def recheck_silver(lake: Lake, days: Sequence[date] | None = None, strict: bool = False) -> None:
+    """Run the silver checks again on the files that were listed on some days, by default on all.
+
+    This is how a file gets a verdict that it never had, as after a manifest was repaired, and how
+    one that was damaged or mended since gets another. A new failure reaches the alert stream.
+    """
+    listed = lake.silver.manifests.read(days).dropDuplicates(["source", "collection_id"])
+    results = [
+        collector.silver_results(lake, listed.where(F.col("source") == source))
+        for source, collector in ((ledger.QUOTES, collect_prices), (ledger.NEWS, collect_news))
+    ]
+    record_results(lake, *results, strict=strict)
+
+
 def verdicts(lake: Lake, skipped_quotes: DataFrame) -> DataFrame:
     """Each collection's outcome, first failed stage and reason, and the facts stored from it.
 
     Skipped polls leave nothing in the lake, so their ``collection_id`` must be given.
     """
     key = ["source", "collection_id"]
-    checked = lake.ops.check_results.read().where("dag_id IN ('collect_quotes', 'collect_news')")
+    checked = lake.ops.check_results.read().where(F.col("dag_id").isin(QUOTES_JOB, NEWS_JOB))
     stated = F.get_json_object("details", "$.reason")
     # A poll whose manifest lists no path is one that gave no row.
     reason = F.when(stated == "no_paths", "no_rows").otherwise(stated)

@@ -12,6 +12,9 @@ from tickmart.operators.rows import among, without
 from tickmart.sources.lake import Lake
 
 RUN_COLUMNS = ("loaded_at", "dag_id", "run_id")
+# The jobs under which the checks of quotes and news are filed, whichever way they came in.
+QUOTES_JOB = "collect_quotes"
+NEWS_JOB = "collect_news"
 
 
 def with_run(rows: DataFrame, job: str, at: Column | datetime | None = None) -> DataFrame:
@@ -21,12 +24,30 @@ def with_run(rows: DataFrame, job: str, at: Column | datetime | None = None) ->
     return rows.withColumns({"loaded_at": time, "dag_id": F.lit(job), "run_id": run_id})
 
 
-def announce(lake: Lake, collections: DataFrame, now: datetime | None = None) -> DataFrame:
+def release(
+    lake: Lake,
+    collections: DataFrame,
+    *results: DataFrame,
+    now: datetime | None = None,
+    strict: bool = False,
+) -> None:
+    """End a collection whose files are written: file its check results, and only then list it.
+
+    No loader can thus find a file before its verdict, wherever the collector stops. If ``strict``,
+    a result that is no pass raises ``QualityError`` at the very end.
+    """
+    record_results(lake, *results)
+    announce(lake, collections, now)
+    if strict:
+        require_passed(reduce(DataFrame.unionByName, results))
+
+
+def announce(lake: Lake, collections: DataFrame, now: datetime | None = None) -> None:
     """Turn collections with their ``silver_paths`` into manifests, and store each only once.
 
-    Call this when the files are written. Loaders look back only minutes, so a manifest must carry
-    the time at which it appears and not the time at which a long job began. An earlier attempt
-    cannot precede ``collected_at``, so older days are not searched for one.
+    Loaders look back only minutes, so a manifest must carry the time at which it appears and not
+    the time at which a long job began. An earlier attempt cannot precede ``collected_at``, so older
+    days are not searched for one.
     """
     table, content = lake.silver.manifests, ["source", "collection_id", "silver_paths"]
     with lake.journaling():
@@ -38,13 +59,13 @@ def announce(lake: Lake, collections: DataFrame, now: datetime | None = None) ->
             attempts = table.read(days_between(min(oldest, now), now))
             new = without(manifests, among(attempts, manifests, content), content)
         table.append(new)
-    return manifests
 
 
 def record_results(lake: Lake, *results: DataFrame, strict: bool = False) -> None:
-    """File check results. A retry replaces the earlier result if it found something else.
+    """File check results. A recheck that finds something else becomes the next revision.
 
-    If ``strict``, a result that is no pass then raises ``QualityError``.
+    One that finds the same adds nothing, so a replayed batch raises no second alert. If ``strict``,
+    a result that is no pass then raises ``QualityError``.
     """
     found = reduce(DataFrame.unionByName, results)
     with lake.journaling():

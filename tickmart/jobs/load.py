@@ -21,13 +21,19 @@ from tickmart.functions.clock import (
     wall_clock,
     within_lookback,
 )
-from tickmart.functions.parsing import day_named_in
 from tickmart.headlines.classifier import TitleClassifier
-from tickmart.jobs.journal import RUN_COLUMNS, with_run
+from tickmart.jobs.journal import NEWS_JOB, QUOTES_JOB, RUN_COLUMNS, with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.operators import checks, ledger, star
-from tickmart.operators.rows import among, first_per_key, join_on, last_per_key, without
-from tickmart.sources.lake import Lake
+from tickmart.operators.rows import (
+    among,
+    first_per_key,
+    join_on,
+    last_per_key,
+    with_membership,
+    without,
+)
+from tickmart.sources.lake import Lake, rows_named_by
 from tickmart.sources.scratch import staged, staging
 from tickmart.sources.tables import KeyedTable
 
@@ -47,16 +53,17 @@ class Loader(ABC):
     - ``superseded``: the mart has that key from another file; marked.
     - ``rejected``: it has no usable row; left unmarked.
     - ``missing``: its key was not found in the mart after the insert; left unmarked.
+    - ``held``: the lake has no pass of its silver check; left unmarked. Only with ``only_passed``.
 
     ``classifier`` is for articles that were stored unclassified. ``before_marking`` is called
-    once the facts of a run are stored; if it raises, no file is marked. With ``only_passed``,
-    files that failed their silver check are rejected too.
+    once the facts of a run are stored; if it raises, no file is marked.
     """
 
     source: str
     fact_key: Sequence[str]
     view: str
     silver_check: checks.Check
+    checking_job: str
 
     def __init__(
         self,
@@ -133,8 +140,8 @@ class Loader(ABC):
 
     @property
     @abstractmethod
-    def _silver_table(self) -> KeyedTable:
-        """The lake's own silver rows of this source."""
+    def _silver_tables(self) -> tuple[KeyedTable, KeyedTable]:
+        """The lake's table to take a file from if it has it, and the one that has every file."""
 
     @abstractmethod
     def _insert(self, rows: DataFrame, order: Sequence[str], displace_by: Sequence[str]) -> None:
@@ -162,20 +169,23 @@ class Loader(ABC):
         """The usable silver row of each file that has one, beside the file's own columns."""
         silver = self._own_silver(silver_files) if self._silver is None else self._silver
         usable = silver.dropna(subset=list(self.fact_key)).drop(*star.SILVER_ONLY_COLUMNS)
-        rows = join_on(usable, silver_files.drop("source"), ["silver_path"], "inner")
-        return self._without_failed(rows) if self._only_passed else rows
+        return join_on(usable, silver_files.drop("source"), ["silver_path"], "inner")
 
     def _own_silver(self, silver_files: DataFrame) -> DataFrame:
-        return _named_by(self._silver_table, silver_files)
-
-    def _without_failed(self, rows: DataFrame) -> DataFrame:
-        subject = self.silver_check.subject[0]
-        days = rows.select(day_named_in(F.col(subject))).distinct().collect()
-        results = self.lake.ops.check_results.read([day for (day,) in days])
-        failures = checks.failed(results.where(F.col("check_name") == self.silver_check.name))
-        # A result's run id is its subject, followed by the day for a poll's manifest.
-        named = F.regexp_replace("run_id", r"/\d{4}-\d\d-\d\d$", "").alias(subject)
-        return without(rows, failures.select(named).distinct(), [subject])
+        preferred, complete = self._silver_tables
+        if not preferred.exists():
+            return rows_named_by(complete, silver_files).unionByName(preferred.read(), True)
+        found = among(rows_named_by(preferred, silver_files), silver_files, ["silver_path"])
+        others = without(silver_files, found, ["silver_path"])
+        rest = among(rows_named_by(complete, others), others, ["silver_path"])
+        return found.unionByName(rest, allowMissingColumns=True)
+
+    def _with_admission(self, batch: DataFrame) -> DataFrame:
+        """A file is admitted by a stored pass. The lack of a failure may be a check never run."""
+        filed = batch.withColumn("result_path", self.silver_check.result_path(self.checking_job))
+        results = self.lake.ops.check_results.matching(filed.select("result_path").distinct())
+        judged = with_membership(filed, checks.passed(results), ["result_path"], "is_admitted")
+        return judged.drop("result_path")
 
     def _load(
         self, taken: DataFrame, order: Sequence[str], displace_by: Sequence[str] = ()
@@ -187,7 +197,11 @@ class Loader(ABC):
         candidates = found.unionByName(taken, allowMissingColumns=True)
         with staging() as keep:
             batch = keep(last_per_key(candidates, ["silver_path"], ["is_usable"]))
-            self._insert(batch.where("is_usable"), order, displace_by)
+            if self._only_passed:
+                batch = keep(self._with_admission(batch))
+            else:
+                batch = batch.withColumn("is_admitted", F.lit(True))
+            self._insert(batch.where("is_usable AND is_admitted"), order, displace_by)
             self._before_marking()
             report = keep(self._verify(batch))
             self.lake.ops.load_reports.insert_absent(report)
@@ -203,6 +217,7 @@ class Loader(ABC):
             f"'{self.source}' AS source",
             "silver_path",
             """CASE WHEN is_usable IS NULL THEN 'rejected'
+                    WHEN NOT is_admitted THEN 'held'
                     WHEN origin IS NULL THEN 'missing'
                     WHEN origin = silver_path THEN 'inserted'
                     ELSE 'superseded' END AS outcome""",
@@ -216,20 +231,11 @@ class QuoteLoader(Loader):
     fact_key = star.QUOTE_KEY
     view = PRICE_TIMELINE
     silver_check = checks.SILVER_QUOTE
+    checking_job = QUOTES_JOB
 
     @property
-    def _silver_table(self) -> KeyedTable:
-        return self.lake.silver.quotes
-
-    def _own_silver(self, silver_files: DataFrame) -> DataFrame:
-        """Read a compacted day from its large files, and only what came later from the small."""
-        compacted = self.lake.silver.compacted_quotes
-        if not compacted.exists():
-            return super()._own_silver(silver_files)
-        found = among(_named_by(compacted, silver_files), silver_files, ["silver_path"])
-        later = without(silver_files, found, ["silver_path"])
-        rest = among(super()._own_silver(later), later, ["silver_path"])
-        return found.unionByName(rest.select(*found.columns))
+    def _silver_tables(self) -> tuple[KeyedTable, KeyedTable]:
+        return self.lake.silver.compacted_quotes, self.lake.silver.quotes
 
     def _insert(self, rows: DataFrame, order: Sequence[str], displace_by: Sequence[str]) -> None:
         self.mart.add_quotes(rows, order, displace_by)
@@ -242,11 +248,12 @@ class NewsLoader(Loader):
     source = ledger.NEWS
     fact_key = ("article_id",)
     view = EVENT_TIMELINE
-    silver_check = checks.SILVER_NEWS
+    silver_check = checks.SILVER_POLL
+    checking_job = NEWS_JOB
 
     @property
-    def _silver_table(self) -> KeyedTable:
-        return self.lake.silver.articles
+    def _silver_tables(self) -> tuple[KeyedTable, KeyedTable]:
+        return self.lake.silver.first_sightings, self.lake.silver.articles
 
     def _insert(self, rows: DataFrame, order: Sequence[str], displace_by: Sequence[str]) -> None:
         articles = star.first_articles(rows, order)
@@ -258,13 +265,6 @@ class NewsLoader(Loader):
         return self.mart.stored_news(rows).withColumnRenamed("source_record_id", "article_id")
 
 
-def _named_by(table: KeyedTable, silver_files: DataFrame) -> DataFrame:
-    """The lake's own paths name their partition, so only those days are opened."""
-    day = table.partition_by[0]
-    days = F.regexp_extract("silver_path", f"/{day}=([^/]+)", 1).try_cast("date")
-    return table.near(silver_files.select("silver_path", days.alias(day)))
-
-
 def loader_for(source: str) -> type[Loader]:
     """The loader class of a source, by the name that manifests and ledger use."""
     loaders = {loader.source: loader for loader in (QuoteLoader, NewsLoader)}

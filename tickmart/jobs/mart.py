@@ -124,10 +124,11 @@ class Mart:
         Silver goes first, so that a file that is loaded later brings the new verdicts too. Returns
         the changed rows of the mart, with their earlier verdicts in the struct ``old``.
         """
-        table, silver = self.tables.classifications, self.lake.silver.articles
-        if silver.exists():
-            with self.lake.collecting("news"):
-                silver.upsert(_reclassified(silver.read(), classifier))
+        table = self.tables.classifications
+        for silver in (self.lake.silver.articles, self.lake.silver.first_sightings):
+            if silver.exists():
+                with self.lake.collecting("news"):
+                    silver.upsert(_reclassified(silver.read(), classifier))
         with self.lake.loading():
             changes = stage(_reclassified(table.read(), classifier))
             table.upsert(changes.withColumn("updated_at", wall_clock()))

@@ -17,7 +17,7 @@ from tickmart.jobs.journal import with_run
 from tickmart.jobs.load import NewsLoader, QuoteLoader
 from tickmart.jobs.mart import VIEWS, Mart
 from tickmart.jobs.upkeep import compact_quotes
-from tickmart.operators import star
+from tickmart.operators import feeds, star
 from tickmart.sources.foreign import read_silver_files
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staged
@@ -39,7 +39,7 @@ def replay_bronze(lake: Lake, classifier: TitleClassifier, since: date | None =
     QuoteLoader(lake).recover(since, max_files=None, order=star.COLLECTION_ORDER)
     ingest_bars(lake, _days_since(bronze.daily, since))
     replay_news(lake, _days_since(bronze.feeds, since), classifier)
-    NewsLoader(lake).recover(since, max_files=None)
+    NewsLoader(lake).recover(since, max_files=None, order=feeds.SIGHTING_ORDER)
     pages = bronze.disclosures.read()
     if since:
         pages = pages.where(F.coalesce(day_named_in(F.col("collected_at")) >= since, F.lit(True)))

@@ -4,7 +4,7 @@ A check adds ``status`` (pass or fail) and ``reason`` (the first rule that faile
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +34,16 @@ class Check:
     subject: Sequence[str] = ("collection_id",)
     details: Sequence[str] = ()
 
+    def result_path(self, job: str) -> Column:
+        """Where a job files its result on a row's subject, however often it checks that."""
+        return F.concat_ws("/", F.lit(job), *self.subject, F.lit(self.name))
+
     def results(self, checked: DataFrame, job: str, at: datetime | None = None) -> DataFrame:
-        """One result per checked row. Checking a subject again gives the same ``result_path``."""
+        """One result per checked row."""
         subject = F.concat_ws("/", *self.subject)
         collection = "collection_id" if "collection_id" in checked.columns else "string(NULL)"
         return checked.select(
-            F.concat_ws("/", F.lit(job), subject, F.lit(self.name)).alias("result_path"),
+            self.result_path(job).alias("result_path"),
             F.lit(job).alias("dag_id"),
             subject.alias("run_id"),
             F.lit(f"validate_{self.stage}").alias("task_id"),
@@ -54,8 +58,12 @@ class Check:
         )
 
 
-RAW_QUOTE = Check(ledger.QUOTES, "raw", "quote_payload", details=["missing_fields", "rt_cd"])
-BRONZE_BROKER = Check(ledger.QUOTES, "bronze", "broker_record", details=["found_collection_id"])
+RAW_QUOTE = Check(
+    ledger.QUOTES, "raw", "quote_payload", details=["missing_fields", "rt_cd", "error"]
+)
+BRONZE_BROKER = Check(
+    ledger.QUOTES, "bronze", "broker_record", details=["found_collection_id", "error"]
+)
 SILVER_QUOTE = Check(ledger.QUOTES, "silver", "quote_file", ["silver_path"], ["null_columns"])
 SILVER_QUOTE_ROWS = Check(ledger.QUOTES, "silver", "quote_rows", details=["obstacle"])
 RAW_DAILY = Check("broker_daily", "raw", "daily_payload")
@@ -67,6 +75,8 @@ BRONZE_FEED = Check(ledger.NEWS, "bronze", "feed_record", details=["xml_error"])
 SILVER_NEWS = Check(
     ledger.NEWS, "silver", "article_files", ["collection_id", "created_date"], ["invalid_paths"]
 )
+# The same check inside the lake, where it comes before the poll has a manifest with a date.
+SILVER_POLL = replace(SILVER_NEWS, subject=["collection_id"])
 FILE_FINDINGS = ("found_collection_id", "error", "file_path")
 BROKER_FILE = Check(ledger.QUOTES, "bronze", "broker_file", details=FILE_FINDINGS)
 FEED_FILE = Check(ledger.NEWS, "bronze", "feed_file", details=FILE_FINDINGS)
@@ -114,6 +124,12 @@ def require_columns(rows: DataFrame, required: Sequence[str], table: str) -> Non
         raise QualityError(f"{table} lacks required columns: {', '.join(absent)}")
 
 
+def with_json_error(parsed: DataFrame) -> DataFrame:
+    """Add the parser's ``error`` where a ``payload`` gave no ``doc``. It never quotes the text."""
+    refused = F.when(F.col("doc").isNull(), F.coalesce("payload", F.lit("")))
+    return parsed.withColumn("error", json_complaint(refused))
+
+
 def raw_quotes(parsed: DataFrame) -> DataFrame:
     """A quote payload must be a JSON object, report success and have its required fields."""
     is_object = F.col("doc").isNotNull()
@@ -134,19 +150,23 @@ def raw_quotes(parsed: DataFrame) -> DataFrame:
         "msg_cd": F.col("doc.response.body.msg_cd"),
     }
     return with_verdict(
-        parsed.withColumns(findings),
+        with_json_error(parsed).withColumns(findings),
         not_object=~is_object,
         bad_status=~broker.succeeded(),
         missing_fields=F.col("missing_fields").isNotNull(),
     )
 
 
-def bronze_broker_records(parsed: DataFrame) -> DataFrame:
-    """A stored broker payload must be there, parse, and hold the collection it is filed under."""
-    found = parsed.selectExpr(
-        "*",
+def bronze_records(parsed: DataFrame) -> DataFrame:
+    """A stored ``payload`` must be there, give a ``doc`` and hold the collection it is filed under.
+
+    Adds ``file_size``, ``found_collection_id`` and, for broken text, the parser's ``error``.
+    """
+    found = with_json_error(parsed).selectExpr(
+        "* EXCEPT (error)",
         "bigint(coalesce(octet_length(payload), 0)) AS file_size",
         "doc.collection_id AS found_collection_id",
+        "if(payload <> '', error, NULL) AS error",
     )
     return with_verdict(
         found,
@@ -156,13 +176,6 @@ def bronze_broker_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def bronze_broker_files(payloads: DataFrame) -> DataFrame:
-    """``bronze_broker_records`` for single files, with the parser's ``error`` for broken ones."""
-    checked = bronze_broker_records(broker.parse_payloads(payloads))
-    broken = checked.withColumn("payload", F.expr("if(reason = 'bad_json', payload, NULL)"))
-    return broken.withColumn("error", json_complaint(F.col("payload")))
-
-
 def silver_quote_files(quotes: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every written or listed quote file must be there, with no null in a required column."""
     require_columns(quotes, ["silver_path", *REQUIRED_QUOTE_COLUMNS], "the silver quote table")

@@ -18,8 +18,9 @@ def check_raw_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     parsed = broker.parse_payloads(data["broker_payloads"])
     checked = checks.raw_quotes(parsed.where(~F.col("call").eqNullSafe(broker.DAILY_CALL)))
-    findings = checked.select("collection_id", *_VERDICT, "missing_fields", "rt_cd", "msg_cd")
-    return _recorded(data, checks.RAW_QUOTE, findings.distinct())
+    findings = ["missing_fields", "rt_cd", "msg_cd", "error"]
+    found = checked.select("collection_id", *_VERDICT, *findings)
+    return _recorded(data, checks.RAW_QUOTE, found.distinct()).drop("error")
 
 
 def check_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,9 @@ def check_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed broker file is there, parses and holds the collection of its folder."""
     data = Dataset(spark, data_dir)
-    checked = checks.bronze_broker_records(broker.parse_payloads(data["broker_payloads"]))
-    findings = checked.select("collection_id", *_VERDICT, "file_size", "found_collection_id")
-    return _recorded(data, checks.BRONZE_BROKER, findings.distinct())
+    checked = checks.bronze_records(broker.parse_payloads(data["broker_payloads"]))
+    found = checked.select("collection_id", *_VERDICT, "file_size", "found_collection_id", "error")
+    return _recorded(data, checks.BRONZE_BROKER, found.distinct()).drop("error")
 
 
 def check_silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.parsing import day_named_in
@@ -17,7 +17,7 @@ from tickmart.operators.ledger import FILE_KEY, MANIFEST_KEY
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources import files
 from tickmart.sources.inputs import SCHEMAS
-from tickmart.sources.tables import AppendTable, PollLog, VersionedTable
+from tickmart.sources.tables import AppendTable, ChangeLog, KeyedTable, PollLog, VersionedTable
 
 SOURCES = ("quotes", "bars", "news", "filings")
 
@@ -29,6 +29,10 @@ def _typed(data_type: str, names: Iterable[str]) -> str:
 _CLASSIFICATION = _typed("STRING", CLASSIFICATION_COLUMNS)
 _SILVER_FILE = """silver_path STRING, source STRING, collection_id STRING,
     collected_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ"""
+_ARTICLE = f"""{_SILVER_FILE}, source_feed STRING, source_feed_name STRING, article_id STRING,
+    article_url STRING, title STRING, description STRING, author STRING,
+    category_names ARRAY<STRING>, published_at TIMESTAMP_NTZ, published_date DATE,
+    {_CLASSIFICATION}"""
 _FILING = f"""event_date DATE, disclosure_id STRING, event_at TIMESTAMP_NTZ,
     {_typed("STRING", disclosures.FILING_TEXTS)}, source STRING, collected_at STRING"""
 _PRICE_MEASURES = """open_price DECIMAL(18,2), high_price DECIMAL(18,2), low_price DECIMAL(18,2),
@@ -97,6 +101,13 @@ class Lake:
         return files.lock(self.spark, f"{self.root}/locks/{name}", self._lock_wait_seconds)
 
 
+def rows_named_by(table: KeyedTable, silver_files: DataFrame) -> DataFrame:
+    """At least the rows of some silver files. A path names its day, so no other is opened."""
+    day = table.partition_by[0]
+    days = F.regexp_extract("silver_path", f"/{day}=([^/]+)", 1).try_cast("date")
+    return table.near(silver_files.select("silver_path", days.alias(day)))
+
+
 @dataclass(frozen=True)
 class Zone:
     spark: SparkSession
@@ -221,14 +232,22 @@ class Silver(Zone):
         """The last sighting of each article in each feed, classified."""
         return self._versioned(
             "articles",
-            f"""{_SILVER_FILE}, source_feed STRING, source_feed_name STRING, article_id STRING,
-            article_url STRING, title STRING, description STRING, author STRING,
-            category_names ARRAY<STRING>, published_at TIMESTAMP_NTZ, published_date DATE,
-            {_CLASSIFICATION}""",
+            _ARTICLE,
             key=["source_feed", "published_date", "article_id"],
             partition_by=["published_date"],
         )
 
+    @cached_property
+    def first_sightings(self) -> AppendTable:
+        """Article files as their earliest poll wrote them, kept for a loader that comes later."""
+        return self._appended(
+            "first_sightings",
+            f"{_ARTICLE}, position INT",
+            key=["silver_path"],
+            partition_by=["published_date"],
+            lookup_by="silver_path",
+        )
+
     @cached_property
     def filing_entries(self) -> AppendTable:
         """Every time that a list page showed a filing."""
@@ -386,11 +405,13 @@ class Ops(Zone):
         )
 
     @cached_property
-    def check_results(self) -> AppendTable:
-        """The latest result of every check that this lake's jobs ran."""
-        return self._appended(
-            "check_results",
-            f"{_RESULT}, details STRING, collection_id STRING, file_day DATE, checked_date DATE",
+    def check_results(self) -> ChangeLog:
+        """The result of every check that this lake's jobs ran, and each time that it changed."""
+        return ChangeLog(
+            self.spark,
+            f"{self.root}/check_results",
+            f"""{_RESULT}, details STRING, collection_id STRING, revision INT, file_day DATE,
+            checked_date DATE""",
             key=["result_path"],
             partition_by=["file_day", "checked_date"],
             derived={

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tickmart.operators.rows import among, join_on, without
+from tickmart.operators.rows import among, join_on, last_per_key, without
 from tickmart.sources import files
 from tickmart.sources.inputs import BYTES_PER_BATCH
 from tickmart.sources.scratch import staged
@@ -103,19 +103,27 @@ class KeyedTable(ABC):
         return without(rows, self.matching(rows), self.key) if self.exists() else rows
 
     @contextmanager
-    def admitted(self, rows: DataFrame, order: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """Stage the rows with a new key and, given an order, those that precede the stored row."""
-        with staged(rows) as batch:
+    def admitted(
+        self, rows: DataFrame, order: Sequence[str] = (), last_wins: bool = False
+    ) -> Iterator[DataFrame]:
+        """Stage the rows with a new key and, given an order, those that beat the stored row.
+
+        The first in that order wins, unless ``last_wins``. ``displaces`` tells the two kinds apart.
+        """
+        with staged(rows.withColumn("displaces", F.lit(False))) as batch:
             if not self.exists():
                 yield batch
                 return
-            with staged(self._preceding(batch, order) if order else self.absent(batch)) as kept:
-                yield kept
+            kept = self._winning(batch, order, last_wins) if order else self.absent(batch)
+            with staged(kept) as winners:
+                yield winners
 
-    def _preceding(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        stored = self.matching(rows).select(*self.key, F.struct(*order).alias("_stored"))
-        wins = F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored"))
-        return join_on(rows, stored, self.key).where(wins).drop("_stored")
+    def _winning(self, rows: DataFrame, order: Sequence[str], last_wins: bool) -> DataFrame:
+        own, rival = F.struct(*order), F.col("_rival")
+        stored = self.matching(rows).select(*self.key, own.alias("_rival"))
+        met = join_on(rows, stored, self.key).withColumn("displaces", rival.isNotNull())
+        wins = own > rival if last_wins else own < rival
+        return met.where(rival.isNull() | wins).drop("_rival")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.derived)).selectExpr(*self.schema.names).to(self.schema)
@@ -276,6 +284,35 @@ class AppendTable(KeyedTable):
         return super()._levels() if stored is None else stored
 
 
+class ChangeLog(AppendTable):
+    """A table that keeps every version of a row, numbered from 1 in its column ``revision``.
+
+    ``read`` gives the last of each key. A change is a new row in a new file, so ``stream`` is a
+    feed of all changes.
+    """
+
+    def history(self, partitions: Collection | None = None, level: int = 0) -> DataFrame:
+        """All revisions."""
+        return super().read(partitions, level)
+
+    def read(self, partitions: Collection | None = None, level: int = 0) -> DataFrame:
+        return last_per_key(self.history(partitions, level), self.key, ["revision"])
+
+    def upsert(self, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
+        """Add the rows that are new or differ from their last revision outside ``ignoring``."""
+        rows = rows.withColumn("revision", F.lit(1))
+        if not self.exists():
+            self.append(rows)
+            return
+        content = F.struct(*(n for n in self.schema.names if n not in (*ignoring, "revision")))
+        with staged(self._conform(rows)) as batch:
+            last = self.matching(batch).select(
+                *self.key, content.alias("_content"), F.col("revision").alias("_revision")
+            )
+            changed = join_on(batch, last, self.key).where(~content.eqNullSafe(F.col("_content")))
+            self.append(changed.withColumn("revision", F.expr("coalesce(_revision, 0) + 1")))
+
+
 @dataclass(frozen=True, eq=False)
 class PollLog(AppendTable):
     """Responses as JSON under their ``collection_id``, which starts with the time of the poll.

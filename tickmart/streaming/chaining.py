@@ -72,6 +72,8 @@ def own_stream(lake: Lake, table: str) -> DataFrame:
 
 
 def _as_result_files(results: DataFrame) -> DataFrame:
+    """Each revision is a write of its own, even if two carry the same time."""
+    written = F.expr("timestampadd(MICROSECOND, revision - 1, checked_at) AS written_at")
     time = F.concat(iso_text(F.col("checked_at")), F.lit("+09:00")).alias("checked_at")
     content = F.to_json(F.struct(*RESULT_FIELDS, time)).alias("result_json")
-    return results.select("result_path", F.col("checked_at").alias("written_at"), content)
+    return results.select("result_path", written, content)
