@@ -1,5 +1,6 @@
 """Replaying bronze and importing silver. All payloads, keys and files are made up for the tests."""
 
+import re
 from collections import defaultdict
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, sql_records
@@ -31,6 +33,7 @@ from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs import landing, restore
 from tickmart.operators import ledger
 from tickmart.plans import loading
+from tickmart.sources import files
 from tickmart.sources.foreign import read_silver_files
 
 
@@ -65,6 +68,45 @@ def test_files_of_one_folder_may_differ_in_every_type(spark, tmp_path):
     ]
 
 
+def test_each_layout_gets_a_native_scan_of_only_the_asked_columns(spark, tmp_path):
+    prices = [1, 2, 3, 2.5, None]
+    folder = write_each(tmp_path / "a b", *(quote(f"{p}", "09:00", p, per=p) for p in prices))
+    rows = read_silver_files(spark, "silver_quotes", [folder], files_per_scan=2)
+    asked = rows.where("stock_code = '000100'").select("current_price")
+    plan = spark._jvm.PythonSQLUtils.explainString(asked._jdf.queryExecution(), "formatted")
+    assert plan.count("EqualTo(stock_code,000100)") == 4
+    read = [set(re.findall(r"[<,]([a-z]\w*):", line)) for line in re.findall("ReadSchema.*", plan)]
+    assert set.union(*read) == {"stock_code", "current_price"} and "Scan parquet" in plan
+    assert "Arrow" not in plan and "Python" not in plan and "binaryFile" not in plan
+    assert values(asked, "current_price") == [1, 2, 2.5, 3, None]
+
+
+@pytest.mark.parametrize("arrow_reaches", [True, False])
+def test_every_way_to_type_a_time_or_a_number_is_read(spark, tmp_path, monkeypatch, arrow_reaches):
+    monkeypatch.setattr(files, "arrow_reaches", lambda _: arrow_reaches)
+    clock, instant = at("09:00:00.001"), datetime(2025, 3, 31, 0, 0, 0, 1000, UTC)
+    layouts = [
+        (pa.array([clock], pa.timestamp("ns")), pa.int8(), {}),
+        (pa.array([instant], pa.timestamp("ns", "Asia/Seoul")), pa.uint32(), {}),
+        (pa.array([clock], pa.timestamp("ms")), pa.uint64(), {}),
+        (pa.array([instant]), pa.float32(), {}),
+        (pa.array([clock]), pa.decimal128(9, 1), {"use_deprecated_int96_timestamps": True}),
+        (pa.array([f"{clock.isoformat()}+09:00"]).dictionary_encode(), pa.int32(), {}),
+    ]
+    for number, (time, kind, options) in enumerate(layouts):
+        numbers = dict.fromkeys(["current_price", "volume_accumulated"], pa.array([7], kind))
+        table = pa.table({"price_at": time, "price_date": time} | numbers)
+        pq.write_table(table, tmp_path / f"[{number}].parquet", **options)
+    rows = read_silver_files(spark, "silver_quotes", [str(tmp_path)])
+    found = values(rows, "price_at", "price_date", "current_price", "volume_accumulated")
+    assert found == [(clock, MONDAY, 7.0, 7)] * len(set(values(rows, "silver_path")))
+    assert len(found) == len(layouts)
+
+
+def test_a_folder_without_files_has_no_rows(spark, tmp_path):
+    assert read_silver_files(spark, "silver_bars", [str(tmp_path)]).collect() == []
+
+
 def test_an_import_leaves_its_files_alone_and_adds_nothing_the_second_time(lake, tmp_path):
     old = tmp_path / "old"
     quotes = write_each(

@@ -1,6 +1,7 @@
 """The few file-system calls that Spark has no API for, on any Hadoop-compatible store."""
 
 import random
+import re
 import secrets
 import threading
 import time
@@ -8,9 +9,15 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyarrow import ArrowException, fs
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# The stores that Hadoop and Arrow know by different schemes.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 
 class LockTimeout(TimeoutError):
@@ -32,6 +39,33 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().toASCIIString()
 
 
+def as_pattern(uri: str) -> str:
+    """The pattern by which Spark's readers find exactly the file with this URI."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI under the scheme by which Arrow knows its store."""
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
+def arrow_uris(uris: Column) -> Column:
+    """``arrow_uri`` for a column."""
+    for hadoop, arrow in _ARROW_SCHEMES.items():
+        uris = F.regexp_replace(uris, f"^{hadoop}:", f"{arrow}:")
+    return uris
+
+
+def arrow_reaches(uri: str) -> bool:
+    """Whether Python code can open the file or folder with this Hadoop URI."""
+    try:
+        store, path = fs.FileSystem.from_uri(arrow_uri(uri))
+        return store.get_file_info(path).type != fs.FileType.NotFound
+    except (ArrowException, OSError):
+        return False
+
+
 def commit_options() -> dict[str, str]:
     """Writer options for a work folder of the write's own and a ``_SUCCESS`` mark.
 
@@ -47,7 +81,13 @@ def commit_options() -> dict[str, str]:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     store, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in store.globStatus(location) or []]
+    matches = store.globStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    if not paths:
+        return []
+    # One text for all, since each call into the JVM takes longer than listing an entry.
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sequence.mkString("\0").split("\0")
 
 
 def has_data(spark: SparkSession, folder: str) -> bool:

@@ -1,89 +1,143 @@
 """Silver files that another writer made, without a schema that they all share.
 
 A writer that infers types from a few rows stores one column as an integer here, as a double there
-and without any type where it is all null. Spark's Parquet scan takes one schema for all files and
-refuses such a folder, so here Spark lists and fetches the files and each task decodes its own.
+and without any type where it is all null. Spark's Parquet scan takes one schema for all its files.
+So tasks first read the footers, and the files that agree then get a scan of their own.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+import json
+from collections.abc import Collection, Iterator, Sequence
+from functools import cache, reduce
+from itertools import batched
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tickmart.sources import files
 from tickmart.sources.inputs import SCHEMAS
+from tickmart.sources.scratch import staged
 
-Batches = Iterator[pa.RecordBatch]
+FILES_PER_SCAN = 100_000
 
-_BATCH_ROWS = 8192
+# For typed times that Spark cannot read as wall-clock: the type that it reads them as, their
+# microseconds since 1970, and the hour that Seoul's clocks then showed.
+_COUNTED_TIMES = {
+    "instant": ("timestamp", "unix_micros({0})", 9),
+    "instant_ns": ("bigint", "({0} - pmod({0}, 1000)) div 1000", 9),
+    "clock_ns": ("bigint", "({0} - pmod({0}, 1000)) div 1000", 0),
+}
 
 
 def read_silver_files(
-    spark: SparkSession, table: str, paths: Sequence[str], skipping: Collection[str] = ()
+    spark: SparkSession,
+    table: str,
+    paths: Sequence[str],
+    skipping: Collection[str] = (),
+    files_per_scan: int = FILES_PER_SCAN,
 ) -> DataFrame:
     """The ``*.parquet`` files at or below ``paths``, under the declared schema of ``table``.
 
     Each file may have types of its own. A time or day stored as ISO text means the wall-clock that
     it shows, and unreadable text is null; a typed time with a zone becomes Seoul wall-clock. A
     fraction in a whole-number column is rounded half to even. An absent column is null, and a row
-    without a ``silver_path`` gets that of its file. The columns in ``skipping`` are not decoded.
+    without a ``silver_path`` gets that of its file.
 
-    A task holds each file's bytes whole, and Spark refuses a file of over 2 GB.
+    The columns in ``skipping`` are left out, so files that differ only in those share a scan. No
+    more than ``files_per_scan`` paths pass through Python at a time.
     """
     declared = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in skipping]
-    times = {f.name: f.dataType for f in declared if f.dataType in (DateType(), TimestampNTZType())}
-    decoded = StructType(
-        [StructField(f.name, StringType()) if f.name in times else f for f in declared]
-    )
-    stored = spark.read.load(
-        list(paths), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    rows = stored.select("path", "content").mapInArrow(_decoder(to_arrow_schema(decoded)), decoded)
-    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in times.items()})
-
-
-def _decoder(schema: pa.Schema) -> Callable[[Batches], Batches]:
-    """From batches of paths and file contents to batches of the files' rows under ``schema``."""
-
-    def convert(values: pa.Array, wanted: pa.DataType) -> pa.Array:
-        if values.null_count == len(values):
-            return pa.nulls(len(values), wanted)
-        if pa.types.is_timestamp(values.type) and values.type.tz:
-            instants = values.cast(pa.timestamp(values.type.unit))
-            values = pc.add(instants, pa.scalar(9 * 3600, pa.duration("s")))
-        if pa.types.is_floating(values.type) and pa.types.is_integer(wanted):
-            fits = pc.less(pc.abs(values), 2.0**63)
-            values = pc.if_else(fits, pc.round(values, round_mode="half_to_even"), None)
-        return values.cast(wanted, safe=not pa.types.is_floating(wanted))
-
-    def rows_of(path: pa.Scalar, content: pa.Scalar) -> Batches:
-        file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-        present = [name for name in file.schema_arrow.names if name in schema.names]
-        for batch in file.iter_batches(_BATCH_ROWS, columns=present, use_threads=False):
-            absent = pa.nulls(batch.num_rows)
-            columns = {
-                f.name: convert(batch[f.name] if f.name in present else absent, f.type)
-                for f in schema
-            }
-            columns["silver_path"] = columns["silver_path"].fill_null(path.as_py())
-            yield pa.record_batch(columns, schema=schema)
-
-    def decode(files: Batches) -> Batches:
-        # Most files hold one row, and a batch for each would cost more than decoding it.
-        waiting, size = [], 0
-        for some in files:
-            for path, content in zip(*some.columns):
-                for batch in rows_of(path, content):
-                    waiting.append(batch)
-                    size += batch.num_rows
-                    if size >= _BATCH_ROWS:
-                        yield pa.concat_batches(waiting)
-                        waiting, size = [], 0
-        if waiting:
-            yield pa.concat_batches(waiting)
-
-    return decode
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+
+    def scan(layout: str, group: Sequence[str]) -> DataFrame:
+        kinds = json.loads(layout)
+        stored = [f"{name} {_COUNTED_TIMES.get(kind, [kind])[0]}" for name, kind in kinds.items()]
+        rows = spark.read.load(list(group), "parquet", ", ".join(stored or ["none INT"]), **options)
+        return rows.select(*(_typed(field, kinds.get(field.name)) for field in declared))
+
+    listed = spark.read.load(list(paths), "binaryFile", **options)
+    if not all(files.arrow_reaches(files.qualified(spark, path)) for path in paths):
+        source = F.col("content")
+    else:
+        source = files.arrow_uris(F.col("_metadata.file_path"))
+    layouts = listed.select("_metadata.file_path", _layout(source, declared).alias("layout"))
+    with staged(layouts) as footers:
+        found = [layout for (layout,) in footers.select("layout").distinct().collect()]
+        if len(found) <= 1:
+            return scan(next(iter(found), "{}"), paths)
+        scans = [
+            scan(layout, [files.as_pattern(row.file_path) for row in group])
+            for layout in found
+            for group in batched(_files_with(footers, layout), files_per_scan)
+        ]
+    return reduce(DataFrame.union, scans)
+
+
+def _files_with(footers: DataFrame, layout: str) -> Iterator:
+    alike = footers.where(F.col("layout") == layout).select("file_path")
+    return alike.hint("rebalance").toLocalIterator()
+
+
+def _typed(field: StructField, kind: str | None) -> Column:
+    """A declared column from one that is stored as ``kind``, or not at all."""
+    value = F.col(field.name) if kind else F.lit(None)
+    if kind in _COUNTED_TIMES:
+        _, micros, hour = _COUNTED_TIMES[kind]
+        epoch = F.expr(f"TIMESTAMP_NTZ '1970-01-01 {hour:02}:00:00'")
+        value = F.timestamp_add("MICROSECOND", F.expr(micros.format(field.name)), epoch)
+    elif field.dataType == LongType() and (kind or "").startswith(("double", "decimal")):
+        value = F.bround(value)
+    value = value.try_cast(field.dataType)
+    if field.name == "silver_path":
+        value = F.coalesce(value, "_metadata.file_path")
+    return value.alias(field.name)
+
+
+def _layout(file: Column, declared: list[StructField]) -> Column:
+    """How a Parquet file stores each declared column, as JSON; without those that have no type.
+
+    Given a URI, only the footer is fetched. The bytes are for a store that only Spark can open.
+    """
+    names = [field.name for field in declared]
+
+    def kind(stored: pa.DataType, physical: str | None) -> str | None:
+        if pa.types.is_null(stored.value_type if pa.types.is_list(stored) else stored):
+            return None
+        if pa.types.is_integer(stored):
+            return "decimal(20,0)" if stored == pa.uint64() else "bigint"
+        if pa.types.is_floating(stored):
+            return "double"
+        if not pa.types.is_timestamp(stored):
+            return from_arrow_type(stored).simpleString()
+        if stored.unit == "ns" and physical == "INT64":
+            return "instant_ns" if stored.tz else "clock_ns"
+        return "instant" if stored.tz else "timestamp_ntz"
+
+    def describe(source: pa.NativeFile) -> str:
+        with source:
+            footer = pq.read_metadata(source).schema
+        physical = {column.path: column.physical_type for column in footer}
+        types = {field.name: field.type for field in footer.to_arrow_schema()}
+        kinds = {name: kind(types[name], physical.get(name)) for name in names if name in types}
+        return json.dumps({name: stored for name, stored in kinds.items() if stored})
+
+    @F.arrow_udf("string")
+    def read_footers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        connect = cache(fs.FileSystem.from_uri)
+
+        def opened(source: str | bytes) -> pa.NativeFile:
+            if isinstance(source, bytes):
+                return pa.BufferReader(source)
+            uri = urlsplit(source)
+            store, root = connect(f"{uri.scheme}://{uri.netloc}/")
+            return store.open_input_file(root.rstrip("/") + unquote(uri.path))
+
+        for sources in batches:
+            yield pa.array([describe(opened(source.as_py())) for source in sources], pa.string())
+
+    return read_footers(file)
