@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -42,4 +43,5 @@ def odd_dir(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"), lock_wait_seconds=0.5)
+    schema = f"serving_{uuid4().hex}"
+    return Lake(spark, str(tmp_path / "lake"), lock_wait_seconds=0.5, schema=schema)

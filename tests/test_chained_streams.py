@@ -1,13 +1,15 @@
 """All stages of a live lake at once. The payloads and keys are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.made_up import at, frame, payload, quote_document, values
+from tests.made_up import at, frame, item, payload, poll, quote_document, values
 from tickmart.cli import main
-from tickmart.jobs.mart import PRICE_TIMELINE, Mart
+from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.sources.inputs import stream_input
-from tickmart.sources.tables import AppendTable
+from tickmart.sources.loads import LoadedTable
 from tickmart.streaming import chaining
 
 
@@ -40,22 +42,54 @@ def test_stages_that_start_on_an_empty_lake_take_what_comes_later(spark, lake, d
 def test_after_a_crash_the_least_collection_wins_and_each_file_has_one_mark(
     spark, lake, deliver, tmp_path, monkeypatch
 ):
-    append = AppendTable.append
+    append = LoadedTable.append
 
     def crash_before_marking(table, rows):
         if table.name == "ledger":
             raise InterruptedError("stopped between facts and marks")
-        append(table, rows)
+        return append(table, rows)
 
     later = quote_document("b", stck_prpr="2")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(AppendTable, "append", crash_before_marking)
+        patch.setattr(LoadedTable, "append", crash_before_marking)
         chaining.keep_live(lake, deliver(later))
     assert not spark.streams.active
-    assert values(lake.mart.quotes.read(), "collection_id") == ["b"]
+    assert list(Path(lake.mart.quotes.path).rglob("part-*")) and not lake.mart.quotes.exists()
 
     deliver(later, quote_document("a", stck_prpr="junk"), quote_document("c", code=None))
     main(["live", f"--lake={lake.root}", f"--data={tmp_path}"])
     timeline = Mart(lake).read(PRICE_TIMELINE)
     assert values(timeline, "collection_id", "current_price") == [("a", None)]
     assert [path[-1] for path in values(lake.ops.ledger.read(), "silver_path")] == ["a", "b"]
+
+
+def test_news_and_quotes_share_a_lake_and_a_late_poll_still_brings_the_first_sighting(
+    spark, lake, deliver, tmp_path
+):
+    def run(*polls):
+        rows = frame(spark, "feed_payloads", list(polls)).coalesce(1)
+        rows.write.parquet(f"{tmp_path}/feed_payloads.parquet", mode="append")
+        main([f"--schema={lake.schema}", "live", f"--lake={lake.root}", f"--data={tmp_path}"])
+        timeline = spark.table(f"{lake.schema}.{EVENT_TIMELINE}")
+        return values(timeline, "source_record_id", "collection_id", "standardized_title")
+
+    for table in ("graph_nodes", "graph_edges", "title_rules"):
+        frame(spark, table, []).write.parquet(f"{tmp_path}/{table}.parquet")
+    second = poll("second", "09:10:00", item("1", "둘째"), item("2", "처음"))
+    third = poll("third", "09:20:00", item("1", ""), item("2", "수정"))
+    assert run(second, third) == [("1", "second", "둘째"), ("2", "second", "처음")]
+
+    deliver(quote_document("quote"))
+    first = poll("first", "09:00:00", item("1", "첫째"))
+    elsewhere = poll("other", "09:05:00", item("2", "먼저", "1 Apr 2025 09:00:00"), feed="other")
+    late = [first, elsewhere, second, poll("broken", "09:30:00", body="<rss>")]
+    assert run(*late) == [("1", "first", "첫째"), ("2", "other", "먼저")]
+    assert values(lake.silver.articles.read(), "collection_id", "title") == [
+        ("other", "먼저"),
+        ("third", "수정"),
+        ("third", None),
+    ]
+    assert values(lake.ops.ledger.read(), "source") == ["broker_quote", *["news_rss"] * 3]
+    assert lake.silver.manifests.read().count() == 5 and lake.mart.event_ids.read().count() == 2
+    assert values(lake.ops.quality_alerts.read(), "source", "stage") == [("news_rss", "raw")]
+    assert lake.ops.overdue_files.read().where("loaded_at IS NULL").isEmpty()

@@ -107,12 +107,13 @@ def test_a_load_survives_a_stop_after_each_of_its_writes(spark, lake, monkeypatc
             raise InterruptedError
 
     monkeypatch.setattr(KeyedTable, "_write", write_and_stop_once)
-    for _ in range(6):
+    for _ in range(7):
+        assert not lake.loads.folders()
         with pytest.raises(InterruptedError):
             NewsLoader(lake, silver, listed).run_scheduled(at("10:00"))
     NewsLoader(lake, silver, listed).run_scheduled(at("10:00"))
 
-    assert stopped[-1] == "ledger"
+    assert stopped[-2:] == ["ledger", "finished_loads"]
     timeline = Mart(lake).from_tables(EVENT_TIMELINE)
     assert values(timeline, "silver_path", "standardized_title") == [("a", "제목"), ("c", "제목")]
     assert values(lake.ops.ledger.read(), "silver_path") == ["a", "b", "c"]

@@ -101,6 +101,20 @@ def test_stream_news_events(spark, odd_dir, seen, verdicts):
     assert_same_rows(streams.stream_news_events(spark, odd_dir), expected)
 
 
+def test_stream_feeds_to_mart(spark, odd_dir, seen, verdicts):
+    first, by_file, expected = firsts(seen), defaultdict(list), []
+    for row in seen:
+        by_file[row.source_feed, row.published_date, row.article_id].append(row)
+    for key, rows in by_file.items():
+        last, winner = rows[-1], first[rows[0].article_id]
+        verdict, polls = verdicts[winner.title], {row.collection_id for row in rows}
+        books = (last.collection_id, last.title, len(polls), 1)
+        event = (f"news_rss:{winner.article_id}", winner.collection_id, winner.published_at)
+        labels = (verdict.impact_scope, verdict.driver_category, verdict.impact_direction)
+        expected.append((*key, *books, *event, verdict.standardized_title, *labels))
+    assert_same_rows(streams.stream_feeds_to_mart(spark, odd_dir), expected)
+
+
 def test_news_raw_to_serving(spark, odd_dir, seen, stored, verdicts):
     held, by_scope, expected = firsts(stored), defaultdict(list), []
     for row in (firsts(seen) | held).values():

@@ -16,12 +16,13 @@ from tickmart.jobs import (
     collect_news,
     collect_prices,
     gate,
+    pickup,
     restore,
     serve,
     upkeep,
 )
 from tickmart.jobs.load import RECOVERY_FILE_LIMIT, Loader, loader_for
-from tickmart.jobs.mart import Mart
+from tickmart.jobs.mart import VIEWS, Mart
 from tickmart.operators import ledger, monitoring, prices, star
 from tickmart.operators.checks import QualityError
 from tickmart.plans.catalog import named_queries
@@ -29,7 +30,8 @@ from tickmart.plans.dataset import Dataset
 from tickmart.session import local_session, submitted_session
 from tickmart.sources import landed
 from tickmart.sources.files import LockLost, LockTimeout
-from tickmart.sources.lake import Lake
+from tickmart.sources.lake import SERVING_SCHEMA, Lake
+from tickmart.sources.landing_zone import Landing
 from tickmart.streaming import alerts, news, quotes
 from tickmart.streaming.chaining import keep_live, own_stream
 
@@ -46,6 +48,8 @@ _AUDITS = {
     "broker": (audit.check_broker_folder, "broker_payloads"),
     "feeds": (audit.check_feed_folder, "feed_payloads"),
 }
+# The options that name a landing folder of a single origin.
+_LANDINGS = {"broker": "broker_payloads", "feeds": "feed_payloads", "filings": "disclosure_pages"}
 # Each stream with the input tables that it follows.
 _STREAMS = {
     "collect-quotes": (quotes.collect, "broker_payloads"),
@@ -79,8 +83,12 @@ def _dataset(spark: SparkSession, arguments: Arguments) -> Dataset:
     return Dataset(spark, arguments.data, arguments.graph_csv, Publisher(*arguments.publisher))
 
 
+def _lake(spark: SparkSession, arguments: Arguments, stock_folders: bool = False) -> Lake:
+    return Lake(spark, arguments.lake, stock_folders, schema=arguments.schema)
+
+
 def _loader(spark: SparkSession, arguments: Arguments, source: str) -> Loader:
-    return loader_for(source)(Lake(spark, arguments.lake), only_passed=arguments.only_passed)
+    return loader_for(source)(_lake(spark, arguments), only_passed=arguments.only_passed)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -94,7 +102,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _collect(spark: SparkSession, arguments: Arguments) -> None:
     """Take landed responses into the lake."""
-    lake = Lake(spark, arguments.lake, arguments.stock_folders)
+    lake = _lake(spark, arguments, arguments.stock_folders)
     data = _dataset(spark, arguments)
     table, read_files = _RESPONSES[arguments.kind]
     responses = read_files(spark, arguments.landed) if arguments.landed else data[table]
@@ -110,9 +118,21 @@ def _collect(spark: SparkSession, arguments: Arguments) -> None:
             collect_filings.collect_filings(lake, responses, strict)
 
 
+def _pick_up(spark: SparkSession, arguments: Arguments) -> None:
+    """Check the landed files that no earlier run took, and take the accepted ones to silver."""
+    landings = Landing.all_below(arguments.landed) if arguments.landed else []
+    for option, origin in _LANDINGS.items():
+        landings += [Landing.of_source(origin, root) for root in getattr(arguments, option)]
+    if not landings:
+        raise ValueError("name a folder with --landed, --broker, --feeds or --filings")
+    classifier = _dataset(spark, arguments).classifier()
+    run = pickup.pick_up(_lake(spark, arguments), landings, classifier, arguments.late)
+    print(f"run {run.run_no} listed {run.days_listed} days and took {run.files_taken} files")
+
+
 def _gate(spark: SparkSession, arguments: Arguments) -> None:
     """Collect quotes and news, and load only the collections that pass every check."""
-    lake, data = Lake(spark, arguments.lake), _dataset(spark, arguments)
+    lake, data = _lake(spark, arguments), _dataset(spark, arguments)
     responses = data["broker_payloads"], data["feed_payloads"]
     gate.collect_and_load(lake, *responses, data.classifier(), not arguments.allow_failures)
 
@@ -121,12 +141,12 @@ def _audit(spark: SparkSession, arguments: Arguments) -> None:
     """Check each file of a bronze folder, and that no collection in --data lacks one."""
     check, table = _AUDITS[arguments.kind]
     expected = _dataset(spark, arguments)[table] if arguments.data else None
-    check(Lake(spark, arguments.lake), arguments.landed, expected, not arguments.allow_failures)
+    check(_lake(spark, arguments), arguments.landed, expected, not arguments.allow_failures)
 
 
 def _recheck(spark: SparkSession, arguments: Arguments) -> None:
     """Run the silver checks again on the listed files, and store what has changed."""
-    gate.recheck_silver(Lake(spark, arguments.lake), arguments.days, not arguments.allow_failures)
+    gate.recheck_silver(_lake(spark, arguments), arguments.days, not arguments.allow_failures)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
@@ -150,7 +170,7 @@ def _recover(spark: SparkSession, arguments: Arguments) -> None:
 
 def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
     """Build the mart from whole silver tables: the lake's own, or those in --data."""
-    mart = Mart(Lake(spark, arguments.lake))
+    mart = Mart(_lake(spark, arguments))
     if arguments.data:
         data = _dataset(spark, arguments)
         articles = data.classified_articles()
@@ -165,7 +185,7 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
 def _replay(spark: SparkSession, arguments: Arguments) -> None:
     """Restore silver and the mart from the lake's own bronze."""
     classifier = _dataset(spark, arguments).classifier()
-    restore.replay_bronze(Lake(spark, arguments.lake), classifier, arguments.since)
+    restore.replay_bronze(_lake(spark, arguments), classifier, arguments.since)
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
@@ -175,18 +195,18 @@ def _import(spark: SparkSession, arguments: Arguments) -> None:
         raise ValueError("name a folder with --quotes, --bars or --articles")
     data = _dataset(spark, arguments)
     classifier = data.classifier() if arguments.data else TitleClassifier(publisher=data.publisher)
-    restore.import_silver(Lake(spark, arguments.lake), *folders, classifier)
+    restore.import_silver(_lake(spark, arguments), *folders, classifier)
 
 
 def _reclassify(spark: SparkSession, arguments: Arguments) -> None:
     """Update the stored classifications after a change to the graph or the rules."""
     classifier = _dataset(spark, arguments).classifier()
-    print(Mart(Lake(spark, arguments.lake)).reclassify(classifier).count(), "events changed")
+    print(Mart(_lake(spark, arguments)).reclassify(classifier).count(), "events changed")
 
 
 def _repair(spark: SparkSession, arguments: Arguments) -> None:
     """Write manifests for silver files that are neither listed nor loaded."""
-    lake = Lake(spark, arguments.lake)
+    lake = _lake(spark, arguments)
     written = ledger.written_files(lake.silver.quotes.read(), lake.silver.articles.read())
     books = lake.silver.manifests.read(), lake.ops.ledger.read()
     print(upkeep.repair_manifests(lake, written, *books).count(), "manifests added")
@@ -194,7 +214,7 @@ def _repair(spark: SparkSession, arguments: Arguments) -> None:
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite the lake's quotes, or those in --data, as a few large files per day."""
-    lake = Lake(spark, arguments.lake)
+    lake = _lake(spark, arguments)
     if arguments.data:
         quote_rows = _dataset(spark, arguments)["silver_quotes"]
     else:
@@ -202,9 +222,19 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     upkeep.compact_quotes(lake, quote_rows, arguments.days)
 
 
+def _compact_mart(spark: SparkSession, arguments: Arguments) -> None:
+    """Fold the closed days of the facts, the ledger and the load reports into large files."""
+    upkeep.compact_mart(_lake(spark, arguments), arguments.before)
+
+
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Put the mart's serving views in the catalog's --schema, without loading or copying."""
+    Mart(_lake(spark, arguments)).publish(*VIEWS, take_over=True)
+
+
 def _health(spark: SparkSession, arguments: Arguments) -> None:
     """Print the last hour's quality summary, and fail unless the lake is healthy."""
-    lake, check_at = Lake(spark, arguments.lake), seoul_time(arguments.at)
+    lake, check_at = _lake(spark, arguments), seoul_time(arguments.at)
     summary = monitoring.quality_reports(upkeep.recent_results(lake, check_at), check_at).first()
     print(summary.report if summary else "no checks ran in the last hour")
     upkeep.require_healthy_lake(lake, check_at)
@@ -212,27 +242,29 @@ def _health(spark: SparkSession, arguments: Arguments) -> None:
 
 def _prices(spark: SparkSession, arguments: Arguments) -> None:
     """Write the price page's answer as JSON."""
-    mart = Mart(Lake(spark, arguments.lake))
+    mart = Mart(_lake(spark, arguments))
     serve.answer_prices(mart, arguments.stock, arguments.range).write_json(arguments.out)
 
 
 def _latest(spark: SparkSession, arguments: Arguments) -> None:
     """Write the front page's newest quotes as JSON."""
-    answer = serve.answer_latest_prices(Mart(Lake(spark, arguments.lake)))
+    answer = serve.answer_latest_prices(Mart(_lake(spark, arguments)))
     answer.write.json(arguments.out, ignoreNullFields=False)
 
 
 def _events(spark: SparkSession, arguments: Arguments) -> None:
     """Write the event page's answer as JSON."""
-    mart = Mart(Lake(spark, arguments.lake))
+    mart = Mart(_lake(spark, arguments))
     answer = serve.answer_events(mart, arguments.stock, arguments.scope)
     answer.write.json(arguments.out, ignoreNullFields=False)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a stream over the lake's own tables, or over the files that arrive in --data."""
-    lake, data = Lake(spark, arguments.lake), _dataset(spark, arguments)
+    lake, data = _lake(spark, arguments), _dataset(spark, arguments)
     start, *tables = _STREAMS[arguments.name]
+    if start is alerts.watch_overdue and not arguments.data:
+        start, tables = alerts.watch_own_overdue, []
     inputs = [data.stream(name) if arguments.data else own_stream(lake, name) for name in tables]
     if start is news.load:
         inputs.append(data.classifier())
@@ -240,9 +272,11 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _live(spark: SparkSession, arguments: Arguments) -> None:
-    """Run the quote collector, the loader and the monitors as chained streams on one lake."""
-    payloads = _dataset(spark, arguments).stream("broker_payloads")
-    keep_live(Lake(spark, arguments.lake), payloads, arguments.every)
+    """Run collectors, loaders and monitors as chained streams, for the sources in --data."""
+    data = _dataset(spark, arguments)
+    payloads = data.stream("broker_payloads") if data.has("broker_payloads") else None
+    feeds = (data.stream("feed_payloads"), data.classifier()) if data.has("feed_payloads") else ()
+    keep_live(_lake(spark, arguments), payloads, arguments.every, *feeds)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -257,6 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--only-passed", action="store_true", help="load only files with a stored silver pass"
     )
+    parser.add_argument("--schema", default=SERVING_SCHEMA, help="of the views in the catalog")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     folders = {
@@ -283,6 +318,11 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("kind", choices=_RESPONSES)
     collect.add_argument("--stock-folders", action="store_true", help="split each day by stock")
 
+    picking = command("pick-up", _pick_up, "lake", "data", may_take=["landed"])
+    picking.add_argument("--late", action="store_true", help="search the finished days too")
+    for option in _LANDINGS:
+        picking.add_argument(f"--{option}", nargs="+", default=(), metavar="DIR")
+
     audited = command("audit", _audit, "lake", "landed", may_take=["data"])
     audited.add_argument("kind", choices=_AUDITS)
 
@@ -310,6 +350,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, "lake", may_take=["data"])
     command("reclassify", _reclassify, "lake", "data")
     command("repair", _repair, "lake")
+    command("publish", _publish, "lake")
     command("latest", _latest, "lake", "out")
 
     replay = command("replay", _replay, "lake", "data")
@@ -318,6 +359,9 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact, "lake", may_take=["data"])
     compact.add_argument("--days", nargs="+", type=date.fromisoformat, help="by default all")
 
+    folding = command("compact-mart", _compact_mart, "lake")
+    folding.add_argument("--before", type=date.fromisoformat, help="first open day, else today")
+
     price_page = command("prices", _prices, "lake", "out")
     price_page.add_argument("--stock", metavar="CODE")
     price_page.add_argument("--range", default=prices.DEFAULT_RANGE, help=", ".join(prices.RANGES))

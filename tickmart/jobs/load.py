@@ -2,8 +2,8 @@
 
 Every kind of run picks its files from the manifests and then goes through the same steps, each
 over all files at once: insert the rows that the mart lacks, verify each file against the mart,
-report, and mark last. A run that stops anywhere leaves its files unmarked, and the next one
-finishes them without storing anything twice.
+report, and mark last. All of that is one load: a run that stops anywhere counts as never made, for
+readers and for later runs alike.
 """
 
 from abc import ABC, abstractmethod
@@ -56,7 +56,7 @@ class Loader(ABC):
     - ``held``: the lake has no pass of its silver check; left unmarked. Only with ``only_passed``.
 
     ``classifier`` is for articles that were stored unclassified. ``before_marking`` is called
-    once the facts of a run are stored; if it raises, no file is marked.
+    once the facts of a run are written; if it raises, the run fails.
     """
 
     source: str
@@ -126,7 +126,9 @@ class Loader(ABC):
 
         The first row in ``order`` wins its key, even over a stored one.
         """
-        with self._unmarked(manifests.where(F.col("source") == self.source)) as pending:
+        own = manifests.where(F.col("source") == self.source)
+        with self._unmarked(own) as pending:
+            self._take_rewritten(own, pending, order)
             self._load(with_run(pending, STREAM_JOB), order, displace_by=order)
 
     def restore(self, marks: DataFrame) -> None:
@@ -151,6 +153,9 @@ class Loader(ABC):
     def _origins(self, rows: DataFrame) -> DataFrame:
         """Key and ``silver_path`` of at least the stored facts that share a key with the rows."""
 
+    def _take_rewritten(self, listed: DataFrame, pending: DataFrame, order: Sequence[str]) -> None:
+        """Take again the marked files whose row has changed. A quote's never does."""
+
     def _listed(self, days: Sequence[date] | None = None) -> DataFrame:
         """The source's manifests: all, or at least those created on the given days."""
         manifests = self._manifests
@@ -160,10 +165,11 @@ class Loader(ABC):
 
     @contextmanager
     def _unmarked(self, manifests: DataFrame) -> Iterator[DataFrame]:
-        """Take the lock and find the listed files that the ledger lacks."""
+        """Find the listed files that the ledger lacks, within a load that is then published."""
         listed = ledger.listed_files(manifests)
         with self.lake.loading(), self.lake.ops.ledger.admitted(listed) as pending:
             yield pending
+        self.mart.publish(self.view)
 
     def _rows(self, silver_files: DataFrame) -> DataFrame:
         """The usable silver row of each file that has one, beside the file's own columns."""
@@ -206,7 +212,6 @@ class Loader(ABC):
             report = keep(self._verify(batch))
             self.lake.ops.load_reports.insert_absent(report)
             self.lake.ops.ledger.append(report.where("outcome IN ('inserted', 'superseded')"))
-        self.mart.publish(self.view)
 
     def _verify(self, batch: DataFrame) -> DataFrame:
         """Report on each file by what the mart now really holds under its key."""
@@ -262,7 +267,20 @@ class NewsLoader(Loader):
         self.mart.add_news(articles, displace_by)
 
     def _origins(self, rows: DataFrame) -> DataFrame:
-        return self.mart.stored_news(rows).withColumnRenamed("source_record_id", "article_id")
+        stored = self.mart.stored_news(rows)
+        return stored.withColumn("article_id", star.NEWS_SOURCE.record_id("event_id"))
+
+    def _take_rewritten(self, listed: DataFrame, pending: DataFrame, order: Sequence[str]) -> None:
+        """A late poll can be the first sighting of a file that is loaded and marked already."""
+        if not (self.lake.silver.first_sightings.exists() and self.lake.mart.events.exists()):
+            return
+        sighted = ledger.listings(listed).select("silver_path", "collection_id").distinct()
+        with staging() as keep:
+            marked = keep(without(sighted, pending, ["silver_path"]))
+            first = rows_named_by(self.lake.silver.first_sightings, marked)
+            earlier = keep(with_run(among(first, marked, marked.columns), STREAM_JOB))
+            if not earlier.isEmpty():
+                self._insert(earlier, order, displace_by=order)
 
 
 def loader_for(source: str) -> type[Loader]:

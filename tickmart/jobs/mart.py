@@ -1,6 +1,5 @@
 """The stored star schema: inserts that never double a row, and the serving views on top."""
 
-import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,30 +9,40 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import wall_clock
 from tickmart.headlines.classifier import CLASSIFICATION_COLUMNS, VERDICT_COLUMNS, TitleClassifier
 from tickmart.jobs.journal import with_run
+from tickmart.jobs.stock_list import LastPrices, newest_partitions
 from tickmart.operators import star
 from tickmart.operators.checks import QualityError
 from tickmart.operators.sequences import number_rows
-from tickmart.sources.lake import Lake
+from tickmart.sources.lake import Lake, MartTables
 from tickmart.sources.scratch import stage, staged
-from tickmart.sources.tables import AppendTable
+from tickmart.sources.serving_schema import ServingSchema, View
 
-PRICE_TIMELINE = "price_timeline"
-DAILY_PRICES = "daily_prices"
-EVENT_TIMELINE = "event_timeline"
+PRICE_TIMELINE = "v_stock_price_timeline"
+DAILY_PRICES = "v_stock_price_daily"
+EVENT_TIMELINE = "v_stock_event_timeline"
 VIEWS = (PRICE_TIMELINE, DAILY_PRICES, EVENT_TIMELINE)
 
 
 class Mart:
     """Reads and writes the mart of a lake. A table comes into being with its first write.
 
-    The ``add_`` methods take rows stamped by ``with_run`` and expect the caller to hold
-    ``lake.loading()``. Dimensions are written before the facts that refer to them.
+    The ``add_`` methods take rows stamped by ``with_run``, and each changes all its tables or none.
+    Call them within ``lake.loading()``, which locks other writers out and makes one load of them.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.tables = lake.mart
-        self._source_ids: dict[star.EventSource, int] = {}
+        self.tables = tables = lake.mart
+        self._views = _views(tables)
+        self._schema = ServingSchema(lake.spark, lake.schema, lake.loads, self._views)
+        self._last_prices = {
+            PRICE_TIMELINE: LastPrices(
+                tables.last_prices, "intraday", tables.quotes, "price_at", "current_price"
+            ),
+            DAILY_PRICES: LastPrices(
+                tables.last_prices, "daily", tables.bars, "price_date", "close_price"
+            ),
+        }
 
     def add_stocks(self, stocks: DataFrame) -> None:
         """Give the unknown codes the next ids, in code order and without gaps."""
@@ -57,46 +66,39 @@ class Mart:
         A stream cannot count on files arriving in order. With ``displace_by`` a quote also takes
         the place of a stored one that it precedes in those columns.
         """
-        self.add_stocks(star.stocks_in_quotes(quotes, order))
-        facts = self._with_stock_id(star.quote_facts(quotes, order))
-        if displace_by and self.tables.quotes.exists():
-            with self.tables.quotes.admitted(facts, displace_by) as winners:
-                self.tables.quotes.upsert(winners)
-        else:
-            self.tables.quotes.insert_absent(facts)
+        with self.lake.loads.running():
+            self.add_stocks(star.stocks_in_quotes(quotes, order))
+            facts = self._with_stock_id(star.quote_facts(quotes, order))
+            written = self.tables.quotes.insert_first(facts, displace_by)
+            self._last_prices[PRICE_TIMELINE].absorb(written, may_displace=bool(displace_by))
 
     def add_bars(self, bars: DataFrame, order: Sequence[str] = star.BAR_ORDER) -> None:
         """Store the first bar with a close of each stock and day that the mart lacks."""
-        self.add_stocks(star.stocks_in_bars(bars, order))
-        self.tables.bars.insert_absent(self._with_stock_id(star.bar_facts(bars, order)))
+        with self.lake.loads.running():
+            self.add_stocks(star.stocks_in_bars(bars, order))
+            facts = self._with_stock_id(star.bar_facts(bars, order))
+            self._last_prices[DAILY_PRICES].absorb(self.tables.bars.insert_absent(facts))
 
     def add_news(self, articles: DataFrame, displace_by: Sequence[str] = ()) -> None:
-        """Store the distinct classified articles that the mart lacks; see ``add_quotes``.
-
-        Classifications go first: a stop in between leaves no event without one, and the rerun
-        writes them again for whichever rows win then.
-        """
+        """Store the distinct classified articles that the mart lacks; see ``add_quotes``."""
         events = star.news_events(articles).withColumn("stock_id", F.lit(None).cast("bigint"))
-        table = self.tables.events
-        with table.admitted(self._with_source_id(events, star.NEWS_SOURCE), displace_by) as winners:
-            self.tables.classifications.upsert(winners.withColumns(_created_now()))
-            if displace_by:
-                table.upsert(winners)
-            else:
-                table.append(winners)
+        if "position" not in events.columns:
+            events = events.withColumn("position", F.lit(None).cast("int"))
+        self._add_events(events, star.NEWS_SOURCE, displace_by)
 
     def stored_news(self, articles: DataFrame) -> DataFrame:
-        """At least the stored events of the given ``article_id``."""
+        """The index entries of at least the stored events with the given ``article_id``."""
         ids = articles.select(star.NEWS_SOURCE.event_id("article_id").alias("event_id"))
-        return self.tables.events.near(self._with_source_id(ids, star.NEWS_SOURCE))
+        return self.tables.event_ids.near(ids)
 
     def add_filings(self, filings: DataFrame) -> None:
         """Store the first entry of each filing and stock that the mart lacks."""
-        self.add_stocks(star.stocks_in_filings(filings))
-        events = self._with_stock_id(star.filing_events(filings)).selectExpr(
-            "*", "string(NULL) AS silver_path", "loaded_at AS processed_at"
-        )
-        self.tables.events.insert_absent(self._with_source_id(events, star.FILINGS_SOURCE))
+        with self.lake.loads.running():
+            self.add_stocks(star.stocks_in_filings(filings))
+            events = self._with_stock_id(star.filing_events(filings)).selectExpr(
+                "*", "string(NULL) AS silver_path", "loaded_at AS processed_at"
+            )
+            self._add_events(events, star.FILINGS_SOURCE)
 
     def build(
         self, quotes: DataFrame, bars: DataFrame, articles: DataFrame, filings: DataFrame
@@ -107,7 +109,7 @@ class Mart:
             self.add_bars(with_run(bars, "rebuild"))
             self.add_news(with_run(articles, "rebuild"))
             self.add_filings(with_run(filings, "rebuild"))
-        self.require_known_ids()
+            self.require_known_ids()
         self.publish(*VIEWS)
 
     def fill_stock_attributes(self, quotes: DataFrame) -> None:
@@ -131,58 +133,73 @@ class Mart:
                     silver.upsert(_reclassified(silver.read(), classifier))
         with self.lake.loading():
             changes = stage(_reclassified(table.read(), classifier))
-            table.upsert(changes.withColumn("updated_at", wall_clock()))
+            table.withdraw(changes)
+            table.append(changes.withColumn("updated_at", wall_clock()))
         self.refresh()
         return changes
 
     def view_name(self, view: str) -> str:
-        """The view's name in Spark SQL, which differs from lake to lake."""
-        return f"{view}_{hashlib.sha256(self.lake.root.encode()).hexdigest()[:12]}"
+        """The view's full name in Spark SQL."""
+        return self._schema.full(view)
 
-    def publish(self, *views: str) -> None:
-        """Point the session's views at what is stored now."""
-        for view in views:
-            self.from_tables(view).createOrReplaceTempView(self.view_name(view))
+    def publish(self, *views: str, take_over: bool = False) -> None:
+        """Let every session of the catalog read the views, as of the last finished load.
+
+        Nothing is loaded or copied, and views that were published before are brought up to date
+        too. A schema that serves another lake is left to it, unless ``take_over``.
+        """
+        with self.lake.publishing():
+            if self._schema.serves_another_lake():
+                if not take_over:
+                    return
+                self._schema.clear()
+            self._schema.publish(views)
 
     def refresh(self) -> None:
-        """``publish`` again whichever views the session has."""
-        self.publish(*filter(self._is_published, VIEWS))
+        """``publish`` again whichever views are published."""
+        self.publish()
+
+    def forget_superseded(self) -> None:
+        """Take the folders that no view shows any more out of the catalog."""
+        with self.lake.loading(), self.lake.publishing():
+            self._schema.forget_superseded()
 
     def read(self, view: str) -> DataFrame:
         """The published view, else the same rows joined from the tables, which may be empty.
 
-        A view is published anew first, since another session may have loaded more.
+        A view is published anew first, since a job with another catalog may have loaded more.
         """
-        if self._is_published(view):
-            self.publish(view)
+        if view in self._schema.published():
+            self.refresh()
             return self.lake.spark.table(self.view_name(view))
         return self.from_tables(view)
 
     def has(self, view: str) -> bool:
-        """Whether the view is published or its facts have been written."""
-        return self._is_published(view) or self._facts(view).exists()
+        """Whether a load has brought facts for the view."""
+        return self._views[view].tables["facts"].exists()
+
+    def stock_list(self, view: str) -> DataFrame:
+        """Each stock's last trade date and last known price in a price view, read as one row."""
+        trade_date = "date(last_trade_at)" if view == DAILY_PRICES else "last_trade_at"
+        named = self._last_prices[view].read().join(self.tables.stocks.read(), "stock_id")
+        return named.selectExpr(
+            "stock_code", "stock_name", f"{trade_date} AS last_trade_date", "last_close_price"
+        )
 
     def newest_quotes(self, count: int, stock_code: str | None = None) -> DataFrame:
         """At least the ``count`` newest rows of the intraday view, from as few days as it can."""
-        days, opened = self.tables.quotes.partitions(), 1
-        while True:
-            rows = star.of_stock(self.from_tables(PRICE_TIMELINE, days[-opened:]), stock_code)
-            if opened >= len(days) or len(rows.select("stock_id").take(count)) == count:
-                return rows
-            opened *= 2
+        for days in newest_partitions(self.tables.quotes):
+            rows = star.of_stock(self.from_tables(PRICE_TIMELINE, days), stock_code)
+            if len(rows.select("stock_id").take(count)) == count:
+                break
+        return rows
 
     def from_tables(self, view: str, partitions: Sequence | None = None) -> DataFrame:
-        stocks = self.tables.stocks.read().select("stock_id", "stock_code", "stock_name")
-        facts = self._facts(view).read(partitions)
-        if view != EVENT_TIMELINE:
-            return facts.join(stocks, "stock_id")
-        sources = self.tables.event_sources.read().drop("created_at", "updated_at")
-        verdicts = self.tables.classifications.read().select("event_id", *CLASSIFICATION_COLUMNS)
-        return (
-            facts.join(sources, "event_source_id")
-            .join(stocks, "stock_id", "left")
-            .join(verdicts, "event_id", "left")
-        )
+        """A view's rows without the catalog: all, or those in some partitions of its facts."""
+        sql, tables = self._views[view]
+        with self.lake.loads.running():
+            rows = {n: t.read(partitions if n == "facts" else None) for n, t in tables.items()}
+        return self.lake.spark.sql(sql, **rows)
 
     def require_known_ids(self) -> None:
         """Fail if a fact refers to a stock or source that its dimension lacks."""
@@ -222,25 +239,26 @@ class Mart:
         ]
         return reduce(DataFrame.union, summaries)
 
-    def _facts(self, view: str) -> AppendTable:
-        tables = self.tables
-        facts = {
-            PRICE_TIMELINE: tables.quotes, DAILY_PRICES: tables.bars, EVENT_TIMELINE: tables.events
-        }
-        return facts[view]
-
-    def _is_published(self, view: str) -> bool:
-        return self.lake.spark.catalog.tableExists(self.view_name(view))
+    def _add_events(
+        self, events: DataFrame, source: star.EventSource, displace_by: Sequence[str] = ()
+    ) -> None:
+        """Only the index is searched. It is fed with the facts as they are read back."""
+        tables, index = self.tables, self.tables.event_ids
+        with self.lake.loads.running(), index.admitted(events, displace_by) as winners:
+            displacing = winners.where("displaces")
+            if displace_by and not displacing.isEmpty():
+                with staged(index.matching(displacing)) as losers:
+                    for table in (tables.events, tables.classifications, index):
+                        table.withdraw(losers)
+            if source == star.NEWS_SOURCE:
+                tables.classifications.append(winners.withColumns(_created_now()))
+            sourced = winners.withColumn("event_source_id", F.lit(self._source_id(source)))
+            index.append(tables.events.append(sourced))
 
     def _with_stock_id(self, rows: DataFrame) -> DataFrame:
         ids = self.tables.stocks.read().select("stock_code", "stock_id")
         return rows.join(ids, "stock_code", "left")
 
-    def _with_source_id(self, events: DataFrame, source: star.EventSource) -> DataFrame:
-        if source not in self._source_ids:
-            self._source_ids[source] = self._source_id(source)
-        return events.withColumn("event_source_id", F.lit(self._source_ids[source]))
-
     def _source_id(self, source: star.EventSource) -> int:
         """Find or add the source. The dimension has one row for each source defined in code."""
         stored = self.tables.event_sources.read()
@@ -254,6 +272,22 @@ class Mart:
         return new_id
 
 
+def _views(tables: MartTables) -> dict[str, View]:
+    names = "(SELECT stock_id, stock_code, stock_name FROM {stocks})"
+    verdicts = f"(SELECT event_id, {', '.join(CLASSIFICATION_COLUMNS)} FROM {{verdicts}})"
+    prices = f"SELECT * FROM {{facts}} JOIN {names} USING (stock_id)"
+    events = f"""SELECT * FROM {{facts}}
+        JOIN (SELECT * EXCEPT (created_at, updated_at) FROM {{sources}}) USING (event_source_id)
+        LEFT JOIN {names} USING (stock_id)
+        LEFT JOIN {verdicts} USING (event_id)"""
+    of_events = {"sources": tables.event_sources, "verdicts": tables.classifications}
+    return {
+        PRICE_TIMELINE: View(prices, {"facts": tables.quotes, "stocks": tables.stocks}),
+        DAILY_PRICES: View(prices, {"facts": tables.bars, "stocks": tables.stocks}),
+        EVENT_TIMELINE: View(events, {"facts": tables.events, "stocks": tables.stocks} | of_events),
+    }
+
+
 def _reclassified(rows: DataFrame, classifier: TitleClassifier) -> DataFrame:
     verdicts = F.struct(*VERDICT_COLUMNS)
     judged = classifier.explain_standardized(rows.withColumn("old", verdicts))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
@@ -61,28 +61,31 @@ def answer_prices(
 ) -> PriceAnswer:
     """Daily bars of a range or, if the mart has none, the recent quotes.
 
-    An unknown range counts as the default one. The stock list ignores ``stock_code``.
+    An unknown range counts as the default one. The stock list ignores ``stock_code``, and it comes
+    from the one row per stock that the loads maintain.
     """
     if mart.has(DAILY_PRICES):
-        return answer_from_bars(mart.read(DAILY_PRICES), stock_code, range_name)
+        daily, stocks = mart.read(DAILY_PRICES), mart.stock_list(DAILY_PRICES)
+        return answer_from_bars(daily, stocks, stock_code, range_name)
     newest = mart.newest_quotes(prices.TICK_COUNT, stock_code)
-    return answer_from_quotes(newest, mart.read(PRICE_TIMELINE), stock_code, range_name)
+    return answer_from_quotes(newest, mart.stock_list(PRICE_TIMELINE), stock_code, range_name)
 
 
-def answer_from_bars(daily: DataFrame, stock_code: str | None, range_name: str) -> PriceAnswer:
-    """The answer from the rows of the daily view."""
+def answer_from_bars(
+    daily: DataFrame, stocks: DataFrame, stock_code: str | None, range_name: str
+) -> PriceAnswer:
+    """The answer from the rows of the daily view and the stocks' last prices."""
     chart, selected_range = prices.daily_chart(daily), _known_range(range_name)
     items = prices.price_ranges(star.of_stock(chart, stock_code), [selected_range])
-    return _price_answer(chart, items, stock_code, selected_range)
+    return _price_answer(stocks, items, stock_code, selected_range)
 
 
 def answer_from_quotes(
-    newest: DataFrame, closing: DataFrame, stock_code: str | None, range_name: str
+    newest: DataFrame, stocks: DataFrame, stock_code: str | None, range_name: str
 ) -> PriceAnswer:
-    """The answer from two parts of the intraday view: its newest rows and each stock's last."""
+    """The answer from the newest rows of the intraday view and the stocks' last prices."""
     items = prices.recent_ticks(star.of_stock(prices.intraday_chart(newest), stock_code))
-    chart = prices.intraday_chart(closing)
-    return _price_answer(chart, items, stock_code, _known_range(range_name))
+    return _price_answer(stocks, items, stock_code, _known_range(range_name))
 
 
 def answer_latest_prices(mart: Mart) -> DataFrame:
@@ -98,6 +101,23 @@ def answer_events(mart: Mart, stock_code: str | None = None, scope: str | None =
     return in_api_types(top.select("position", "scope", *EVENT_PAGE_COLUMNS)).orderBy("position")
 
 
+def daily_totals(reader: SparkSession, schema: str, view: str) -> DataFrame:
+    """What a published view shows for each day, asked by its name in plain SQL."""
+    day, price, scope = {
+        PRICE_TIMELINE: ("price_date", "current_price", "NULL"),
+        DAILY_PRICES: ("price_date", "close_price", "NULL"),
+        EVENT_TIMELINE: ("event_date", "CAST(NULL AS DECIMAL(18,2))", "impact_scope"),
+    }[view]
+    return reader.sql(
+        f"""SELECT {day} AS data_date, count(*) AS row_count,
+            count(DISTINCT stock_code) AS stock_count,
+            count(DISTINCT collection_id) AS collection_count,
+            count({scope}) AS classified_count, sum({price}) AS price_total
+        FROM `{schema}`.{view}
+        GROUP BY 1"""
+    )
+
+
 def in_api_types(rows: DataFrame) -> DataFrame:
     """Dates and times as ISO text and decimals as doubles, which is what JSON can carry."""
     converted = {}
@@ -114,7 +134,7 @@ def _known_range(name: str) -> str:
 
 
 def _price_answer(
-    chart: DataFrame, items: DataFrame, stock_code: str | None, selected_range: str
+    stocks: DataFrame, items: DataFrame, stock_code: str | None, selected_range: str
 ) -> PriceAnswer:
     shown = in_api_types(items.select(*ITEM_COLUMNS, "processed_at"))
-    return PriceAnswer(in_api_types(prices.last_prices(chart)), shown, stock_code, selected_range)
+    return PriceAnswer(in_api_types(stocks), shown, stock_code, selected_range)

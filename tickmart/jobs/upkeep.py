@@ -6,8 +6,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import days_between
+from tickmart.functions.clock import days_between, seoul_time
 from tickmart.functions.money import to_volume
+from tickmart.jobs.mart import Mart
 from tickmart.operators import ledger, monitoring
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import stage
@@ -50,6 +51,25 @@ def compact_quotes(lake: Lake, quotes: DataFrame, days: Sequence[date] | None =
         lake.silver.compacted_quotes.replace(typed.dropDuplicates(["silver_path"]))
 
 
+def compact_mart(lake: Lake, before: date | None = None) -> None:
+    """Fold the folders of many loads, corrections included, into one for each day or month.
+
+    That covers the facts, classifications, ledger and load reports of the days before ``before``,
+    by default today, and of the months that have such days. One that lies in a single folder is not
+    read. Each table is a load of its own, so readers see the same rows at every moment.
+    """
+    mart, before = Mart(lake), str(before or seoul_time().date())
+    facts = lake.mart.quotes, lake.mart.bars, lake.mart.events, lake.mart.classifications
+    mart.forget_superseded()
+    for table in (*facts, lake.ops.ledger, lake.ops.load_reports):
+        with lake.loading():
+            counts = table.folder_counts().items()
+            table.compact([day for day, folders in counts if folders > 1 and (day or "") < before])
+    with lake.loading():
+        lake.mart.event_ids.resize()
+    mart.refresh()
+
+
 def require_healthy(
     results: DataFrame, manifests: DataFrame, marks: DataFrame, check_at: datetime
 ) -> None:

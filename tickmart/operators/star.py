@@ -52,6 +52,11 @@ class EventSource(NamedTuple):
     def event_id(self, record_id: str) -> Column:
         return F.concat(F.lit(f"{self.event_source_code}:"), record_id)
 
+    def record_id(self, event_id: str) -> Column:
+        """The inverse of ``event_id``; null for an event of another source."""
+        prefix, named = f"{self.event_source_code}:", F.col(event_id)
+        return F.when(named.startswith(prefix), F.substr(named, F.lit(len(prefix) + 1)))
+
 
 NEWS_SOURCE = EventSource(ledger.NEWS, "News feeds", "news")
 FILINGS_SOURCE = EventSource("filings", "Company filings", "disclosure")

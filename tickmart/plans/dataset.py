@@ -13,6 +13,7 @@ from tickmart.headlines.rules import TitleRules
 from tickmart.headlines.titles import Publisher, with_standardized_title
 from tickmart.operators import disclosures, star
 from tickmart.operators.rows import spread
+from tickmart.sources import files
 from tickmart.sources.inputs import read_input, stream_input
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import new_folder
@@ -20,6 +21,7 @@ from tickmart.sources.scratch import new_folder
 # The dates that the named queries ask about. The jobs behind them take any others.
 RUN_AT = datetime(2025, 3, 31, 15, 30)
 RECOVERY_START = date(2025, 3, 25)
+SECOND_LOAD_FROM = datetime(2025, 3, 25, 12)
 HISTORY_START = date(2024, 1, 1)
 
 _JSON_TEXT_TABLES = ("broker_payloads", "quality_files")
@@ -41,8 +43,13 @@ class Dataset:
     def stream(self, table: str) -> DataFrame:
         return stream_input(self.spark, self.folder, table)
 
-    def new_lake(self, stock_folders: bool = False) -> Lake:
-        return Lake(self.spark, new_folder(self.spark, "lake"), stock_folders)
+    def has(self, table: str) -> bool:
+        return bool(files.glob(self.spark, f"{self.folder}/{table}.parquet"))
+
+    def new_lake(self, stock_folders: bool = False, schema: str | None = None) -> Lake:
+        """An empty lake in scratch space. Its views get a new schema unless one is named."""
+        root = new_folder(self.spark, "lake")
+        return Lake(self.spark, root, stock_folders, schema=schema or f"serving_{root[-12:]}")
 
     def graph(self) -> KnowledgeGraph:
         if self.graph_csv:

@@ -1,20 +1,26 @@
 """From silver into the mart: scheduled runs, recovery, restart and rebuild."""
 
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.jobs import landing, restore
+from tickmart.functions.clock import wall_clock
+from tickmart.jobs import landing, restore, serve, upkeep
 from tickmart.jobs.collect_news import ingest_news
 from tickmart.jobs.collect_prices import ingest_quotes
 from tickmart.jobs.journal import with_run
 from tickmart.jobs.load import RECOVERY_FILE_LIMIT, Loader, NewsLoader, QuoteLoader, outcome_counts
-from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
+from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, PRICE_TIMELINE, VIEWS, Mart
 from tickmart.operators import events, ledger, prices, star
 from tickmart.operators.rows import top_per_key, with_membership
-from tickmart.plans.dataset import RECOVERY_START, RUN_AT, Dataset
-from tickmart.sources.lake import Lake
+from tickmart.plans.dataset import RECOVERY_START, RUN_AT, SECOND_LOAD_FROM, Dataset
+from tickmart.sources.lake import SERVING_SCHEMA, Lake
+from tickmart.sources.scratch import stage, staging
+from tickmart.streaming.quotes import load_batch
 
 _LABELS = ("impact_scope", "driver_category", "impact_direction")
 
@@ -73,16 +79,103 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
         for loader in _loaders(data, Lake(spark, lake.root), **options):
             loader.recover(max_files=None, order=star.FILE_ORDER)
 
-    def stop():
-        raise InterruptedError("stopped between facts and marks")
-
     with suppress(InterruptedError):
-        load_everything(before_marking=stop)
+        load_everything(before_marking=_stop)
     load_everything()
     facts = ledger.written_files(lake.mart.quotes.read(), lake.mart.events.read())
     return ledger.load_audit(data["silver_manifests"], facts, lake.ops.ledger.read())
 
 
+def roll_back_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A crash drill: what the views show per day around a failed recovery and after its retry."""
+    data, reader = Dataset(spark, data_dir), spark.newSession()
+    lake, classifier = data.new_lake(), data.classifier()
+    sound = _loaders(data, lake, classifier=classifier)
+    failing = _loaders(data, lake, classifier=classifier, before_marking=_stop)
+    moments = [
+        ("start", sound, lambda loader: loader.restore(data["load_ledger"])),
+        ("failed", failing, lambda loader: loader.recover(max_files=None)),
+        ("scheduled", sound, lambda loader: loader.run_scheduled(RUN_AT)),
+        ("recovered", sound, lambda loader: loader.recover(max_files=None)),
+    ]
+    measures = ["row_count", "collection_count", "classified_count", "price_total"]
+
+    def shown(moment: str, loader: Loader) -> DataFrame:
+        days = serve.daily_totals(reader, lake.schema, loader.view)
+        labels = f"'{moment}' AS moment", f"'{loader.source}' AS source"
+        return days.selectExpr(*labels, "data_date", *measures)
+
+    Mart(lake).publish(PRICE_TIMELINE, EVENT_TIMELINE)
+    with staging() as keep:
+        seen = []
+        for moment, loaders, run in moments:
+            for loader in loaders:
+                with suppress(InterruptedError):
+                    run(loader)
+            seen.append(keep(_stacked(shown(moment, loader) for loader in loaders)))
+        return stage(_stacked(seen))
+
+
+def publish_serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session's plain SQL finds per day in the three views after each of two loads."""
+    data, reader = Dataset(spark, data_dir), spark.newSession()
+    mart, classifier = Mart(data.new_lake(schema=SERVING_SCHEMA)), data.classifier()
+    measures = ["row_count", "stock_count", "classified_count", "price_total"]
+
+    def shown(load_no: int, view: str) -> DataFrame:
+        labels = f"{load_no} AS load_no", f"'{view}' AS view_name"
+        days = serve.daily_totals(reader, SERVING_SCHEMA, view)
+        return days.selectExpr(*labels, "data_date", *measures)
+
+    mart.publish(*VIEWS, take_over=True)
+    with staging() as keep:
+        seen = []
+        for load_no, (quotes, bars, articles) in enumerate(_in_two_loads(data), 1):
+            filings = data.filings().where(F.lit(load_no == 2))
+            mart.build(quotes, bars, classifier.classify(star.first_articles(articles)), filings)
+            seen.append(keep(_stacked(shown(load_no, view) for view in VIEWS)))
+        return stage(_stacked(seen))
+
+
+def maintain_last_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock list as two loads leave it in the mart, where it is one stored row per stock."""
+    data = Dataset(spark, data_dir)
+    mart = Mart(data.new_lake())
+    for quotes, bars, _ in _in_two_loads(data):
+        with mart.lake.loading():
+            mart.add_quotes(with_run(quotes, "import"))
+            mart.add_bars(with_run(bars, "import"))
+    return _stacked(
+        mart.stock_list(view).selectExpr(
+            f"'{basis}' AS basis",
+            "stock_code",
+            "CAST(last_trade_date AS TIMESTAMP_NTZ) AS last_trade_at",
+            "last_close_price",
+        )
+        for basis, view in (("daily", DAILY_PRICES), ("intraday", PRICE_TIMELINE))
+    )
+
+
+def compact_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote facts of each day after late files have corrected them and they are compacted."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    for quotes, *_ in reversed(list(_in_two_loads(data))):
+        load_batch(lake, quotes)
+    upkeep.compact_mart(lake, before=date.max)
+    table = lake.mart.quotes
+    return (
+        table.scan(table.folders())
+        .groupBy("trade_day")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("stock_id").alias("stock_count"),
+            F.sum("current_price").alias("price_total"),
+            F.count_distinct("write_id").alias("folder_count"),
+        )
+    )
+
+
 def rebuild_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each table of the star holds after it is built from all silver data and filings."""
     data = Dataset(spark, data_dir)
@@ -172,6 +265,21 @@ def news_raw_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stop() -> None:
+    raise InterruptedError("stopped between facts and marks")
+
+
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _in_two_loads(data: Dataset) -> Iterator[list[DataFrame]]:
+    """The silver quotes, bars and articles: first those written early, then the others."""
+    is_early = F.col("processed_at") < wall_clock(SECOND_LOAD_FROM)
+    for part in (is_early, ~is_early):
+        yield [data[f"silver_{name}"].where(part) for name in ("quotes", "bars", "articles")]
+
+
 def _quote_loader(data: Dataset, lake: Lake, **options) -> Loader:
     return QuoteLoader(lake, data["silver_quotes"], data["silver_manifests"], **options)
 

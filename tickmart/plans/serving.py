@@ -41,7 +41,8 @@ def serve_stock_prices(
     if data["silver_bars"].isEmpty():
         return serve_intraday_prices(spark, data_dir, stock_code)
     daily = star.daily_prices(data["silver_bars"])
-    return _price_page(serve.answer_from_bars(daily, stock_code, range_name))
+    stocks = prices.last_prices(prices.daily_chart(daily))
+    return _price_page(serve.answer_from_bars(daily, stocks, stock_code, range_name))
 
 
 def serve_intraday_prices(
@@ -50,8 +51,8 @@ def serve_intraday_prices(
     """The price page's answer from a mart without daily bars: the newest 240 quotes."""
     quotes = Dataset(spark, data_dir)["silver_quotes"]
     newest = star.newest_quotes(star.of_stock(quotes, stock_code), prices.TICK_COUNT)
-    closing = star.closing_quotes(quotes)
-    return _price_page(serve.answer_from_quotes(newest, closing, stock_code, prices.DEFAULT_RANGE))
+    stocks = prices.last_prices(prices.intraday_chart(star.closing_quotes(quotes)))
+    return _price_page(serve.answer_from_quotes(newest, stocks, stock_code, prices.DEFAULT_RANGE))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH entries AS (
         regexp_extract(entry.rcept_dt, '^[\s\p{Z}]*(\d{8})[\s\p{Z}]*$', 1) AS day_text
     FROM entries
 )
-SELECT collection_id, disclosure_id, entry, try_strptime(day_text, '%Y%m%d')::DATE AS event_date,
+SELECT collection_id, page_no, disclosure_id, entry,
+    try_strptime(day_text, '%Y%m%d')::DATE AS event_date,
     nullif(entry.stock_code, '') AS stock_code,
     row_number() OVER (ORDER BY collected_at, collection_id, page_no, place) AS load_no
 FROM trimmed

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
+from tickmart.operators import ledger
+from tickmart.operators.rows import join_on
 from tickmart.operators.star import QUOTE_KEY
 from tickmart.plans.dataset import Dataset
 from tickmart.streaming import alerts, chaining, news, quotes
@@ -93,3 +95,34 @@ def stream_payloads_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     facts = Mart(lake).read(PRICE_TIMELINE).select(*key, "collection_id", "current_price")
     return facts.join(books, key, "left").join(newest, key, "left").fillna({"is_latest": False})
+
+
+def stream_feeds_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article file that chained streams leave in one lake, with its books and its event."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    chaining.keep_live(lake, polls=data.stream("feed_payloads"), classifier=data.classifier())
+    once_each = F.array_distinct("silver_paths")
+    manifests = lake.silver.manifests.read().withColumn("silver_paths", once_each)
+    books = (
+        ledger.file_moments(manifests, lake.ops.ledger.read())
+        .groupBy("silver_path")
+        .agg(
+            F.count("first_listed_at").alias("manifest_count"),
+            F.count("loaded_at").alias("ledger_marks"),
+        )
+    )
+    events = Mart(lake).read(EVENT_TIMELINE).selectExpr(
+        "source_record_id AS article_id",
+        "event_id",
+        "collection_id AS event_collection_id",
+        "event_at",
+        "event_title",
+        "impact_scope",
+        "driver_category",
+        "impact_direction",
+    )
+    table = lake.silver.articles
+    stored = table.read().select(*table.key, "collection_id", "title", "silver_path")
+    booked = stored.join(books, "silver_path", "left").drop("silver_path")
+    return join_on(booked, events, ["article_id"])

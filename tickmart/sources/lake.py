@@ -16,10 +16,13 @@ from tickmart.operators import broker, disclosures, star
 from tickmart.operators.ledger import FILE_KEY, MANIFEST_KEY
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources import files
+from tickmart.sources.id_index import IdIndex
 from tickmart.sources.inputs import SCHEMAS
+from tickmart.sources.loads import FactTable, FinishedLoads, LoadedTable
 from tickmart.sources.tables import AppendTable, ChangeLog, KeyedTable, PollLog, VersionedTable
 
 SOURCES = ("quotes", "bars", "news", "filings")
+SERVING_SCHEMA = "serving"
 
 
 def _typed(data_type: str, names: Iterable[str]) -> str:
@@ -50,6 +53,8 @@ class Lake:
     Broker data is partitioned by day. With ``stock_folders`` each day is split further by the
     polled stock, which suits large batches; without it a run of one minute writes a few files
     and not one per stock. The first write of a table decides; later ones follow it.
+
+    ``schema`` is where in Spark's catalog the loads publish the serving views.
     """
 
     def __init__(
@@ -58,15 +63,18 @@ class Lake:
         root: str,
         stock_folders: bool = False,
         lock_wait_seconds: float = 30,
+        schema: str = SERVING_SCHEMA,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self._lock_wait_seconds = lock_wait_seconds
         by_stock = ["polled_code"] if stock_folders else []
-        self.bronze = Bronze(spark, f"{self.root}/bronze", by_stock)
-        self.silver = Silver(spark, f"{self.root}/silver", by_stock)
-        self.mart = MartTables(spark, f"{self.root}/mart")
-        self.ops = Ops(spark, f"{self.root}/ops")
+        self.schema = schema
+        self.loads = FinishedLoads(spark, f"{self.root}/ops/finished_loads")
+        self.bronze = Bronze(spark, f"{self.root}/bronze", self.loads, by_stock)
+        self.silver = Silver(spark, f"{self.root}/silver", self.loads, by_stock)
+        self.mart = MartTables(spark, f"{self.root}/mart", self.loads)
+        self.ops = Ops(spark, f"{self.root}/ops", self.loads)
 
     @contextmanager
     def collecting(self, *sources: str) -> Iterator[None]:
@@ -89,9 +97,23 @@ class Lake:
         lake._lock_wait_seconds = math.inf
         return lake
 
-    def loading(self) -> AbstractContextManager[None]:
-        """The lock of jobs that write the mart, the ledger or load reports."""
-        return self._lock("load")
+    @contextmanager
+    def loading(self) -> Iterator[None]:
+        """One load, under the lock of all that write the mart, the ledger or load reports.
+
+        The block reads its own writes. Others see them all at once when it ends, and never if it
+        raises or its process dies.
+        """
+        with self._lock("load"), self.loads.running():
+            yield
+
+    def publishing(self) -> AbstractContextManager[None]:
+        """The lock of whoever changes the lake's entries in the catalog, which takes moments."""
+        return self.patient()._lock("publish")
+
+    def picking_up(self) -> AbstractContextManager[None]:
+        """The lock of the job that takes new files from landing folders."""
+        return self._lock("pick_up")
 
     def stream_progress(self, name: str) -> str:
         """Where a stream saves its offsets and state."""
@@ -112,6 +134,7 @@ def rows_named_by(table: KeyedTable, silver_files: DataFrame) -> DataFrame:
 class Zone:
     spark: SparkSession
     root: str
+    loads: FinishedLoads
     by_stock: Sequence[str] = ()
 
     def _appended(self, name: str, columns: str, **layout) -> AppendTable:
@@ -120,6 +143,9 @@ class Zone:
     def _versioned(self, name: str, columns: str, **layout) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}", columns, **layout)
 
+    def _loaded[Kind](self, kind: type[Kind], name: str, columns: str, **layout) -> Kind:
+        return kind(self.spark, f"{self.root}/{name}", columns, loads=self.loads, **layout)
+
 
 class Bronze(Zone):
     """Responses as they came, as JSON lines, with credentials masked."""
@@ -285,8 +311,9 @@ class MartTables(Zone):
     """The star schema. Each fact remembers the silver file and the run that it came from."""
 
     @cached_property
-    def stocks(self) -> VersionedTable:
-        return self._versioned(
+    def stocks(self) -> LoadedTable:
+        return self._loaded(
+            LoadedTable,
             "dim_stock",
             f"""stock_code STRING, stock_id BIGINT, {_typed("STRING", star.STOCK_ATTRIBUTES)},
             first_load STRING, {_AUDIT}""",
@@ -294,16 +321,18 @@ class MartTables(Zone):
         )
 
     @cached_property
-    def event_sources(self) -> VersionedTable:
-        return self._versioned(
+    def event_sources(self) -> LoadedTable:
+        return self._loaded(
+            LoadedTable,
             "dim_event_source",
             f"event_source_id BIGINT, {_typed('STRING', star.EventSource._fields)}, {_AUDIT}",
             key=["event_source_code"],
         )
 
     @cached_property
-    def quotes(self) -> AppendTable:
-        return self._appended(
+    def quotes(self) -> FactTable:
+        return self._loaded(
+            FactTable,
             "fact_stock_price",
             f"""stock_id BIGINT, price_at TIMESTAMP_NTZ, price_date DATE,
             current_price DECIMAL(18,2), {_PRICE_MEASURES}, {_SILVER_FILE}, {_LOAD},
@@ -315,8 +344,9 @@ class MartTables(Zone):
         )
 
     @cached_property
-    def bars(self) -> AppendTable:
-        return self._appended(
+    def bars(self) -> LoadedTable:
+        return self._loaded(
+            LoadedTable,
             "fact_stock_price_daily",
             f"""stock_id BIGINT, price_date DATE, close_price DECIMAL(18,2), {_PRICE_MEASURES},
             {_SILVER_FILE}, {_LOAD}, trade_month DATE""",
@@ -326,29 +356,53 @@ class MartTables(Zone):
         )
 
     @cached_property
-    def events(self) -> AppendTable:
-        """News and filings. An event's id starts with the code of its source."""
-        return self._appended(
+    def events(self) -> FactTable:
+        """News and filings. An event's id starts with the code of its source.
+
+        An id may come back under any date, so events are looked up in ``event_ids``.
+        """
+        return self._by_event_month(
             "fact_market_event",
             f"""event_id STRING, event_source_id BIGINT, stock_id BIGINT, event_scope STRING,
             event_at TIMESTAMP_NTZ, event_date DATE, event_title STRING, event_summary STRING,
             event_url STRING, source_record_id STRING, is_main_event BOOLEAN, {_SILVER_FILE},
-            source_feed STRING, {_LOAD}, event_month DATE""",
-            key=["event_id", "stock_id"],
-            partition_by=["event_source_id", "event_month"],
-            derived={"event_month": F.trunc("event_date", "month")},
-            lookup_by="event_id",
+            position INT, source_feed STRING, {_LOAD}""",
+            ["event_id", "stock_id"],
         )
 
     @cached_property
-    def classifications(self) -> AppendTable:
-        return self._appended(
+    def classifications(self) -> FactTable:
+        return self._by_event_month(
             "fact_market_event_classification",
-            f"event_id STRING, {_CLASSIFICATION}, {_AUDIT}",
-            key=["event_id"],
+            f"event_id STRING, event_date DATE, {_CLASSIFICATION}, {_AUDIT}",
+            ["event_id"],
+        )
+
+    @cached_property
+    def event_ids(self) -> IdIndex:
+        """The key, date and origin of every stored event."""
+        return self._loaded(
+            IdIndex,
+            "event_ids",
+            f"""event_id STRING, stock_id BIGINT, event_date DATE, {_SILVER_FILE}, position INT,
+            bucket STRING""",
+            key=["event_id", "stock_id"],
+            partition_by=["bucket"],
             lookup_by="event_id",
         )
 
+    @cached_property
+    def last_prices(self) -> LoadedTable:
+        """One row per stock for its daily bars and one for its quotes, kept by every load."""
+        return self._loaded(
+            LoadedTable,
+            "last_prices",
+            """stock_id BIGINT, last_trade_at TIMESTAMP_NTZ, priced_at TIMESTAMP_NTZ,
+            last_close_price DECIMAL(18,2), basis STRING""",
+            key=["basis", "stock_id"],
+            partition_by=["basis"],
+        )
+
     @cached_property
     def last_quotes(self) -> VersionedTable:
         """One row per stock, kept current by a stream."""
@@ -359,6 +413,11 @@ class MartTables(Zone):
             key=["stock_code"],
         )
 
+    def _by_event_month(self, name: str, columns: str, key: list[str]) -> FactTable:
+        month = {"event_month": F.trunc("event_date", "month")}
+        columns = f"{columns}, event_month DATE"
+        return self._loaded(FactTable, name, columns, key=key, partition_by=[*month], derived=month)
+
 
 class Ops(Zone):
     """What the jobs record about their own work.
@@ -368,9 +427,10 @@ class Ops(Zone):
     """
 
     @cached_property
-    def ledger(self) -> AppendTable:
+    def ledger(self) -> LoadedTable:
         """One mark per loaded silver file."""
-        return self._appended(
+        return self._loaded(
+            LoadedTable,
             "ledger",
             f"{SCHEMAS['load_ledger']}, file_day DATE",
             key=FILE_KEY,
@@ -380,18 +440,39 @@ class Ops(Zone):
         )
 
     @cached_property
-    def load_reports(self) -> AppendTable:
-        """What became of each file in each run; ``outcome=rejected`` lists the unloadable ones."""
-        return self._appended(
+    def load_reports(self) -> LoadedTable:
+        """What became of each file in each finished run, the rejected ones included."""
+        return self._loaded(
+            LoadedTable,
             "load_reports",
             f"""source STRING, silver_path STRING, outcome STRING, listed_on DATE,
             listed_by STRING, list_position INT, {_LOAD}, run_date DATE""",
             key=[*FILE_KEY, "run_id", "outcome"],
-            partition_by=["run_date", "outcome"],
+            partition_by=["run_date"],
             derived={"run_date": F.col("loaded_at").cast("date")},
             lookup_by="run_id",
         )
 
+    @cached_property
+    def taken_files(self) -> AppendTable:
+        """Each landed file that a pick-up took, how it was judged and how many rows it gave."""
+        return self._appended(
+            "taken_files",
+            """file_path STRING, origin STRING, collection_id STRING, page_no INT, run_no INT,
+            taken_at TIMESTAMP_NTZ, outcome STRING, error STRING, row_count BIGINT,
+            poll_day DATE""",
+            key=["file_path"],
+            partition_by=["poll_day"],
+            derived={"poll_day": day_named_in(F.col("collection_id"))},
+            lookup_by="file_path",
+        )
+
+    @cached_property
+    def landing_progress(self) -> VersionedTable:
+        """For each landing folder its last pick-up, and the days that later ones may skip."""
+        columns = "landing STRING, run_no INT, finished_days ARRAY<STRING>"
+        return self._versioned("landing_progress", columns, key=["landing"])
+
     @cached_property
     def quarantine(self) -> AppendTable:
         """Responses, and single entries of them, that could not be used."""

@@ -3,9 +3,9 @@
 Each returns the shape of the matching input table, so every job runs on either.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickmart.functions.parsing import parse_json_object, parse_seoul_time
 from tickmart.operators.rows import with_computed
@@ -78,19 +78,12 @@ def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = ""
 
 def _empty_files(spark: SparkSession, root: str, folders: str, pattern: str) -> DataFrame:
     """An empty ``text`` for each file that Spark lists but, as it has no bytes, never scans."""
-    fields = StructType.fromDDL(folders)
-
-    def unescaped(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-    def folder_value(field: StructField) -> Column:
-        # A value is escaped once in its folder's name and once more in the URI.
-        value = F.regexp_extract("path", f"/{field.name}=([^/]*)", 1)
-        return unescaped(unescaped(value)).try_cast(field.dataType).alias(field.name)
-
-    below_root = F.regexp_extract("file_path", f"/{fields[0].name}=.*", 0)
-    empty = listing.empty_files(spark, root, pattern).withColumn("path", below_root)
-    return empty.select(F.lit("").alias("text"), *map(folder_value, fields), "file_path")
+    values = [
+        listing.folder_value(F.col("file_path"), f.name).try_cast(f.dataType).alias(f.name)
+        for f in StructType.fromDDL(folders)
+    ]
+    empty = listing.empty_files(spark, root, pattern)
+    return empty.select(F.lit("").alias("text"), *values, "file_path")
 
 
 def _records(texts: DataFrame, fields: str, *more: str) -> DataFrame:

@@ -31,9 +31,15 @@ _LISTED_ROWS = 500
 _TIME_CHARS = len("YYYYMMDDTHHmmss")
 
 
+def partition_value(folder: str) -> str | None:
+    """The value that a folder named ``column=value`` stands for."""
+    value = unquote(folder.rpartition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
 @dataclass(frozen=True, eq=False)
 class KeyedTable(ABC):
-    """What both kinds of table share. A table that was never written reads as empty.
+    """What all kinds of table share. A table that was never written reads as empty.
 
     The first partition column must have few values, as days do, and be the same for rows with
     the same key. A write then lists and reads only the partitions that its rows fall in.
@@ -91,7 +97,7 @@ class KeyedTable(ABC):
         """The stored rows of the partitions that ``rows`` fall in."""
         if not (self.partition_by and self.exists()):
             return self.read()
-        partition = self.derived.get(self.partition_by[0], self.partition_by[0])
+        partition = self._derived().get(self.partition_by[0], self.partition_by[0])
         return self.read([value for (value,) in rows.select(partition).distinct().collect()])
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -125,8 +131,11 @@ class KeyedTable(ABC):
         wins = own > rival if last_wins else own < rival
         return met.where(rival.isNull() | wins).drop("_rival")
 
+    def _derived(self) -> dict[str, Column]:
+        return dict(self.derived)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(dict(self.derived)).selectExpr(*self.schema.names).to(self.schema)
+        return rows.withColumns(self._derived()).selectExpr(*self.schema.names).to(self.schema)
 
     def _folder_name(self, value: object, level: int = 0) -> str:
         return f"{self.partition_by[level]}={_NULL_PARTITION if value in (None, '') else value}"
@@ -163,12 +172,8 @@ class KeyedTable(ABC):
 
 
 @dataclass(frozen=True, eq=False)
-class AppendTable(KeyedTable):
-    """A table that mostly grows, such as facts and ledgers.
-
-    The rare row that is corrected goes to a side table and takes the place of the original on
-    reading, so a correction never costs a day of facts. The table keeps the partition columns of
-    its first write, since Spark cannot read a mix of layouts.
+class GrowingTable(KeyedTable):
+    """A table that mostly grows, in which a batch looks up its own keys.
 
     ``lookup_by`` names a column of the key whose values in a batch are pushed to the scan, so that
     the row groups that cannot hold them are skipped.
@@ -176,29 +181,15 @@ class AppendTable(KeyedTable):
 
     lookup_by: str | None = None
 
-    def exists(self) -> bool:
-        return files.has_data(self.spark, self.path)
-
-    def read(self, partitions: Collection | None = None, level: int = 0) -> DataFrame:
-        """With a ``level``, ``partitions`` are values of that partition column, not the first."""
-        if partitions is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            pattern = "/".join(f"{name}=*" for name in self.partition_by[: level + 1])
-            folders = files.glob(self.spark, f"{self.path}/{pattern}")
-        rows = self._scan(folders, partitions, level)
-        if not self._corrections.exists():
-            return rows
-        corrected = self._corrections.read(None if level else partitions)
-        if level:
-            corrected = corrected.where(F.col(self.partition_by[level]).isin(*partitions))
-        return without(rows, corrected, self.key).unionByName(corrected)
+    @abstractmethod
+    def append(self, rows: DataFrame) -> DataFrame | None:
+        """Add rows whose keys are known to be new."""
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in, narrowed by ``lookup_by``."""
         if not (self.lookup_by and self.exists()):
             return super().near(rows)
-        partition = [self.derived.get(name, name) for name in self.partition_by[:1]]
+        partition = [self._derived().get(name, name) for name in self.partition_by[:1]]
         keys = rows.select(F.struct(*partition).alias("partition"), self._lookup().alias("value"))
         batch = keys.selectExpr(
             "collect_set(partition) AS partitions",
@@ -212,11 +203,62 @@ class AppendTable(KeyedTable):
             return stored
         return self._narrowed(stored, keys, batch) if batch.size else stored.limit(0)
 
+    def _create(self, rows: DataFrame) -> None:
+        self.append(rows)
+
+    def _lookup(self) -> Column:
+        return F.col(self.lookup_by)
+
+    def _narrowed(self, stored: DataFrame, keys: DataFrame, batch: Row) -> DataFrame:
+        column, data_type = self._lookup(), self.schema[self.lookup_by].dataType
+        if batch.size <= _LISTED_ROWS and data_type == StringType():
+            return stored.where(column.isin({row.value for row in keys.collect()}))
+        bounds = (F.lit(bound).cast(data_type) for bound in (batch.least, batch.greatest))
+        return stored.where(column.between(*bounds))
+
+    def _write_options(self) -> dict[str, str]:
+        """A Bloom filter lets a scan rule out a row group for a whole batch of unordered ids."""
+        is_text = self.lookup_by and self.schema[self.lookup_by].dataType == StringType()
+        if not is_text or self.file_format != "parquet":
+            return super()._write_options()
+        return {
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
+            f"parquet.bloom.filter.fpp#{self.lookup_by}": "0.0001",
+            f"parquet.bloom.filter.candidates.number#{self.lookup_by}": "10",
+        }
+
+
+class AppendTable(GrowingTable):
+    """A growing table in one folder, where each write shows at once and a stream can follow it.
+
+    The rare row that is corrected goes to a side table and takes the place of the original on
+    reading, so a correction never costs a whole day. The table keeps the partition columns of its
+    first write, since Spark cannot read a mix of layouts.
+    """
+
+    def exists(self) -> bool:
+        return files.has_data(self.spark, self.path)
+
+    def read(self, partitions: Collection | None = None, level: int = 0) -> DataFrame:
+        """With a ``level``, ``partitions`` are values of that partition column, not the first."""
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            pattern = "/".join(f"{name}=*" for name in self.partition_by[: level + 1])
+            folders = files.glob(self.spark, f"{self.path}/{pattern}")
+        rows = self._scan(folders, partitions, level)
+        if not self._corrections.exists():
+            return rows
+        corrected = self._corrections.read(None if level else partitions)
+        if level:
+            corrected = corrected.where(F.col(self.partition_by[level]).isin(*partitions))
+        return without(rows, corrected, self.key).unionByName(corrected)
+
     def partitions(self) -> list[str | None]:
         """The stored values of the first partition column as text, in order, null first."""
         folders = files.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
-        values = {unquote(folder.rpartition("=")[2]) for folder in folders}
-        return [None] * (_NULL_PARTITION in values) + sorted(values - {_NULL_PARTITION})
+        return sorted(set(map(partition_value, folders)), key=lambda value: value or "")
 
     def stream(self) -> DataFrame:
         """The rows as they are first written, without later corrections. There may be none yet."""
@@ -230,25 +272,17 @@ class AppendTable(KeyedTable):
         ).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
         self._write(rows, self.path)
 
     def insert_absent(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet; stored rows never change."""
-        if not self.exists():
-            self.append(rows)
-            return
-        with staged(self._conform(rows)) as batch:
-            self.append(self.absent(batch))
+        """Add the rows whose key is not stored yet. They are read several times, so stage them."""
+        self.append(self.absent(self._conform(rows)))
 
     @property
     def _corrections(self) -> "VersionedTable":
         path = f"{self.path}_corrections"
         return VersionedTable(self.spark, path, self.columns, self.key, self.partition_by[:1])
 
-    def _create(self, rows: DataFrame) -> None:
-        self.append(rows)
-
     def _merge(self, batch: DataFrame) -> None:
         with staged(self.matching(batch).selectExpr(*self.key)) as stored:
             if stored.isEmpty():
@@ -257,28 +291,6 @@ class AppendTable(KeyedTable):
             self._corrections.upsert(among(batch, stored, self.key))
             self.append(without(batch, stored, self.key))
 
-    def _lookup(self) -> Column:
-        return F.col(self.lookup_by)
-
-    def _narrowed(self, stored: DataFrame, keys: DataFrame, batch: Row) -> DataFrame:
-        column, data_type = self._lookup(), self.schema[self.lookup_by].dataType
-        if batch.size <= _LISTED_ROWS and data_type == StringType():
-            return stored.where(column.isin({row.value for row in keys.collect()}))
-        bounds = (F.lit(bound).cast(data_type) for bound in (batch.least, batch.greatest))
-        return stored.where(column.between(*bounds))
-
-    def _write_options(self) -> dict[str, str]:
-        """A Bloom filter lets a scan rule out a row group for a whole batch of unordered ids."""
-        is_text = self.lookup_by and self.schema[self.lookup_by].dataType == StringType()
-        if not is_text or self.file_format != "parquet":
-            return super()._write_options()
-        return {
-            "parquet.bloom.filter.adaptive.enabled": "true",
-            f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
-            f"parquet.bloom.filter.fpp#{self.lookup_by}": "0.0001",
-            f"parquet.bloom.filter.candidates.number#{self.lookup_by}": "10",
-        }
-
     def _levels(self) -> list[str]:
         stored = files.partition_columns(self.spark, self.path)
         return super()._levels() if stored is None else stored
@@ -339,7 +351,7 @@ class PollLog(AppendTable):
 
 
 class VersionedTable(KeyedTable):
-    """A table whose rows often change, such as dimensions and current states.
+    """A table whose rows often change, such as articles and current states.
 
     Each write puts whole partitions, or the whole table if it has none, in a new numbered folder.
     Before it starts, it notes which version holds each partition so far. A reader needs only the
@@ -353,6 +365,20 @@ class VersionedTable(KeyedTable):
         current = self._current(self._last_version()).items()
         return self._scan([f"{self.path}/version={n}/{name}" for name, n in current], partitions)
 
+    def version(self) -> int:
+        """The number of the last write that finished and left any folder; 0 without one."""
+        return max(self._current(self._last_version()).values(), default=0)
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that one finished write stored."""
+        return self._scan([f"{self.path}/version={version}"] if version else [], None)
+
+    def stream(self) -> DataFrame:
+        """The rows of each new version of a table without partitions."""
+        files.make_folder(self.spark, self.path)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        return reader.load(self.path, self.file_format, self.schema)
+
     def replace(self, rows: DataFrame, clearing: Collection = ()) -> None:
         """Replace the partitions that the rows fall in, all at once, and leave the others.
 

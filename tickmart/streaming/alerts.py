@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmart.functions.clock import floor_time
 from tickmart.operators import ledger, monitoring
 from tickmart.operators.rows import among, without
+from tickmart.sources.files import has_data
 from tickmart.sources.lake import Lake
+from tickmart.sources.loads import Folder
 from tickmart.sources.scratch import staged
 from tickmart.streaming.batches import for_each_batch
 
@@ -41,16 +43,31 @@ def watch_overdue(
     The two streams are stacked and not joined, so either side of a file may arrive first, however
     late. A file leaves the table again when a timely mark turns up.
     """
-    log, overdue, key = lake.ops.file_moments, lake.ops.overdue_files, ledger.FILE_KEY
+    both, progress = ledger.file_moments(manifests, marks), lake.stream_progress("overdue_files")
+    return for_each_batch(both, lambda batch: _note_moments(lake, batch), progress, interval)
+
+
+def watch_own_overdue(lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """``watch_overdue`` for the lake's own books. A mark arrives when its load has finished."""
+    marks = lake.ops.ledger
+    finished = lake.loads.stream().where(F.col("table_name") == marks.name)
+    both = lake.silver.manifests.stream().unionByName(finished, allowMissingColumns=True)
 
     def handle(batch: DataFrame) -> None:
-        with staged(ledger.earliest_moments(batch)) as moments:
-            log.insert_absent(moments)
-            earliest = ledger.earliest_moments(among(log.near(moments), moments, key))
-            untouched = without(overdue.near(moments), moments, key).drop("file_day")
-            days = moments.select(overdue.derived["file_day"]).distinct().collect()
-            current = untouched.unionByName(ledger.overdue_files(earliest))
-            overdue.replace(current, clearing=[day for (day,) in days])
-
-    both = ledger.scheduled_sources(ledger.file_moments(manifests, marks))
-    return for_each_batch(both, handle, lake.stream_progress("overdue_files"), interval)
+        named = batch.where("write_id IS NOT NULL").select(*Folder._fields).collect()
+        # A folder that is gone was compacted, and the stream names the compacted one as well.
+        folders = [f for f in map(Folder._make, named) if has_data(lake.spark, marks.location(f))]
+        _note_moments(lake, ledger.file_moments(batch, marks.scan(folders)))
+
+    return for_each_batch(both, handle, lake.stream_progress("own_overdue_files"), interval)
+
+
+def _note_moments(lake: Lake, seen: DataFrame) -> None:
+    log, overdue, key = lake.ops.file_moments, lake.ops.overdue_files, ledger.FILE_KEY
+    with staged(ledger.earliest_moments(ledger.scheduled_sources(seen))) as moments:
+        log.insert_absent(moments)
+        earliest = ledger.earliest_moments(among(log.near(moments), moments, key))
+        untouched = without(overdue.near(moments), moments, key).drop("file_day")
+        days = moments.select(overdue.derived["file_day"]).distinct().collect()
+        current = untouched.unionByName(ledger.overdue_files(earliest))
+        overdue.replace(current, clearing=[day for (day,) in days])

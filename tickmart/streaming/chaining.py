@@ -8,48 +8,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.functions.clock import iso_text
+from tickmart.headlines.classifier import TitleClassifier
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources.lake import Lake
-from tickmart.streaming import alerts, quotes
+from tickmart.streaming import alerts, news, quotes
 
-# The stages of a live lake and the tables that they follow. A wave reads what earlier ones wrote.
-_WAVES = (
-    [(quotes.collect_checked, "broker_payloads")],
-    [
-        (quotes.load_listed, "silver_manifests"),
-        (quotes.track_last_quotes, "silver_quotes"),
-        (alerts.watch_quality, "quality_files"),
-    ],
-    [(alerts.watch_overdue, "silver_manifests", "load_ledger")],
-)
 
-
-def keep_live(lake: Lake, payloads: DataFrame, interval: str | None = None) -> None:
+def keep_live(
+    lake: Lake,
+    payloads: DataFrame | None = None,
+    interval: str | None = None,
+    polls: DataFrame | None = None,
+    classifier: TitleClassifier = TitleClassifier(),
+) -> None:
     """Run ``live_stages`` until all have ended. If one fails, the others are stopped with it."""
-    with live_stages(lake, payloads, interval) as stages:
+    with live_stages(lake, payloads, interval, polls, classifier) as stages:
         while stages:
             stages = [stage for stage in stages if not stage.awaitTermination(1)]
 
 
 @contextmanager
 def live_stages(
-    lake: Lake, payloads: DataFrame, interval: str | None = None
+    lake: Lake,
+    payloads: DataFrame | None = None,
+    interval: str | None = None,
+    polls: DataFrame | None = None,
+    classifier: TitleClassifier = TitleClassifier(),
 ) -> Iterator[list[StreamingQuery]]:
-    """The quote collector, the loader and the monitors as streams, stopped when the block ends.
+    """Collectors, loaders and monitors of quotes, news or both, stopped when the block ends.
 
-    Only the collector reads ``payloads``; the others follow the lake, which may still be empty.
-    Each has its own saved progress. With an ``interval`` all run side by side; without one, each
-    takes what there is once the stages before it have ended.
+    Only the collectors read ``payloads`` and ``polls``; the others follow the lake, which may still
+    be empty. Each has its own saved progress. With an ``interval`` all run side by side; without
+    one, each takes what there is once the stages before it have ended.
     """
+    collectors, followers = [], [(alerts.watch_quality, "quality_files")]
+    if payloads is not None:
+        collectors.append((quotes.collect_checked, payloads))
+        followers.append((quotes.load_listed, "silver_manifests"))
+        followers.append((quotes.track_last_quotes, "silver_quotes"))
+    if polls is not None:
+        collectors.append((news.collect, polls, classifier))
+        followers.append((news.load_listed, "silver_manifests"))
+    if not collectors:
+        raise ValueError("a live lake needs broker payloads or feed polls")
 
-    def follow(table: str) -> DataFrame:
-        return payloads if table == "broker_payloads" else own_stream(lake, table)
-
-    stages = []
+    stages, following = [], ((start, own_stream(lake, table)) for start, table in followers)
     with ExitStack() as running:
-        for wave in _WAVES:
-            for start, *tables in wave:
-                stages.append(start(lake, *map(follow, tables), interval))
+        for wave in (collectors, following, [(alerts.watch_own_overdue,)]):
+            for start, *inputs in wave:
+                stages.append(start(lake, *inputs, interval))
                 running.callback(stages[-1].stop)
             if interval is None:
                 for stage in stages:
@@ -64,8 +71,6 @@ def own_stream(lake: Lake, table: str) -> DataFrame:
             return lake.silver.quotes.stream()
         case "silver_manifests":
             return lake.silver.manifests.stream()
-        case "load_ledger":
-            return lake.ops.ledger.stream()
         case "quality_files":
             return _as_result_files(lake.ops.check_results.stream())
     raise ValueError(f"{table} comes from outside the lake, so its folder must be given")

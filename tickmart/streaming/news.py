@@ -1,19 +1,43 @@
-"""The news stream: overlapping feed polls to classified events."""
+"""News streams: overlapping feed polls to classified events, through silver or straight."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.headlines.classifier import TitleClassifier
-from tickmart.jobs.collect_news import ingest_news
-from tickmart.operators.feeds import POLL_ORDER
+from tickmart.jobs.collect_news import collect_news, ingest_news
+from tickmart.jobs.load import NewsLoader
+from tickmart.operators.feeds import POLL_ORDER, SIGHTING_ORDER
 from tickmart.sources.lake import Lake
 from tickmart.streaming.batches import for_each_batch
 
 
+def collect(
+    lake: Lake, polls: DataFrame, classifier: TitleClassifier, interval: str | None = None
+) -> StreamingQuery:
+    """Take each arriving poll through bronze and the checks to classified silver and a manifest."""
+
+    def handle(batch: DataFrame) -> None:
+        collect_news(lake.patient(), batch, classifier, in_any_order=True)
+
+    return for_each_batch(polls, handle, lake.stream_progress("collect_news"), interval)
+
+
+def load_listed(lake: Lake, manifests: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Load, verify and mark the lake's own article files as their manifests appear.
+
+    An article's first sighting in any feed wins, even if it comes late or silver has a later one.
+    """
+
+    def handle(batch: DataFrame) -> None:
+        NewsLoader(lake.patient()).take_listed(batch, SIGHTING_ORDER)
+
+    return for_each_batch(manifests, handle, lake.stream_progress("load_listed_news"), interval)
+
+
 def load(
     lake: Lake, polls: DataFrame, classifier: TitleClassifier, interval: str | None = None
 ) -> StreamingQuery:
-    """Store each article once, as its earliest poll showed it, even if that poll arrives late."""
+    """The short way, without silver: each article once, as its earliest poll showed it."""
 
     def handle(batch: DataFrame) -> None:
         ingest_news(lake.patient(), batch, classifier, displace_by=POLL_ORDER)
