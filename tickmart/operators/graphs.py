@@ -1,10 +1,12 @@
 """Graph algorithms as joins and aggregations. A hub's neighbours never meet in one task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.operators.rows import join_on
-from tickmart.sources.scratch import stage, staged
+from tickmart.sources.scratch import stage, staged, staging
 
 _ITERATIONS_PER_STAGE = 4
 
@@ -36,18 +38,22 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return nodes.select("node", "degree").join(scores, "node")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not a root.
 
     ``edges`` has the columns ``a`` and ``b``. Large-star and small-star steps alternate until each
     component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     The edges never grow in number, and a chain takes about the logarithm of its length in steps.
+    ``keep`` stores the result; the steps are removed again.
     """
-    pairs = stage(_descending(edges))
-    while not _are_stars(pairs):
-        with staged(_large_star(pairs)) as moved:
-            pairs = stage(_small_star(moved))
-    return pairs.selectExpr("node", "neighbour AS root")
+    with staging() as step:
+        pairs = step(_descending(edges))
+        while not _are_stars(pairs):
+            with staged(_large_star(pairs)) as moved:
+                pairs = step(_small_star(moved))
+        return keep(pairs.selectExpr("node", "neighbour AS root"))
 
 
 def _descending(edges: DataFrame) -> DataFrame:
