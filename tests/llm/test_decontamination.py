@@ -53,7 +53,7 @@ def test_search_equals_brute_force_across_segments_and_blocks(spark, tmp_path, s
     corpus = documents(spark, list(enumerate(map(", ".join, docs))))
     PhraseIndex.build(corpus, str(tmp_path / "index"), segment_bytes=300)
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
-    matches = index.search(benchmark(spark, enumerate(map(" ".join, items))), 4, slop, 300)
+    matches = index.search(benchmark(spark, enumerate(map(" ".join, items))), 4, slop, 100)
     for match in matches.join(index.documents(), "row").collect():
         found[match.doc_id, match.item_id].update(range(match.start, match.end))
     assert found == expected

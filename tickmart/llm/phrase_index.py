@@ -1,32 +1,32 @@
 """A positional inverted index over a corpus, with phrase and proximity search.
 
 Words are the runs between ASCII characters other than letters and digits, with A to Z lower-cased.
-The index is a Parquet table with a row of positions for each term and segment. A segment is a run
-of documents of bounded size, so the most frequent word has no long row and no hot key, and building
-the index takes no shuffle. A search shuffles only the lists of the terms that it asks for.
+The index is a Parquet table with one row for each segment, a run of documents of bounded size, and
+in it the positions of each term. The most frequent word thus has no long list and no hot key.
+Building the index takes no shuffle, and a search reads it once.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmart.llm.arrays import as_lists, offsets_of, ranges, slices_by_size
 from tickmart.llm.postings import Segment, Windows
-from tickmart.llm.texts import END, chunks, text_digest, tokenize, whole_text
-from tickmart.sources.scratch import stage
+from tickmart.llm.texts import chunks, text_digest, tokenize, whole_text
+from tickmart.sources.scratch import stage, staged
 
-SEGMENT_BYTES = 14 << 20
+SEGMENT_BYTES = 4 << 20
+SHARD_WORDS = 8 << 20
 
 _POSTINGS = """
-    segment long, term string, positions array<int>,
+    segment long, terms array<string>, sizes array<int>, positions array<int>,
     documents array<struct<doc_id: long, digest: binary, n_words: long>>"""
 _MATCHES_AT_ONCE = 1 << 20
 
@@ -35,7 +35,7 @@ Batches = Iterable[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """The stored postings. In each segment, the row of ``END`` also lists the documents."""
+    """The stored segments. Each has ``sizes[n]`` of its ``positions`` for ``terms[n]``, in turn."""
 
     postings: DataFrame
 
@@ -51,8 +51,15 @@ class PhraseIndex:
             whole_text().alias("text"),
         )
         postings = texts.mapInArrow(partial(_invert, segment_bytes), _POSTINGS)
-        # Version 2 pages store sorted positions as bit-packed differences.
-        layout = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+        # Version 2 pages store sorted positions as bit-packed differences. A row takes megabytes,
+        # so the writer must look at its buffers after each.
+        layout = {
+            "parquet.writer.version": "v2",
+            "parquet.enable.dictionary": "false",
+            "parquet.block.size": str(8 << 20),
+            "parquet.page.size.row.check.min": "1",
+            "parquet.page.size.row.check.max": "1",
+        }
         postings.write.options(**layout).parquet(folder)
         return cls.open(docs.sparkSession, folder)
 
@@ -73,29 +80,66 @@ class PhraseIndex:
         Every run of ``width`` words of an item's ``text`` is looked for, or all its words if they
         are fewer. They must stand in order, with ``slop`` other words at most among them; 0 asks
         for the exact phrase. Together the spans cover, from each possible start, the shortest such
-        occurrence; they may overlap. Items reach the tasks in blocks of about ``block_bytes``, one
-        pass over the index for each, so their number is not limited.
+        occurrence; they may overlap.
+
+        Items of up to ``block_bytes`` in all go to the segments, and nothing is shuffled. Beyond
+        that size, the segments are dealt to shards and the items stream past each in such blocks.
         """
-        items = stage(items.select("item_id", whole_text().alias("text")).distinct())
-        size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-        blocks = math.ceil(size / block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-        found = [self._search_block(items.where(block == n), width, slop) for n in range(blocks)]
-        return reduce(DataFrame.union, found)
-
-    def _search_block(self, items: DataFrame, width: int, slop: int) -> DataFrame:
-        block = items.toArrow()
-        windows = Windows.of(block["text"].combine_chunks(), width)
-        item_ids = block["item_id"].combine_chunks()
-        terms = stage(items.sparkSession.createDataFrame(pa.table({"term": windows.terms})))
-        lists = self.postings.drop("documents").join(terms, "term", "left_semi")
         schema = StructType().add("row", "long").add("item_id", items.schema["item_id"].dataType)
+        schema = schema.add("start", "integer").add("end", "integer")
+        segments = self.postings.drop("documents")
+        with staged(items.select("item_id", whole_text().alias("text")).distinct()) as items:
+            if (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) <= block_bytes:
+                block = _Block.of(items.toArrow(), width, slop)
+                return stage(segments.mapInArrow(block.match_stored, schema))
+            words = self.documents().agg(F.sum("n_words")).first()[0] or 0
+            cores = items.sparkSession.sparkContext.defaultParallelism
+            shards = max(math.ceil(words / SHARD_WORDS), cores)
+            own_shard = F.pmod(F.xxhash64("segment"), shards).cast("int")
+            every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+            return stage(
+                segments.withColumn("shard", own_shard)
+                .unionByName(items.withColumn("shard", every_shard), allowMissingColumns=True)
+                .repartitionById(shards, "shard")
+                .sortWithinPartitions(F.asc_nulls_last("segment"))
+                .mapInArrow(partial(_match_shard, width, slop, block_bytes), schema)
+            )
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _match_segment(pa.Table.from_batches(batches), windows, item_ids, slop)
 
-        schema = schema.add("start", "integer").add("end", "integer")
-        return stage(lists.groupBy("segment").applyInArrow(match, schema))
+@dataclass(frozen=True)
+class _Block:
+    """Some items, ready to be looked for."""
+
+    windows: Windows
+    item_ids: pa.Array
+    slop: int
+
+    @classmethod
+    def of(cls, items: pa.Table, width: int, slop: int) -> "_Block":
+        windows = Windows.of(items["text"].combine_chunks(), width)
+        return cls(windows, items["item_id"].combine_chunks(), slop)
+
+    def match_stored(self, segments: Batches) -> Iterator[pa.RecordBatch]:
+        for first_row, segment in _unpacked(segments):
+            yield from self.match(first_row, segment)
+
+    def match(self, first_row: int, segment: Segment) -> Iterator[pa.RecordBatch]:
+        windows, beginnings = self.windows, np.append(0, segment.ends + 1)
+        for window, starts, ends in segment.matches(windows, self.slop):
+            holders = windows.offsets[window + 1] - windows.offsets[window]
+            for part in slices_by_size(holders, _MATCHES_AT_ONCE):
+                held = windows.items[ranges(windows.offsets[window[part]], holders[part])]
+                spans = (np.repeat(bounds[part], holders[part]) for bounds in (starts, ends))
+                item, start, end = _joined(held, *spans)
+                place = np.searchsorted(segment.ends, start)
+                yield pa.record_batch(
+                    {
+                        "row": first_row + place,
+                        "item_id": self.item_ids.take(item),
+                        "start": (start - beginnings[place]).astype(np.int32),
+                        "end": (end - beginnings[place]).astype(np.int32),
+                    }
+                )
 
 
 def _invert(segment_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -108,37 +152,36 @@ def _invert(segment_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             [chunk["doc_id"], chunk["digest"], pa.array(tokens.sizes - 1)],
             ["doc_id", "digest", "n_words"],
         )
-        is_end = pc.equal(tokens.terms, END).to_numpy(zero_copy_only=False)
-        yield pa.record_batch(
-            {
-                "segment": pa.repeat(chunk["row"][0], len(tokens.terms)),
-                "term": tokens.terms,
-                "positions": as_lists(offsets_of(np.bincount(tokens.ids)), keys.astype(np.int32)),
-                "documents": as_lists(offsets_of(is_end * len(chunk)), documents),
-            }
-        )
-
-
-def _match_segment(
-    lists: pa.Table, windows: Windows, item_ids: pa.Array, slop: int
+        lists = {
+            "terms": tokens.terms,
+            "sizes": np.bincount(tokens.ids).astype(np.int32),
+            "positions": keys.astype(np.int32),
+            "documents": documents,
+        }
+        row = {name: as_lists([0, len(values)], values) for name, values in lists.items()}
+        yield pa.record_batch({"segment": chunk["row"][:1]} | row)
+
+
+def _unpacked(segments: Batches) -> Iterator[tuple[int, Segment]]:
+    for batch in segments:
+        stored = zip(batch["segment"], batch["terms"], batch["sizes"], batch["positions"])
+        for first_row, terms, sizes, positions in stored:
+            lists = as_lists(offsets_of(sizes.values.to_numpy()), positions.values)
+            yield first_row.as_py(), Segment(terms.values, lists)
+
+
+def _match_shard(
+    width: int, slop: int, block_bytes: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    segment = Segment(lists["term"].combine_chunks(), lists["positions"].combine_chunks())
-    beginnings = np.append(0, segment.ends + 1)
-    for window, starts, ends in segment.matches(windows, slop):
-        holders = windows.offsets[window + 1] - windows.offsets[window]
-        for part in slices_by_size(holders, _MATCHES_AT_ONCE):
-            held = windows.items[ranges(windows.offsets[window[part]], holders[part])]
-            spans = (np.repeat(bounds[part], holders[part]) for bounds in (starts, ends))
-            item, start, end = _joined(held, *spans)
-            place = np.searchsorted(segment.ends, start)
-            yield pa.record_batch(
-                {
-                    "row": lists["segment"][0].as_py() + place,
-                    "item_id": item_ids.take(item),
-                    "start": (start - beginnings[place]).astype(np.int32),
-                    "end": (end - beginnings[place]).astype(np.int32),
-                }
-            )
+    """Hold the segments, which come first, and match the items as they follow."""
+    held = []
+    for batch in batches:
+        segment_rows = len(batch) - batch["segment"].null_count
+        held += _unpacked([batch[:segment_rows]])
+        for items in chunks([batch[segment_rows:]] if held else [], block_bytes):
+            block = _Block.of(pa.table(items), width, slop)
+            for first_row, segment in held:
+                yield from block.match(first_row, segment)
 
 
 def _joined(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
