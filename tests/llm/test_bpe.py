@@ -3,22 +3,58 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import data_folder, odd_rows, sample_rows, sha256
+from tests.llm.corpus import CLASHING, data_folder, documents, odd_rows, sample_rows, sha256
 from tickmart.llm import queries
 from tickmart.llm.bpe import SPLIT_PATTERN, Tokenizer
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, sample_dir, tmp_path):
+def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.fixture(scope="module")
+def known():
     lines = Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    known = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+
+
+def test_every_code_point_is_a_letter_or_a_number_only_if_it_is_for_tiktoken():
+    # A byte merges with the 'a' or '1' before it only within a piece, so the ids show each split.
+    pairs = [lead + bytes([byte]) for lead in (b"a", b"1") for byte in range(256)] + [b"'s"]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    cases = [f"a{each}\n1{each}\n{each}'s\n" for each in map(chr, codes)]
+    texts = ["".join(cases[at : at + 64]) for at in range(0, len(cases), 64)]
+    ids = Tokenizer(ranks)._encode_texts(pa.array(texts)).to_pylist()
+    assert ids == encoding(ranks).encode_ordinary_batch(texts)
+
+
+def test_merges_of_one_rank_keep_their_order_under_any_vocabulary():
+    chance = random.Random(2)
+    for _ in range(60):
+        drawn = (bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(25))
+        ranks = BYTES | {token: rank for rank, token in enumerate(dict.fromkeys(drawn), 256)}
+        texts = ["".join(chance.choices("ab", [9, n % 9], k=n)) for n in [*range(60), 1500]]
+        ids = Tokenizer(ranks)._encode_texts(pa.array(texts)).to_pylist()
+        assert ids == list(map(encoding(ranks).encode_ordinary, texts))
+
+
+def test_a_round_trip_keeps_other_columns_and_replaces_its_own(spark):
+    rows = Tokenizer(BYTES).round_trip(documents(spark, [(1, "hi"), (1, "hi"), (None, None)]))
+    assert set(CLASHING) < set(rows.columns)
+    expected = [(1, [104, 105], b"hi", "own")] * 2 + [(None, [], b"", "own")]
+    assert_same_rows(rows.select("doc_id", "token_ids", "decoded", "ids"), expected)
+
+
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, known, sample_dir, tmp_path):
     chance = random.Random(1)
     alphabets = ["ab", "eth", " \n\t", "'sldtr e", "é한😀1 \u0085 \x1f", "=-*"]
     texts = ["".join(chance.choices(a, k=k)) for a in alphabets for k in (2, 33, 1024, 1025, 5000)]

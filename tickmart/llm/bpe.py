@@ -2,30 +2,31 @@
 
 A chunk of texts is split into pieces and each distinct piece is encoded once. Pieces of similar
 length form the rows of a matrix. In each round every row merges its leftmost pair of least rank,
-the matrix narrows by one column, and the rows with nothing left to merge drop out.
+along with the later pairs of that rank that would be merged next in any case. The matrix is then
+compacted, and the rows with nothing left to merge drop out.
 """
 
 import base64
-import heapq
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmart.llm.arrays import as_lists, offsets_of, ranges, slices_by_size
+from tickmart.llm.arrays import as_lists, offsets_of, ranges, run_starts, slices_by_size
+from tickmart.llm.splitting import Splitter
 from tickmart.llm.texts import byte_sizes, chunks, map_chunks, positions_in, whole_text
 
 # The split pattern that goes with the public 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = np.iinfo(np.int32).max
-_WIDTHS = np.array([4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024])
+_STALE = -1
+_WIDTHS = np.array([4, 6, 8, 10, 12, 16, 24, *(1 << bits for bits in range(5, 32))])
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -78,7 +79,7 @@ class Tokenizer:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._ranks, self._pairs, self._pattern = ranks, PairTable(ranks), regex.compile(pattern)
+        self._pairs, self._splitter = PairTable(ranks), Splitter(pattern)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -113,6 +114,8 @@ class Tokenizer:
 
         Unlike the two functions in a row, this takes one Python worker per task and hands back each
         chunk as soon as it is done. Other columns stay, unless they have one of the two names.
+        A null or empty text has no ids and no bytes, each repeat of a row gets a result of its own,
+        and an empty table stays empty.
         """
         others = F.struct("*").withField("text", F.lit(False)).alias("others")
         texts = docs.drop("token_ids", "decoded").select(others, whole_text().alias("text"))
@@ -134,8 +137,7 @@ class Tokenizer:
         return pc.if_else(lists.is_valid(), joined, None)
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        split = (self._pattern.findall(text or "", concurrent=False) for text in texts.to_pylist())
-        pieces = [pa.array(found, pa.string()) for found in split]
+        pieces = self._splitter.split(texts)
         coded = pa.concat_arrays(pieces).dictionary_encode()
         ids, starts, counts = self._encode_pieces(coded.dictionary.cast(pa.binary()))
         which = coded.indices.to_numpy()
@@ -150,59 +152,63 @@ class Tokenizer:
         whole = positions_in(pieces, self._tokens)
         ids[starts[whole >= 0]] = whole[whole >= 0]
         buckets = np.where(whole < 0, np.searchsorted(_WIDTHS, sizes), -1)
-        for bucket, width in enumerate(_WIDTHS):
-            members = np.flatnonzero(buckets == bucket)
+        for bucket in np.unique(buckets[buckets >= 0]):
+            members, width = np.flatnonzero(buckets == bucket), _WIDTHS[bucket]
             matrix = np.full((len(members), width + 1), _NONE, np.int32)
             filled = np.arange(width + 1) < sizes[members, None]
             matrix[filled] = ids[ranges(starts[members], sizes[members])]
             for done, merged in self._merge_rows(members, matrix):
                 counts[done] = (merged != _NONE).sum(axis=1)
                 ids[ranges(starts[done], counts[done])] = merged[merged != _NONE]
-        for piece in np.flatnonzero(buckets == len(_WIDTHS)):
-            merged = self._merge_long_piece(pieces[piece].as_py())
-            counts[piece] = len(merged)
-            ids[starts[piece] : starts[piece] + len(merged)] = merged
         return ids, starts, counts
 
     def _merge_rows(
         self, names: np.ndarray, matrix: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the names and final ids of the rows that each round finds finished."""
-        ranks = self._pairs.lookup(matrix[:, :-1], matrix[:, 1:])
-        while len(names):
-            at = ranks.argmin(axis=1)
-            best = ranks[np.arange(len(at)), at]
+        ranks = self._pairs.lookup(matrix, np.roll(matrix, -1))
+        while True:
+            best = ranks.min(axis=1)
             going = best != _NONE
-            yield names[~going], matrix[~going]
-            names, matrix, ranks, at, best = (a[going] for a in (names, matrix, ranks, at, best))
-            rows, moved = np.arange(len(at)), np.arange(ranks.shape[1]) > at[:, None]
-            matrix = np.where(moved, matrix[:, 1:], matrix[:, :-1])
-            ranks = np.where(moved[:, :-1], ranks[:, 1:], ranks[:, :-1])
-            matrix[rows, at] = best
-            for left in (at, np.maximum(at - 1, 0)):
-                ranks[rows, left] = self._pairs.lookup(matrix[rows, left], matrix[rows, left + 1])
-
-    def _merge_long_piece(self, piece: bytes) -> list[int]:
-        """The same merges from a heap, since a matrix row costs the square of its width."""
-        size, waiting = len(piece), []
-        ends, previous = list(range(1, size + 2)), list(range(-1, size))
-
-        def offer(start: int) -> None:
-            if start >= 0 and ends[start] < size:
-                end = ends[ends[start]]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(waiting, (rank, start, end))
-
-        for start in range(size):
-            offer(start)
-        while waiting:
-            _, start, end = heapq.heappop(waiting)
-            middle = ends[start]
-            if middle and ends[middle] == end:
-                ends[start], ends[middle], previous[end] = end, 0, start
-                offer(start)
-                offer(previous[start])
-        return [self._ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
+            if not going.all():
+                yield names[~going], matrix[~going]
+                names, matrix, ranks, best = (rows[going] for rows in (names, matrix, ranks, best))
+            if not len(names):
+                return
+            at = self._due_merges(matrix, ranks, best)
+            matrix.flat[at] = ranks.flat[at]
+            ranks.flat[at] = ranks.flat[np.maximum(at - 1, 0)] = _STALE
+            matrix, ranks = _compacted(at + 1, matrix, ranks)
+            stale = np.flatnonzero(ranks == _STALE)
+            ranks.flat[stale] = self._pairs.lookup(matrix.flat[stale], matrix.flat[stale + 1])
+
+    def _due_merges(self, matrix: np.ndarray, ranks: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """The flat positions of each row's pairs of least rank, from the left and without overlap.
+
+        They end with the first whose merge makes a pair of no greater rank, since that goes next.
+        """
+        ids, at = matrix.ravel(), np.flatnonzero(ranks == best[:, None])
+        heads = run_starts(at - np.arange(len(at)))
+        at = at[(at - np.repeat(at[heads], np.diff(heads, append=len(at)))) % 2 == 0]
+        rows = at // matrix.shape[1]
+        followed = np.flatnonzero(rows[:-1] == rows[1:])
+        first, merged = at[followed], best[rows[followed]]
+        left = np.where(at[followed - 1] == first - 2, merged, ids[first - 1])
+        made = self._pairs.lookup(np.stack([left, merged]), np.stack([merged, ids[first + 2]]))
+        ending, last = followed[made.min(axis=0) <= merged], np.full(len(best), matrix.size)
+        np.minimum.at(last, rows[ending], at[ending])
+        return at[at <= last[rows]]
+
+
+def _compacted(gone: np.ndarray, *matrices: np.ndarray) -> Iterator[np.ndarray]:
+    """The matrices without the cells at some flat positions, as narrow as their longest row."""
+    height, width = matrices[0].shape
+    left = width - np.bincount(gone // width, minlength=height)
+    filled = np.arange(left.max(), dtype=np.int32) < left[:, None]
+    for matrix in matrices:
+        narrower = np.full(filled.shape, _NONE, np.int32)
+        narrower[filled] = np.delete(matrix, gone)
+        yield narrower
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:
