@@ -84,7 +84,7 @@ def test_a_segment_sends_a_frequent_passage_no_more_than_twice():
     steps = Anchoring(window=20, buckets=3)
     docs = pa.table({"place": range(500), "text": [prose(1, 30)] * 500})
     parcels = steps.probe((pa.scalar(0, pa.int32()),), docs).to_pydict()
-    assert [sum(map(len, parcels[field])) for field in ("anchors", "probes")] == [3, 2 * 21]
+    assert [sum(map(len, parcels[field])) for field in ("anchors", "probes")] == [3, 2 * 21 - 3]
 
 
 def test_empty_table_and_bad_window(spark):

@@ -15,7 +15,7 @@ from tickmart.llm.texts import byte_sizes, hash_terms, tokenize
 PROBES = "bucket int, segment int, anchors array<int>, probes array<int>"
 HITS = "segment int, key array<long>"
 _ORIGINS = "place array<long>, start array<int>, source array<long>, shift array<int>"
-EXTENSIONS = f"bucket int, segment int, key array<long>, check array<int>, {_ORIGINS}"
+EXTENSIONS = f"bucket int, segment int, key array<long>, check array<short>, {_ORIGINS}"
 MATCHES = f"segment int, {_ORIGINS}"
 FINDINGS = """place long, text string, n_words long, n_removed long,
     repeats array<struct<start: int, stop: int, source: long, source_start: int>>"""
@@ -93,13 +93,14 @@ class Anchoring:
         return (self.window + 1) // 2
 
     def probe(self, segment: Key, docs: pa.Table) -> pa.Table:
-        """A segment's anchors, each once, and its rolling windows, each twice at most."""
+        """A segment's distinct anchors and its other rolling blocks; none more than twice."""
         words = Words(docs)
         positions, keys = self._block_keys(words)
         anchors = np.sort(keys[words.starts[positions] % self.block == 0])
         keys.sort()
-        is_early = np.ones(len(keys), bool)
-        is_early[2:] = keys[2:] != keys[:-2]
+        is_probe = np.ones(len(keys), bool)
+        is_probe[2:] = keys[2:] != keys[:-2]
+        is_probe[np.searchsorted(keys, anchors)] = False
         buckets = keys[run_starts(keys >> 32)] >> 32
 
         def by_bucket(sent: np.ndarray) -> pa.Array:
@@ -111,18 +112,20 @@ class Anchoring:
                 "bucket": buckets.astype(np.int32),
                 "segment": pa.repeat(segment[0], len(buckets)),
                 "anchors": by_bucket(anchors[run_starts(anchors)]),
-                "probes": by_bucket(keys[is_early]),
+                "probes": by_bucket(keys[is_probe]),
             }
         )
 
     @staticmethod
     def find_hits(bucket: Key, parcels: pa.Table) -> pa.Table:
-        """Tell each segment its probes that meet an anchor. An anchor alone meets only itself."""
-        probes, senders = _contents(parcels, "probes"), _senders(parcels, "probes")
-        met = pc.is_in(probes, pa.array(_contents(parcels, "anchors"))).to_numpy(False)
-        _, kinds, counts = np.unique(probes[met], return_inverse=True, return_counts=True)
+        """Tell each segment its blocks that are an anchor somewhere and occur more than once."""
+        fields = ("anchors", "probes")
+        blocks = np.concatenate([_contents(parcels, field) for field in fields])
+        senders = np.concatenate([_senders(parcels, field) for field in fields])
+        met = pc.is_in(blocks, pa.array(_contents(parcels, "anchors"))).to_numpy(False)
+        _, kinds, counts = np.unique(blocks[met], return_inverse=True, return_counts=True)
         hits = np.flatnonzero(met)[counts[kinds] > 1]
-        keys = np.int64(bucket[0].as_py() << 32) | probes[hits].view(np.uint32)
+        keys = np.int64(bucket[0].as_py() << 32) | blocks[hits].view(np.uint32)
         return _parcels("segment", senders[hits], key=keys)
 
     def extend(self, segment: Key, docs: pa.Table, hits: pa.Table) -> pa.Table:
@@ -143,7 +146,7 @@ class Anchoring:
             "bucket",
             np.where(source == extended, self._bucket(check), own_bucket),
             key=key.view(np.int64),
-            check=check.astype(np.int32),
+            check=check.astype(np.int16),
             place=words.places[words.rows[extended]],
             start=words.starts[extended].astype(np.int32),
             source=words.places[words.rows[source]],

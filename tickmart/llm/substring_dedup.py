@@ -5,7 +5,7 @@
 2. Every rolling block of every text probes the anchors. Both go to buckets as four bytes each.
 3. Each hit is extended to the left and right. A shared line may have millions of anchors and
    probes, so they are not compared in pairs: both sides extend by themselves, and those that still
-   agree at the length of a window meet again under a hash of 96 bits and more.
+   agree at the length of a window meet again under a hash: a bucket and 80 more bits.
 4. Extensions that continue each other against the same source join into a maximal repeat.
 
 The texts are shuffled once, into segments of bounded size, and three steps read that one shuffle.
