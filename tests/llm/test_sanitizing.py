@@ -7,6 +7,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import data_folder, documents, odd_rows, sample_rows, sha256
 from tickmart.llm import queries
 from tickmart.llm.sanitizing import sanitize
+from tickmart.sources import scratch
 
 # All addresses and numbers below are made up for the test.
 CARD = "4111 1111-1111 1111"
@@ -124,6 +125,28 @@ def test_a_repeated_directory_loses_every_name(spark):
     assert_same_rows(result.drop("spans"), [(1, masked)] * 2 + others)
 
 
+def test_a_directory_whose_addresses_recur_one_by_one_costs_no_product(spark, monkeypatch):
+    write, sizes = scratch._write_and_read, []
+
+    def measured(rows, folder):
+        sizes.append((stored := write(rows, folder)).count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", measured)
+    entries = [f"name{n} box{n}@b.example" for n in range(5_000)]
+    result = sanitize(documents(spark, [(1, " ".join(entries)), *((2, each) for each in entries)]))
+    expected = [(1, " ".join(["nam* [EMAIL]"] * 5_000))] + [(2, "nam* [EMAIL]")] * 5_000
+    assert_same_rows(result.drop("spans"), expected)
+    assert max(sizes) < 3 * len(entries)
+
+
+def test_a_name_beside_its_own_address_is_changed_even_if_it_occurs_once(spark):
+    letter = "Ingrid Halvorsen, for example, write to ingrid.halvorsen@example.org"
+    others = [(2, "an example of a hall")] * 50
+    result = sanitize(documents(spark, [(1, letter), *others])).drop("spans")
+    assert_same_rows(result, [(1, "[REMOVED] hal*, for example, write to [EMAIL]"), *others])
+
+
 def test_odd_rows_and_overlapping_mentions(spark):
     long = "x" * 200_000
     rows = [*odd_rows(), (None, "+1.2.3.4 567 89"), (None, f"{long} @ {'9' * 200_000} a@b.c")]

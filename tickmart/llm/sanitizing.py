@@ -11,7 +11,7 @@ entity are ever shuffled or written to scratch space.
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,7 +31,9 @@ _WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
 _FOLD_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _COUNTED_BYTES = 8 << 20
 _CONTENT_BYTES = 1 << 18
-_CONTENTS = "row long, entities array<string>, terms array<string>, bared array<string>"
+_CONTENTS = """row long, entities array<string>, terms array<string>, bared array<string>,
+    echoes array<struct<entity: string, term: string>>"""
+_ECHO = pa.struct({"entity": pa.string(), "term": pa.string()})
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -44,6 +46,8 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.8, min_support: int = 2)
     by start. A term co-occurs with an entity when it stands anywhere in a document that mentions
     it. If it does so in ``min_support`` documents or more, and discloses over ``max_disclosure`` of
     the entity's information, it is changed throughout every document that mentions the entity.
+    For a rarer entity, any rare word beside it would look telling. Only the words of its own
+    mention, such as the name in an address, are then held to the threshold.
 
     There is one result per row, whatever its id. A null text is empty, and a text without a
     mention is never changed. Repeated rows count as often as they occur, as they would in
@@ -58,36 +62,85 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.8, min_support: int = 2)
             scanned.where("size(spans) > 0").withColumn("row", F.monotonically_increasing_id())
         )
         contents = keep(exposed.mapInArrow(_contents, _CONTENTS))
-        entities = keep(_recurring_entities(contents, min_support))
-        terms = among(contents, entities.select("row").distinct(), ["row"])
-        terms = terms.select("row", F.explode(F.concat("terms", "bared")).alias("term"))
+        mentioned = contents.select("row", F.size("terms").alias("size"), _entity_ids())
+        totals = keep(_entity_totals(mentioned))
         counts = keep(_document_counts(texts, contents, min_support))
-        pairs = join_on(join_on(terms, counts, ["term"], "inner"), entities, ["row"], "inner")
-        # No pair is in more documents than its rarer half. Most are harmless even then.
-        pairs = keep(pairs.where(discloses(F.least("with_entity", "with_term"))))
-        together = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
-        supported = together.where(F.col("count") >= min_support)
-        risky = keep(supported.where(discloses(F.col("count"))).select("entity", "term"))
-        by_row = among(pairs, risky, ["entity", "term"]).groupBy("row")
+        entities = keep(_recurring_entities(mentioned, totals, min_support))
+        found = _risky_terms(contents, entities, counts, discloses, min_support, keep)
+        echoed = _risky_echoes(contents, totals, counts, discloses, min_support)
+        by_row = found.union(echoed).groupBy("row")
         marked = exposed.join(by_row.agg(F.collect_set("term").alias("risky")), "row", "left")
         rewritten = stage(marked.mapInArrow(_rewrite, f"doc_id long, text string, spans {SPANS}"))
     return scanned.where("size(spans) = 0").unionByName(rewritten)
 
 
-def _recurring_entities(contents: DataFrame, least: int) -> DataFrame:
-    """``row``, ``entity`` and ``with_entity`` for the entities of ``least`` documents or more.
+def _entity_ids() -> Column:
+    return F.explode(F.transform("entities", lambda entity: F.xxhash64(entity))).alias("entity")
+
+
+def _entity_totals(mentioned: DataFrame) -> DataFrame:
+    """For each entity the number of its documents, a digest of them and the ``largest``."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    return mentioned.groupBy("entity").agg(
+        F.count("*").alias("with_entity"),
+        digest.alias("rows"),
+        F.max(F.struct("size", "row"))["row"].alias("largest"),
+    )
+
+
+def _recurring_entities(mentioned: DataFrame, totals: DataFrame, least: int) -> DataFrame:
+    """Each ``row`` of the entities of ``least`` documents or more, with their totals.
 
     Entities that are in the very same documents are disclosed by the same terms, so one stands for
     them all. A repeated list of addresses thus costs no more pairs than a single address.
     """
-    named = contents.select("row", F.explode("entities").alias("entity"))
-    mentioned = named.withColumn("entity", F.xxhash64("entity"))
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
-    by_entity = mentioned.groupBy("entity")
-    totals = by_entity.agg(F.count("*").alias("with_entity"), digest.alias("rows"))
-    alike = totals.where(F.col("with_entity") >= least).groupBy("with_entity", "rows")
+    alike = totals.where(F.col("with_entity") >= least).groupBy("with_entity", "rows", "largest")
     chosen = alike.agg(F.min("entity").alias("entity")).drop("rows")
-    return join_on(mentioned, chosen, ["entity"], "inner")
+    return join_on(mentioned.drop("size"), chosen, ["entity"], "inner")
+
+
+def _risky_terms(
+    contents: DataFrame,
+    entities: DataFrame,
+    counts: DataFrame,
+    discloses: Callable[[Column], Column],
+    least: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``row`` and ``term`` wherever a term discloses a recurring entity of that document.
+
+    A pair that needs two documents is in one besides the entity's largest. That one is therefore
+    only asked about the others' terms, so a directory does not cost its entities times its terms.
+    """
+    terms = among(contents, entities.select("row").distinct(), ["row"])
+    terms = terms.select("row", F.explode(F.concat("terms", "bared")).alias("term"))
+    entities = entities.withColumn("largest", F.when(F.lit(least > 1), F.col("largest")))
+    smaller = entities.where("NOT row <=> largest")
+    pairs = join_on(join_on(terms, counts, ["term"], "inner"), smaller, ["row"], "inner")
+    # No pair is in more documents than its rarer half. Most are harmless even then.
+    pairs = keep(pairs.where(discloses(F.least("with_entity", "with_term"))))
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term", "largest").count()
+    in_largest = terms.selectExpr("row AS largest", "term", "1 AS more")
+    with_both = F.expr("count + coalesce(more, 0)")
+    counted = join_on(together, in_largest, ["largest", "term"])
+    risky = keep(counted.where((with_both >= least) & discloses(with_both)))
+    in_smaller = among(pairs, risky, ["entity", "term"]).select("row", "term")
+    return in_smaller.union(risky.where("more = 1").select("largest", "term"))
+
+
+def _risky_echoes(
+    contents: DataFrame,
+    totals: DataFrame,
+    counts: DataFrame,
+    discloses: Callable[[Column], Column],
+    least: int,
+) -> DataFrame:
+    """``row`` and ``term`` wherever a word of a rare entity's own mention discloses it."""
+    echoes = contents.selectExpr("row", "inline(echoes)").withColumn("entity", F.xxhash64("entity"))
+    rare = join_on(echoes, totals.where(F.col("with_entity") < least), ["entity"], "inner")
+    counted = join_on(rare, counts, ["term"])
+    counted = counted.withColumn("with_term", F.coalesce("with_term", "with_entity"))
+    return counted.where(discloses(F.col("with_entity"))).select("row", "term")
 
 
 def _document_counts(texts: DataFrame, contents: DataFrame, least: int) -> DataFrame:
@@ -144,15 +197,19 @@ def _contents(batches: Batches) -> Iterator[pa.RecordBatch]:
     """For each document, its distinct entities and the distinct terms and stems of its whole text.
 
     ``bared`` has those that only masking lays bare, as the word was joined to a mention.
+    ``echoes`` has the terms of each mention that also stand elsewhere in the text.
     """
     for chunk in chunks(batches, _CONTENT_BYTES):
         found = []
         for text, spans in zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist()):
-            named = {entity_of(span["kind"], text[span["start"] : span["end"]]) for span in spans}
-            terms = _terms(text, [])
-            found.append((list(named), list(terms), list(_terms(text, spans) - terms)))
-        lists = [pa.array(column, pa.list_(pa.string())) for column in zip(*found)]
-        yield pa.record_batch([chunk["row"], *lists], names=["row", "entities", "terms", "bared"])
+            written = {(span["kind"], text[span["start"] : span["end"]]) for span in spans}
+            named = [(entity_of(kind, mention), _terms(mention, [])) for kind, mention in written]
+            terms, outside = _terms(text, []), _terms(text, spans)
+            echoes = {(entity, term) for entity, own in named for term in own & outside}
+            found.append(tuple(map(list, (dict(named), terms, outside - terms, echoes))))
+        kinds = dict.fromkeys(["entities", "terms", "bared"], pa.string()) | {"echoes": _ECHO}
+        lists = map(pa.array, zip(*found), map(pa.list_, kinds.values()))
+        yield pa.record_batch([chunk["row"], *lists], names=["row", *kinds])
 
 
 def _rewrite(batches: Batches) -> Iterator[pa.RecordBatch]:
