@@ -1,6 +1,9 @@
+import math
 import random
 import re
 import string
+import sysconfig
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +64,29 @@ def test_model_tells_unseen_keys_from_names(spark, scanner):
     assert len(flagged) >= 0.97 * len(keys) and not flagged & set(names)
 
 
+def test_hardly_any_name_of_the_standard_library_is_taken_for_a_key(spark, scanner):
+    library = Path(sysconfig.get_path("stdlib"))
+    sources = [*library.glob("*.py"), *library.glob("[!st]*/*.py")]
+    defined = rb"(?:def|class) ([A-Za-z_]\w{15,})"
+    names = {name.decode() for path in sources for name in re.findall(defined, path.read_bytes())}
+    found = scanner.scan(documents(spark, list(enumerate(names))))
+    flagged = [row.text for row in found.where("array_contains(secrets.kind, 'random')").collect()]
+    camel_cased = [name for name in names if "_" not in name]
+    assert len(camel_cased) > 300 and len(flagged) < 0.005 * len(camel_cased), flagged
+
+
+def test_log_ratio_equals_counting_the_steps_by_hand(spark):
+    def chance(seen, leaving):
+        return 0.98 * (seen + 0.1) / (leaving + 66 * 0.1) + 0.02 / 66
+
+    rows = [("abb", True), ("ab", False), ("ba", False), ("aa", False)]
+    judge = MarkovJudge.fit(spark.createDataFrame(rows, "token string, is_random boolean"))
+    as_key = chance(1, 1) * chance(1, 1) * chance(0, 1)
+    as_name = chance(2, 3) * chance(1, 2) * chance(1, 1)
+    ratio = spark.range(1).select(judge.log_ratio(F.lit("aba"))).first()[0]
+    assert ratio == pytest.approx(math.log(as_key / as_name))
+
+
 def test_prose_is_left_alone(spark, sample_dir, scanner):
     prose = queries.read_table(spark, sample_dir, "documents").where("text NOT LIKE '%token%'")
     assert scanner.scan(prose).where("size(secrets) > 0").count() == 0

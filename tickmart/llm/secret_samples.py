@@ -26,20 +26,24 @@ def labelled_tokens(
     """``token`` and ``is_random`` for ``MarkovJudge.fit``.
 
     Ordinary tokens are the words of about ``sample_documents`` distinct texts, chosen by hash, and
-    names put together from them. Random tokens are ``random_keys`` hashes, each written in all the
-    usual alphabets of keys. Null texts give nothing; an empty table still gives both labels.
+    names put together from them. Since names in code are English whatever the corpus is, there are
+    also names in every style from the descriptions of Spark's own settings. Random tokens are
+    ``random_keys`` hashes, each written in all the usual alphabets of keys. Null texts give
+    nothing; an empty table still gives both labels.
     """
     one_in = docs.count() // sample_documents + 1
     texts = docs.select(whole_text().alias("text"))
     sample = texts.where(F.pmod(F.xxhash64("text"), one_in) == 0).distinct()
-    code = docs.sparkSession.range(1).select(F.lit(_CODE_WORDS).alias("text"))
-    ordinary = _identifiers(sample.union(code)).withColumn("is_random", F.lit(False))
+    manual = docs.sparkSession.sql("SET -v").select(F.col("meaning").alias("text"))
+    code = manual.union(docs.sparkSession.range(1).select(F.lit(_CODE_WORDS)))
+    names = _identifiers(sample, all_styles=False).union(_identifiers(code, all_styles=True))
+    ordinary = names.withColumn("is_random", F.lit(False))
     keys = _random_keys(docs.sparkSession, random_keys).withColumn("is_random", F.lit(True))
     return ordinary.union(keys)
 
 
-def _identifiers(texts: DataFrame) -> DataFrame:
-    """Each distinct word outside the rules' matches, alone and in a name with a neighbour."""
+def _identifiers(texts: DataFrame, all_styles: bool) -> DataFrame:
+    """Each distinct word outside the rules' matches, alone and in names with a neighbour."""
     prose = F.col("text")
     for rule in RULES:
         prose = F.regexp_replace(prose, rule.pattern, " ")
@@ -56,13 +60,16 @@ def _identifiers(texts: DataFrame) -> DataFrame:
         F.concat(F.initcap("next"), F.initcap("word")),
         F.upper(F.concat_ws("_", "word", "next")),
         F.concat_ws("_", "word", "next"),
+        F.format_string("__%s%s__", "word", "next"),
+        F.format_string("_%s%d_%s", "word", F.pmod(F.hash("word"), 10), "next"),
         F.concat_ws("-", "word", "next"),
         F.concat_ws("/", F.lit(""), "word", "next"),
         F.concat("word", F.pmod(F.hash("word"), 100)),
         F.concat_ws("-", "word", F.pmod(F.hash("word"), 3000), "next"),
     ]
     name = F.get(F.array(*styles), F.pmod(F.xxhash64("word"), len(styles)).cast("int"))
-    return pairs.select(F.explode(F.array("word", name)).alias("token"))
+    tokens = F.array("word", *(styles if all_styles else [name]))
+    return pairs.select(F.explode(tokens).alias("token"))
 
 
 def _random_keys(spark: SparkSession, count: int) -> DataFrame:
