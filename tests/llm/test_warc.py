@@ -1,4 +1,6 @@
+import base64
 import gzip
+import hashlib
 import shutil
 from dataclasses import replace
 
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import CLASHING, prose
-from tickmart.llm import queries
+from tickmart.llm import queries, warc
 from tickmart.llm.warc import ArchiveLayout, read_archive, write_archive
+from tickmart.sources import files
 
 SMALL = ArchiveLayout(shard_bytes=60_000, file_bytes=5_000)
 PAGES = [(n, f"https://host{n % 7}.example/{n}", f"<p>{prose(n % 50, 200)}</p>") for n in range(80)]
@@ -57,6 +60,31 @@ def test_payloads_come_back_from_sorted_files_of_bounded_size(spark, tmp_path):
     assert records.select("record_id").distinct().count() == len(PAGES)
 
 
+def test_a_plain_reader_finds_the_records_in_the_order_of_their_whole_urls(spark, tmp_path):
+    rows = [(n, f"https://a.example/{'x' * 300}/{9 - n}", f"é{n % 7}") for n in range(10)]
+    write_archive(pages(spark, rows), str(tmp_path), replace(SMALL, shard_bytes=2_000))
+    rest, found = gzip.decompress(b"".join(contents(tmp_path).values())), []
+    while rest:
+        head, _, rest = rest.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        found.append([fields[f"WARC-{name}"] for name in ("Target-URI", "Type", "Payload-Digest")])
+        rest = rest[int(fields["Content-Length"]) + 4 :]
+    digests = {html: base64.b32encode(hashlib.sha1(html.encode()).digest()) for *_, html in rows}
+    assert found == [
+        [url, "revisit" if page_id < 3 else "response", f"sha1:{digests[html].decode()}"]
+        for page_id, url, html in reversed(rows)
+    ]
+
+
+def test_hadoop_schemes_are_translated_and_unknown_ones_refused(spark, monkeypatch):
+    monkeypatch.setattr(files, "qualified", lambda _, folder: folder)
+    with pytest.raises(ValueError, match="cannot open made-up://"):
+        warc._uri_for_tasks(spark, "made-up://store/archive")
+    monkeypatch.setattr(files, "arrow_reaches", lambda _: True)
+    assert warc._uri_for_tasks(spark, "s3a://made-up/archive") == "s3://made-up/archive"
+    assert warc._uri_for_tasks(spark, "wasbs://a@b.example/c") == "abfss://a@b.example/c"
+
+
 def test_bytes_do_not_depend_on_order_or_partitions(spark, tmp_path):
     write_archive(pages(spark), str(tmp_path / "one"), SMALL)
     write_archive(pages(spark, PAGES[::-1]).repartition(7), str(tmp_path / "two"), SMALL)

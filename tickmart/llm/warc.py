@@ -50,7 +50,6 @@ _PAGE = ["url", "page_id", "sha1"]
 _KEY = [*_PAGE, "copy"]
 _COPIES_AT_ONCE = 1 << 14
 _SAMPLES_PER_SHARD = 32
-_BOUNDARY_CHARS = 200
 _READ_BYTES = 4 << 20
 
 Batches = Iterable[pa.RecordBatch]
@@ -86,6 +85,8 @@ def write_archive(
     spark = pages.sparkSession
     if files.has_data(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds an archive already")
+    files.make_folder(spark, folder)
+    write = partial(_write_shards, _uri_for_tasks(spark, folder), layout)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col("url").cast("string"),
@@ -104,7 +105,6 @@ def write_archive(
         ordered = ranged.repartitionById(len(boundaries) + 1, "shard").sortWithinPartitions(
             _range_key(), *_KEY, F.col("payload").isNotNull()
         )
-        write = partial(_write_shards, files.qualified(spark, folder), layout)
         written = ordered.mapInArrow(write, from_arrow_schema(_MANIFEST))
         written.write.options(**files.commit_options()).json(f"{folder}/manifest", mode="append")
     return read_manifest(spark, folder)
@@ -121,10 +121,18 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of each ``Record`` and its ``file``. Files are streamed; damage fails the job."""
     manifest = read_manifest(spark, folder)
     by_file = manifest.repartitionByRange(max(manifest.count(), 1), "file")
-    read = partial(_read_files, files.qualified(spark, folder))
+    read = partial(_read_files, _uri_for_tasks(spark, folder))
     return by_file.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def _uri_for_tasks(spark: SparkSession, folder: str) -> str:
+    """The folder as Arrow names it. A store that Arrow cannot open is refused before any work."""
+    uri = files.qualified(spark, folder)
+    if not files.arrow_reaches(uri):
+        raise ValueError(f"archives are read and written by PyArrow, which cannot open {uri}")
+    return files.arrow_uri(uri)
+
+
 def _numbered(rows: DataFrame, repeats: DataFrame) -> DataFrame:
     """Add ``copy``, which counts from 0 among the rows that agree in URL, page id and payload.
 
@@ -152,7 +160,7 @@ def _revisits(keys: DataFrame, layout: ArchiveLayout) -> DataFrame:
 
 def _range_key() -> Column:
     return F.struct(
-        F.coalesce(F.left("url", F.lit(_BOUNDARY_CHARS)), F.lit("")).alias("url"),
+        F.coalesce("url", F.lit("")).alias("url"),
         F.coalesce("page_id", F.lit(-(2**63))).alias("page_id"),
         F.hex("sha1").alias("sha1"),
         "copy",
