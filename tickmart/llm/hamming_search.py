@@ -5,8 +5,8 @@ hold it. A code that differs from the query in more than r bits in each of its m
 in at least m * (r + 1) bits in all. The search therefore widens one table at a time by one bit, and
 stops when the k-th verified distance is within what has provably been covered.
 
-Codes are dealt into shards and queries into blocks, both of bounded size. A task indexes one shard
-and answers one block, and the shards' answers are merged. Nothing is collected or broadcast.
+Codes are dealt into shards of bounded size. A task indexes its shard once and the queries stream
+past it in blocks; the shards' answers are then merged. Nothing is collected or broadcast.
 """
 
 import math
@@ -25,6 +25,7 @@ from tickmart.sources.scratch import stage, staging
 
 SEGMENT_BITS = 16
 
+_FOUND = "query_id long, neighbor_id long, distance int"
 _AT_ONCE = 1 << 20
 _NOT_FOUND = np.iinfo(np.int64).max
 
@@ -63,18 +64,19 @@ def nearest_codes(
         # Ties go to the lesser id, so no copy of a code after its k-th can be among the nearest.
         items = keep(top_per_key(_one_code_per_id(items), ["code"], ["id"], k, "copy").drop("copy"))
         queries = keep(_one_code_per_id(queries))
+        width = items.union(queries).agg(F.max(F.size("code"))).first()[0] or 1
         shards = math.ceil(items.count() / shard_rows) or 1
         cores = items.sparkSession.sparkContext.defaultParallelism
-        blocks = max(math.ceil(queries.count() / block_rows), math.ceil(cores / shards))
-        asked = queries.withColumn("block", _dealt(blocks)).withColumn("shard", _each(shards))
-        stored = items.withColumn("shard", _dealt(shards)).withColumn("block", _each(blocks))
-        # The codes are small and the work is not, so adaptive execution must not merge tasks.
-        asked, stored = (
-            rows.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
-            for rows in (asked, stored)
-        )
-        found = asked.cogroup(stored).applyInArrow(
-            partial(_search_shard, k), "query_id long, neighbor_id long, distance int"
+        # Only where cores would be idle do several tasks take one shard, and a part of the queries.
+        copies = math.ceil(cores / shards)
+        stored = items.withColumn("part", _each(copies)).withColumn("shard", _dealt(shards))
+        asked = queries.withColumn("part", _dealt(copies)).withColumn("shard", _each(shards))
+        found = (
+            stored.unionByName(asked.withColumn("is_query", F.lit(True)), allowMissingColumns=True)
+            .repartitionById(shards * copies, F.col("shard") * copies + F.col("part"))
+            .sortWithinPartitions("is_query", "id")
+            .select("id", "code", "is_query")
+            .mapInArrow(partial(_search_shard, k, width, block_rows), _FOUND)
         )
         return stage(top_per_key(found, ["query_id"], ["distance", "neighbor_id"], k, "rank"))
 
@@ -144,19 +146,30 @@ def _each(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _search_shard(k: int, queries: pa.Table, items: pa.Table) -> pa.Table:
-    if not len(queries) or not len(items):
-        return pa.table({})
-    items = items.sort_by("id")
-    codes = pa.concat_tables([queries.select(["code"]), items.select(["code"])])["code"]
-    sizes = pc.list_value_length(codes).to_numpy()
-    matrix = np.zeros((len(codes), max(sizes.max(), 1)), np.uint16)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = pc.list_flatten(codes).fill_null(0)
-    distances, rows = MultiIndex(matrix[len(queries) :]).search(matrix[: len(queries)], k)
-    return pa.table(
-        {
-            "query_id": np.repeat(queries["id"].to_numpy(), rows.shape[1]),
-            "neighbor_id": items["id"].to_numpy()[rows.ravel()],
-            "distance": distances.ravel().astype(np.int32),
-        }
-    )
+def _search_shard(
+    k: int, width: int, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Index the items, which come first and by id, and answer the queries as they follow."""
+    held, index = [], None
+    for batch in batches:
+        item_rows = batch["is_query"].null_count
+        held += [batch[:item_rows]] if item_rows else []
+        for start in range(item_rows, len(batch) if held else 0, block_rows):
+            if index is None:
+                items = pa.concat_batches(held)
+                index = MultiIndex(_matrix(items["code"], width))
+            block = batch[start : start + block_rows]
+            distances, rows = index.search(_matrix(block["code"], width), k)
+            yield pa.record_batch(
+                {
+                    "query_id": np.repeat(block["id"].to_numpy(), rows.shape[1]),
+                    "neighbor_id": items["id"].take(rows.ravel()),
+                    "distance": distances.ravel().astype(np.int32),
+                }
+            )
+
+
+def _matrix(codes: pa.Array, width: int) -> np.ndarray:
+    sizes, matrix = pc.list_value_length(codes).to_numpy(), np.zeros((len(codes), width), np.uint16)
+    matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(codes).fill_null(0)
+    return matrix
