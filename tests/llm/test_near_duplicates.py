@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, folded, odd_rows, prose
+from tests.llm.corpus import data_folder, documents, folded, odd_rows, prose
+from tickmart.llm import near_duplicates, queries
 from tickmart.llm.near_duplicates import Matcher, drop_near_duplicates, near_duplicate_classes
 from tickmart.llm.probminhash import shingle, signatures, similarities
 
@@ -80,6 +81,21 @@ def test_classes_equal_those_of_all_pairs(spark, matcher):
     assert_same_rows(found.select("doc_id", "class_id"), classes_by_all_pairs(rows))
 
 
+def test_pages_of_one_template_are_settled_without_comparing_them_all(spark, tmp_path, monkeypatch):
+    def own_words(page):
+        return 10 + page % 70
+
+    def text(page):
+        return " ".join([template, *(f"w{page}x{n}" for n in range(own_words(page)))])
+
+    monkeypatch.delattr(near_duplicates, "_blocks")
+    template, pages = " ".join(f"t{n}" for n in range(240)), range(1, 1500)
+    folder = data_folder(tmp_path, [(page, text(page)) for page in pages])
+    # Two pages share 236 shingles, so they reach 0.8 with up to 59 words of their own together.
+    expected = [(page, 1 if own_words(page) + 10 <= 59 else page) for page in pages]
+    assert_same_rows(queries.group_near_duplicates(spark, folder).drop("is_first"), expected)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     copies = [(950, edited(prose(903, 30_000), 1, 50)), (951, prose(909, 40).replace("a", "A"))]
     docs = documents(spark, odd_rows() + copies)

@@ -6,9 +6,12 @@ is a connected component of these links. They are found without listing the pair
 1. Equal texts become one node.
 2. Each node is verified against one pivot of each of its buckets. This joins a group of near
    copies, however large, at a cost in proportion to its size.
-3. A bucket whose members still lie in different classes is settled exactly. Its members are packed
-   into blocks of bounded size, and blocks that share such a bucket are compared inside tasks, which
-   skip what is already connected and return only links that join two classes.
+3. A bucket may still hold different classes, as when pages share a template. Its members are dealt
+   anew by their rarest shingles, of which two similar texts must share one. That rules out most of
+   them, and one more pivot joins most of the others.
+4. The rest is settled exactly. It is packed into blocks of bounded size, and blocks that share such
+   a shingle are compared inside tasks, which skip what is already connected and return only links
+   that join two classes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.llm.arrays import as_lists, run_starts, slices_by_size
+from tickmart.llm.arrays import as_lists, owners_of, run_starts, slices_by_size
 from tickmart.llm.probminhash import Shingles, band_keys, shingle, signatures, similarities
 from tickmart.llm.texts import CHUNK_BYTES, byte_sizes, chunks, text_digest, whole_text
 from tickmart.operators.graphs import connected_components
@@ -32,6 +35,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 _LINKS = "a long, b long"
 _ROUNDING = 1e-9
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,16 @@ class Matcher:
             buckets = as_lists(np.arange(len(keys) + 1) * self.bands, keys.ravel())
             yield chunk.drop_columns("text").append_column("buckets", buckets)
 
+    def list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Replace ``text`` with each shingle as a ``bucket``, and its ``share`` of the weight."""
+        for chunk in chunks(batches):
+            shingles = shingle(chunk["text"], self.shingle_words)
+            texts = owners_of(shingles.sizes)
+            shares = shingles.weights / np.bincount(texts, shingles.weights)[texts]
+            rows = chunk.drop_columns("text").take(texts)
+            rows = rows.append_column("bucket", pa.array(shingles.hashes.view(np.int64)))
+            yield rows.append_column("share", pa.array(shares))
+
     def verify_pairs(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The pairs ``a`` and ``b`` whose ``text`` and ``pivot_text`` are similar."""
         for batch in batches:
@@ -114,7 +128,7 @@ def near_duplicate_classes(
         spokes = members.selectExpr("node AS a", "pivot AS b").distinct()
         involved = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
         candidates = keep(_with_texts(nodes.join(involved, "node"), texts))
-        roots = connected_components(_verified(spokes, candidates, matcher))
+        roots = connected_components(_verified(spokes, candidates, matcher), keep)
         roots = _settled(members, candidates, roots, matcher, block_bytes, keep)
         classes = _with_root(nodes.select("digest", "node"), roots).select("digest", "root")
         classed = keep(join_on(rows.select("doc_id", "digest"), classes, ["digest"]))
@@ -172,21 +186,59 @@ def _settled(
     keep: Keep,
 ) -> DataFrame:
     """The roots after comparing all members of a bucket that are still in different classes."""
-    rooted = _with_root(members.drop("pivot"), roots)
-    buckets = rooted.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.expr("min(root) < max(root)").alias("is_mixed")
-    )
-    unsettled = keep(join_on(rooted, buckets.where("is_mixed"), ["bucket"], "inner"))
+    unsettled = keep(_mixed(_with_root(members, roots)).select("node", "root").distinct())
+    if unsettled.isEmpty():
+        return roots
+    texts = unsettled.join(candidates.select("node", "text"), "node")
+    rare = keep(_rare_shingles(texts, matcher, keep))
+    outside = rare.where("root <> pivot.root").groupBy("node", "root")
+    nearest = keep(outside.agg(F.min_by("pivot", F.expr("lack + pivot.lack")).alias("pivot")))
+    if nearest.isEmpty():
+        return roots
+    similar = _verified(nearest.selectExpr("node AS a", "pivot.node AS b"), candidates, matcher)
+    joined = nearest.join(similar.selectExpr("a AS node"), "node")
+    roots = keep(_merged(roots, joined.selectExpr("root AS a", "pivot.root AS b"), keep))
+    unsettled = keep(_mixed(_with_root(rare.select("bucket", "node"), roots)))
     if unsettled.isEmpty():
         return roots
     blocks = keep(_blocks(unsettled, candidates, block_bytes))
     seated = _seats(_visits(unsettled, blocks, keep), block_bytes).join(blocks, "block")
     tiles = seated.groupBy("host", "tile")
-    merged = connected_components(tiles.applyInArrow(lambda tile: matcher.link_tile(tile), _LINKS))
+    return _merged(roots, tiles.applyInArrow(lambda tile: matcher.link_tile(tile), _LINKS), keep)
+
+
+def _mixed(rooted: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several classes, with the ``size`` of their bucket."""
+    buckets = rooted.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.expr("min(root) < max(root)").alias("is_mixed")
+    )
+    return join_on(rooted, buckets.where("is_mixed"), ["bucket"], "inner")
+
+
+def _merged(roots: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+    """The roots after some more links between classes."""
+    merged = connected_components(links, keep)
     moved = roots.join(merged.selectExpr("node AS root", "root AS new_root"), "root", "left")
     return moved.selectExpr("node", "coalesce(new_root, root) AS root").union(merged)
 
 
+def _rare_shingles(texts: DataFrame, matcher: Matcher, keep: Keep) -> DataFrame:
+    """Each shingle, as a ``bucket``, that could be the rarest one of a text and a similar other.
+
+    Let a and b be the shares of their weights that lie at or after that shingle, from rare to
+    frequent. Their similarity is then at most 1 / (1 / a + 1 / b - 1). A text's ``lack`` is its
+    1 / a - 1, and a bucket's ``pivot`` is the member with the least.
+    """
+    listed = "node long, root long, bucket long, share double"
+    shared = _mixed(keep(texts.mapInArrow(matcher.list_shingles, listed)))
+    from_last = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
+    lack, allowed = 1 / F.sum("share").over(from_last) - 1, 1 / matcher.threshold - 1 + _SLACK
+    early = shared.select("bucket", "node", "root", lack.alias("lack"))
+    early = keep(early.where(F.col("lack") <= allowed))
+    pivots = early.groupBy("bucket").agg(F.min(F.struct("lack", "node", "root")).alias("pivot"))
+    return join_on(early, pivots, ["bucket"]).where(F.expr("lack + pivot.lack") <= allowed)
+
+
 def _blocks(unsettled: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Give each unsettled node a ``block`` of about ``block_bytes`` of text.
 
