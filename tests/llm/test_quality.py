@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tickmart.llm import queries
 from tickmart.llm.ordinal import SparseRows, fit_ordinal, trend_scores
 from tickmart.llm.quality import fit_quality_model, score_quality
@@ -22,6 +22,34 @@ def test_regression_recovers_weights_and_thresholds():
     assert model.thresholds == pytest.approx(thresholds, abs=0.06)
 
 
+def test_the_fit_maximizes_the_likelihood_of_a_plain_dense_model():
+    chance = np.random.default_rng(2)
+    features = chance.normal(size=(300, 2)).astype(np.float32)
+    levels = np.searchsorted([-0.5, 1.0], features @ [1.0, -2.0] + chance.logistic(size=300))
+
+    def tails(values):
+        reached = 1 / (1 + np.exp(values[2:] - (features @ values[:2])[:, None]))
+        return np.column_stack([np.ones(300), reached, np.zeros(300)])
+
+    def likelihood(values):
+        return np.log(-np.diff(tails(values))[np.arange(300), levels]).sum()
+
+    best = np.array([0.0, 0.0, -1.0, 1.0])
+    for size in np.repeat([0.1, 0.01, 0.001], 80):
+        best = max([best, *(best + size * np.vstack([np.eye(4), -np.eye(4)]))], key=likelihood)
+    rows = SparseRows(np.arange(0, 601, 2), np.tile([0, 1], 300), features.ravel())
+    model = fit_ordinal(rows, levels, 2, l1=0, l2=0, steps=200)
+    assert model.tails(rows) == pytest.approx(tails(best), abs=0.005)
+
+
+def test_the_query_grades_every_document_and_keeps_the_likely_good(spark, sample_dir):
+    graded = queries.grade_documents(spark, sample_dir).collect()
+    assert sorted(row.doc_id for row in graded) == sorted(dict(sample_rows(sample_dir)))
+    kept, dropped = ([r.tail_probability for r in graded if r.keep == k] for k in (True, False))
+    assert max(dropped) < min(kept) and len(kept) > len(dropped)
+    assert all(2 * row.tail_probability - 1e-6 <= row.expected_grade <= 2 for row in graded)
+
+
 def test_trend_scores_are_correlations_in_standard_errors():
     chance = np.random.default_rng(1)
     levels = chance.integers(3, size=400)
