@@ -111,6 +111,12 @@ def test_scores_are_those_of_a_proper_distribution_whatever_the_lexicon_holds(sp
     assert list(map(tuple, sorted(scored.collect()))) == expected
 
 
+def test_the_weights_do_not_depend_on_how_the_input_is_split(spark):
+    docs = documents(spark, [(n, prose(n, 80)) for n in range(200)] + [(None, None)] * 2)
+    few, many = (train_language_model(docs.repartition(n)).network.values for n in (3, 24))
+    assert np.array_equal(few, many)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     model = train_language_model(documents(spark, []))
     row = score_documents(documents(spark, [(1, "two words")]), model).first()

@@ -8,6 +8,7 @@ distribution over a vocabulary of any size.
 The counts stay a Spark table. Tasks get a fixed number of the highest, and the rest are joined.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,8 @@ ENDINGS = 256
 # The share of the documents and the learning rate of each round. Short early rounds bring the
 # copies of the network into one valley before they train apart for long.
 _ROUNDS = ((1, 0.02), (3, 0.02), (12, 0.008))
+_TOKENS_PER_COPY = 4_000_000
+_LEAST_COPIES = 6
 _CHUNK_BYTES = 14 << 20
 _SCORED = """
     row long, doc_id long, n_tokens long, n_known long, log_counts double, log_model double,
@@ -72,9 +75,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of all documents, and train the network on each of them once.
 
-    In each round every task trains a copy on its part of a share of the documents, with
-    backpropagation over ``window`` steps, and the copies are averaged by the tokens that they saw.
-    The weights therefore depend on how the input is partitioned; the counts do not.
+    In each round several copies train on their parts of a share of the documents, with
+    backpropagation over ``window`` steps, and are averaged by the tokens that they saw. A hash of
+    each row decides its copy and its place there, so the input's partitions change no weight.
     ``lexicon_size`` bounds what is sent to tasks and changes no result. A null text is empty,
     repeated rows count each time, and no documents give a model that has seen nothing.
     """
@@ -95,8 +98,12 @@ def train_language_model(
 
     network, first = Gru.initial(shape, masses), 0
     turn = F.pmod(F.xxhash64("doc_id"), sum(share for share, _ in _ROUNDS))
+    copies = max(math.ceil(tokens.sum() / _TOKENS_PER_COPY), _LEAST_COPIES)
+    copy = F.pmod("lot", copies).cast("int")
     for share, rate in _ROUNDS:
-        part = texts.where(turn.between(first, first + share - 1)).select("text")
+        part = texts.where(turn.between(first, first + share - 1))
+        dealt = part.withColumn("lot", F.xxhash64("doc_id", "text")).repartitionById(copies, copy)
+        part = dealt.sortWithinPartitions("lot").select("text")
         network, first = _train_round(part, network, symbols, rate, window), first + share
     return LanguageModel(network, lexicon, masses, counts, int(tokens.sum()), int(distinct.sum()))
 
@@ -175,7 +182,8 @@ def _train_round(texts: DataFrame, start: Gru, lexicon: Lexicon, rate: float, wi
 
     copies = texts.mapInArrow(train_copy, "seen long, weights array<float>")
     weights = copies.select("seen", F.posexplode("weights").alias("place", "weight"))
-    mean = F.expr("float(sum(double(weight) * seen) / sum(seen))").alias("weight")
+    # Unlike doubles, decimals add up to the same in any order.
+    mean = F.expr("float(sum(CAST(weight AS DECIMAL(14,8)) * seen) / sum(seen))").alias("weight")
     means = weights.groupBy("place").agg(mean).toArrow().sort_by("place")
     return Gru(start.shape, means["weight"].to_numpy()) if len(means) else start
 
