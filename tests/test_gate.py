@@ -99,6 +99,7 @@ def test_a_file_that_was_never_checked_is_held_until_it_passes(spark, lake, monk
     main(["repair", f"--lake={lake.root}"])
     load()
     assert values(lake.ops.load_reports.read(), "outcome") == ["held"] * 3
+    assert values(gate.held_files(lake), "held_for") == ["unchecked"] * 3
     assert not (lake.mart.quotes.exists() or lake.mart.events.exists() or lake.ops.ledger.exists())
 
     with pytest.raises(SystemExit, match="null_values"):

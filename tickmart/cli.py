@@ -91,6 +91,11 @@ def _loader(spark: SparkSession, arguments: Arguments, source: str) -> Loader:
     return loader_for(source)(_lake(spark, arguments), only_passed=arguments.only_passed)
 
 
+def _refuse_gate(arguments: Arguments) -> None:
+    if arguments.only_passed:
+        raise ValueError("this command loads rows without check results; drop --only-passed")
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query over a folder of input tables."""
     rows = named_queries()[arguments.name](spark, arguments.data)
@@ -149,6 +154,15 @@ def _recheck(spark: SparkSession, arguments: Arguments) -> None:
     gate.recheck_silver(_lake(spark, arguments), arguments.days, not arguments.allow_failures)
 
 
+def _release(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the held files that have passed since, and count those that still wait."""
+    lake = _lake(spark, arguments)
+    gate.release_held(lake)
+    waiting = gate.held_files(lake).groupBy("source", "held_for").count()
+    for source, reason, count in sorted(waiting.collect()):
+        print(f"{source}: {count} held for {reason}")
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """One scheduled run of each source that is due."""
     run_at = seoul_time(arguments.at)
@@ -170,6 +184,7 @@ def _recover(spark: SparkSession, arguments: Arguments) -> None:
 
 def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
     """Build the mart from whole silver tables: the lake's own, or those in --data."""
+    _refuse_gate(arguments)
     mart = Mart(_lake(spark, arguments))
     if arguments.data:
         data = _dataset(spark, arguments)
@@ -184,12 +199,13 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
 
 def _replay(spark: SparkSession, arguments: Arguments) -> None:
     """Restore silver and the mart from the lake's own bronze."""
-    classifier = _dataset(spark, arguments).classifier()
-    restore.replay_bronze(_lake(spark, arguments), classifier, arguments.since)
+    lake, classifier = _lake(spark, arguments), _dataset(spark, arguments).classifier()
+    restore.replay_bronze(lake, classifier, arguments.since, arguments.only_passed)
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
     """Load folders of silver files from another writer; with --data, classify their titles."""
+    _refuse_gate(arguments)
     folders = arguments.quotes, arguments.bars, arguments.articles
     if not any(folders):
         raise ValueError("name a folder with --quotes, --bars or --articles")
@@ -263,6 +279,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a stream over the lake's own tables, or over the files that arrive in --data."""
     lake, data = _lake(spark, arguments), _dataset(spark, arguments)
     start, *tables = _STREAMS[arguments.name]
+    if start in (quotes.load, news.load):
+        _refuse_gate(arguments)
     if start is alerts.watch_overdue and not arguments.data:
         start, tables = alerts.watch_own_overdue, []
     inputs = [data.stream(name) if arguments.data else own_stream(lake, name) for name in tables]
@@ -273,10 +291,10 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _live(spark: SparkSession, arguments: Arguments) -> None:
     """Run collectors, loaders and monitors as chained streams, for the sources in --data."""
-    data = _dataset(spark, arguments)
+    lake, data = _lake(spark, arguments), _dataset(spark, arguments)
     payloads = data.stream("broker_payloads") if data.has("broker_payloads") else None
     feeds = (data.stream("feed_payloads"), data.classifier()) if data.has("feed_payloads") else ()
-    keep_live(_lake(spark, arguments), payloads, arguments.every, *feeds)
+    keep_live(lake, payloads, arguments.every, *feeds, only_passed=arguments.only_passed)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -346,6 +364,7 @@ def _parser() -> argparse.ArgumentParser:
     recover.add_argument("--max-files", type=int, default=RECOVERY_FILE_LIMIT)
     recover.add_argument("--all", action="store_true", help="lift the limit on files")
 
+    command("release", _release, "lake")
     command("catch-up", _catch_up, "lake")
     command("rebuild", _rebuild, "lake", may_take=["data"])
     command("reclassify", _reclassify, "lake", "data")

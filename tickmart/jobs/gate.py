@@ -12,9 +12,11 @@ from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs import collect_news, collect_prices
 from tickmart.jobs.journal import NEWS_JOB, QUOTES_JOB, record_results
 from tickmart.jobs.load import NewsLoader, QuoteLoader
-from tickmart.operators import feeds, ledger, star
+from tickmart.operators import ledger, star
 from tickmart.operators.checks import QualityError
+from tickmart.operators.rows import join_on, last_per_key
 from tickmart.sources.lake import Lake
+from tickmart.sources.scratch import stage
 
 STAGES = ("raw", "bronze", "silver")
 
@@ -42,8 +44,8 @@ def collect_and_load(
             collect(strict=strict)
         except QualityError as problem:
             problems.append(str(problem))
-    for loader, order in ((QuoteLoader, star.COLLECTION_ORDER), (NewsLoader, feeds.SIGHTING_ORDER)):
-        loader(lake, only_passed=True).recover(today, max_files=None, order=order)
+    for loader in (QuoteLoader, NewsLoader):
+        loader(lake, only_passed=True).recover(today, max_files=None, order=loader.poll_order)
     if problems:
         raise QualityError("\n".join(problems))
 
@@ -62,6 +64,28 @@ def recheck_silver(lake: Lake, days: Sequence[date] | None = None, strict: bool
     record_results(lake, *results, strict=strict)
 
 
+def release_held(lake: Lake, results: DataFrame | None = None) -> None:
+    """Load the held quotes and articles that have passed since; see ``Loader.release``."""
+    for loader in (QuoteLoader, NewsLoader):
+        loader(lake, only_passed=True).release(results)
+
+
+def held_files(lake: Lake) -> DataFrame:
+    """Each file that the gate still keeps out of the mart, since when, and what it is ``held_for``.
+
+    That is the reason of its failed check, ``unchecked`` without any result, or ``unreleased`` if
+    it has passed and only waits for ``release_held``.
+    """
+    unmarked = lake.ops.ledger.absent(lake.ops.holds.read())
+    waiting = stage(last_per_key(unmarked, ledger.FILE_KEY, ["held_at", "result_path"]))
+    told = lake.ops.check_results.matching(waiting.select("result_path").distinct()).selectExpr(
+        "result_path",
+        "if(status = 'pass', 'unreleased', get_json_object(details, '$.reason')) AS held_for",
+    )
+    explained = join_on(waiting, told, ["result_path"]).fillna({"held_for": "unchecked"})
+    return explained.select(*ledger.FILE_KEY, "collection_id", "held_at", "held_for")
+
+
 def verdicts(lake: Lake, skipped_quotes: DataFrame) -> DataFrame:
     """Each collection's outcome, first failed stage and reason, and the facts stored from it.
 

@@ -24,7 +24,7 @@ from tickmart.functions.clock import (
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.journal import NEWS_JOB, QUOTES_JOB, RUN_COLUMNS, with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
-from tickmart.operators import checks, ledger, star
+from tickmart.operators import checks, feeds, ledger, star
 from tickmart.operators.rows import (
     among,
     first_per_key,
@@ -40,6 +40,7 @@ from tickmart.sources.tables import KeyedTable
 SCHEDULED_JOB = "scheduled_load"
 RECOVERY_JOB = "recovery_load"
 STREAM_JOB = "stream_load"
+RELEASE_JOB = "release_load"
 RECOVERY_FILE_LIMIT = 100
 
 
@@ -53,7 +54,8 @@ class Loader(ABC):
     - ``superseded``: the mart has that key from another file; marked.
     - ``rejected``: it has no usable row; left unmarked.
     - ``missing``: its key was not found in the mart after the insert; left unmarked.
-    - ``held``: the lake has no pass of its silver check; left unmarked. Only with ``only_passed``.
+    - ``held``: the lake has no pass of its silver check; left unmarked, and noted in
+      ``lake.ops.holds`` for ``release``. Only with ``only_passed``.
 
     ``classifier`` is for articles that were stored unclassified. ``before_marking`` is called
     once the facts of a run are written; if it raises, the run fails.
@@ -61,6 +63,7 @@ class Loader(ABC):
 
     source: str
     fact_key: Sequence[str]
+    poll_order: Sequence[str]
     view: str
     silver_check: checks.Check
     checking_job: str
@@ -126,10 +129,28 @@ class Loader(ABC):
 
         The first row in ``order`` wins its key, even over a stored one.
         """
-        own = manifests.where(F.col("source") == self.source)
-        with self._unmarked(own) as pending:
-            self._take_rewritten(own, pending, order)
-            self._load(with_run(pending, STREAM_JOB), order, displace_by=order)
+        with self._published_load():
+            self._take(manifests.where(F.col("source") == self.source), STREAM_JOB, order)
+
+    def release(self, results: DataFrame | None = None) -> None:
+        """Load the held files that have passed since: all, or those that some results are about.
+
+        Each takes the place of a later poll's row that was loaded while it waited, so the mart ends
+        as if it had passed at once. Given ``results``, only the holds of their days are opened.
+        """
+        holds = self.lake.ops.holds
+        # Under the lock, so that a load that is just holding a file cannot miss its pass.
+        with self._published_load(), staging() as keep:
+            if not holds.exists():
+                return
+            held = holds.read()
+            if results is not None:
+                passes = keep(checks.passed(results).select("result_path").distinct())
+                held = among(holds.near(passes), passes, ["result_path"])
+            own = keep(held.where(F.col("source") == self.source))
+            cleared = keep(self._with_admission(own).where("is_admitted"))
+            if not cleared.isEmpty():
+                self._take(_as_manifests(cleared), RELEASE_JOB, self.poll_order)
 
     def restore(self, marks: DataFrame) -> None:
         """Bring the lake to the state that an existing ledger describes."""
@@ -163,13 +184,23 @@ class Loader(ABC):
             manifests = self.lake.silver.manifests.read(days)
         return manifests.where(F.col("source") == self.source)
 
+    @contextmanager
+    def _published_load(self) -> Iterator[None]:
+        with self.lake.loading():
+            yield
+        self.mart.publish(self.view)
+
     @contextmanager
     def _unmarked(self, manifests: DataFrame) -> Iterator[DataFrame]:
         """Find the listed files that the ledger lacks, within a load that is then published."""
         listed = ledger.listed_files(manifests)
-        with self.lake.loading(), self.lake.ops.ledger.admitted(listed) as pending:
+        with self._published_load(), self.lake.ops.ledger.admitted(listed) as pending:
             yield pending
-        self.mart.publish(self.view)
+
+    def _take(self, manifests: DataFrame, job: str, order: Sequence[str]) -> None:
+        with self.lake.ops.ledger.admitted(ledger.listed_files(manifests)) as pending:
+            self._take_rewritten(manifests, pending, order)
+            self._load(with_run(pending, job), order, displace_by=order)
 
     def _rows(self, silver_files: DataFrame) -> DataFrame:
         """The usable silver row of each file that has one, beside the file's own columns."""
@@ -190,7 +221,17 @@ class Loader(ABC):
         """A file is admitted by a stored pass. The lack of a failure may be a check never run."""
         filed = batch.withColumn("result_path", self.silver_check.result_path(self.checking_job))
         results = self.lake.ops.check_results.matching(filed.select("result_path").distinct())
-        judged = with_membership(filed, checks.passed(results), ["result_path"], "is_admitted")
+        return with_membership(filed, checks.passed(results), ["result_path"], "is_admitted")
+
+    def _gated(self, batch: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Tell of each staged file whether it ``is_admitted``, and note those that are held."""
+        if not self._only_passed:
+            return batch.withColumn("is_admitted", F.lit(True))
+        judged = keep(self._with_admission(batch))
+        held = judged.where("is_usable AND NOT is_admitted")
+        if not held.isEmpty():
+            noted = {"source": F.lit(self.source), "held_at": F.col("loaded_at")}
+            self.lake.ops.holds.insert_absent(held.withColumns(noted))
         return judged.drop("result_path")
 
     def _load(
@@ -202,11 +243,8 @@ class Loader(ABC):
         found = self._rows(taken).withColumn("is_usable", F.lit(True))
         candidates = found.unionByName(taken, allowMissingColumns=True)
         with staging() as keep:
-            batch = keep(last_per_key(candidates, ["silver_path"], ["is_usable"]))
-            if self._only_passed:
-                batch = keep(self._with_admission(batch))
-            else:
-                batch = batch.withColumn("is_admitted", F.lit(True))
+            distinct = keep(last_per_key(candidates, ["silver_path"], ["is_usable"]))
+            batch = self._gated(distinct, keep)
             self._insert(batch.where("is_usable AND is_admitted"), order, displace_by)
             self._before_marking()
             report = keep(self._verify(batch))
@@ -234,6 +272,7 @@ class Loader(ABC):
 class QuoteLoader(Loader):
     source = ledger.QUOTES
     fact_key = star.QUOTE_KEY
+    poll_order = star.COLLECTION_ORDER
     view = PRICE_TIMELINE
     silver_check = checks.SILVER_QUOTE
     checking_job = QUOTES_JOB
@@ -252,6 +291,7 @@ class QuoteLoader(Loader):
 class NewsLoader(Loader):
     source = ledger.NEWS
     fact_key = ("article_id",)
+    poll_order = feeds.SIGHTING_ORDER
     view = EVENT_TIMELINE
     silver_check = checks.SILVER_POLL
     checking_job = NEWS_JOB
@@ -280,7 +320,19 @@ class NewsLoader(Loader):
             first = rows_named_by(self.lake.silver.first_sightings, marked)
             earlier = keep(with_run(among(first, marked, marked.columns), STREAM_JOB))
             if not earlier.isEmpty():
-                self._insert(earlier, order, displace_by=order)
+                judged = self._gated(earlier.withColumn("is_usable", F.lit(True)), keep)
+                self._insert(judged.where("is_admitted"), order, displace_by=order)
+
+
+def _as_manifests(holds: DataFrame) -> DataFrame:
+    """Each held file as if its collection had listed it alone, when it was held."""
+    return holds.selectExpr(
+        "source",
+        "collection_id",
+        "held_at AS created_at",
+        "date(held_at) AS created_date",
+        "array(silver_path) AS silver_paths",
+    )
 
 
 def loader_for(source: str) -> type[Loader]:

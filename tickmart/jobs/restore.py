@@ -14,17 +14,19 @@ from tickmart.jobs.collect_filings import ingest_filings
 from tickmart.jobs.collect_news import replay_news
 from tickmart.jobs.collect_prices import ingest_bars, ingest_quotes
 from tickmart.jobs.journal import with_run
-from tickmart.jobs.load import NewsLoader, QuoteLoader
+from tickmart.jobs.load import Loader, NewsLoader, QuoteLoader
 from tickmart.jobs.mart import VIEWS, Mart
 from tickmart.jobs.upkeep import compact_quotes
-from tickmart.operators import feeds, star
+from tickmart.operators import star
 from tickmart.sources.foreign import read_silver_files
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staged
 from tickmart.sources.tables import AppendTable
 
 
-def replay_bronze(lake: Lake, classifier: TitleClassifier, since: date | None = None) -> None:
+def replay_bronze(
+    lake: Lake, classifier: TitleClassifier, since: date | None = None, only_passed: bool = False
+) -> None:
     """Restore silver, manifests, mart and ledger of all four sources from the lake's own bronze.
 
     Among rival rows the earliest poll wins, as it did when they came one by one. Every step adds
@@ -32,14 +34,19 @@ def replay_bronze(lake: Lake, classifier: TitleClassifier, since: date | None =
 
     With ``since``, the polls of earlier days are left out, and their broker and feed folders are
     not opened. There is no last day, since silver must end up with each article's last version.
+    A lake that was loaded with ``only_passed`` needs it here too, or its failed files get in.
     """
+
+    def load(kind: type[Loader]) -> None:
+        kind(lake, only_passed=only_passed).recover(since, max_files=None, order=kind.poll_order)
+
     bronze = lake.bronze
     ingest_quotes(lake, _days_since(bronze.quotes, since))
     compact_quotes(lake, _days_since(lake.silver.quotes, since))
-    QuoteLoader(lake).recover(since, max_files=None, order=star.COLLECTION_ORDER)
+    load(QuoteLoader)
     ingest_bars(lake, _days_since(bronze.daily, since))
     replay_news(lake, _days_since(bronze.feeds, since), classifier)
-    NewsLoader(lake).recover(since, max_files=None, order=feeds.SIGHTING_ORDER)
+    load(NewsLoader)
     pages = bronze.disclosures.read()
     if since:
         pages = pages.where(F.coalesce(day_named_in(F.col("collected_at")) >= since, F.lit(True)))

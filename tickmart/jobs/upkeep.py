@@ -54,14 +54,14 @@ def compact_quotes(lake: Lake, quotes: DataFrame, days: Sequence[date] | None =
 def compact_mart(lake: Lake, before: date | None = None) -> None:
     """Fold the folders of many loads, corrections included, into one for each day or month.
 
-    That covers the facts, classifications, ledger and load reports of the days before ``before``,
-    by default today, and of the months that have such days. One that lies in a single folder is not
-    read. Each table is a load of its own, so readers see the same rows at every moment.
+    That covers the facts, classifications, ledger, load reports and holds of the days before
+    ``before``, by default today, and of the months that have such days. One that lies in a single
+    folder is not read. Each table is a load of its own, so readers always see the same rows.
     """
     mart, before = Mart(lake), str(before or seoul_time().date())
     facts = lake.mart.quotes, lake.mart.bars, lake.mart.events, lake.mart.classifications
     mart.forget_superseded()
-    for table in (*facts, lake.ops.ledger, lake.ops.load_reports):
+    for table in (*facts, lake.ops.ledger, lake.ops.load_reports, lake.ops.holds):
         with lake.loading():
             counts = table.folder_counts().items()
             table.compact([day for day, folders in counts if folders > 1 and (day or "") < before])

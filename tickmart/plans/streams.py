@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.jobs.gate import held_files
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.operators import ledger
-from tickmart.operators.rows import join_on
+from tickmart.operators.rows import join_on, with_membership
 from tickmart.operators.star import QUOTE_KEY
 from tickmart.plans.dataset import Dataset
 from tickmart.streaming import alerts, chaining, news, quotes
@@ -97,6 +98,17 @@ def stream_payloads_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.join(books, key, "left").join(newest, key, "left").fillna({"is_latest": False})
 
 
+def stream_gated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote file of a live lake under the gate: marked, served, or held and why."""
+    data = Dataset(spark, data_dir)
+    lake, path = data.new_lake(), ["silver_path"]
+    chaining.keep_live(lake, data.stream("broker_payloads"), only_passed=True)
+    stored = lake.silver.quotes.read().select("collection_id", *QUOTE_KEY, *path)
+    marked = with_membership(stored, lake.ops.ledger.read(), path, "is_marked")
+    served = with_membership(marked, Mart(lake).read(PRICE_TIMELINE), path, "is_served")
+    return join_on(served, held_files(lake).select(*path, "held_for"), path).drop(*path)
+
+
 def stream_feeds_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article file that chained streams leave in one lake, with its books and its event."""
     data = Dataset(spark, data_dir)

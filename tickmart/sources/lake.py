@@ -453,6 +453,20 @@ class Ops(Zone):
             lookup_by="run_id",
         )
 
+    @cached_property
+    def holds(self) -> LoadedTable:
+        """Each file that the gate has held back, under the check result that it waits for."""
+        return self._loaded(
+            LoadedTable,
+            "holds",
+            """result_path STRING, source STRING, silver_path STRING, collection_id STRING,
+            held_at TIMESTAMP_NTZ, file_day DATE""",
+            key=["result_path", "silver_path"],
+            partition_by=["file_day"],
+            derived={"file_day": day_named_in(F.col("result_path"))},
+            lookup_by="result_path",
+        )
+
     @cached_property
     def taken_files(self) -> AppendTable:
         """Each landed file that a pick-up took, how it was judged and how many rows it gave."""

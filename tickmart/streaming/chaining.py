@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tickmart.functions.clock import iso_text
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.operators.monitoring import RESULT_FIELDS
 from tickmart.sources.lake import Lake
-from tickmart.streaming import alerts, news, quotes
+from tickmart.streaming import alerts, news, quotes, releases
 
 
 def keep_live(
@@ -20,9 +21,10 @@ def keep_live(
     interval: str | None = None,
     polls: DataFrame | None = None,
     classifier: TitleClassifier = TitleClassifier(),
+    only_passed: bool = False,
 ) -> None:
     """Run ``live_stages`` until all have ended. If one fails, the others are stopped with it."""
-    with live_stages(lake, payloads, interval, polls, classifier) as stages:
+    with live_stages(lake, payloads, interval, polls, classifier, only_passed) as stages:
         while stages:
             stages = [stage for stage in stages if not stage.awaitTermination(1)]
 
@@ -34,27 +36,32 @@ def live_stages(
     interval: str | None = None,
     polls: DataFrame | None = None,
     classifier: TitleClassifier = TitleClassifier(),
+    only_passed: bool = False,
 ) -> Iterator[list[StreamingQuery]]:
     """Collectors, loaders and monitors of quotes, news or both, stopped when the block ends.
 
     Only the collectors read ``payloads`` and ``polls``; the others follow the lake, which may still
     be empty. Each has its own saved progress. With an ``interval`` all run side by side; without
     one, each takes what there is once the stages before it have ended.
+
+    With ``only_passed`` the loaders hold each file that has no stored pass of its silver check, and
+    one more stage loads it when it gets one.
     """
     collectors, followers = [], [(alerts.watch_quality, "quality_files")]
     if payloads is not None:
         collectors.append((quotes.collect_checked, payloads))
-        followers.append((quotes.load_listed, "silver_manifests"))
+        followers.append((partial(quotes.load_listed, only_passed=only_passed), "silver_manifests"))
         followers.append((quotes.track_last_quotes, "silver_quotes"))
     if polls is not None:
         collectors.append((news.collect, polls, classifier))
-        followers.append((news.load_listed, "silver_manifests"))
+        followers.append((partial(news.load_listed, only_passed=only_passed), "silver_manifests"))
     if not collectors:
         raise ValueError("a live lake needs broker payloads or feed polls")
 
     stages, following = [], ((start, own_stream(lake, table)) for start, table in followers)
+    releasing = [(releases.release_passed,)] if only_passed else []
     with ExitStack() as running:
-        for wave in (collectors, following, [(alerts.watch_own_overdue,)]):
+        for wave in (collectors, following, releasing, [(alerts.watch_own_overdue,)]):
             for start, *inputs in wave:
                 stages.append(start(lake, *inputs, interval))
                 running.callback(stages[-1].stop)

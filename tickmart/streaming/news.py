@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.collect_news import collect_news, ingest_news
 from tickmart.jobs.load import NewsLoader
-from tickmart.operators.feeds import POLL_ORDER, SIGHTING_ORDER
+from tickmart.operators.feeds import POLL_ORDER
 from tickmart.sources.lake import Lake
 from tickmart.streaming.batches import for_each_batch
 
@@ -22,14 +22,17 @@ def collect(
     return for_each_batch(polls, handle, lake.stream_progress("collect_news"), interval)
 
 
-def load_listed(lake: Lake, manifests: DataFrame, interval: str | None = None) -> StreamingQuery:
+def load_listed(
+    lake: Lake, manifests: DataFrame, interval: str | None = None, only_passed: bool = False
+) -> StreamingQuery:
     """Load, verify and mark the lake's own article files as their manifests appear.
 
     An article's first sighting in any feed wins, even if it comes late or silver has a later one.
     """
 
     def handle(batch: DataFrame) -> None:
-        NewsLoader(lake.patient()).take_listed(batch, SIGHTING_ORDER)
+        loader = NewsLoader(lake.patient(), only_passed=only_passed)
+        loader.take_listed(batch, loader.poll_order)
 
     return for_each_batch(manifests, handle, lake.stream_progress("load_listed_news"), interval)
 

@@ -28,14 +28,17 @@ def collect_checked(lake: Lake, payloads: DataFrame, interval: str | None = None
     return for_each_batch(payloads, lambda batch: collect_quotes(lake, batch), progress, interval)
 
 
-def load_listed(lake: Lake, manifests: DataFrame, interval: str | None = None) -> StreamingQuery:
+def load_listed(
+    lake: Lake, manifests: DataFrame, interval: str | None = None, only_passed: bool = False
+) -> StreamingQuery:
     """Load, verify and mark the lake's own silver files as their manifests appear.
 
     The least collection wins a stock and time, even if it is collected last.
     """
 
     def handle(batch: DataFrame) -> None:
-        QuoteLoader(lake.patient()).take_listed(batch, star.COLLECTION_ORDER)
+        loader = QuoteLoader(lake.patient(), only_passed=only_passed)
+        loader.take_listed(batch, loader.poll_order)
 
     return for_each_batch(manifests, handle, lake.stream_progress("load_listed_quotes"), interval)
 
