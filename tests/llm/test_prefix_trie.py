@@ -8,7 +8,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import sha256
 from tickmart.llm import queries, radix_tree
+from tickmart.llm.legs import cut_into_legs
 from tickmart.llm.prefix_trie import build_trie
+from tickmart.sources.scratch import stage
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -38,8 +40,12 @@ def every_opening(conversations: dict[int, list[tuple]]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("turns_per_tree", [40, 10**6])
-def test_nodes_equal_listing_every_opening_however_the_trees_are_cut(spark, turns_per_tree):
+@pytest.mark.parametrize(
+    ("turns_per_tree", "turns_per_leg"), [(40, 100), (10**6, 100), (40, 3), (10**6, 1)]
+)
+def test_nodes_equal_listing_every_opening_however_trees_and_legs_are_cut(
+    spark, turns_per_tree, turns_per_leg
+):
     chance = random.Random(turns_per_tree)
     said = [("user", "hi"), ("bot", "hi"), ("user", "né"), ("use", "rhi"), ("", "")]
     talks = [chance.choices(said, [6, 2, 1, 1, 1], k=chance.randint(0, 6)) for _ in range(200)]
@@ -47,7 +53,7 @@ def test_nodes_equal_listing_every_opening_however_the_trees_are_cut(spark, turn
     conversations = dict(zip(chance.sample(range(-50, 5000), len(talks)), talks))
     rows = [(n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)]
     ids = spark.createDataFrame([(n,) for n in conversations], "conv_id long")
-    trie = build_trie(spark.createDataFrame(rows, TURNS), ids, turns_per_tree)
+    trie = build_trie(spark.createDataFrame(rows, TURNS), ids, turns_per_tree, turns_per_leg)
     assert_same_rows(queries.trie_report(trie), every_opening(conversations))
     ends = trie.endings.join(trie.nodes.drop("conv_id"), "node_id").select("conv_id", "depth")
     assert_same_rows(ends, [(n, len(turns)) for n, turns in conversations.items()])
@@ -74,6 +80,15 @@ def test_nulls_repeats_ties_long_texts_and_clashing_columns(spark):
     assert_same_rows(queries.trie_report(build_trie(turns)), every_opening(expected))
 
 
+def test_no_row_holds_a_long_conversation_even_if_it_is_one_turn_repeated(spark):
+    columns = "sign(id) AS conv_id", "0 AS turn", "'user' AS role", "'again' AS text"
+    single, chained = cut_into_legs(spark.range(2501).selectExpr(*columns), None, 1000, stage)
+    assert_same_rows(single.selectExpr("conv_id", "size(sizes)"), [(0, 1)])
+    lengths = chained.selectExpr("start", "size(sizes)")
+    assert_same_rows(lengths, [(0, 1000), (1000, 1000), (2000, 500)])
+    assert chained.select("stem").distinct().count() == 3
+
+
 def test_empty_table(spark):
     assert queries.trie_report(build_trie(spark.createDataFrame([], TURNS))).collect() == []
 

@@ -1,13 +1,16 @@
 """The trie of the openings that conversations share, which a trainer or server computes only once.
 
-A turn's id is a 128-bit number from the SHA-256 of its role and text. A conversation's key is the
-ids of its turns in a row, each 16 bytes wide and most significant byte first, so texts are never
-shuffled. The distinct keys are sorted into ranges, and each task puts its own into adaptive radix
-trees of bounded size. Only the byte depths at which a turn ends are nodes of the trie.
+A turn's id is a 128-bit number from the SHA-256 of its role and text. A key is the id of the node
+that some turns follow and then theirs, each 16 bytes wide and most significant byte first, so texts
+are never shuffled. The distinct keys are sorted into ranges, and each task puts its own into
+adaptive radix trees of bounded size. Only the byte depths at which a turn ends are nodes.
 
 A frequent opening thus spreads over many trees. Each tree is told the key just before its own,
 and so knows which of its nodes an earlier tree has counted. The shares of a node that lies on the
 border between trees then simply add up, and all other nodes are final as they leave their tree.
+
+A long conversation has a key for each of its ``legs``. The trees of the later legs are summed up
+first, and each leg then carries the sums of what hangs below its end into its own tree.
 """
 
 import hashlib
@@ -15,25 +18,26 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickmart.llm.legs import ID_BYTES, Keep, cut_into_legs, end_id, node_id
 from tickmart.llm.radix_tree import RadixTree, shared_length
-from tickmart.llm.texts import whole_text
 from tickmart.operators.rows import join_on
 from tickmart.sources.scratch import stage, staging
 
 TURNS_PER_TREE = 200_000
+TURNS_PER_LEG = 4096
 
-_ID_BYTES = 16
 _BATCH_ROWS = 10_000
-_SUMMED = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+_BELOW = ("n_children", "n_leaves", "saved_tokens")
+_SUMMED = ("n_convs", *_BELOW)
 _NUMBERS = ("conv_id", "depth", "parent_conv_id", "turn_bytes", *_SUMMED)
 _SHARES = pa.schema(
     {"node_id": pa.binary(), "parent_id": pa.binary()}
@@ -47,7 +51,8 @@ Batches = Iterator[pa.RecordBatch]
 class PrefixTrie(NamedTuple):
     """``nodes`` has a row for each distinct run of first turns, the root's empty one included:
 
-    - ``node_id`` and ``parent_id``, which depend only on those turns; ``depth``, their number.
+    - ``node_id`` and ``parent_id``, which depend only on those turns and ``turns_per_leg``;
+      ``depth``, the number of the turns.
     - ``conv_id`` and ``parent_conv_id``, the least members; ``n_convs``, the conversations that
       start so. The node's own turn is turn number ``depth`` of ``conv_id``.
     - ``n_children``, and ``n_leaves``, the childless nodes at or below it.
@@ -78,58 +83,75 @@ class PrefixTrie(NamedTuple):
 
 
 def build_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, turns_per_tree: int = TURNS_PER_TREE
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    turns_per_tree: int = TURNS_PER_TREE,
+    turns_per_leg: int = TURNS_PER_LEG,
 ) -> PrefixTrie:
     """The trie of rows with ``conv_id``, ``turn``, ``role`` and ``text``; the rest is ignored.
 
     A null role or text is empty. Turns go by ``turn``, null first, and equal ones by their ids; a
     repeated row is a turn of its own. A row without a ``conv_id`` belongs to no conversation. The
     ids in ``conversations`` that have no turns end at the root. Without any conversation there is
-    no node. Texts of any length count whole; one conversation must fit a task at 20 bytes a turn.
+    no node. Texts and conversations of any length count whole. The two sizes bound a task and a
+    row, and change no count.
     """
     with staging() as keep:
-        keyed = keep(_keyed(turns, conversations))
-        size = keyed.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0
-        cores = turns.sparkSession.sparkContext.defaultParallelism
-        ranges = max(math.ceil(size / turns_per_tree), cores)
-        distinct = keyed.groupBy("key", "sizes").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
-        )
-        ranged = distinct.repartitionByRange(ranges, "key")
-        paths = keep(ranged.withColumn("range", F.spark_partition_id()))
-        shares = keep(
-            paths.unionByName(_preceding_keys(paths), allowMissingColumns=True)
-            .repartitionById(ranges, "range")
-            .sortWithinPartitions("range", "key")
-            .select(*_Path._fields)
-            .mapInArrow(partial(_grow_trees, turns_per_tree), from_arrow_schema(_SHARES))
-        )
-        endings = keyed.select("conv_id", _short_hash(F.col("key")).alias("node_id"))
+        legs, chained = cut_into_legs(turns, conversations, turns_per_leg, keep)
+        legs = _as_last(legs)
+        if chained is not None:
+            later = _tree_shares(_as_last(chained.where("start > 0")), turns_per_tree, keep)
+            stems = _border_nodes(later.where("parent_id IS NULL"))
+            legs = legs.unionByName(keep(_with_sums_below(chained, stems)))
+        # A later leg's stem is the very node at which the leg before it ends.
+        is_repeated = F.expr("parent_id IS NULL AND depth > 0")
+        shares = _tree_shares(legs, turns_per_tree, keep).where(~is_repeated)
+        endings = legs.where("is_last").select("conv_id", end_id().alias("node_id"))
         return PrefixTrie(stage(_joined(shares, keep(_border_nodes(shares)))), stage(endings))
 
 
-def _short_hash(content: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(content, 256)), 1, _ID_BYTES)
+def _as_last(legs: DataFrame) -> DataFrame:
+    nothing = dict.fromkeys(_BELOW, F.lit(0).cast("long"))
+    return legs.withColumns(nothing | {"is_last": F.lit(True)})
 
 
-def _keyed(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's ``key`` and the ``sizes`` of its texts."""
-    conv_id = F.col("conv_id").cast("long")
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    turn_id = _short_hash(F.concat_ws(":", F.octet_length(role), role, whole_text()))
-    entry = F.struct("turn", turn_id.alias("id"), F.octet_length(whole_text()).alias("size"))
-    entries = turns.select(conv_id, entry.alias("entry"))
-    if conversations is not None:
-        entries = entries.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    return (
-        entries.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .selectExpr(
-            "conv_id",
-            "unhex(array_join(transform(entries.id, id -> hex(id)), '')) AS key",
-            "entries.size AS sizes",
-        )
+def _with_sums_below(legs: DataFrame, stems: DataFrame) -> DataFrame:
+    """Tell each leg what hangs below its end. The window sees one small row per leg.
+
+    A stem's sums go to the earlier legs of its least member alone, so each node above gets them
+    once. The stem itself was taken for a leaf there, which is taken back.
+    """
+    key, backwards = ["conv_id", "start"], Window.partitionBy("conv_id").orderBy(F.desc("start"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    credited = legs.select(key).join(stems.withColumnRenamed("depth", "start"), key, "left")
+    sums = credited.select(
+        *key,
+        F.lag("n_children").over(backwards).alias("n_children"),
+        F.sum(F.col("n_leaves") - 1).over(later).alias("n_leaves"),
+        F.sum("saved_tokens").over(later).alias("saved_tokens"),
+        F.lag("start").over(backwards).isNull().alias("is_last"),
+    )
+    return legs.join(sums.fillna(0, list(_BELOW)), key)
+
+
+def _tree_shares(legs: DataFrame, turns_per_tree: int, keep: Keep) -> DataFrame:
+    """What each tree over a range of the distinct legs knows of its nodes."""
+    size = legs.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0
+    cores = legs.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(size / turns_per_tree), cores)
+    distinct = legs.groupBy(F.concat("stem", "ids").alias("key"), "sizes", "start").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        *(F.sum(name).alias(name) for name in _BELOW),
+    )
+    ranged = distinct.repartitionByRange(ranges, "key")
+    paths = keep(ranged.withColumn("range", F.spark_partition_id()))
+    return keep(
+        paths.unionByName(_preceding_keys(paths), allowMissingColumns=True)
+        .repartitionById(ranges, "range")
+        .sortWithinPartitions("range", "key")
+        .select(*_Path._fields)
+        .mapInArrow(partial(_grow_trees, turns_per_tree), from_arrow_schema(_SHARES))
     )
 
 
@@ -158,12 +180,16 @@ def _joined(shares: DataFrame, border: DataFrame) -> DataFrame:
 
 
 class _Path(NamedTuple):
-    """A distinct conversation. One that only precedes a range has nothing but its key."""
+    """A distinct leg. One that only precedes a range has nothing but its key."""
 
     key: bytes
     sizes: list[int] | None
+    start: int | None
     conv_id: int | None
     n_convs: int | None
+    n_children: int | None
+    n_leaves: int | None
+    saved_tokens: int | None
 
 
 @dataclass(slots=True)
@@ -174,8 +200,8 @@ class _Share:
     parent: "_Share | None"
     depth: int
     turn_bytes: int
-    is_inherited: bool
-    is_border: bool
+    is_inherited: bool = False
+    is_border: bool = False
     conv_id: float = math.inf
     n_convs: int = 0
     n_children: int = 0
@@ -216,18 +242,20 @@ def _shares(paths: list[_Path], preceding: bytes | None) -> list[_Share]:
     nodes = _turn_nodes(paths)
     if preceding is not None:
         shared = shared_length(preceding, paths[0].key, 0, len(preceding))
-        inherited = nodes[: shared // _ID_BYTES + 1]
+        inherited = nodes[: shared // ID_BYTES]
         for node in inherited:
             node.is_inherited = node.is_border = True
-        # The earlier tree took its last key for a leaf, not knowing that this one continues it.
-        inherited[-1].n_leaves -= shared == len(preceding)
-    following_depth = 0
+        if shared == len(preceding):
+            # The earlier tree took its last key for a leaf, not knowing that this one continues it.
+            inherited[-1].n_leaves -= 1
+    parent = None
     for node in reversed(nodes):
         is_new = not node.is_inherited
-        node.n_leaves += following_depth <= node.depth
+        # A node with children stands just before the first of them.
+        node.n_leaves += node is not parent
         node.saved_tokens += (node.n_convs - is_new) * node.turn_bytes
-        following_depth = node.depth
         if parent := node.parent:
+            parent.is_border |= node.is_border
             parent.conv_id = min(parent.conv_id, node.conv_id)
             parent.n_convs += node.n_convs
             parent.n_children += is_new
@@ -237,23 +265,32 @@ def _shares(paths: list[_Path], preceding: bytes | None) -> list[_Share]:
 
 
 def _turn_nodes(paths: list[_Path]) -> list[_Share]:
-    """A tree's nodes, parents first, with only the conversations that end at each."""
-    tree, sizes = RadixTree(), {path.key: path.sizes for path in paths}
+    """A tree's stems and nodes, parents first, with only the legs that end at each.
+
+    Other trees know more of a stem, of a leg's end that goes on, and of the last node.
+    """
+    tree, by_key = RadixTree(), {path.key: path for path in paths}
     for path in paths:
         tree.insert(path.key, path)
-    nodes, trail = [], [(None, hashlib.sha256())]
-    for depth, key, ending in tree.prefixes(_ID_BYTES):
-        del trail[depth + 1 :]
-        parent, digest = trail[-1][0], trail[-1][1].copy()
-        digest.update(key[max(depth - 1, 0) * _ID_BYTES : depth * _ID_BYTES])
-        turn_bytes = sizes[key][depth - 1] if depth else 0
-        node = _Share(digest.digest()[:_ID_BYTES], parent, depth, turn_bytes, False, False)
+    nodes, trail = [], []
+    for ids, key, ending in islice(tree.prefixes(ID_BYTES), 1, None):
+        leg, stem, turns = by_key[key], key[:ID_BYTES], ids - 1
+        del trail[turns:]
+        if turns:
+            parent, digest = trail[-1][0], trail[-1][1].copy()
+            digest.update(key[turns * ID_BYTES : ids * ID_BYTES])
+            own_id = node_id(stem, digest.digest())
+            node = _Share(own_id, parent, leg.start + turns, leg.sizes[turns - 1])
+        else:
+            node, digest = _Share(stem, None, leg.start, 0, is_border=True), hashlib.sha256()
         if ending:
             node.conv_id, node.n_convs = ending.conv_id, ending.n_convs
+            node.n_children, node.n_leaves = ending.n_children, ending.n_leaves
+            node.saved_tokens = ending.saved_tokens
+            node.is_border |= ending.n_children > 0
         nodes.append(node)
         trail.append((node, digest))
-    for node, _ in trail[1:]:
-        node.is_border = True
+    nodes[-1].is_border = True
     return nodes
 
 
