@@ -110,7 +110,10 @@ def _collect(spark: SparkSession, arguments: Arguments) -> None:
     lake = _lake(spark, arguments, arguments.stock_folders)
     data = _dataset(spark, arguments)
     table, read_files = _RESPONSES[arguments.kind]
-    responses = read_files(spark, arguments.landed) if arguments.landed else data[table]
+    if arguments.days and not arguments.landed:
+        raise ValueError("--days chooses among the folders of --landed")
+    folder = arguments.landed
+    responses = read_files(spark, folder, arguments.days) if folder else data[table]
     strict = not arguments.allow_failures
     match arguments.kind:
         case "quotes":
@@ -146,7 +149,8 @@ def _audit(spark: SparkSession, arguments: Arguments) -> None:
     """Check each file of a bronze folder, and that no collection in --data lacks one."""
     check, table = _AUDITS[arguments.kind]
     expected = _dataset(spark, arguments)[table] if arguments.data else None
-    check(_lake(spark, arguments), arguments.landed, expected, not arguments.allow_failures)
+    strict = not arguments.allow_failures
+    check(_lake(spark, arguments), arguments.landed, expected, strict, arguments.new)
 
 
 def _recheck(spark: SparkSession, arguments: Arguments) -> None:
@@ -335,6 +339,9 @@ def _parser() -> argparse.ArgumentParser:
     collect = command("collect", _collect, "lake", "data", may_take=["landed"])
     collect.add_argument("kind", choices=_RESPONSES)
     collect.add_argument("--stock-folders", action="store_true", help="split each day by stock")
+    collect.add_argument(
+        "--days", nargs="+", type=date.fromisoformat, default=(), help="of --landed, else all"
+    )
 
     picking = command("pick-up", _pick_up, "lake", "data", may_take=["landed"])
     picking.add_argument("--late", action="store_true", help="search the finished days too")
@@ -343,6 +350,7 @@ def _parser() -> argparse.ArgumentParser:
 
     audited = command("audit", _audit, "lake", "landed", may_take=["data"])
     audited.add_argument("kind", choices=_AUDITS)
+    audited.add_argument("--new", action="store_true", help="skip finished days once checked")
 
     recheck = command("recheck", _recheck, "lake")
     recheck.add_argument("--days", nargs="+", type=date.fromisoformat, help="of the manifests")

@@ -1,58 +1,115 @@
-"""The bronze check of a folder that keeps one file per response, by the bytes that it stores."""
+"""The bronze check of a folder that keeps one file per response, by the bytes that it stores.
+
+The folder is read a month of days at a time, so the driver never indexes its whole history. Files
+are judged where they are read, and only their verdicts are kept and shuffled.
+"""
+
+from collections.abc import Callable, Collection
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.functions.parsing import day_named_in
 from tickmart.jobs.journal import record_results
 from tickmart.operators import broker, checks
 from tickmart.operators.rows import first_per_key, without
-from tickmart.sources import landed
+from tickmart.sources import files, landed
 from tickmart.sources.lake import Lake
-from tickmart.sources.scratch import stage, staged
+from tickmart.sources.landing_zone import DAYS_PER_LISTING, Landing, finished_days
+from tickmart.sources.scratch import stage, staging
+
+_KEY = ["collection_id"]
 
 
 def check_feed_folder(
-    lake: Lake, root: str, expected: DataFrame | None = None, strict: bool = False
+    lake: Lake,
+    root: str,
+    expected: DataFrame | None = None,
+    strict: bool = False,
+    only_new: bool = False,
 ) -> DataFrame:
     """Check the feed polls under ``root``, file the results in the lake, and return the findings.
 
     There is one finding for each collection that has a file or that ``expected`` names by its
     ``collection_id``. Of several files in one collection's folder, the first to fail is reported.
     If ``strict``, a failure raises ``QualityError`` once the results are stored.
+
+    ``only_new`` is for a schedule. It does not list the days that an earlier such run checked after
+    they were finished, and expects only the collections whose id names another day.
     """
-    texts = landed.read_feed_texts(lake.spark, root)
-    return _audit(lake, root, checks.FEED_FILE, checks.bronze_feed_files(texts), expected, strict)
+
+    def judge(days: landed.Days) -> DataFrame:
+        return checks.bronze_feed_files(landed.read_feed_texts(lake.spark, root, days))
+
+    landing = Landing.of_source("feed_payloads", root)
+    return _audit(lake, landing, checks.FEED_FILE, judge, expected, strict, only_new)
 
 
 def check_broker_folder(
-    lake: Lake, root: str, expected: DataFrame | None = None, strict: bool = False
+    lake: Lake,
+    root: str,
+    expected: DataFrame | None = None,
+    strict: bool = False,
+    only_new: bool = False,
 ) -> DataFrame:
     """``check_feed_folder`` for broker payloads."""
-    payloads = landed.read_broker_files(lake.spark, root)
-    checked = checks.bronze_records(broker.parse_payloads(payloads))
-    return _audit(lake, root, checks.BROKER_FILE, checked, expected, strict)
+
+    def judge(days: landed.Days) -> DataFrame:
+        payloads = landed.read_broker_files(lake.spark, root, days)
+        return checks.bronze_records(broker.parse_payloads(payloads))
+
+    landing = Landing.of_source("broker_payloads", root)
+    return _audit(lake, landing, checks.BROKER_FILE, judge, expected, strict, only_new)
 
 
 def _audit(
     lake: Lake,
-    root: str,
+    landing: Landing,
     check: checks.Check,
-    checked: DataFrame,
+    judge: Callable[[landed.Days], DataFrame],
     expected: DataFrame | None,
     strict: bool,
+    only_new: bool,
+) -> DataFrame:
+    """Progress is saved after the results, so a run that stops between them skips no day."""
+    progress, name = lake.ops.audit_progress, files.qualified(lake.spark, landing.root)
+    saved = progress.read().where(F.col("landing") == name).first() if only_new else None
+    skipped, days = saved.finished_days if saved else [], landing.day_folders(lake.spark).keys()
+    if skipped and expected is not None:
+        own_day = day_named_in(F.col("collection_id")).cast("string")
+        expected = expected.where(~own_day.isin(skipped))
+    findings = _findings(landing.root, judge, days - set(skipped), expected)
+    results = check.results(findings, "audit")
+    record_results(lake, results)
+    if only_new and (finished := finished_days(days)) != skipped:
+        with lake.journaling():
+            progress.upsert(lake.spark.createDataFrame([(name, finished)], progress.schema))
+    if strict:
+        checks.require_passed(results)
+    return findings
+
+
+def _findings(
+    root: str,
+    judge: Callable[[landed.Days], DataFrame],
+    days: Collection[str],
+    expected: DataFrame | None,
 ) -> DataFrame:
-    """Files are judged where they are read, so only their verdicts are ever shuffled."""
-    key = ["collection_id"]
-    verdicts = checked.select(*key, "status", "reason", *checks.FILE_FINDINGS)
-    worst = first_per_key(verdicts, key, [F.col("reason").isNull(), "file_path"])
-    with staged(worst) as found:
-        absent = without((found if expected is None else expected).select(*key), found, key)
+    """A folder without any day is read as it is, so that a wrong path is an error."""
+    with staging() as keep:
+        verdicts = [
+            keep(judge(some).select(*_KEY, "status", "reason", *checks.FILE_FINDINGS))
+            for some in list(batched(sorted(days), DAYS_PER_LISTING)) or [()]
+        ]
+        failures_first = [F.col("reason").isNull(), "file_path"]
+        found = keep(first_per_key(reduce(DataFrame.union, verdicts), _KEY, failures_first))
+        absent = without((found if expected is None else expected).select(*_KEY), found, _KEY)
         missing = absent.distinct().select(
-            *key,
+            *_KEY,
             F.lit("fail").alias("status"),
             F.lit("missing_or_empty").alias("reason"),
-            F.concat(F.lit(f"{root}/*/*/collection_id="), *key).alias("file_path"),
+            F.concat(F.lit(f"{root}/*/*/collection_id="), *_KEY).alias("file_path"),
         )
-        findings = stage(found.unionByName(missing, allowMissingColumns=True))
-    record_results(lake, check.results(findings, "audit"), strict=strict)
-    return findings
+        return stage(found.unionByName(missing, allowMissingColumns=True))

@@ -487,6 +487,12 @@ class Ops(Zone):
         columns = "landing STRING, run_no INT, finished_days ARRAY<STRING>"
         return self._versioned("landing_progress", columns, key=["landing"])
 
+    @cached_property
+    def audit_progress(self) -> VersionedTable:
+        """For each folder that is audited on a schedule, the days that later audits may skip."""
+        columns = "landing STRING, finished_days ARRAY<STRING>"
+        return self._versioned("audit_progress", columns, key=["landing"])
+
     @cached_property
     def quarantine(self) -> AppendTable:
         """Responses, and single entries of them, that could not be used."""

@@ -1,8 +1,12 @@
 """Readers for a landing zone that keeps one file per response, manifest or check result.
 
-Each returns the shape of the matching input table, so every job runs on either.
+Each returns the shape of the matching input table, so every job runs on either. Given some
+``days``, a reader of responses lists only their folders, however long the history beside them is.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,31 +16,35 @@ from tickmart.operators.rows import with_computed
 from tickmart.sources import files, listing
 from tickmart.sources.inputs import SCHEMAS
 
+Days = Collection[date | str]
+
 
-def read_broker_files(spark: SparkSession, root: str) -> DataFrame:
+def read_broker_files(spark: SparkSession, root: str, days: Days = ()) -> DataFrame:
     """Payloads under ``stock_code=/collected_date=/collection_id=``; empty for an empty file."""
     folders = "stock_code STRING, collected_date DATE, collection_id STRING"
-    return _whole_files(spark, root, folders).selectExpr(
+    pattern = _day_pattern("stock_code", "collected_date", days)
+    return _whole_files(spark, root, folders, pattern).selectExpr(
         "collection_id", "stock_code", "collected_date", "text AS payload", "file_path"
     )
 
 
-def read_feed_texts(spark: SparkSession, root: str) -> DataFrame:
+def read_feed_texts(spark: SparkSession, root: str, days: Days = ()) -> DataFrame:
     """Each ``text`` and ``file_path`` under ``source_feed=/collected_date=/collection_id=``."""
     folders = "source_feed STRING, collected_date DATE, collection_id STRING"
-    return _whole_files(spark, root, folders)
+    return _whole_files(spark, root, folders, _day_pattern("source_feed", "collected_date", days))
 
 
-def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, root: str, days: Days = ()) -> DataFrame:
     """``read_feed_texts`` as polls, with the id that each holds."""
     found = "record.collection_id AS found_collection_id"
-    return _records(read_feed_texts(spark, root), SCHEMAS["feed_payloads"], found)
+    return _records(read_feed_texts(spark, root, days), SCHEMAS["feed_payloads"], found)
 
 
-def read_disclosure_files(spark: SparkSession, root: str) -> DataFrame:
-    """Pages under ``bgn_de=/end_de=/collection_id=/page_no=``."""
+def read_disclosure_files(spark: SparkSession, root: str, days: Days = ()) -> DataFrame:
+    """Pages under ``bgn_de=/end_de=/collection_id=/page_no=``. A range counts as its last day."""
     folders = "bgn_de STRING, end_de STRING, collection_id STRING, page_no INT"
-    pages = _whole_files(spark, root, folders, "/*/*/*/page_no=*")
+    ranges = _day_pattern("bgn_de", "end_de", [str(day).replace("-", "") for day in days])
+    pages = _whole_files(spark, root, folders, f"{ranges or '/*/*'}/*/page_no=*")
     return _records(pages, SCHEMAS["disclosure_pages"])
 
 
@@ -67,9 +75,14 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
     return named.fillna("").select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")
 
 
+def _day_pattern(top: str, level: str, days: Days) -> str:
+    names = ",".join(sorted({f"{level}={day}" for day in days}))
+    return f"/{top}=*/{{{names}}}" if days else ""
+
+
 def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = "") -> DataFrame:
     empty = _empty_files(spark, root, folders, pattern)
-    if not files.has_data(spark, root):
+    if not (files.has_data(spark, root) and files.glob(spark, root + pattern)):
         return empty
     reader = spark.read.schema(f"text STRING, {folders}").option("basePath", root)
     texts = reader.text(root + pattern, wholetext=True)
