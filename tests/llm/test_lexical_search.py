@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import data_folder, documents, folded, odd_rows, prose, sample_rows
 from tickmart.llm import interval_search, queries
 from tickmart.llm.interval_search import Cursors, ImpactTables, best_documents
-from tickmart.llm.lexical_search import LexicalIndex, rank_documents
+from tickmart.llm.lexical_search import LexicalIndex, deal_segments, rank_documents
 
 
 def benchmark(spark, rows):
@@ -66,6 +66,12 @@ def test_a_stored_index_equals_scoring_everything_across_segments_and_shards(spa
         assert_same_rows(found, score_everything(docs, items, k))
 
 
+def test_shards_are_even_when_tasks_have_many_segments(spark):
+    segments = [(task, n) for task, count in enumerate([25] * 10 + [1] * 5) for n in range(count)]
+    dealt = deal_segments(spark.createDataFrame(segments, "task int, segment int"), 85)
+    assert_same_rows(dealt.groupBy("shard").count(), [(shard, 3) for shard in range(85)])
+
+
 def test_the_tables_answer_every_range_of_every_list():
     chance, sizes = np.random.default_rng(1), np.array([37, 16, 5, 1])
     docs = np.concatenate([np.sort(chance.choice(60_000, size, replace=False)) for size in sizes])

@@ -42,6 +42,7 @@ from tickmart.llm.interval_search import (
 )
 from tickmart.llm.texts import END, chunks, positions_in, text_digest, tokenize, whole_text
 from tickmart.operators.rows import join_on, top_per_key
+from tickmart.operators.sequences import number_rows
 from tickmart.sources.scratch import stage, staged, staging
 
 SEGMENT_BYTES = 14 << 20
@@ -107,7 +108,7 @@ class LexicalIndex:
             shards = max(min(max(needed, cores), corpus.segments), 1)
 
             lists = self.lists.join(weights, "term", "left_semi").unionByName(rosters)
-            dealt = lists.withColumn("shard", (F.col("task") + F.col("segment")) % shards)
+            dealt = lists.join(keep(deal_segments(rosters, shards)), ["task", "segment"])
             every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
             queries = _weighted_queries(asked, weights).withColumn("shard", every_shard)
             scored = StructType([asked.schema["query"]]).add("doc_id", "long").add("score", "long")
@@ -135,6 +136,13 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
         return LexicalIndex(lists).search(items, k)
 
 
+def deal_segments(rosters: DataFrame, shards: int) -> DataFrame:
+    """The ``shard`` of each ``task`` and ``segment``, in turn, however the tasks' sizes differ."""
+    key = ["task", "segment"]
+    numbered = number_rows(rosters.select(*key), [], key, F.col("task"), "number")
+    return numbered.select(*key, (F.col("number") % shards).cast("int").alias("shard"))
+
+
 def _posting_lists(docs: DataFrame, segment_bytes: int) -> DataFrame:
     def invert(batches: Batches) -> Batches:
         sized = chunks(batches, segment_bytes)
