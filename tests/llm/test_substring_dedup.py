@@ -50,6 +50,27 @@ def test_repeats_equal_looking_up_every_window(spark, window):
     assert_same_rows(found, look_up_every_window(docs, window))
 
 
+@pytest.mark.parametrize("id_shift", [0, 1000])
+def test_a_new_batch_is_cut_as_if_it_followed_the_earlier_ones(spark, id_shift):
+    chance, passage = random.Random(3), prose(0, 80).split()
+    docs = [
+        (n, " ".join([prose(n, n % 17 + 1), *passage[chance.randrange(50) :][: 18 + n % 8]]))
+        for n in range(1, 120)
+    ]
+    old = documents(spark, [(n + id_shift, text) for n, text in docs[:40]] + [(id_shift, None)])
+    cut = remove_repeats(documents(spark, docs[40:]), segment_bytes=4000, earlier=old)
+    found = cut.selectExpr("doc_id", "trim(text)", "n_removed", "repeats")
+    assert_same_rows(found, look_up_every_window(docs, 20)[40:])
+    assert remove_repeats(documents(spark, []), earlier=old).collect() == []
+
+
+def test_earlier_batches_send_only_their_anchors():
+    steps = Anchoring(window=20, buckets=3, first_new=1)
+    docs = pa.table({"place": [0], "text": [prose(1, 300)]})
+    parcels = steps.probe((pa.scalar(0, pa.int32()),), docs).to_pydict()
+    assert [sum(map(len, parcels[field])) for field in ("anchors", "probes")] == [30, 0]
+
+
 def test_a_later_anchor_counts_when_the_first_one_extends_too_little(spark):
     line, passage = prose(1, 15), f"{prose(1, 15)} {prose(2, 5)}"
     docs = [(1, f"{line} {prose(3, 30)}"), (2, passage), (3, f"{prose(4, 7)} {passage} end")]

@@ -82,10 +82,14 @@ class Words:
 
 @dataclass(frozen=True)
 class Anchoring:
-    """The steps of the search for repeats of ``window`` words, in the order in which they run."""
+    """The steps of the search for repeats of ``window`` words, in the order in which they run.
+
+    The texts at places before ``first_new`` are only sources: they have anchors but do not probe.
+    """
 
     window: int
     buckets: int
+    first_new: int = np.iinfo(np.int64).min
 
     @property
     def block(self) -> int:
@@ -191,11 +195,13 @@ class Anchoring:
         )
 
     def _block_keys(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The position of every rolling block, and its bucket with 32 more bits of its hash.
+        """The position of every anchor and probe, and its bucket with 32 more bits of its hash.
 
         So few bits suffice because a false hit only costs extensions that match nothing.
         """
-        positions = np.flatnonzero(words.words_left >= self.block)
+        is_sent = (words.places >= self.first_new)[words.rows]
+        is_sent[~is_sent] = words.starts[~is_sent] % self.block == 0
+        positions = np.flatnonzero(is_sent & (words.words_left >= self.block))
         (hashes,) = words.hashes(positions, self.block)
         return positions, self._bucket(hashes) << 32 | hashes.astype(np.uint32)
 

@@ -25,9 +25,16 @@ from tickmart.sources.scratch import stage
 WINDOW = 20
 SEGMENT_BYTES = 8 << 20
 
+# The rows of earlier batches are those without other columns.
+_LAST_OLD = "max(place) FILTER (WHERE others IS NULL)"
+_FIRST_NEW = "min(place) FILTER (WHERE others IS NOT NULL)"
+
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW, segment_bytes: int = SEGMENT_BYTES
+    docs: DataFrame,
+    window: int = WINDOW,
+    segment_bytes: int = SEGMENT_BYTES,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Cut from each ``text`` every run of ``window`` words or more that also starts earlier.
 
@@ -42,21 +49,31 @@ def remove_repeats(
       ids come last and equal ones go by the MD5 of their text. One of repeated rows is the first.
 
     A null text has no words and stays null. Other columns pass through; an empty table stays empty.
+
+    For a corpus that grows, ``earlier`` has the ``doc_id`` and uncut ``text`` of previous batches.
+    These come before all of ``docs``, send only their anchors, and are not returned. Places are
+    then ids only if all of theirs are smaller.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     findings = StructType.fromDDL(anchors.FINDINGS)
-    corpus = docs.selectExpr(
-        "count(*) = count(DISTINCT doc_id) AS has_own_ids", "sum(octet_length(text) + 64) AS size"
+    rows = _packed(docs.drop(*set(findings.names) - {"text"}))
+    if earlier is not None:
+        rows = rows.unionByName(_packed(earlier).drop("others"), allowMissingColumns=True)
+    corpus = rows.selectExpr(
+        f"count(*) = count(DISTINCT place) AND ({_LAST_OLD} < {_FIRST_NEW}) IS NOT FALSE AS by_id",
+        f"{_FIRST_NEW} AS first_new",
+        "sum(octet_length(text) + 64) AS size",
     ).first()
+    placed = rows if corpus.by_id else _numbered(rows)
+    first_new = corpus.first_new if corpus.by_id else placed.selectExpr(_FIRST_NEW).first()[0]
     cores = docs.sparkSession.sparkContext.defaultParallelism
     segments = max(math.ceil((corpus.size or 0) / segment_bytes), cores)
-    steps = anchors.Anchoring(window, segments)
+    steps = anchors.Anchoring(window, segments, first_new or 0)
 
     def by(column: str, rows: DataFrame) -> GroupedData:
         return rows.repartition(segments, column).groupBy(column)
 
-    placed = _placed(docs.drop(*set(findings.names) - {"text"}), corpus.has_own_ids)
     segment = F.pmod(F.xxhash64("place"), segments).cast("int")
     texts = by("segment", placed.withColumn("segment", segment))
 
@@ -73,19 +90,23 @@ def remove_repeats(
     )
     with_text = F.col("others").withField("text", F.col("text"))
     added = [name for name in findings.names if name != "text"]
-    return cut.withColumn("others", with_text).select("others.*", *added)
+    new = cut.where("others IS NOT NULL")
+    return new.withColumn("others", with_text).select("others.*", *added)
 
 
-def _placed(docs: DataFrame, has_own_ids: bool) -> DataFrame:
-    """Each row's ``text``, its ``others`` and a ``place`` in the corpus that no other row has."""
-    rows = docs.select(
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each row's ``text``, its ``others`` and its id as its ``place``."""
+    return docs.select(
         F.struct("*").withField("text", F.lit(False)).alias("others"),
         F.col("doc_id").cast("long").alias("place"),
         F.col("text").cast("string"),
     )
-    if has_own_ids:
-        return rows
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give each packed row a ``place`` in the corpus that no other row has."""
+    order = F.isnotnull("others"), F.asc_nulls_last("place"), text_digest(), "number"
     # The row number lets the ranges of the sort part a large group of equal rows.
     numbered = rows.withColumn("number", F.monotonically_increasing_id())
-    ordered = numbered.orderBy(F.asc_nulls_last("place"), text_digest(), "number").drop("number")
+    ordered = numbered.orderBy(*order).drop("number")
     return stage(ordered.withColumn("place", F.monotonically_increasing_id()))
