@@ -59,6 +59,23 @@ def test_nodes_equal_listing_every_opening_however_trees_and_legs_are_cut(
     assert_same_rows(ends, [(n, len(turns)) for n, turns in conversations.items()])
 
 
+def test_conversations_come_back_whole_from_the_nodes_with_their_turns(spark):
+    chance = random.Random(5)
+    said = [("user", "hi"), ("bot", "hi"), ("user", "né" * 5000), (None, None), ("", "")]
+    talks = {n: chance.choices(said, k=chance.randint(1, 7)) for n in range(80)}
+    rows = [(n, 10 * at, *turn) for n, turns in talks.items() for at, turn in enumerate(turns)]
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "0 AS depth", "0 AS turn_id")
+    trie = build_trie(turns, turns_per_leg=3)
+    nodes = {row.node_id: row for row in trie.with_turns(turns).collect()}
+
+    def path(node) -> list[tuple]:
+        return [*path(nodes[node.parent_id]), (node.role, node.text)] if node.depth else []
+
+    restored = {conv_id: path(nodes[end]) for conv_id, end in trie.endings.collect()}
+    filled = {n: [(role or "", text or "") for role, text in talk] for n, talk in talks.items()}
+    assert restored == filled and len(nodes) == len(every_opening(filled))
+
+
 def test_query_covers_the_whole_table(spark, sample_dir):
     conversations = defaultdict(list)
     for row in queries.read_table(spark, sample_dir, "conversations").orderBy("turn").collect():

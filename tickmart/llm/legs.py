@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm.texts import whole_text
-from tickmart.operators.rows import among, without
+from tickmart.operators.rows import among, join_on, without
 from tickmart.operators.sequences import number_rows
 
 ID_BYTES = 16
@@ -58,6 +58,26 @@ def cut_into_legs(
     return single, keep(legs.join(stems, ["conv_id", "start"]))
 
 
+def with_turn(places: DataFrame, turns: DataFrame, keep: Keep) -> DataFrame:
+    """Add the ``role`` and ``text`` of the turn at each ``conv_id`` and ``depth``, or nulls.
+
+    Turns are numbered without their texts, and a text that is repeated is shuffled once per task.
+    """
+    numbered = _numbered(_entries(turns, None), keep)
+    ids = numbered.selectExpr("conv_id", "depth", "entry.id AS turn_id")
+    said = turns.select(_role().alias("role"), whole_text().alias("text")).distinct()
+    placed = join_on(places, ids, ["conv_id", "depth"])
+    return join_on(placed, said.withColumn("turn_id", _turn_id()), ["turn_id"]).drop("turn_id")
+
+
+def _role() -> Column:
+    return F.coalesce(F.col("role").cast("string"), F.lit(""))
+
+
+def _turn_id() -> Column:
+    return _short_hash(F.concat_ws(":", F.octet_length(_role()), _role(), whole_text()))
+
+
 def _short_hash(content: Column) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, ID_BYTES)
 
@@ -65,9 +85,7 @@ def _short_hash(content: Column) -> Column:
 def _entries(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """An ``entry`` without text for each turn, and a null one for each of ``conversations``."""
     conv_id = F.col("conv_id").cast("long")
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    turn_id = _short_hash(F.concat_ws(":", F.octet_length(role), role, whole_text()))
-    entry = F.struct("turn", turn_id.alias("id"), F.octet_length(whole_text()).alias("size"))
+    entry = F.struct("turn", _turn_id().alias("id"), F.octet_length(whole_text()).alias("size"))
     entries = turns.select(conv_id, entry.alias("entry"))
     if conversations is not None:
         members = conversations.select(conv_id).distinct()

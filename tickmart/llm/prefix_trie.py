@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickmart.llm.legs import ID_BYTES, Keep, cut_into_legs, end_id, node_id
+from tickmart.llm.legs import ID_BYTES, Keep, cut_into_legs, end_id, node_id, with_turn
 from tickmart.llm.radix_tree import RadixTree, shared_length
 from tickmart.operators.rows import join_on
 from tickmart.sources.scratch import stage, staging
@@ -65,6 +65,15 @@ class PrefixTrie(NamedTuple):
     nodes: DataFrame
     endings: DataFrame
 
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The ``nodes`` with their own ``role`` and ``text``, given the turns that the trie is of.
+
+        With ``endings`` this holds every conversation, and each shared opening only once. The
+        root's role and text are null; a null in a turn comes back empty.
+        """
+        with staging() as keep:
+            return stage(with_turn(self.nodes, turns, keep))
+
     def ending_digests(self) -> DataFrame:
         """``node_id`` and ``ends_sha256``, of the ids that end there, ascending and comma-joined.
 
