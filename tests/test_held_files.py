@@ -84,7 +84,6 @@ def test_a_lake_without_holds_has_nothing_to_release(lake):
     assert gate.held_files(lake).isEmpty() and not lake.loads.current().version
 
 
-@pytest.mark.parametrize("command", ["rebuild", "import", "stream load-quotes", "stream news"])
-def test_a_command_that_cannot_be_gated_says_so(lake, command):
+def test_a_command_that_cannot_be_gated_says_so(lake):
     with pytest.raises(SystemExit, match="drop --only-passed"):
-        main(["--only-passed", *command.split(), f"--lake={lake.root}"])
+        main(["--only-passed", "stream", "news", f"--lake={lake.root}"])

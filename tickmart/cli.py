@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -23,7 +24,7 @@ from tickmart.jobs import (
 )
 from tickmart.jobs.load import RECOVERY_FILE_LIMIT, Loader, loader_for
 from tickmart.jobs.mart import VIEWS, Mart
-from tickmart.operators import ledger, monitoring, prices, star
+from tickmart.operators import ledger, monitoring, prices
 from tickmart.operators.checks import QualityError
 from tickmart.plans.catalog import named_queries
 from tickmart.plans.dataset import Dataset
@@ -91,11 +92,6 @@ def _loader(spark: SparkSession, arguments: Arguments, source: str) -> Loader:
     return loader_for(source)(_lake(spark, arguments), only_passed=arguments.only_passed)
 
 
-def _refuse_gate(arguments: Arguments) -> None:
-    if arguments.only_passed:
-        raise ValueError("this command loads rows without check results; drop --only-passed")
-
-
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query over a folder of input tables."""
     rows = named_queries()[arguments.name](spark, arguments.data)
@@ -188,17 +184,13 @@ def _recover(spark: SparkSession, arguments: Arguments) -> None:
 
 def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
     """Build the mart from whole silver tables: the lake's own, or those in --data."""
-    _refuse_gate(arguments)
-    mart = Mart(_lake(spark, arguments))
+    lake = _lake(spark, arguments)
     if arguments.data:
         data = _dataset(spark, arguments)
-        articles = data.classified_articles()
-        mart.build(data["silver_quotes"], data["silver_bars"], articles, data.filings())
+        restore.rebuild_from(lake, *data.silver(), data.classifier(), arguments.only_passed)
     else:
-        silver = mart.lake.silver
-        articles = star.first_articles(silver.articles.read())
-        mart.build(silver.quotes.read(), silver.bars.read(), articles, silver.filing_entries.read())
-    mart.summary().show(truncate=False)
+        restore.rebuild_own(lake, arguments.only_passed)
+    Mart(lake).summary().show(truncate=False)
 
 
 def _replay(spark: SparkSession, arguments: Arguments) -> None:
@@ -209,13 +201,12 @@ def _replay(spark: SparkSession, arguments: Arguments) -> None:
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
     """Load folders of silver files from another writer; with --data, classify their titles."""
-    _refuse_gate(arguments)
     folders = arguments.quotes, arguments.bars, arguments.articles
     if not any(folders):
         raise ValueError("name a folder with --quotes, --bars or --articles")
     data = _dataset(spark, arguments)
     classifier = data.classifier() if arguments.data else TitleClassifier(publisher=data.publisher)
-    restore.import_silver(_lake(spark, arguments), *folders, classifier)
+    restore.import_silver(_lake(spark, arguments), *folders, classifier, arguments.only_passed)
 
 
 def _reclassify(spark: SparkSession, arguments: Arguments) -> None:
@@ -260,6 +251,13 @@ def _health(spark: SparkSession, arguments: Arguments) -> None:
     upkeep.require_healthy_lake(lake, check_at)
 
 
+def _incidents(spark: SparkSession, arguments: Arguments) -> None:
+    """Write each run of failures of a check as JSON, with the time of the pass that ended it."""
+    found = upkeep.lake_incidents(_lake(spark, arguments), arguments.days)
+    wanted = found.where("resolved_at IS NULL") if arguments.open else found
+    wanted.write.json(arguments.out, ignoreNullFields=False)
+
+
 def _prices(spark: SparkSession, arguments: Arguments) -> None:
     """Write the price page's answer as JSON."""
     mart = Mart(_lake(spark, arguments))
@@ -283,8 +281,13 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a stream over the lake's own tables, or over the files that arrive in --data."""
     lake, data = _lake(spark, arguments), _dataset(spark, arguments)
     start, *tables = _STREAMS[arguments.name]
-    if start in (quotes.load, news.load):
-        _refuse_gate(arguments)
+    if arguments.only_passed and start is news.load:
+        raise ValueError("this stream writes no silver to check; use live, or drop --only-passed")
+    if arguments.only_passed and start is quotes.load:
+        if not arguments.data:
+            # The lake's own rows appear before their verdicts, and their manifests after.
+            start, tables = quotes.load_listed, ["silver_manifests"]
+        start = partial(start, only_passed=True)
     if start is alerts.watch_overdue and not arguments.data:
         start, tables = alerts.watch_own_overdue, []
     inputs = [data.stream(name) if arguments.data else own_stream(lake, name) for name in tables]
@@ -389,6 +392,10 @@ def _parser() -> argparse.ArgumentParser:
     folding = command("compact-mart", _compact_mart, "lake")
     folding.add_argument("--before", type=date.fromisoformat, help="first open day, else today")
 
+    incidents = command("incidents", _incidents, "lake", "out")
+    incidents.add_argument("--days", nargs="+", type=date.fromisoformat, help="of the polls")
+    incidents.add_argument("--open", action="store_true", help="only those that no pass has ended")
+
     price_page = command("prices", _prices, "lake", "out")
     price_page.add_argument("--stock", metavar="CODE")
     price_page.add_argument("--range", default=prices.DEFAULT_RANGE, help=", ".join(prices.RANGES))

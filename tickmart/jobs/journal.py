@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import days_between, iso_text, seoul_time, wall_clock
-from tickmart.operators.checks import require_passed
-from tickmart.operators.rows import among, without
+from tickmart.operators.checks import Check, passed, require_passed
+from tickmart.operators.rows import among, with_membership, without
 from tickmart.sources.lake import Lake
 
 RUN_COLUMNS = ("loaded_at", "dag_id", "run_id")
@@ -74,6 +74,16 @@ def record_results(lake: Lake, *results: DataFrame, strict: bool = False) -> Non
         require_passed(found)
 
 
+def with_admission(lake: Lake, rows: DataFrame, check: Check, job: str) -> DataFrame:
+    """Add each row's ``result_path`` under a job's check, and whether it ``is_admitted``.
+
+    A row is admitted by a stored pass. The lack of a failure may be a check never run.
+    """
+    filed = rows.withColumn("result_path", check.result_path(job))
+    results = lake.ops.check_results.matching(filed.select("result_path").distinct())
+    return with_membership(filed, passed(results), ["result_path"], "is_admitted")
+
+
 def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:
     """Rows with a ``reason`` and a ``content`` in the shape of the quarantine.
 

@@ -22,17 +22,10 @@ from tickmart.functions.clock import (
     within_lookback,
 )
 from tickmart.headlines.classifier import TitleClassifier
-from tickmart.jobs.journal import NEWS_JOB, QUOTES_JOB, RUN_COLUMNS, with_run
+from tickmart.jobs.journal import NEWS_JOB, QUOTES_JOB, RUN_COLUMNS, with_admission, with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.operators import checks, feeds, ledger, star
-from tickmart.operators.rows import (
-    among,
-    first_per_key,
-    join_on,
-    last_per_key,
-    with_membership,
-    without,
-)
+from tickmart.operators.rows import among, first_per_key, join_on, last_per_key, without
 from tickmart.sources.lake import Lake, rows_named_by
 from tickmart.sources.scratch import staged, staging
 from tickmart.sources.tables import KeyedTable
@@ -218,10 +211,7 @@ class Loader(ABC):
         return found.unionByName(rest, allowMissingColumns=True)
 
     def _with_admission(self, batch: DataFrame) -> DataFrame:
-        """A file is admitted by a stored pass. The lack of a failure may be a check never run."""
-        filed = batch.withColumn("result_path", self.silver_check.result_path(self.checking_job))
-        results = self.lake.ops.check_results.matching(filed.select("result_path").distinct())
-        return with_membership(filed, checks.passed(results), ["result_path"], "is_admitted")
+        return with_admission(self.lake, batch, self.silver_check, self.checking_job)
 
     def _gated(self, batch: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Tell of each staged file whether it ``is_admitted``, and note those that are held."""

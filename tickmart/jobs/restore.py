@@ -1,7 +1,7 @@
 """Filling a lake from what is left of it, or from the silver files of another."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.parsing import day_named_in
 from tickmart.headlines.classifier import TitleClassifier
+from tickmart.jobs import screening
 from tickmart.jobs.collect_filings import ingest_filings
 from tickmart.jobs.collect_news import replay_news
 from tickmart.jobs.collect_prices import ingest_bars, ingest_quotes
@@ -20,7 +21,7 @@ from tickmart.jobs.upkeep import compact_quotes
 from tickmart.operators import star
 from tickmart.sources.foreign import read_silver_files
 from tickmart.sources.lake import Lake
-from tickmart.sources.scratch import staged
+from tickmart.sources.scratch import staging
 from tickmart.sources.tables import AppendTable
 
 
@@ -61,23 +62,65 @@ def _days_since(table: AppendTable, first: date | None) -> DataFrame:
     return table.read([day for day in table.partitions() if day is None or day >= str(first)])
 
 
+def rebuild_own(lake: Lake, only_passed: bool = False) -> None:
+    """Build the mart from the lake's whole silver tables, regardless of manifests and ledger.
+
+    With ``only_passed`` a quote or article needs a stored pass of its silver check.
+    """
+    silver = lake.silver
+    with staging() as keep:
+        quotes = keep(screening.passed_quotes(lake)) if only_passed else silver.quotes.read()
+        news = keep(screening.passed_articles(lake)) if only_passed else silver.articles.read()
+        filings = silver.filing_entries.read()
+        Mart(lake).build(quotes, silver.bars.read(), star.first_articles(news), filings)
+
+
+def rebuild_from(
+    lake: Lake,
+    quotes: DataFrame,
+    bars: DataFrame,
+    articles: DataFrame,
+    filings: DataFrame,
+    classifier: TitleClassifier,
+    only_passed: bool = False,
+) -> None:
+    """Build the mart from whole silver tables that were written elsewhere.
+
+    With ``only_passed`` their files are checked first; see ``screening.screened``. One that fails
+    wins no key, so the next file with that key takes its place.
+    """
+    offered = {"silver_quotes": quotes, "silver_bars": bars, "silver_articles": articles}
+    with staging() as keep:
+        if only_passed:
+            quotes, bars, articles = (
+                keep(screening.screened(lake, table, rows.drop(*star.SILVER_ONLY_COLUMNS)))
+                for table, rows in offered.items()
+            )
+        Mart(lake).build(quotes, bars, classifier.classify(star.first_articles(articles)), filings)
+
+
 def import_silver(
     lake: Lake,
     quotes: Sequence[str] = (),
     bars: Sequence[str] = (),
     articles: Sequence[str] = (),
     classifier: TitleClassifier = TitleClassifier(),
+    only_passed: bool = False,
 ) -> None:
     """Load folders of silver files that were written elsewhere into the mart, and only read them.
 
     The files need not agree in their types; see ``read_silver_files``. The file that was written
-    first wins its key, and importing it again adds nothing.
+    first wins its key, and importing it again adds nothing. With ``only_passed`` the files are
+    checked first, and one with an unreadable or missing required value stays out.
     """
     mart = Mart(lake)
 
-    def typed(table: str, folders: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    @contextmanager
+    def typed(table: str, folders: Sequence[str]) -> Iterator[DataFrame]:
         rows = read_silver_files(lake.spark, table, folders, skipping=star.SILVER_ONLY_COLUMNS)
-        return staged(with_run(rows, "import"))
+        with staging() as keep:
+            rows = keep(with_run(rows, "import"))
+            yield keep(screening.screened(lake, table, rows)) if only_passed else rows
 
     def add_articles(rows: DataFrame) -> None:
         mart.add_news(classifier.classify(star.first_articles(rows)))

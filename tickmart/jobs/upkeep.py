@@ -10,9 +10,12 @@ from tickmart.functions.clock import days_between, seoul_time
 from tickmart.functions.money import to_volume
 from tickmart.jobs.mart import Mart
 from tickmart.operators import ledger, monitoring
+from tickmart.operators.incidents import incidents
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import stage
 
+_REVISIONS_PER_SLICE = 100_000
+
 
 class Unhealthy(RuntimeError):
     """The hourly check found failed quality checks or a stale backlog."""
@@ -90,6 +93,16 @@ def recent_results(lake: Lake, check_at: datetime) -> DataFrame:
     return lake.ops.check_results.read(days_between(check_at - window, check_at), level=1)
 
 
+def lake_incidents(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    """The runs of failures in the lake's own check results: all, or on the polls of some days.
+
+    All revisions of a result lie under its poll's day, so the runs of those days are whole. A
+    recheck that finds the same is no revision and is not counted.
+    """
+    slices = F.floor(F.col("revision") / _REVISIONS_PER_SLICE)
+    return incidents(lake.ops.check_results.history(days), "revision", slices)
+
+
 def require_healthy_lake(lake: Lake, check_at: datetime) -> None:
     """``require_healthy`` on a lake's own books, of which it opens only the recent days."""
     window = timedelta(minutes=monitoring.BACKLOG_WINDOW_MINUTES)

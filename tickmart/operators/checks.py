@@ -80,6 +80,15 @@ SILVER_POLL = replace(SILVER_NEWS, subject=["collection_id"])
 FILE_FINDINGS = ("found_collection_id", "error", "file_path")
 BROKER_FILE = Check(ledger.QUOTES, "bronze", "broker_file", details=FILE_FINDINGS)
 FEED_FILE = Check(ledger.NEWS, "bronze", "feed_file", details=FILE_FINDINGS)
+BAR_FILE = replace(SILVER_QUOTE, source=RAW_DAILY.source, name="bar_file")
+ARTICLE_FILE = replace(SILVER_QUOTE, source=ledger.NEWS, name="article_file")
+# For silver files from elsewhere: each table's check, and the columns that every row must fill.
+# A placeholder bar has no close and an article may lack its title, here as in the collectors.
+OFFERED_FILES = {
+    "silver_quotes": (SILVER_QUOTE, REQUIRED_QUOTE_COLUMNS),
+    "silver_bars": (BAR_FILE, ("stock_code", "price_date", "collection_id")),
+    "silver_articles": (ARTICLE_FILE, ("article_id", "published_at", "collection_id")),
+}
 
 
 def with_verdict(rows: DataFrame, **rules: Column) -> DataFrame:
@@ -205,6 +214,20 @@ def silver_quote_files(quotes: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
+def filled_files(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Each file among some silver rows must have neither null nor NaN in a required column."""
+    require_columns(rows, ["silver_path", *required], "the silver table")
+    doubles = {name for name, kind in rows.dtypes if kind == "double"}
+    gaps = {
+        name: F.bool_or(F.isnull(name) | F.isnan(name) if name in doubles else F.isnull(name))
+        for name in required
+    }
+    per_file = rows.groupBy("silver_path").agg(
+        names_where(gaps).alias("null_columns"), F.min("collection_id").alias("collection_id")
+    )
+    return with_verdict(per_file, null_values=F.expr("null_columns IS NOT NULL"))
+
+
 def raw_feeds(parsed: DataFrame) -> DataFrame:
     """A poll must have its id, its time and well-formed XML with at least one item."""
     required = ("collection_id", "collected_at", "response.body")

@@ -80,6 +80,10 @@ class Dataset:
     def classified_articles(self) -> DataFrame:
         return self.classifier().classify(self.articles())
 
+    def silver(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """The quotes, bars, articles and filings that a mart is built from."""
+        return self["silver_quotes"], self["silver_bars"], self["silver_articles"], self.filings()
+
     def filings(self) -> DataFrame:
         return disclosures.filings(self["disclosure_pages"])
 

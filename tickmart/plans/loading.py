@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import wall_clock
-from tickmart.jobs import landing, restore, serve, upkeep
+from tickmart.jobs import landing, restore, screening, serve, upkeep
 from tickmart.jobs.collect_news import ingest_news
 from tickmart.jobs.collect_prices import ingest_quotes
 from tickmart.jobs.journal import with_run
 from tickmart.jobs.load import RECOVERY_FILE_LIMIT, Loader, NewsLoader, QuoteLoader, outcome_counts
 from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, PRICE_TIMELINE, VIEWS, Mart
 from tickmart.operators import events, ledger, prices, star
-from tickmart.operators.rows import top_per_key, with_membership
+from tickmart.operators.rows import join_on, top_per_key, with_membership
 from tickmart.plans.dataset import RECOVERY_START, RUN_AT, SECOND_LOAD_FROM, Dataset
 from tickmart.sources.lake import SERVING_SCHEMA, Lake
 from tickmart.sources.scratch import stage, staging
@@ -186,6 +186,17 @@ def rebuild_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.summary()
 
 
+def rebuild_gated_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silver file's verdict in a rebuild under the gate, and the facts stored from it."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    restore.rebuild_from(lake, *data.silver(), data.classifier(), only_passed=True)
+    tables = lake.mart.quotes, lake.mart.bars, lake.mart.events
+    origins = reduce(DataFrame.union, (table.read().select("silver_path") for table in tables))
+    facts = origins.groupBy("silver_path").agg(F.count("*").alias("fact_rows"))
+    return join_on(screening.verdicts(lake), facts, ["silver_path"]).fillna({"fact_rows": 0})
+
+
 def replay_bronze_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day of silver and of the facts holds after a lake is restored from its bronze."""
     data = Dataset(spark, data_dir)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import floor_time
 from tickmart.jobs import gate
 from tickmart.jobs.journal import record_results
 from tickmart.operators import broker, checks, feeds, ledger, monitoring, star
+from tickmart.operators.incidents import incidents
 from tickmart.plans.dataset import Dataset
 from tickmart.sources.inputs import read_input_as_stored
-from tickmart.sources.scratch import stage
+from tickmart.sources.scratch import stage, staged
 
 _VERDICT = ("status", "reason")
 
@@ -100,6 +102,13 @@ def current_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of failed attempts at one check, with the time of the retry that passed, if any."""
+    writes = monitoring.result_writes(Dataset(spark, data_dir)["quality_files"])
+    with staged(writes.where("checked_at IS NOT NULL")) as readable:
+        return incidents(readable, "written_at", floor_time(F.col("written_at"), 60))
+
+
 def hourly_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that each hourly summary sees, counted by source, stage and status."""
     results = monitoring.current_results(Dataset(spark, data_dir)["quality_files"])

@@ -34,6 +34,15 @@ def stream_load_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.select("stock_code", "price_at", "price_date", *measures, "collection_id")
 
 
+def stream_screened_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote facts that the continuous loader leaves when it checks each arriving file first."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    quotes.load(lake, data.stream("silver_quotes"), only_passed=True).awaitTermination()
+    timeline = Mart(lake).read(PRICE_TIMELINE)
+    return timeline.select(*QUOTE_KEY, "current_price", "collection_id", "silver_path")
+
+
 def stream_last_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's newest quote time and last known price, as the stream keeps them."""
     data = Dataset(spark, data_dir)

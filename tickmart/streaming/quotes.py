@@ -1,5 +1,7 @@
 """Quote streams: payloads to silver, silver to the mart, and each stock's last quote."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,9 @@ from tickmart.jobs.collect_prices import collect_quotes, ingest_quotes
 from tickmart.jobs.journal import with_run
 from tickmart.jobs.load import STREAM_JOB, QuoteLoader
 from tickmart.jobs.mart import PRICE_TIMELINE, Mart
+from tickmart.jobs.screening import screened
 from tickmart.operators import ledger, star
+from tickmart.operators.rows import last_per_key
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staged
 from tickmart.streaming.batches import for_each_batch
@@ -43,14 +47,25 @@ def load_listed(
     return for_each_batch(manifests, handle, lake.stream_progress("load_listed_quotes"), interval)
 
 
-def load(lake: Lake, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
+def load(
+    lake: Lake, quotes: DataFrame, interval: str | None = None, only_passed: bool = False
+) -> StreamingQuery:
     """Keep the stock dimension, the quote facts and the ledger current as silver rows arrive."""
     lake, progress = lake.patient(), lake.stream_progress("load_quotes")
-    return for_each_batch(quotes, lambda batch: load_batch(lake, batch), progress, interval)
+    handle = partial(load_batch, lake, only_passed=only_passed)
+    return for_each_batch(quotes, handle, progress, interval)
 
 
-def load_batch(lake: Lake, quotes: DataFrame) -> None:
-    """The file that was written first wins its stock and time, even if it arrives last."""
+def load_batch(lake: Lake, quotes: DataFrame, only_passed: bool = False) -> None:
+    """The file that was written first wins its stock and time, even if it arrives last.
+
+    With ``only_passed`` each file's last version is checked first. One that fails stays unloaded
+    and unmarked until it arrives mended.
+    """
+    if only_passed:
+        with staged(last_per_key(quotes, ["silver_path"], ["processed_at"])) as offered:
+            load_batch(lake, screened(lake, "silver_quotes", offered))
+        return
     mart = Mart(lake)
     usable = quotes.where("stock_code IS NOT NULL").drop(*star.SILVER_ONLY_COLUMNS)
     stamped = with_run(usable.dropDuplicates(["silver_path"]), STREAM_JOB)
