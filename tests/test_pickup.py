@@ -10,6 +10,7 @@ import pytest
 from tests.made_up import daily_document, filing, item, page, poll, quote_document, values
 from tickmart.cli import main
 from tickmart.headlines.classifier import TitleClassifier
+from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, Mart
 from tickmart.jobs.pickup import pick_up
 from tickmart.sources import landing_zone
 from tickmart.sources.landing_zone import Landing
@@ -104,6 +105,19 @@ def test_a_run_lists_only_open_days_and_opens_only_new_files(lake, root, monkeyp
     assert values(lake.ops.taken_files.read(), "run_no") == [2] * 5 + [3, 4]
 
 
+def test_bars_and_filings_reach_the_mart_before_their_files_count_as_taken(lake, root, monkeypatch):
+    bars = [{"stck_bsop_date": "20250331", "stck_clpr": "9"}]
+    land(root, "broker_payloads", "bars", daily_document("bars", bars))
+    land(root, "disclosure_pages", "list", page("list", filing("7", code="000100")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Mart, "add_filings", Mock(side_effect=InterruptedError))
+        run(lake, root, to_mart=True)
+    assert run(lake, root, to_mart=True).files_taken == 1
+    assert values(Mart(lake).read(DAILY_PRICES), "close_price") == [9]
+    events = Mart(lake).read(EVENT_TIMELINE)
+    assert values(events, "event_id", "stock_name") == [("filings:7", "가나")]
+
+
 def test_a_stopped_run_loses_and_doubles_nothing(lake, root, sample_dir, monkeypatch):
     append = AppendTable.append
 

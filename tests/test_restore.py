@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
@@ -34,7 +34,7 @@ from tickmart.jobs import landing, restore
 from tickmart.operators import ledger
 from tickmart.plans import loading
 from tickmart.sources import files
-from tickmart.sources.foreign import read_silver_files
+from tickmart.sources.foreign import day_slices, read_silver_files
 
 
 def write_each(folder: Path, *rows: dict) -> str:
@@ -124,6 +124,28 @@ def test_an_import_leaves_its_files_alone_and_adds_nothing_the_second_time(lake,
     assert before == {path: path.read_bytes() for path in old.rglob("*") if path.is_file()}
 
 
+@pytest.mark.parametrize("above", ["", "stock_code=[a] %3A/"])
+def test_slices_of_days_cover_every_file_once(spark, tmp_path, above):
+    for day in range(1, 4):
+        write_each(tmp_path / f"{above}price_date=2025-03-0{day}", quote(f"{day}", "09:00"))
+    write_each(tmp_path / "strays", quote("stray", "09:00"))
+    write_each(tmp_path / f"{above}_temporary", quote("unfinished", "09:00"))
+    (tmp_path / "manifest.json").write_text("{}")
+    slices = day_slices(spark, [str(tmp_path)], days=2)
+    read = [read_silver_files(spark, "silver_quotes", some) for some in slices]
+    assert [values(rows, "silver_path") for rows in read] == [["1", "stray"], ["2", "3"]]
+
+
+def test_a_long_import_indexes_a_month_at_a_time_and_keeps_the_first_write(lake, tmp_path):
+    for day in range(40):
+        folder = tmp_path / f"old/collected_date={MONDAY + timedelta(day)}"
+        write_each(folder, bar("2025-03-28", day, written=f"19:{59 - day}"))
+    assert list(map(len, day_slices(lake.spark, [f"{tmp_path}/old"]))) == [31, 9]
+    restore.import_silver(lake, bars=[f"{tmp_path}/old"])
+    assert values(lake.mart.bars.read(), "close_price") == [39]
+    assert lake.loads.current().version == 1
+
+
 def test_a_replay_marks_what_it_loads_and_a_second_changes_nothing(spark, lake):
     documents = [
         quote_document("a", stck_prpr="1.005"),

@@ -129,8 +129,8 @@ def _pick_up(spark: SparkSession, arguments: Arguments) -> None:
         landings += [Landing.of_source(origin, root) for root in getattr(arguments, option)]
     if not landings:
         raise ValueError("name a folder with --landed, --broker, --feeds or --filings")
-    classifier = _dataset(spark, arguments).classifier()
-    run = pickup.pick_up(_lake(spark, arguments), landings, classifier, arguments.late)
+    lake, classifier = _lake(spark, arguments), _dataset(spark, arguments).classifier()
+    run = pickup.pick_up(lake, landings, classifier, arguments.late, to_mart=arguments.to_mart)
     print(f"run {run.run_no} listed {run.days_listed} days and took {run.files_taken} files")
 
 
@@ -348,6 +348,7 @@ def _parser() -> argparse.ArgumentParser:
 
     picking = command("pick-up", _pick_up, "lake", "data", may_take=["landed"])
     picking.add_argument("--late", action="store_true", help="search the finished days too")
+    picking.add_argument("--to-mart", action="store_true", help="load new bars and filings too")
     for option in _LANDINGS:
         picking.add_argument(f"--{option}", nargs="+", default=(), metavar="DIR")
 

@@ -19,7 +19,7 @@ from tickmart.jobs.load import Loader, NewsLoader, QuoteLoader
 from tickmart.jobs.mart import VIEWS, Mart
 from tickmart.jobs.upkeep import compact_quotes
 from tickmart.operators import star
-from tickmart.sources.foreign import read_silver_files
+from tickmart.sources.foreign import day_slices, read_silver_files
 from tickmart.sources.lake import Lake
 from tickmart.sources.scratch import staging
 from tickmart.sources.tables import AppendTable
@@ -112,14 +112,19 @@ def import_silver(
     The files need not agree in their types; see ``read_silver_files``. The file that was written
     first wins its key, and importing it again adds nothing. With ``only_passed`` the files are
     checked first, and one with an unreadable or missing required value stays out.
+
+    Folders of days are read a month at a time, but each table is still a single load.
     """
     mart = Mart(lake)
 
     @contextmanager
     def typed(table: str, folders: Sequence[str]) -> Iterator[DataFrame]:
-        rows = read_silver_files(lake.spark, table, folders, skipping=star.SILVER_ONLY_COLUMNS)
         with staging() as keep:
-            rows = keep(with_run(rows, "import"))
+            slices = (
+                keep(read_silver_files(lake.spark, table, some, skipping=star.SILVER_ONLY_COLUMNS))
+                for some in day_slices(lake.spark, folders)
+            )
+            rows = with_run(reduce(DataFrame.union, slices), "import")
             yield keep(screening.screened(lake, table, rows)) if only_passed else rows
 
     def add_articles(rows: DataFrame) -> None:

@@ -6,10 +6,11 @@ So tasks first read the footers, and the files that agree then get a scan of the
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from functools import cache, reduce
 from itertools import batched
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +22,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickmart.sources import files
 from tickmart.sources.inputs import SCHEMAS
+from tickmart.sources.landing_zone import DAYS_PER_LISTING
+from tickmart.sources.listing import is_hidden
 from tickmart.sources.scratch import staged
 
 FILES_PER_SCAN = 100_000
@@ -78,6 +81,44 @@ def read_silver_files(
     return reduce(DataFrame.union, scans)
 
 
+def day_slices(
+    spark: SparkSession, paths: Sequence[str], days: int = DAYS_PER_LISTING
+) -> list[list[str]]:
+    """Paths that together cover the given ones, in groups of so many days.
+
+    Spark's driver indexes every file of a scan, so a long history is read group by group. Days are
+    folders such as ``price_date=…``, at the top or below one other partition column. All that lies
+    outside them counts as one more day.
+    """
+    by_day = defaultdict(list)
+    for path in paths:
+        entries = _beside_days(spark, path.rstrip("/"))
+        if not entries:
+            by_day[""].append(path)
+        for entry in entries:
+            day = entry.rpartition("/")[2].partition("date=")[2]
+            by_day[day].append(files.as_pattern(quote(entry)))
+    if len(by_day) <= days:
+        return [list(paths)]
+    groups = batched(sorted(by_day), days)
+    return [[path for day in group for path in by_day[day]] for group in groups]
+
+
+def _beside_days(spark: SparkSession, root: str) -> list[str]:
+    """All that a folder holds, listed only down to its day folders; nothing if it has none."""
+
+    def visible(pattern: str) -> list[str]:
+        return [path for path in files.glob(spark, f"{root}/{pattern}") if not is_hidden(path)]
+
+    if visible("*date=*"):
+        return visible("*")
+    if not visible("[^.]*=*/*date=*"):
+        return []
+    inner = visible("[^.]*=*/*")
+    entered = {path.rpartition("/")[0] for path in inner}
+    return inner + [path for path in visible("*") if path not in entered]
+
+
 def _files_with(footers: DataFrame, layout: str) -> Iterator:
     alike = footers.where(F.col("layout") == layout).select("file_path")
     return alike.hint("rebalance").toLocalIterator()
