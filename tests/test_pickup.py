@@ -1,18 +1,21 @@
 """Picking up a growing landing folder. All responses, keys and damage are made up for the tests."""
 
+import gzip
 import json
+import zlib
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.made_up import daily_document, filing, item, page, poll, quote_document, values
 from tickmart.cli import main
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.mart import DAILY_PRICES, EVENT_TIMELINE, Mart
 from tickmart.jobs.pickup import pick_up
-from tickmart.sources import landing_zone
+from tickmart.sources import files, landing_zone
 from tickmart.sources.landing_zone import Landing
 from tickmart.sources.tables import AppendTable
 
@@ -136,3 +139,30 @@ def test_a_stopped_run_loses_and_doubles_nothing(lake, root, sample_dir, monkeyp
         assert values(table.read(), "collection_id") == ["a"]
     assert values(lake.ops.taken_files.read(), "run_no", "row_count") == [(1, 1)]
     assert values(lake.ops.check_results.history(), "revision") == [1, 1]
+
+
+def test_tasks_list_and_read_the_same_files_as_a_scan(spark, tmp_path, monkeypatch):
+    def found():
+        days = Landing("feed_payloads", str(root)).day_folders(spark)
+        listed = landing_zone.list_files(spark, days["20250330"] + days["20250331"])
+        paths = values(listed, "file_path")
+        texts = landing_zone.read_files(spark, paths).selectExpr("file_path", "hex(payload)")
+        return paths, sorted(texts.collect())
+
+    root = tmp_path / "착륙 100%"
+    contents = {"a": b"", "b": "가\r\n".encode(), "c": b"\xff", "d.gz": gzip.compress(b"{}")}
+    for day in (20250329, 20250330, 20250331):
+        folder = root / f"day={day}/collection_id=[a+b] %2F"
+        folder.mkdir(parents=True)
+        for name, content in (contents | {"_SUCCESS": b"", ".draft": b"{"}).items():
+            (folder / name).write_bytes(content)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "arrow_reaches", lambda uri: False)
+        scanned = found()
+    assert list(map(len, scanned)) == [8, 6]
+    with monkeypatch.context() as patch:
+        for reader in ("load", "text"):
+            patch.setattr(DataFrameReader, reader, Mock(side_effect=AssertionError("indexed")))
+        assert found() == scanned
+    (folder / "e.deflate").write_bytes(zlib.compress(b"{}"))
+    assert found()[1][-1][1] == b"{}".hex().upper()
