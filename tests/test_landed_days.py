@@ -64,3 +64,20 @@ def test_an_audit_that_stops_before_its_results_finishes_no_day(lake, tmp_path,
     with pytest.raises(InterruptedError):
         audit.check_feed_folder(lake, f"{tmp_path}/feeds", only_new=True)
     assert not lake.ops.audit_progress.exists()
+
+
+def test_many_polls_are_read_without_an_index_in_the_driver(spark, tmp_path, monkeypatch):
+    root = tmp_path / "feed polls"
+    for number in range(40):
+        feed = "007%2F가" if number % 2 else "__HIVE_DEFAULT_PARTITION__"
+        folder = root / f"source_feed={feed}/collected_date={MONDAY}/collection_id={number:03}"
+        land(folder / "data.json", "{\n" * (number % 4))
+    land(root / "notes.txt", "not a poll")
+    texts = landed.read_feed_texts(spark, str(root))
+    assert not [path for path in texts.inputFiles() if path.endswith(".json")]
+
+    monkeypatch.setattr(landed.files, "arrow_reaches", lambda uri: False)
+    scanned = landed.read_feed_texts(spark, str(root))
+    scanned = scanned.withColumn("file_path", landed.listing.plain_uri("file_path"))
+    assert texts.count() == 40
+    assert texts.orderBy("collection_id").collect() == scanned.orderBy("collection_id").collect()

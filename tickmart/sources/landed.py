@@ -4,10 +4,10 @@ Each returns the shape of the matching input table, so every job runs on either.
 ``days``, a reader of responses lists only their folders, however long the history beside them is.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,14 @@ from tickmart.functions.parsing import parse_json_object, parse_seoul_time
 from tickmart.operators.rows import with_computed
 from tickmart.sources import files, listing
 from tickmart.sources.inputs import SCHEMAS
+from tickmart.sources.scratch import stage
 
 Days = Collection[date | str]
 
+# Spark lists up to this many folders in the driver, and more with a task for each.
+_FEW_FILES = 32
+_NO_VALUE = ("", "__HIVE_DEFAULT_PARTITION__")
+
 
 def read_broker_files(spark: SparkSession, root: str, days: Days = ()) -> DataFrame:
     """Payloads under ``stock_code=/collected_date=/collection_id=``; empty for an empty file."""
@@ -81,6 +86,22 @@ def _day_pattern(top: str, level: str, days: Days) -> str:
 
 
 def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = "") -> DataFrame:
+    """Tasks list and read the files. Spark's scan takes a handful, and what only it can open."""
+    uri, names = files.qualified(spark, root), StructType.fromDDL(folders).names
+    if not files.arrow_reaches(uri):
+        return _scanned_files(spark, root, folders, pattern)
+    listed, path = stage(listing.all_files(spark, root, pattern)), F.col("file_path")
+    is_filed = path.contains(f"/{names[0]}=")
+    needs_spark = F.regexp_extract(path, r"\.\w+\z", 0).isin(*listing.SPARK_ONLY_CODECS)
+    filed, packed = listed.agg(F.count_if(is_filed), F.count_if(needs_spark)).first()
+    if packed or filed <= _FEW_FILES:
+        return _scanned_files(spark, root, folders, pattern)
+    dealt = listed.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    texts = listing.with_text(dealt.select(*_folder_values(folders), path), uri, "text")
+    return texts.where(is_filed | (F.col("text") == "")).select("text", *names, path)
+
+
+def _scanned_files(spark: SparkSession, root: str, folders: str, pattern: str) -> DataFrame:
     empty = _empty_files(spark, root, folders, pattern)
     if not (files.has_data(spark, root) and files.glob(spark, root + pattern)):
         return empty
@@ -91,12 +112,15 @@ def _whole_files(spark: SparkSession, root: str, folders: str, pattern: str = ""
 
 def _empty_files(spark: SparkSession, root: str, folders: str, pattern: str) -> DataFrame:
     """An empty ``text`` for each file that Spark lists but, as it has no bytes, never scans."""
-    values = [
-        listing.folder_value(F.col("file_path"), f.name).try_cast(f.dataType).alias(f.name)
-        for f in StructType.fromDDL(folders)
-    ]
     empty = listing.empty_files(spark, root, pattern)
-    return empty.select(F.lit("").alias("text"), *values, "file_path")
+    return empty.select(F.lit("").alias("text"), *_folder_values(folders), "file_path")
+
+
+def _folder_values(folders: str) -> Iterator[Column]:
+    """The columns that a scan would take from the folders in each ``file_path``."""
+    for field in StructType.fromDDL(folders):
+        value = listing.folder_value(F.col("file_path"), field.name)
+        yield F.when(~value.isin(*_NO_VALUE), value).try_cast(field.dataType).alias(field.name)
 
 
 def _records(texts: DataFrame, fields: str, *more: str) -> DataFrame:
