@@ -11,6 +11,7 @@ from tests.made_up import frame, item, poll
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs import collect_news
 from tickmart.operators import feeds
+from tickmart.plans import quality
 from tickmart.sources.settings import at_most
 
 POLLS = 24
@@ -64,3 +65,8 @@ def test_a_lowered_setting_is_restored_and_a_lower_one_kept(spark, own, within):
 def test_ingesting_parses_in_small_batches(lake, polls):
     collect_news.ingest_news(lake, polls, TitleClassifier())
     assert lake.mart.events.read().count() == POLLS
+
+
+def test_the_raw_check_parses_in_small_batches(spark, polls, tmp_path):
+    polls.write.parquet(f"{tmp_path}/feed_payloads.parquet")
+    assert quality.check_raw_feeds(spark, str(tmp_path)).where("status = 'pass'").count() == POLLS
