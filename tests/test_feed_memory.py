@@ -11,7 +11,7 @@ from tests.made_up import frame, item, poll
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs import collect_news
 from tickmart.operators import feeds
-from tickmart.plans import quality
+from tickmart.plans import collection, quality
 from tickmart.sources.settings import at_most
 
 POLLS = 24
@@ -70,3 +70,8 @@ def test_ingesting_parses_in_small_batches(lake, polls):
 def test_the_raw_check_parses_in_small_batches(spark, polls, tmp_path):
     polls.write.parquet(f"{tmp_path}/feed_payloads.parquet")
     assert quality.check_raw_feeds(spark, str(tmp_path)).where("status = 'pass'").count() == POLLS
+
+
+def test_articles_are_parsed_in_small_batches(spark, polls, tmp_path):
+    polls.write.parquet(f"{tmp_path}/feed_payloads.parquet")
+    assert collection.parse_feed_articles(spark, str(tmp_path)).count() == POLLS

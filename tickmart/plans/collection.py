@@ -101,7 +101,9 @@ def flatten_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per dated item of every poll; broken polls and items are quarantined."""
     data = Dataset(spark, data_dir)
-    polls = stage(news_jobs.screen_polls(data["feed_payloads"]))
+    screened = news_jobs.screen_polls(data["feed_payloads"])
+    with feeds.in_small_batches(screened):
+        polls = stage(screened)
     items = feeds.feed_items(polls)
     unusable = news_jobs.rejected_polls(polls), rejects(items, "feed_item")
     quarantine(data.new_lake(), *unusable)
