@@ -75,3 +75,8 @@ def test_the_raw_check_parses_in_small_batches(spark, polls, tmp_path):
 def test_articles_are_parsed_in_small_batches(spark, polls, tmp_path):
     polls.write.parquet(f"{tmp_path}/feed_payloads.parquet")
     assert collection.parse_feed_articles(spark, str(tmp_path)).count() == POLLS
+
+
+def test_a_replay_parses_in_small_batches(lake, polls):
+    collect_news.replay_news(lake, polls, TitleClassifier())
+    assert lake.silver.articles.read().count() == POLLS
