@@ -22,6 +22,7 @@ from tickmart.operators.rows import among, join_on, last_per_key, without
 from tickmart.sources import files
 from tickmart.sources.inputs import BYTES_PER_BATCH
 from tickmart.sources.scratch import staged
+from tickmart.sources.settings import at_most
 
 # Spark's JSON writer would cut times to milliseconds.
 _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, "parquet": {}}
@@ -29,6 +30,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A batch up to this size is looked up value by value, and a larger one by its range.
 _LISTED_ROWS = 500
 _TIME_CHARS = len("YYYYMMDDTHHmmss")
+# By default each folder gets a task, which takes longer to start than the folder takes to list.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def partition_value(folder: str) -> str | None:
@@ -43,7 +46,8 @@ class KeyedTable(ABC):
 
     The first partition column must have few values, as days do, and be the same for rows with
     the same key. A write then lists and reads only the partitions that its rows fall in.
-    ``derived`` gives the partition columns that the table works out from the other columns.
+    ``derived`` gives the partition columns that the table works out from the other columns, and
+    ``store_options`` the Hadoop settings of its writes.
     """
 
     spark: SparkSession
@@ -53,6 +57,7 @@ class KeyedTable(ABC):
     partition_by: Sequence[str] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
     file_format: str = "parquet"
+    store_options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     @property
     def name(self) -> str:
@@ -148,7 +153,8 @@ class KeyedTable(ABC):
         if not folders:
             empty = f"CAST(NULL AS ARRAY<STRUCT<{self.columns}>>)"
             return self.spark.sql(f"SELECT inline({empty}) LIMIT 0")
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        with at_most(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
         return rows.to(self.schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -159,7 +165,7 @@ class KeyedTable(ABC):
             self._conform(rows)
             .hint("rebalance", *levels)
             .sortWithinPartitions(*dict.fromkeys([*levels, *self.key]))
-            .write.options(**self._write_options(), **files.commit_options())
+            .write.options(**self._write_options(), **self.store_options, **files.commit_options())
             .save(folder, self.file_format, "append", levels)
         )
 
