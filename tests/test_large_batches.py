@@ -1,11 +1,14 @@
 """Steps whose cost counts in large batches. All rows and payloads are made up for the tests."""
 
+import re
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from tests.made_up import frame, quote
+from tests.made_up import frame, quote, values
+from tickmart.jobs.load import QuoteLoader
+from tickmart.operators.rows import maybe_among
 from tickmart.sources.lake import Lake
 
 
@@ -27,3 +30,27 @@ def test_a_stock_folder_costs_one_file_and_no_task_of_its_own(spark, tmp_path):
     (job,) = tracker.getJobIdsForGroup(group)
     (stage,) = tracker.getJobInfo(job).stageIds
     assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def shuffles(rows) -> list[str]:
+    """The keys of the shuffles in the plan of some rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall("Exchange hashpartitioning(.*)", plan)
+
+
+def test_the_sieve_loses_no_key_and_keeps_few_others(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(0, 100_000, 20).selectExpr("int(nullif(id, 0)) AS key")
+    kept = [row.key for row in maybe_among(rows, wanted.union(wanted), ["key"]).collect()]
+    assert set(kept) >= {None, *range(20, 100_000, 20)}
+    assert len(set(kept)) == len(kept) < 5_100
+
+
+def test_a_load_shuffles_its_files_and_their_rows_once_each(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    silver = frame(session, "silver_quotes", [quote(path, "09:00") for path in "aab"])
+    wanted = frame(session, "silver_path STRING", [("a",), ("lost",)])
+    rows = QuoteLoader(Lake(session, str(tmp_path)), silver)._rows(wanted)
+    assert sum("silver_path" in key for key in shuffles(rows)) == 2
+    assert values(rows, "silver_path", "is_usable") == [("a", True), ("lost", None)]

@@ -25,7 +25,7 @@ from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs.journal import NEWS_JOB, QUOTES_JOB, RUN_COLUMNS, with_admission, with_run
 from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.operators import checks, feeds, ledger, star
-from tickmart.operators.rows import among, first_per_key, join_on, last_per_key, without
+from tickmart.operators.rows import among, first_per_key, join_on, maybe_among, without
 from tickmart.sources.lake import Lake, rows_named_by
 from tickmart.sources.scratch import staged, staging
 from tickmart.sources.tables import KeyedTable
@@ -150,7 +150,8 @@ class Loader(ABC):
         own = marks.where(F.col("source") == self.source)
         first_marks = first_per_key(own, ["silver_path"], RUN_COLUMNS)
         with self.lake.loading(), staged(first_marks) as marked:
-            self._insert(self._rows(marked), star.FILE_ORDER, displace_by=())
+            rows = join_on(self._usable(marked), marked.drop("source"), ["silver_path"], "inner")
+            self._insert(rows, star.FILE_ORDER, displace_by=())
             self.lake.ops.ledger.insert_absent(marked)
         self.mart.refresh()
 
@@ -196,10 +197,19 @@ class Loader(ABC):
             self._load(with_run(pending, job), order, displace_by=order)
 
     def _rows(self, silver_files: DataFrame) -> DataFrame:
-        """The usable silver row of each file that has one, beside the file's own columns."""
+        """Each file beside its silver row, if it has one that ``is_usable``.
+
+        The shuffle that drops the copies serves the join too, and leaves it no hot key.
+        """
+        wanted = maybe_among(self._usable(silver_files), silver_files, ["silver_path"])
+        distinct = first_per_key(wanted, ["silver_path"], ["processed_at"])
+        found = distinct.withColumn("is_usable", F.lit(True))
+        return silver_files.drop("source").join(found, "silver_path", "left")
+
+    def _usable(self, silver_files: DataFrame) -> DataFrame:
+        """At least those silver rows of the files that have a whole key."""
         silver = self._own_silver(silver_files) if self._silver is None else self._silver
-        usable = silver.dropna(subset=list(self.fact_key)).drop(*star.SILVER_ONLY_COLUMNS)
-        return join_on(usable, silver_files.drop("source"), ["silver_path"], "inner")
+        return silver.dropna(subset=list(self.fact_key)).drop(*star.SILVER_ONLY_COLUMNS)
 
     def _own_silver(self, silver_files: DataFrame) -> DataFrame:
         preferred, complete = self._silver_tables
@@ -229,12 +239,9 @@ class Loader(ABC):
     ) -> None:
         if taken.isEmpty():
             return
-        # One shuffle drops the copies and leaves a bare row for each file that has no usable one.
-        found = self._rows(taken).withColumn("is_usable", F.lit(True))
-        candidates = found.unionByName(taken, allowMissingColumns=True)
+        spent = {"first_listed_at", "listed_at"}.difference(order)
         with staging() as keep:
-            distinct = keep(last_per_key(candidates, ["silver_path"], ["is_usable"]))
-            batch = self._gated(distinct, keep)
+            batch = self._gated(keep(self._rows(taken.drop(*spent))), keep)
             self._insert(batch.where("is_usable AND is_admitted"), order, displace_by)
             self._before_marking()
             report = keep(self._verify(batch))
@@ -245,7 +252,7 @@ class Loader(ABC):
         """Report on each file by what the mart now really holds under its key."""
         keys = batch.where("is_usable").select(*self.fact_key)
         origins = self._origins(keys).selectExpr(*self.fact_key, "silver_path AS origin")
-        held = join_on(batch, among(origins, keys.distinct(), self.fact_key), self.fact_key)
+        held = join_on(batch, maybe_among(origins, keys, self.fact_key), self.fact_key)
         return held.selectExpr(
             f"'{self.source}' AS source",
             "silver_path",

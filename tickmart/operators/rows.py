@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+_SIEVE_WORDS = 2**19
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
@@ -78,6 +80,26 @@ def among(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     return join_on(rows, other.selectExpr(*key), key, "left_semi")
 
 
+def maybe_among(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows whose key ``other`` has, found without shuffling them, for an exact join.
+
+    Each key of ``other`` sets one of 33 million bits, so the broadcast has a bounded size. Of the
+    rows with other keys, about 3 in 100 get through for each million keys.
+    """
+
+    def bit_of(columns: Sequence[Column]) -> tuple[Column, Column]:
+        digest = F.xxhash64(*columns)
+        place = digest.bitwiseAND(63).cast("int")
+        word = F.shiftright(digest, 6).bitwiseAND(_SIEVE_WORDS - 1)
+        return word, F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word, bit = bit_of([F.col(name).cast(rows.schema[name].dataType) for name in key])
+    sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = bit_of(list(map(F.col, key)))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
 def without(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``other``, which should have each key once, lacks."""
     return join_on(rows, other.selectExpr(*key), key, "left_anti")
