@@ -1,13 +1,15 @@
 """Steps whose cost counts in large batches. All rows and payloads are made up for the tests."""
 
+import json
 import re
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from tests.made_up import frame, quote, values
+from tests.made_up import frame, quote, quote_document, values
 from tickmart.jobs.load import QuoteLoader
+from tickmart.operators import broker
 from tickmart.operators.rows import maybe_among
 from tickmart.sources.lake import Lake
 
@@ -54,3 +56,14 @@ def test_a_load_shuffles_its_files_and_their_rows_once_each(spark, tmp_path):
     rows = QuoteLoader(Lake(session, str(tmp_path)), silver)._rows(wanted)
     assert sum("silver_path" in key for key in shuffles(rows)) == 2
     assert values(rows, "silver_path", "is_usable") == [("a", True), ("lost", None)]
+
+
+def test_only_payloads_that_may_be_off_hours_are_parsed_for_it(spark):
+    clocks = {"open": "15:30:59", "closed": "15:31:00", "escaped": "16:00:00"}
+    texts = {name: json.dumps(quote_document(name, clock)) for name, clock in clocks.items()}
+    texts["escaped"] = texts["escaped"].replace("T16", "\\u005416")
+    payloads = frame(spark, "collection_id STRING, payload STRING", [*texts.items(), ("x", None)])
+    candidates = broker.maybe_off_hours(payloads)
+    skipped = broker.off_hours_polls(broker.parse_payloads(payloads))
+    for found in (candidates, skipped):
+        assert values(found, "collection_id") == ["closed", "escaped"]

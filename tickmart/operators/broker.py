@@ -83,6 +83,8 @@ _PAYLOAD_FIELDS = f"""
     response STRUCT<body STRUCT<
         rt_cd STRING, msg_cd STRING, msg1 STRING,
         output STRUCT<{_QUOTE_FIELDS}>, output2 ARRAY<STRING>>>"""
+# JSON may spell any letter or digit this way, which a search of the unparsed text would miss.
+_ASCII_ESCAPE = "\\u00"
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -117,6 +119,14 @@ def quote_polls(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("doc").isNull() | (F.col("call") == QUOTE_CALL))
 
 
+def maybe_off_hours(payloads: DataFrame) -> DataFrame:
+    """At least the payloads of ``off_hours_polls``, found without parsing any."""
+    text = F.col("payload")
+    times = F.regexp_extract_all(text, F.lit(r'"(\d{4}-\d\d-\d\dT[^"]*)'))
+    names_one = F.exists(F.transform(times, parse_seoul_time), lambda time: ~in_market_hours(time))
+    return payloads.where(text.contains(_ASCII_ESCAPE) | names_one)
+
+
 def off_hours_polls(parsed: DataFrame) -> DataFrame:
     """The quote polls that were made while the market was closed."""
     return quote_polls(parsed).where(~in_market_hours(F.col("collected_at")))

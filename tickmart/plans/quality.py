@@ -68,7 +68,8 @@ def enforce_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake, payloads = data.new_lake(), data["broker_payloads"]
     gate.collect_and_load(lake, payloads, data["feed_payloads"], data.classifier())
-    return gate.verdicts(lake, broker.off_hours_polls(broker.parse_payloads(payloads)))
+    skipped = broker.off_hours_polls(broker.parse_payloads(broker.maybe_off_hours(payloads)))
+    return gate.verdicts(lake, skipped)
 
 
 def verify_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
