@@ -5,11 +5,12 @@ import re
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.made_up import frame, quote, quote_document, values
 from tickmart.jobs.load import QuoteLoader
-from tickmart.operators import broker
+from tickmart.operators import broker, ledger
 from tickmart.operators.rows import maybe_among
 from tickmart.sources.lake import Lake
 
@@ -67,3 +68,20 @@ def test_only_payloads_that_may_be_off_hours_are_parsed_for_it(spark):
     skipped = broker.off_hours_polls(broker.parse_payloads(payloads))
     for found in (candidates, skipped):
         assert values(found, "collection_id") == ["closed", "escaped"]
+
+
+def test_a_load_packs_its_batch_and_its_facts_densely(spark, tmp_path):
+    def note_codecs():
+        for footer in map(pq.read_metadata, tmp_path.rglob("*.parquet")):
+            groups = map(footer.row_group, range(footer.num_row_groups))
+            if "silver_path" in footer.schema.names:
+                codecs.extend(group.column(0).compression for group in groups)
+
+    session, codecs = spark.newSession(), []
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", f"{tmp_path}/shared")
+    silver = frame(session, "silver_quotes", [quote("a", "09:00")])
+    manifests = ledger.manifests_for(silver.withColumn("source", F.lit(ledger.QUOTES)))
+    lake = Lake(session, f"{tmp_path}/lake", schema=f"serving_{uuid4().hex}")
+    QuoteLoader(lake, silver, manifests, before_marking=note_codecs).recover()
+    assert codecs == ["ZSTD"] * 3

@@ -27,7 +27,7 @@ from tickmart.jobs.mart import EVENT_TIMELINE, PRICE_TIMELINE, Mart
 from tickmart.operators import checks, feeds, ledger, star
 from tickmart.operators.rows import among, first_per_key, join_on, maybe_among, without
 from tickmart.sources.lake import Lake, rows_named_by
-from tickmart.sources.scratch import staged, staging
+from tickmart.sources.scratch import DENSE, staged, staging
 from tickmart.sources.tables import KeyedTable
 
 SCHEDULED_JOB = "scheduled_load"
@@ -149,7 +149,7 @@ class Loader(ABC):
         """Bring the lake to the state that an existing ledger describes."""
         own = marks.where(F.col("source") == self.source)
         first_marks = first_per_key(own, ["silver_path"], RUN_COLUMNS)
-        with self.lake.loading(), staged(first_marks) as marked:
+        with self.lake.loading(), staged(first_marks, **DENSE) as marked:
             rows = join_on(self._usable(marked), marked.drop("source"), ["silver_path"], "inner")
             self._insert(rows, star.FILE_ORDER, displace_by=())
             self.lake.ops.ledger.insert_absent(marked)
@@ -240,7 +240,7 @@ class Loader(ABC):
         if taken.isEmpty():
             return
         spent = {"first_listed_at", "listed_at"}.difference(order)
-        with staging() as keep:
+        with staging(**DENSE) as keep:
             batch = self._gated(keep(self._rows(taken.drop(*spent))), keep)
             self._insert(batch.where("is_usable AND is_admitted"), order, displace_by)
             self._before_marking()

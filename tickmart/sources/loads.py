@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tickmart.operators.rows import without
 from tickmart.sources import files
-from tickmart.sources.scratch import staged
+from tickmart.sources.scratch import DENSE, staged
 from tickmart.sources.tables import GrowingTable, VersionedTable, partition_value
 
 
@@ -160,7 +160,7 @@ class LoadedTable(GrowingTable):
         """``append`` the rows whose key is not stored yet. They are computed only once."""
         if not self.exists():
             return self.append(rows)
-        with staged(self._conform(rows)) as batch:
+        with staged(self._conform(rows), **DENSE) as batch:
             return self.append(self.absent(batch))
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None) -> None:
@@ -195,6 +195,9 @@ class LoadedTable(GrowingTable):
     def _all_folders(self, partitions: Collection | None) -> list[Folder]:
         return self.folders(partitions)
 
+    def _write_options(self) -> dict[str, str]:
+        return super()._write_options() | DENSE
+
     def _merge(self, batch: DataFrame) -> None:
         self.replace(without(self.read(), batch, self.key).unionByName(batch))
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.sources import files
 
+# Writer options for rows that are mostly paths and ids, which the default codec packs poorly.
+DENSE = {"compression": "zstd"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a one-machine session may go without."""
@@ -43,20 +46,20 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once and keep them until the block ends."""
+def staged(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Compute the rows once and keep them until the block ends. ``options`` are the writer's."""
     folder = new_folder(rows.sparkSession, "stage")
     with files.own_folder(rows.sparkSession, folder):
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, **options)
 
 
 @contextmanager
-def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(**options: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``staged`` for a job with several steps: all is kept until the block ends."""
     with ExitStack() as kept:
-        yield lambda rows: kept.enter_context(staged(rows))
+        yield lambda rows: kept.enter_context(staged(rows, **options))
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, mode="append")
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

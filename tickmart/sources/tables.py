@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructType
 from tickmart.operators.rows import among, join_on, last_per_key, without
 from tickmart.sources import files
 from tickmart.sources.inputs import BYTES_PER_BATCH
-from tickmart.sources.scratch import staged
+from tickmart.sources.scratch import DENSE, staged
 from tickmart.sources.settings import at_most
 
 # Spark's JSON writer would cut times to milliseconds.
@@ -121,12 +121,12 @@ class KeyedTable(ABC):
 
         The first in that order wins, unless ``last_wins``. ``displaces`` tells the two kinds apart.
         """
-        with staged(rows.withColumn("displaces", F.lit(False))) as batch:
+        with staged(rows.withColumn("displaces", F.lit(False)), **DENSE) as batch:
             if not self.exists():
                 yield batch
                 return
             kept = self._winning(batch, order, last_wins) if order else self.absent(batch)
-            with staged(kept) as winners:
+            with staged(kept, **DENSE) as winners:
                 yield winners
 
     def _winning(self, rows: DataFrame, order: Sequence[str], last_wins: bool) -> DataFrame:
