@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import days_between, iso_text, seoul_time, wall_clock
 from tickmart.operators.checks import Check, passed, require_passed
-from tickmart.operators.rows import among, with_membership, without
+from tickmart.operators.rows import among, join_on, maybe_among, without
 from tickmart.sources.lake import Lake
 
 RUN_COLUMNS = ("loaded_at", "dag_id", "run_id")
@@ -80,8 +80,9 @@ def with_admission(lake: Lake, rows: DataFrame, check: Check, job: str) -> DataF
     A row is admitted by a stored pass. The lack of a failure may be a check never run.
     """
     filed = rows.withColumn("result_path", check.result_path(job))
-    results = lake.ops.check_results.matching(filed.select("result_path").distinct())
-    return with_membership(filed, passed(results), ["result_path"], "is_admitted")
+    results = maybe_among(lake.ops.check_results.near(filed), filed, ["result_path"])
+    passes = passed(results).selectExpr("result_path", "true AS is_admitted")
+    return join_on(filed, passes, ["result_path"]).fillna({"is_admitted": False})
 
 
 def rejects(rows: DataFrame, kind: Column | str) -> DataFrame:
