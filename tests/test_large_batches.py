@@ -3,12 +3,13 @@
 import json
 import re
 from pathlib import Path
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.made_up import frame, quote, quote_document, values
+from tests.made_up import daily_document, frame, quote, quote_document, values
 from tickmart.jobs.journal import record_results, with_admission
 from tickmart.jobs.load import QuoteLoader
 from tickmart.operators import broker, checks, ledger
@@ -100,3 +101,17 @@ def test_admission_shuffles_the_rows_once_and_their_results_twice(spark, tmp_pat
     assert sum("result_path" in key for key in shuffles(judged)) == 3
     admitted = values(judged, "collection_id", "is_admitted")
     assert admitted == [("a", True), ("a", True), ("b", False), ("c", False)]
+
+
+def test_quotes_are_not_parsed_to_find_the_daily_calls(spark, monkeypatch):
+    parse, daily = Mock(wraps=broker.parse_payloads), json.dumps(daily_document("bars", []))
+    monkeypatch.setattr(broker, "parse_payloads", parse)
+    texts = [
+        ("bars", daily),
+        ("escaped", daily.replace("FHKST", "\\u0046HKST")),
+        ("mention", json.dumps(quote_document(broker.DAILY_CALL))),
+        ("quote", json.dumps(quote_document("quote"))),
+    ]
+    found = broker.daily_calls(frame(spark, "collection_id STRING, payload STRING", texts))
+    assert values(found, "collection_id") == ["bars", "escaped"]
+    assert values(parse.call_args.args[0], "collection_id") == ["bars", "escaped", "mention"]
