@@ -115,3 +115,15 @@ def test_quotes_are_not_parsed_to_find_the_daily_calls(spark, monkeypatch):
     found = broker.daily_calls(frame(spark, "collection_id STRING, payload STRING", texts))
     assert values(found, "collection_id") == ["bars", "escaped"]
     assert values(parse.call_args.args[0], "collection_id") == ["bars", "escaped", "mention"]
+
+
+def test_the_results_of_a_busy_day_are_sorted_by_several_tasks(spark, lake):
+    checked = spark.range(250_000, numPartitions=8).selectExpr(
+        "'20250331T' || sha2(string(id), 256) AS collection_id",
+        "'pass' AS status",
+        "string(NULL) AS reason",
+    )
+    record_results(lake, checks.Check("quotes", "silver", "file").results(checked, "job"))
+    written = Path(lake.ops.check_results.path).rglob("*.parquet")
+    sizes = [pq.read_metadata(path).num_rows for path in written]
+    assert sum(sizes) == 250_000 and max(sizes) <= 125_000

@@ -32,6 +32,8 @@ _LISTED_ROWS = 500
 _TIME_CHARS = len("YYYYMMDDTHHmmss")
 # By default each folder gets a task, which takes longer to start than the folder takes to list.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_LOG_TASK_BYTES = 8 * 2**20
 
 
 def partition_value(folder: str) -> str | None:
@@ -330,6 +332,11 @@ class ChangeLog(AppendTable):
             changed = join_on(batch, last, self.key).where(~content.eqNullSafe(F.col("_content")))
             self.append(changed.withColumn("revision", F.expr("coalesce(_revision, 0) + 1")))
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Spark sizes a task by packed bytes, and a log's alike rows unpack to many times that."""
+        with at_most(rows.sparkSession, _TASK_BYTES, _LOG_TASK_BYTES):
+            super()._write(rows, folder)
+
 
 @dataclass(frozen=True, eq=False)
 class PollLog(AppendTable):
