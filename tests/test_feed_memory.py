@@ -80,3 +80,9 @@ def test_articles_are_parsed_in_small_batches(spark, polls, tmp_path):
 def test_a_replay_parses_in_small_batches(lake, polls):
     collect_news.replay_news(lake, polls, TitleClassifier())
     assert lake.silver.articles.read().count() == POLLS
+
+
+def test_revisions_and_novelty_parse_in_small_batches(polls):
+    seen = feeds.sightings(feeds.parse_polls(polls))
+    assert feeds.article_revisions(seen).isEmpty()
+    assert feeds.poll_novelty(seen).where("new_count = 1").count() == POLLS

@@ -152,7 +152,8 @@ def poll_novelty(seen: DataFrame) -> DataFrame:
     have scrolled past in between.
     """
     poll = ["source_feed", *POLL_ORDER]
-    shown = stage(seen.select(*poll, "article_id").distinct())
+    with in_small_batches(seen):
+        shown = stage(seen.select(*poll, "article_id").distinct())
     debuts = first_per_key(shown, ["source_feed", "article_id"], POLL_ORDER)
     counts = stage(
         shown.withColumn("is_debut", F.lit(False))
@@ -184,7 +185,7 @@ def article_revisions(seen: DataFrame) -> DataFrame:
     article = ["source_feed", "article_id"]
     minute = floor_time(F.col("collected_at"), 1)
     version = F.struct("title", "published_at")
-    with staging() as keep:
+    with in_small_batches(seen), staging() as keep:
         history = keep(seen.select(*article, *SIGHTING_ORDER, "title", "published_at"))
         varies = history.groupBy(*article).agg((F.min(version) != F.max(version)).alias("varies"))
         revised = among(history, keep(varies.where("varies")), article)
