@@ -86,3 +86,8 @@ def test_revisions_and_novelty_parse_in_small_batches(polls):
     seen = feeds.sightings(feeds.parse_polls(polls))
     assert feeds.article_revisions(seen).isEmpty()
     assert feeds.poll_novelty(seen).where("new_count = 1").count() == POLLS
+
+
+def test_collecting_parses_in_small_batches(lake, polls):
+    collect_news.collect_news(lake, polls, TitleClassifier())
+    assert lake.silver.articles.read().count() == POLLS
