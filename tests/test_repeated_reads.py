@@ -6,11 +6,25 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import daily_document, filing, frame, item, page, payload, poll, values
+from tests.made_up import (
+    MONDAY,
+    daily_document,
+    filing,
+    frame,
+    item,
+    manifest,
+    mark,
+    page,
+    payload,
+    poll,
+    quote,
+    values,
+)
 from tickmart.headlines.classifier import TitleClassifier
 from tickmart.jobs import collect_filings, collect_news, collect_prices
+from tickmart.jobs.load import QuoteLoader
 from tickmart.operators import broker
-from tickmart.sources.scratch import stage
+from tickmart.sources import scratch
 from tickmart.sources.tables import AppendTable
 
 
@@ -48,9 +62,40 @@ def test_rejected_bars_and_filings_are_stored_without_the_others(spark, lake, st
     days = [{"stck_bsop_date": f"2025030{day}", "stck_clpr": "9"} for day in range(1, 6)]
     calls = frame(spark, "broker_payloads", [payload(daily_document("bars", [*days, None]))] * 2)
     pages = frame(spark, "disclosure_pages", [page("list", *map(filing, [*"12345", None]))] * 2)
-    bars = stage(broker.flatten_bars(broker.parse_payloads(calls)))
+    bars = scratch.stage(broker.flatten_bars(broker.parse_payloads(calls)))
     for _ in range(2):
         collect_prices.store_bars(lake, bars)
         collect_filings.upsert_silver_filings(lake, pages)
     assert values(lake.ops.quarantine.read(), "kind", "position") == [("bar", 6), ("filing", 6)]
     assert staged_rows["quarantine"] == 1
+
+
+@pytest.mark.parametrize("start", [None, MONDAY])
+def test_a_recovery_of_all_days_stages_only_the_unmarked_files(spark, lake, monkeypatch, start):
+    quotes = [quote("done", "09:00"), quote("new", "09:01"), quote("other", "09:02")] * 2
+    listed = [
+        manifest("a", "09:03", ["done", "new", "new", None]),
+        manifest("b", "09:04", ["other", "new", "gone"]),
+        manifest("c", "09:05", None),
+        manifest("d", "09:06", ["undated"]) | {"created_date": None},
+    ]
+    marks = [mark("done", "09:03"), mark(None, "09:03"), mark("other", "09:04", "news_rss")]
+    lake.ops.ledger.append(frame(spark, "load_ledger", marks))
+    staged_paths, write = set(), scratch._write_and_read
+
+    def noting(rows, folder, **options):
+        stored = write(rows, folder, **options)
+        if "listed_at" in stored.columns:
+            staged_paths.update(values(stored, "silver_path"))
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", noting)
+    silver = frame(spark, "silver_quotes", quotes)
+    QuoteLoader(lake, silver, frame(spark, "silver_manifests", listed)).recover(start)
+    assert values(lake.ops.load_reports.read(), "silver_path", "outcome", "listed_by") == [
+        ("gone", "rejected", "b"),
+        ("new", "inserted", "a"),
+        ("other", "inserted", "b"),
+    ]
+    if start is None:
+        assert staged_paths == {"gone", "new", "other"}

roll_back_failed_load: find a full backlog with one join

Symptom: A recovery of all days staged every listed file and read it three more times to find the few that the ledger lacks.
Evidence: At sf0.1 that lookup took 786,000 of 2,502,448 rows read and 19 of 60.1 MB shuffled, though such a recovery leaves no day of the ledger to skip.
Fix: It now anti-joins the listed files to the source's marks on the shuffle that lists them, and stages only the unmarked ones; runs over some days keep their narrow lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2728 -> 2127 s, shuffle 7.59 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.70 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 10026 -> 7736 s, shuffle 49.88 -> 41.95 GB, spill 0.00 -> 0.00 GB, read 33.03 -> 28.74 GB, longest task 58 -> 51 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2872 -> 2251 s, shuffle 7.57 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.71 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -112,7 +112,9 @@ class Loader(ABC):
             raise ValueError(f"the range ends on {end}, before it starts on {start}")
         day = F.col("created_date")
         in_range = self._listed().where(day.between(start or day, end or day))
-        with self._unmarked(in_range) as pending:
+        meets_whole_ledger = not (start or end) and self.lake.ops.ledger.exists()
+        find = self._backlog if meets_whole_ledger else self._unmarked
+        with find(in_range) as pending:
             if max_files is not None:
                 pending = pending.orderBy(*ledger.LISTING_ORDER).limit(max(max_files, 0))
             self._load(with_run(pending, RECOVERY_JOB), order)
@@ -191,6 +193,18 @@ class Loader(ABC):
         with self._published_load(), self.lake.ops.ledger.admitted(listed) as pending:
             yield pending
 
+    @contextmanager
+    def _backlog(self, manifests: DataFrame) -> Iterator[DataFrame]:
+        """``_unmarked`` for the manifests of all days, which leave no day of the ledger to skip.
+
+        The shuffle that lists each file once serves the join too, and neither side has a hot key.
+        """
+        with self._published_load():
+            marks = self.lake.ops.ledger.read().where(F.col("source") == self.source)
+            lacking = ledger.listed_files(manifests).join(marks, list(ledger.FILE_KEY), "left_anti")
+            with staged(lacking, **DENSE) as pending:
+                yield pending
+
     def _take(self, manifests: DataFrame, job: str, order: Sequence[str]) -> None:
         with self.lake.ops.ledger.admitted(ledger.listed_files(manifests)) as pending:
             self._take_rewritten(manifests, pending, order)
